@@ -1,0 +1,106 @@
+"""CSV records from lines that were read in parallel.
+
+Spark's CSV reader allows line breaks inside quotes only by giving each file to a single task.
+Here files are read as splittable text, and the few records that span lines are put back together.
+
+Whether a line ends inside a quoted field depends on whether it began inside one. Both cases are
+tested. If they agree, the line *settles* the matter whatever came before; if not, it either flips
+the state or leaves it. So the state after a line is the parity of the lines that open a quote,
+counted from the last settling one. A whole block of a file acts just like one line, so the same
+rule is applied first within blocks and then across them.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from shiftlake.functions.delimited import leaves_quote_open
+from shiftlake.operators.joins import join_on
+from shiftlake.operators.running import CHUNK, Ordered, running_max
+from shiftlake.runtime import Store
+
+_FILE = ["file_name", "delimiter"]
+
+
+def assemble_records(lines: DataFrame, store: Store) -> DataFrame:
+    """Turn (file_name, delimiter, block, line_no, line) into (file_name, delimiter, record).
+
+    ``line_no`` orders the lines of a block. A file's first line, the header, is skipped, as are
+    empty lines outside quotes. A quote that is never closed runs to the end of its file.
+    """
+    placed = _with_quote_states(lines, store)
+    is_piece = F.col("starts_inside") | F.col("ends_inside")
+    whole = placed.where(~is_piece & (F.col("line") != ""))
+    return whole.select(*_FILE, F.col("line").alias("record")).unionByName(
+        _join_pieces(placed.where(is_piece))
+    )
+
+
+def _with_quote_states(lines: DataFrame, store: Store) -> DataFrame:
+    line, delimiter = F.col("line"), F.col("delimiter")
+    stays_open = leaves_quote_open(F.concat(F.lit('"'), line), delimiter)
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    tested = (
+        lines.withColumn("line_no", F.row_number().over(in_block))
+        .where((F.col("block") > 0) | (F.col("line_no") > 1))
+        .withColumn("opens", leaves_quote_open(line, delimiter))
+        .withColumn("settles", F.col("opens") == stays_open)
+    )
+    assuming_outside = store(_follow_quotes(tested, in_block))
+
+    blocks = assuming_outside.groupBy("file_name", "block").agg(
+        F.max_by("ends_inside", "line_no").alias("opens"), F.max("end_is_certain").alias("settles")
+    )
+    followed = _follow_quotes(blocks, Window.partitionBy("file_name").orderBy("block"))
+    # At most one row per input split, and only where a split cuts a quoted field.
+    begun_inside = followed.where("starts_inside").select(
+        "file_name", "block", F.lit(True).alias("_begun_inside")
+    )
+
+    def corrected(state: str, is_certain: str) -> Column:
+        return F.col(state) != (F.col("_begun_inside").isNotNull() & ~F.col(is_certain))
+
+    joined = join_on(assuming_outside, F.broadcast(begun_inside), ["file_name", "block"], "left")
+    return joined.withColumns(
+        {
+            "starts_inside": corrected("starts_inside", "start_is_certain"),
+            "ends_inside": corrected("ends_inside", "end_is_certain"),
+        }
+    )
+
+
+def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """The state before and after each step if the first one starts outside quotes, and whether
+    it is certain, that is, the same if the first one starts inside."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    opens, opened, settled = F.col("opens").cast("int"), F.col("_opened"), F.col("_settled")
+    return (
+        steps.withColumn("_opened", F.sum(opens).over(so_far))
+        .withColumn("_settled", F.max(F.when(F.col("settles"), opened - opens)).over(so_far))
+        .withColumns(
+            {
+                "ends_inside": (opened - F.zeroifnull(settled)) % 2 == 1,
+                "end_is_certain": settled.isNotNull(),
+            }
+        )
+        .withColumns(
+            {
+                "starts_inside": F.lag("ends_inside", 1, False).over(order),
+                "start_is_certain": F.lag("end_is_certain", 1, False).over(order),
+            }
+        )
+        .drop("opens", "settles", "_opened", "_settled")
+    )
+
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """One record from each run of lines. A group holds the lines of a single record."""
+    place = F.struct("block", "line_no")
+    ordered = Ordered(pieces.withColumn(CHUNK, F.col("block")), ["file_name"], ["line_no"])
+    labelled = ordered.scan(first_line=running_max(F.when(~F.col("starts_inside"), place)))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
+    return (
+        labelled.result()
+        .groupBy(*_FILE, "first_line")
+        .agg(F.array_join(in_order["line"], "\n").alias("record"))
+        .drop("first_line")
+    )
