@@ -1,5 +1,7 @@
-"""Folder metadata through the session's Hadoop settings, so any path Spark can read works here."""
+"""Listings and small state files through the session's Hadoop settings, so that any path which
+Spark can read works here too."""
 
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,7 +19,8 @@ class Folder:
     """A path on a file system that the cluster shares."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -39,6 +42,18 @@ class Folder:
         """The absolute, percent-encoded path, without scheme and host."""
         return self._files.makeQualified(self._path).toUri().getRawPath()
 
+    def read_text(self, name: str) -> str:
+        """A small file of the folder; '' if there is none."""
+        path = self._new_path(self._path, name)
+        if not self._files.exists(path):
+            return ""
+        with closing(self._files.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._new_path(self._path, name))) as stream:
+            stream.write(text.encode())
+
 
 class NewFolder(Folder):
     """A folder that this object itself created, and may therefore remove again."""

@@ -20,14 +20,14 @@ def sniff_delimiter(first_line: Column) -> Column:
     return F.when(first_line.contains(PIPE), PIPE).otherwise(COMMA)
 
 
-def leaves_quote_open(line: Column, delimiter: Column) -> Column:
-    """Whether a line that starts a record ends in the middle of a quoted field."""
+def split_records(text: Column, delimiter: Column) -> Column:
+    """The records of a text whose lines end in LF. Empty lines are skipped."""
 
-    def test(sep: str) -> Column:
-        closed_field = f'(?:"{_BETWEEN_QUOTES}"|(?!"))[^{sep}]*+[{sep}]'
-        return line.rlike(rf'^(?:{closed_field})*+"{_BETWEEN_QUOTES}\z')
+    def split(sep: str) -> Column:
+        field = rf'(?:"{_BETWEEN_QUOTES}"?)?+[^{sep}\n]*+'
+        return F.regexp_extract_all(text, F.lit(rf"(?=[^\n]){field}(?:[{sep}]{field})*+"), 0)
 
-    return line.contains('"') & _by_delimiter(delimiter, test)
+    return _by_delimiter(delimiter, split)
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:
@@ -46,6 +46,16 @@ def split_fields(record: Column, delimiter: Column) -> Column:
     return _by_delimiter(delimiter, split)
 
 
+def leaves_quote_open(line: Column, delimiter: Column) -> Column:
+    """Whether a line that starts a record ends in the middle of a quoted field."""
+
+    def test(sep: str) -> Column:
+        closed_field = f'(?:"{_BETWEEN_QUOTES}"|(?!"))[^{sep}]*+[{sep}]'
+        return line.rlike(rf'^(?:{closed_field})*+"{_BETWEEN_QUOTES}\z')
+
+    return line.contains('"') & _by_delimiter(delimiter, test)
+
+
 def _by_delimiter(delimiter: Column, build: Callable[[str], Column]) -> Column:
     """Branch on the delimiter, so that each pattern is a constant that is compiled once."""
     return F.when(delimiter == PIPE, build(PIPE)).otherwise(build(COMMA))

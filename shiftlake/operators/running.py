@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_on
-from shiftlake.runtime import checkpoint
+from shiftlake.runtime import checkpoint, partition_count
 
 CHUNK = "_chunk"
 
@@ -55,6 +55,7 @@ class Ordered:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str | Column]
+    is_one_chunk: bool = False
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Ordered":
         """Filter rows or add columns between two scans, keeping the chunks."""
@@ -63,7 +64,7 @@ class Ordered:
     def reversed(self) -> "Ordered":
         """The same chunks, to be scanned from the end. The order must be given by column names."""
         backward = self.rows.withColumn(CHUNK, -F.col(CHUNK))
-        return Ordered(backward, self.keys, [F.desc(name) for name in self.order])
+        return replace(self, rows=backward, order=[F.desc(name) for name in self.order])
 
     def scan(self, **totals: Total) -> "Ordered":
         """Add a column for each running total."""
@@ -74,15 +75,14 @@ class Ordered:
             )
             for name, total in totals.items()
         }
-        corrected = {
-            name: total.combine(F.col(f"_carry.{name}"), F.col(name))
-            for name, total in totals.items()
-        }
-        # Only a chunk's first key can have begun earlier, so there is one carry per chunk at most.
-        carries = F.broadcast(self._carries(totals))
-        scanned = self.rows.withColumns(within_chunk)
-        joined = join_on(scanned, carries, [*self.keys, CHUNK], "left", nulls_match=True)
-        return replace(self, rows=joined.withColumns(corrected).drop("_carry"))
+        scanned, carried = self.rows.withColumns(within_chunk), dict.fromkeys(totals, F.lit(None))
+        if not self.is_one_chunk:
+            # Only a chunk's first key can have begun earlier: one carry per chunk at most.
+            carries = F.broadcast(self._carries(totals))
+            scanned = join_on(scanned, carries, [*self.keys, CHUNK], "left", nulls_match=True)
+            carried = {name: F.col(f"_carry.{name}") for name in totals}
+        corrected = {name: t.combine(carried[name], F.col(name)) for name, t in totals.items()}
+        return replace(self, rows=scanned.withColumns(corrected).drop("_carry"))
 
     def result(self) -> DataFrame:
         return self.rows.drop(CHUNK)
@@ -108,4 +108,5 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     retried task, sees the same chunks.
     """
     chunked = rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
-    return Ordered(checkpoint(chunked), keys, order)
+    pinned = checkpoint(chunked)
+    return Ordered(pinned, keys, order, is_one_chunk=partition_count(pinned) <= 1)

@@ -27,7 +27,8 @@ def refresh_dim_employees(warehouse: Warehouse, as_of: date) -> None:
 
     All others stay as they are, with their edits and with the tenure they were last given.
     """
-    done, available = _progress(warehouse, tables.DIM_EMPLOYEES, tables.STG_EMPLOYEES)
+    done = read_progress(warehouse, tables.DIM_EMPLOYEES)
+    available = read_progress(warehouse, tables.STG_EMPLOYEES)
     if done == available:
         return
     reloaded = _written_between(warehouse, tables.STG_EMPLOYEES, done, available)
@@ -77,7 +78,8 @@ def refresh_fact_attendance(warehouse: Warehouse) -> None:
     Those are the days of newly merged punches, and of punches that were left out until their
     employee or their date entered a dimension. Both are on record, so silver is not searched.
     """
-    done, available = _progress(warehouse, tables.FACT_ATTENDANCE, tables.STG_TIMESHEETS)
+    done = read_progress(warehouse, tables.FACT_ATTENDANCE)
+    available = read_progress(warehouse, tables.STG_TIMESHEETS)
     employees, calendar = warehouse.read(tables.DIM_EMPLOYEES), warehouse.read(tables.DIM_DATE)
     if done.run == 0:
         build_fact_attendance(warehouse, warehouse.read(tables.STG_TIMESHEETS), employees, calendar)
@@ -120,14 +122,6 @@ def _total_again(warehouse: Warehouse, changed: DataFrame) -> None:
     warehouse.replace_groups(fact, fact_periods, days, daily_attendance(punches))
 
 
-def _progress(warehouse: Warehouse, model: tables.Table, source: tables.Table) -> list[Progress]:
-    return run_together(
-        warehouse.spark,
-        lambda: read_progress(warehouse, model),
-        lambda: read_progress(warehouse, source),
-    )
-
-
 def _written_between(
     warehouse: Warehouse, table: tables.Table, done: Progress, available: Progress
 ) -> DataFrame:

@@ -45,6 +45,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partition_count(scan: DataFrame) -> int:
+    """The number of tasks that read a file scan or a checkpoint. No job is run."""
+    return scan.rdd.getNumPartitions()
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores rows as Parquet until the ``with`` block ends.

@@ -6,12 +6,14 @@ most on the three employment dates at its time, and those are running values ove
 id with millions of requests is spread over the cluster like any other.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.functions.employment import floored_tenure_years, is_early_attrition
 from shiftlake.operators.joins import join_on
-from shiftlake.operators.merge import upsert
+from shiftlake.operators.merge import union_all, upsert
 from shiftlake.operators.running import in_order, running_max
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import DATE, DIM_EMPLOYEES, EDITABLE_FIELDS, EMPLOYEE_ID
@@ -32,11 +34,9 @@ def decide_changes(employees: DataFrame, requests: DataFrame) -> DataFrame:
     """
     checked = validate_changes(requests)
     turn, created = F.struct(*REQUEST_ORDER), F.col("_created")
-    births = checked.where(F.col("is_valid") & is_kind(CREATE)).select(
-        EMPLOYEE_ID, turn.alias("_created")
-    )
+    creates = checked.where(F.col("is_valid") & is_kind(CREATE))
     origins = (
-        births.unionByName(employees.select(EMPLOYEE_ID), allowMissingColumns=True)
+        union_all([creates.select(EMPLOYEE_ID, turn.alias("_created")), employees.select(EMPLOYEE_ID)])
         .groupBy(EMPLOYEE_ID)
         .agg(F.min(created).alias("_created"), F.bool_or(created.isNull()).alias("_is_stored"))
     )
@@ -46,9 +46,8 @@ def decide_changes(employees: DataFrame, requests: DataFrame) -> DataFrame:
         .when(is_kind(CREATE), F.when(exists, "already_exists").otherwise(APPLIED))
         .otherwise(F.when(exists, APPLIED).otherwise("not_found"))
     )
-    return join_on(checked, origins, [EMPLOYEE_ID], "left").select(
-        *requests.columns, "reasons", outcome.alias("outcome")
-    )
+    judged = join_on(checked, origins, [EMPLOYEE_ID], "left").withColumn("outcome", outcome)
+    return judged.drop("is_valid", "_created", "_is_stored")
 
 
 def changed_employees(employees: DataFrame, decided: DataFrame) -> DataFrame:
@@ -57,15 +56,9 @@ def changed_employees(employees: DataFrame, decided: DataFrame) -> DataFrame:
     edits = applied.where(~is_kind(CREATE))
     edited = join_on(employees, edits.select(EMPLOYEE_ID).distinct(), [EMPLOYEE_ID], "left_semi")
     starting = edited.unionByName(_created_rows(applied.where(is_kind(CREATE))))
-
-    writes = _writes()
-    last_writes = (
-        _with_dates_at_the_time(edits, starting)
-        .groupBy(EMPLOYEE_ID)
-        .agg(F.struct(*(F.max(write).alias(name) for name, write in writes.items())).alias("_last"))
-    )
-    final = {name: _written_or(F.col(f"_last.{name}"), F.col(name)) for name in writes}
-    return join_on(starting, last_writes, [EMPLOYEE_ID], "left").withColumns(final).drop("_last")
+    # An employee's starting row has no request time, and so leads their part of the log.
+    log = union_all([edits, starting.select(EMPLOYEE_ID, F.struct("*").alias("_start"))])
+    return _with_dates_at_the_time(log).groupBy(EMPLOYEE_ID).agg(*_final_columns())
 
 
 def apply_changes(employees: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,24 +83,21 @@ def _created_rows(creates: DataFrame) -> DataFrame:
     return creates.withColumns(derived).selectExpr(*DIM_EMPLOYEES.names)
 
 
-def _with_dates_at_the_time(edits: DataFrame, starting: DataFrame) -> DataFrame:
+def _with_dates_at_the_time(log: DataFrame) -> DataFrame:
     """Add ``_then``, the employment dates just after each edit, and whether it ``_terminates``.
 
-    A delete sets the termination date only if there is none: none was patched in or stored, and
+    A delete sets the termination date only if there is none: none was stored or patched in, and
     no other delete has come since.
     """
-    stored = starting.select(EMPLOYEE_ID, F.struct(*_DATES).alias("_stored"))
-    ordered = in_order(join_on(edits, stored, [EMPLOYEE_ID]), [EMPLOYEE_ID], REQUEST_ORDER)
     patches = {name: _write(is_patched(name), F.col(name)) for name in _DATES}
     deletion = _write(is_kind(DELETE), _request_date())
-
-    def current(name: str) -> Column:
-        return _written_or(F.col(f"_{name}"), F.col(f"_stored.{name}"))
-
+    current = {name: _written_or(F.col(f"_{name}"), F.col(f"_stored.{name}")) for name in _DATES}
     undeleted = F.greatest("_deletion", "_term_date").eqNullSafe(F.col("_term_date"))
-    terminates = is_kind(DELETE) & current("term_date").isNull() & undeleted
+    terminates = is_kind(DELETE) & current["term_date"].isNull() & undeleted
     return (
-        ordered.scan(
+        in_order(log, [EMPLOYEE_ID], REQUEST_ORDER)
+        .scan(
+            _stored=running_max(F.struct(*(f"_start.{name}" for name in _DATES))),
             _deletion=running_max(deletion, inclusive=False),
             **{f"_{name}": running_max(patch) for name, patch in patches.items()},
         )
@@ -115,7 +105,18 @@ def _with_dates_at_the_time(edits: DataFrame, starting: DataFrame) -> DataFrame:
         .scan(_termination=running_max(F.when(F.col("_terminates"), deletion)))
         .result()
         .withColumn("_term_date", F.greatest("_term_date", "_termination"))
-        .withColumn("_then", F.struct(*(current(name).alias(name) for name in _DATES)))
+        .withColumn("_then", F.struct(*(value.alias(name) for name, value in current.items())))
+    )
+
+
+@cache
+def _final_columns() -> tuple[Column, ...]:
+    """Aggregates over an employee's log: each column's last write, or else its starting value."""
+    writes, start = _writes(), F.max("_start")
+    return tuple(
+        (_written_or(F.max(writes[name]), start[name]) if name in writes else start[name]).alias(name)
+        for name in DIM_EMPLOYEES.names
+        if name != EMPLOYEE_ID
     )
 
 
@@ -141,7 +142,7 @@ def _writes() -> dict[str, Column]:
             is_patched("hire_date") | is_patched("recent_hire_date"),
             recent_hire.isNotNull() & ~recent_hire.eqNullSafe(hire),
         ),
-        "loaded_at": _write(F.lit(True), F.col("requested_at")),
+        "loaded_at": _write(F.col("_start").isNull(), F.col("requested_at")),
     }
 
 

@@ -1,5 +1,7 @@
 """Field rules for employee change requests."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,11 @@ def validate_changes(requests: DataFrame) -> DataFrame:
 
     Only fields that a request sends are checked. Whether its id exists is not.
     """
+    return requests.withColumn("reasons", _reasons()).withColumn("is_valid", F.col("reasons") == "")
+
 
+@cache
+def _reasons() -> Column:
     def sends(field: str) -> Column:
         return is_kind(CREATE) | is_patched(field)
 
@@ -48,5 +54,4 @@ def validate_changes(requests: DataFrame) -> DataFrame:
         "experience": sends_outside("years_of_experience", YEARS_OF_EXPERIENCE),
         "hours": sends_outside("scheduled_weekly_hour", WEEKLY_HOURS),
     }
-    reasons = F.concat_ws(",", *(F.when(is_broken, label) for label, is_broken in broken.items()))
-    return requests.withColumn("reasons", reasons).withColumn("is_valid", F.col("reasons") == "")
+    return F.concat_ws(",", *(F.when(is_broken, label) for label, is_broken in broken.items()))

@@ -1,27 +1,26 @@
-"""The folder that sites drop their CSV exports in: finding, sniffing, checking and reading them.
-
-Files differ in delimiter and column order, so both are data here. However many layouts there
-are, all files are read by the same scans, and a large file is shared among many tasks.
-"""
+"""The folder that sites drop their CSV exports in: finding, sniffing and checking the files."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.filesystem import Folder
-from shiftlake.functions.delimited import sniff_delimiter, split_fields
+from shiftlake.functions.delimited import COMMA, split_fields
 from shiftlake.functions.text import text_array
 from shiftlake.operators.joins import join_on
+from shiftlake.operators.merge import union_all
 from shiftlake.runtime import Store, local_table
 from shiftlake.schemas import BIGINT, EMPLOYEE_FIELDS, TEXT, TEXT_LIST, TIMESHEET_FIELDS, columns
 from shiftlake.sources import tables
-from shiftlake.sources.csv_records import assemble_records
+from shiftlake.sources.csv_files import LargeFiles, SmallFiles
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A file above this size is split among tasks; a smaller one is parsed in one piece.
+SPLIT_ABOVE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,11 +47,6 @@ class DroppedFile(NamedTuple):
     size: int
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from. Spark gives it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def files_table(spark: SparkSession, files: Sequence[DroppedFile]) -> DataFrame:
     return local_table(spark, files, columns(file_name=TEXT, table_name=TEXT, size=BIGINT))
 
@@ -73,7 +67,7 @@ class Inspection:
         return self.verdicts.where(F.col("fault").isNull())
 
     def bad_files(self) -> DataFrame:
-        return self.verdicts.where(F.col("fault").isNotNull()).select(*tables.BAD_FILES.schema.names)
+        return self.verdicts.dropna(subset="fault").select(*tables.BAD_FILES.schema.names)
 
     def rows_of(self, feed: Feed) -> DataFrame:
         """The records of the feed's sound files in its declared columns, with ``source_file``.
@@ -83,9 +77,9 @@ class Inspection:
         places = F.transform(
             text_array(feed.fields), lambda name: F.array_position("header", name).cast("int") - 1
         )
-        files = self.sound_files().where(F.col("table_name") == feed.name)
-        bound = join_on(self.records, files.select("file_name", places.alias("places")), ["file_name"])
-        return bound.selectExpr(
+        own = self.sound_files().where(F.col("table_name") == feed.name)
+        bindings = own.select("file_name", places.alias("places"))
+        return join_on(self.records, bindings, ["file_name"]).selectExpr(
             *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(feed.fields)),
             "file_name AS source_file",
         )
@@ -97,9 +91,10 @@ class DropFolder:
 
     spark: SparkSession
     path: str
+    split_above: int = SPLIT_ABOVE_BYTES
 
     def files(self) -> list[DroppedFile]:
-        """Every file below the folder, in name order. A missing folder is an empty one."""
+        """Every file below the folder, in name order."""
         return sorted(self._walk(""))
 
     def input_files(self) -> list[DroppedFile]:
@@ -107,45 +102,32 @@ class DropFolder:
 
     def layouts(self, files: Sequence[DroppedFile]) -> DataFrame:
         """Each input file's delimiter and header, and how many columns it lacks or adds."""
-        line = F.col("first_line")
-        names = F.transform(split_fields(line, F.col("delimiter")), lambda n: F.lower(F.trim(n)))
-        known = F.create_map(
-            *(part for feed in FEEDS for part in (F.lit(feed.name), text_array(feed.fields)))
-        )[F.col("table_name")]
-        unknown = F.filter("header", lambda name: ~F.array_contains(known, name))
-        return (
-            self._first_lines(files)
-            .withColumn("delimiter", sniff_delimiter(line))
-            .withColumn("header", F.when(line == "", F.array().cast(TEXT_LIST)).otherwise(names))
-            .select(
-                "file_name",
-                "table_name",
-                "delimiter",
-                "header",
-                F.size(F.array_except(known, "header")).alias("missing_columns"),
-                F.size(unknown).alias("unknown_columns"),
-            )
-        )
+        first_lines = union_all(reader.first_lines() for reader in self._readers(files))
+        headers = first_lines.withColumnRenamed("first_line", "record")
+        return self._described(files, headers.select("file_name", "delimiter", _fields()))
 
     def inspect(self, files: Sequence[DroppedFile], store: Store) -> Inspection:
         """Read input files and judge each as a whole. ``store`` holds what is used twice."""
-        header = F.col("header")
-        misnamed = (F.col("unknown_columns") > 0) | (F.array_distinct(header) != header)
-        header_fault = F.when(F.size(header) == 0, "no_header").when(misnamed, "bad_header")
-        layouts = store(self.layouts(files).withColumn("fault", header_fault))
-
-        readable = layouts.where(F.col("fault").isNull())
-        lines = join_on(self._lines(files), readable.select("file_name", "delimiter"), ["file_name"])
-        fields = split_fields(F.col("record"), F.col("delimiter"))
-        records = store(assemble_records(lines, store).select("file_name", fields.alias("fields")))
-
+        read = union_all(reader.records(store) for reader in self._readers(files))
+        parsed = store(read.select("file_name", "delimiter", "is_header", _fields()))
+        records = parsed.where("NOT is_header").select("file_name", "fields")
         widths = records.groupBy("file_name", F.size("fields").alias("width")).count()
+
+        header = F.col("header")
         misfits = F.sum(F.when(F.col("width") != F.size(header), F.col("count")))
+        fault = (
+            F.when(F.size(header) == 0, "no_header")
+            .when((F.col("unknown_columns") > 0) | (F.array_distinct(header) != header), "bad_header")
+            .when(misfits > 0, "bad_row")
+        )
         verdicts = (
-            join_on(layouts, widths, ["file_name"], "left")
-            .groupBy("file_name", "table_name", "header", "fault")
-            .agg(F.zeroifnull(F.sum("count")).alias("record_count"), misfits.alias("bad_records"))
-            .withColumn("fault", F.coalesce("fault", F.when(F.col("bad_records") > 0, "bad_row")))
+            join_on(self._described(files, parsed.where("is_header")), widths, ["file_name"], "left")
+            .groupBy("file_name", "table_name", "header", "unknown_columns")
+            .agg(
+                F.zeroifnull(F.sum("count")).alias("record_count"),
+                F.when(fault == "bad_row", misfits).alias("bad_records"),
+                fault.alias("fault"),
+            )
         )
         return Inspection(store(verdicts), records)
 
@@ -158,43 +140,36 @@ class DropFolder:
                 feed_name = None if below else next(fitting, None)
                 yield DroppedFile(below + entry.name, feed_name, entry.size)
 
-    def _lines(self, files: Sequence[DroppedFile]) -> DataFrame:
-        """The files' lines without their LF or CRLF; ``bytes`` counts the line end too."""
-        if not files:
-            schema = columns(file_name=TEXT, block=BIGINT, line_no=BIGINT, line=TEXT, bytes=BIGINT)
-            return local_table(self.spark, [], schema)
-        # Spark applies filters on file metadata to its listing, so other files are never opened.
-        names = ", ".join(f"'{file.file_name.encode().hex().upper()}'" for file in files)
-        own_path = F.concat(F.lit(Folder(self.spark, self.path).uri_path() + "/"), "_metadata.file_name")
-        value = F.col("value")
+    def _readers(self, files: Sequence[DroppedFile]) -> Iterator[SmallFiles | LargeFiles]:
+        small = [file.file_name for file in files if file.size <= self.split_above]
+        large = [file.file_name for file in files if file.size > self.split_above]
+        yield SmallFiles(self.spark, self.path, small)
+        if large:
+            yield LargeFiles(self.spark, self.path, large)
+
+    def _described(self, files: Sequence[DroppedFile], headers: DataFrame) -> DataFrame:
+        """The layouts of ``files`` from the fields of their first lines; an empty file has none."""
+        names = F.transform("fields", lambda name: F.lower(F.trim(name)))
+        known = F.create_map(
+            *(part for feed in FEEDS for part in (F.lit(feed.name), text_array(feed.fields)))
+        )[F.col("table_name")]
+        unknown = F.filter("header", lambda name: ~F.array_contains(known, name))
         return (
-            self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-            .withColumn("file_name", source_file_name())
-            .where(F.col("_metadata.file_path").endswith(own_path))
-            .where(f"hex(file_name) IN ({names})")
+            join_on(files_table(self.spark, files), headers, ["file_name"], "left")
+            .withColumn("header", F.coalesce(names, F.array().cast(TEXT_LIST)))
             .select(
                 "file_name",
-                F.col("_metadata.file_block_start").alias("block"),
-                # Straight after a file scan this follows the line order, also in a retried task.
-                F.monotonically_increasing_id().alias("line_no"),
-                F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
-                .otherwise(value)
-                .alias("line"),
-                (F.octet_length(value) + 1).alias("bytes"),
+                "table_name",
+                F.coalesce("delimiter", F.lit(COMMA)).alias("delimiter"),
+                "header",
+                F.size(F.array_except(known, "header")).alias("missing_columns"),
+                F.size(unknown).alias("unknown_columns"),
             )
         )
 
-    def _first_lines(self, files: Sequence[DroppedFile]) -> DataFrame:
-        """Each file's ``first_line``; '' for an empty file.
 
-        The line reader swallows a byte order mark. It shows as bytes that no line accounts for.
-        """
-        lines = self._lines(files).withColumn("line", F.when(F.col("block") == 0, F.col("line")))
-        seen = lines.groupBy("file_name").agg(
-            F.min_by("line", F.struct("block", "line_no")).alias("line"),
-            F.sum("bytes").alias("bytes"),
-        )
-        mark = F.when(F.col("size") > F.zeroifnull("bytes"), BYTE_ORDER_MARK)
-        return join_on(files_table(self.spark, files), seen, ["file_name"], "left").select(
-            "file_name", "table_name", F.concat_ws("", mark, "line").alias("first_line")
-        )
+@cache
+def _fields() -> Column:
+    """The fields of a ``record``; null for an empty first line."""
+    record = F.col("record")
+    return F.when(record != "", split_fields(record, F.col("delimiter"))).alias("fields")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftlake import schemas
 from shiftlake.models import attendance, calendar, employees, timesheets
-from shiftlake.runtime import checkpoint, run_together
+from shiftlake.runtime import checkpoint, partition_count, run_together
 from shiftlake.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 from shiftlake.sources import tables
 from shiftlake.sources.warehouse import Warehouse
@@ -29,10 +29,15 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small input out over all cores before parsing it. A large one is left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(bronze: DataFrame) -> DataFrame:
+    """Deal a bronze table of only a few splits out over all cores, which then share the parsing.
+
+    A table large enough to occupy the cluster as it is stays unshuffled.
+    """
+    cores = bronze.sparkSession.sparkContext.defaultParallelism
+    if 2 * partition_count(bronze) > cores:
+        return bronze
+    return bronze.repartition(cores, schemas.EMPLOYEE_ID, "source_file")
 
 
 class Layers(ABC):

@@ -4,19 +4,21 @@ They are stored apart from the models and taken from the rows that were read. A
 ``loaded_at`` would not do, because edits advance it and would hide file rows that are still due.
 """
 
-from dataclasses import dataclass, field
+import json
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
+from shiftlake.filesystem import Folder
 from shiftlake.functions.clock import wall_clock
-from shiftlake.schemas import BIGINT, TEXT, WALL_CLOCK, columns
-from shiftlake.sources.tables import Log, Table
+from shiftlake.sources.tables import Table
 from shiftlake.sources.warehouse import BATCH, Warehouse
 
-_PROGRESS = columns(run=BIGINT, marks=MapType(TEXT, columns(loaded_at=WALL_CLOCK, batch=BIGINT)))
+# Runs write to these files in turn, so a crash in mid-write leaves the previous run's intact.
+_SLOTS = ("even_run.json", "odd_run.json")
 
 
 @dataclass(frozen=True)
@@ -60,23 +62,34 @@ def is_above(mark: LoadMark | None) -> Column:
     return F.col(BATCH) > mark.batch
 
 
-def progress_table(model: Table) -> Log:
-    return Log("state", f"{model.name}_progress", _PROGRESS)
-
-
 def read_progress(warehouse: Warehouse, model: Table) -> Progress:
-    stored = warehouse.read(progress_table(model)).orderBy(F.desc("run")).first()
-    if stored is None:
-        return Progress()
-    return Progress(stored.run, {source: LoadMark(*mark) for source, mark in stored.marks.items()})
+    folder, saved = _folder(warehouse, model), [Progress()]
+    for slot in _SLOTS:
+        with suppress(json.JSONDecodeError):
+            saved.append(_decoded(folder.read_text(slot)))
+    return max(saved, key=lambda progress: progress.run)
 
 
 def save_progress(warehouse: Warehouse, model: Table, progress: Progress) -> None:
-    """Commit a run. Two slots are written in turn, so a crash leaves the previous run's intact."""
-    marks = []
-    for source, mark in progress.marks.items():
-        marks += [F.lit(source), F.struct(wall_clock(mark.loaded_at), F.lit(mark.batch).cast(BIGINT))]
-    row = warehouse.spark.range(0, 1, numPartitions=1).select(
-        F.lit(progress.run).alias("run"), F.create_map(*marks).alias("marks")
-    )
-    warehouse.write_batch(progress_table(model), progress.run % 2, row)
+    """Commit a run."""
+    text = json.dumps(asdict(progress), default=datetime.isoformat)
+    _folder(warehouse, model).write_text(_SLOTS[progress.run % 2], text)
+
+
+def forget_progress(warehouse: Warehouse, model: Table) -> None:
+    """Make the model's next run its first."""
+    for slot in _SLOTS:
+        _folder(warehouse, model).write_text(slot, json.dumps(asdict(Progress())))
+
+
+def _folder(warehouse: Warehouse, model: Table) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/progress/{model.name}")
+
+
+def _decoded(text: str) -> Progress:
+    saved = json.loads(text)
+    marks = {
+        source: LoadMark(datetime.fromisoformat(mark["loaded_at"]), mark["batch"])
+        for source, mark in saved["marks"].items()
+    }
+    return Progress(saved["run"], marks)

@@ -1,7 +1,7 @@
-"""CSV records from lines that were read in parallel.
+"""CSV records from the lines of files that were split among tasks.
 
-Spark's CSV reader allows line breaks inside quotes only by giving each file to a single task.
-Here files are read as splittable text, and the few records that span lines are put back together.
+Most lines are records as they stand. The few records with a quoted line break are put together
+again, also where a split falls inside them.
 
 Whether a line ends inside a quoted field depends on whether it began inside one. Both cases are
 tested. If they agree, the line *settles* the matter whatever came before; if not, it either flips
@@ -18,14 +18,15 @@ from shiftlake.operators.joins import join_on
 from shiftlake.operators.running import CHUNK, Ordered, running_max
 from shiftlake.runtime import Store
 
-_FILE = ["file_name", "delimiter"]
+_FILE = ("file_name", "delimiter")
 
 
 def assemble_records(lines: DataFrame, store: Store) -> DataFrame:
-    """Turn (file_name, delimiter, block, line_no, line) into (file_name, delimiter, record).
+    """Turn lines into (file_name, delimiter, record).
 
-    ``line_no`` orders the lines of a block. A file's first line, the header, is skipped, as are
-    empty lines outside quotes. A quote that is never closed runs to the end of its file.
+    Each ``line`` comes with its ``block``, a ``line_no`` that orders it there, and whether its
+    file ``ends_in_line_break``. A file's first line, the header, is skipped, as are empty lines
+    outside quotes. A quote that is never closed runs to the end of its file.
     """
     placed = _with_quote_states(lines, store)
     is_piece = F.col("starts_inside") | F.col("ends_inside")
@@ -98,9 +99,11 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     ordered = Ordered(pieces.withColumn(CHUNK, F.col("block")), ["file_name"], ["line_no"])
     labelled = ordered.scan(first_line=running_max(F.when(~F.col("starts_inside"), place)))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
+    runs_into_last_break = F.every(F.col("ends_inside") & F.col("ends_in_line_break"))
+    record = F.concat_ws("\n", in_order["line"], F.when(runs_into_last_break, ""))
     return (
         labelled.result()
         .groupBy(*_FILE, "first_line")
-        .agg(F.array_join(in_order["line"], "\n").alias("record"))
+        .agg(record.alias("record"))
         .drop("first_line")
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftlake.plans.bronze import load_files
-from shiftlake.sources.drop_folder import FEEDS, DropFolder, source_file_name
+from shiftlake.sources.csv_files import source_file_name
+from shiftlake.sources.drop_folder import FEEDS, DropFolder
 from shiftlake.sources.warehouse import Warehouse
 from shiftlake.streaming.runner import start_stream
 
