@@ -1,7 +1,8 @@
-"""The named queries: every public function of a package's ``queries`` module."""
+"""The named queries: the public functions of each package's ``queries`` module."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +15,17 @@ from shiftlake.quality import queries as quality
 from shiftlake.service import queries as service
 from shiftlake.workforce import queries as workforce
 
+_BUILT_IN = (models, plans, service, quality, audits, attendance, workforce, learning)
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Each query takes a session and a data folder; some also take ``as_of`` or ``cutoff``."""
+
+def named_queries(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries of the given modules, by default the built-in ones.
+
+    Each takes a session and a data folder; some also take ``as_of`` or ``cutoff``.
+    """
     return {
         name: member
-        for module in (models, plans, service, quality, audits, attendance, workforce, learning)
+        for module in modules or _BUILT_IN
         for name, member in inspect.getmembers(module, inspect.isfunction)
         if member.__module__ == module.__name__ and not name.startswith("_")
     }

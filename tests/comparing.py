@@ -23,6 +23,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def data_files(warehouse, *tables) -> set[Path]:
+    """The files of stored tables. Their names change whenever they are written again."""
+    return {path for table in tables for path in Path(warehouse.path(table)).rglob("*.parquet")}
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as bags of rows. Doubles may differ in their last digits."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
