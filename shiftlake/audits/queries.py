@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlake.audits import buddy_punching, punches, reconciliation
+from shiftlake.audits import badges, buddy_punching, punches, reconciliation
 from shiftlake.models.timesheets import timesheet_rejects, valid_punches
 from shiftlake.sources.layers import open_layers, spread
 
@@ -25,6 +25,12 @@ def reconcile_punch_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unknown_badge_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown ids in the raw punches, and the employee each would be with its padding restored."""
+    layers = open_layers(spark, data_dir)
+    return badges.unknown_badge_matches(layers.bronze_timesheets(), layers.bronze_employees())
+
+
 def punch_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the work date punches reach the warehouse, by month of loading."""
     return reconciliation.punch_load_lag(open_layers(spark, data_dir).stg_timesheets())

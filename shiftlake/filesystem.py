@@ -19,7 +19,8 @@ class Folder:
     """A path on a file system that the cluster shares."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,18 +30,26 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def entries(self) -> list[Entry]:
-        """The folder's direct children; none if it does not exist."""
+    def names(self) -> list[str]:
+        """The sorted names of the folder's children; none if it does not exist."""
         if not self.exists():
             return []
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self._jvm, "scala.Predef").genericWrapArray
+        # Joined in the JVM, so that a long listing takes no more calls than a short one.
+        paths = as_sequence(to_paths(self._files.listStatus(self._path))).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in paths.split("\0") if path)
+
+    def entries(self) -> list[Entry]:
+        """The folder's children with their sizes."""
         return [
             Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
             for status in self._files.listStatus(self._path)
         ]
 
-    def uri_path(self) -> str:
-        """The absolute, percent-encoded path, without scheme and host."""
-        return self._files.makeQualified(self._path).toUri().getRawPath()
+    def uri(self) -> str:
+        """The absolute, percent-encoded address."""
+        return self._files.makeQualified(self._path).toUri().toString()
 
     def read_text(self, name: str) -> str:
         """A small file of the folder; '' if there is none."""

@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.functions.clock import hours_between
+from shiftlake.functions.text import text_array
 from shiftlake.operators.joins import join_on
 from shiftlake.operators.projection import with_column_once
 from shiftlake.operators.running import in_order, running_count
 from shiftlake.runtime import checkpoint
-from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
+from shiftlake.schemas import EMPLOYEE_ID, INT, PUNCH_KEY
 
 BINS = 12
 # How many of an employee's own punches weigh as much as the department's habit.
 DEPARTMENT_WEIGHT = 5
+# Beyond the outer bins, each doubling of the distance adds this much surprise.
+TAIL_BITS = 4
 
 
 def score_unusual_punches(punches: DataFrame) -> DataFrame:
@@ -25,55 +28,60 @@ def score_unusual_punches(punches: DataFrame) -> DataFrame:
     ``review_rank`` within the work month. The score is the total surprise in bits."""
     traits = _traits()
     shown = [*PUNCH_KEY, "punch_out_datetime", "department_name", "hours_worked"]
-    binned = checkpoint(punches.select(*shown, *(b.alias(name) for name, b in traits.items())))
+    measured = checkpoint(punches.withColumns(traits).select(*shown, *traits))
+    binned = measured.withColumns({f"{name}_bin": _nearest_bin(name) for name in traits})
     compared = binned
-    for name, key in (("own", EMPLOYEE_ID), ("shared", "department_name")):
-        compared = join_on(compared, _histograms(binned, key, list(traits), name), [key], nulls_match=True)
+    for habit, key in (("own", EMPLOYEE_ID), ("shared", "department_name")):
+        histograms = binned.groupBy(key).agg(_histogram(list(traits)).alias(habit))
+        compared = join_on(compared, histograms, [key], nulls_match=True)
 
     bits = F.col("bits")
     surprises = F.array(*(_surprise(place, trait) for place, trait in enumerate(traits)))
+    main_trait = F.array_position(bits, F.array_max(bits)).cast(INT)
     scored = with_column_once(compared, "bits", surprises).select(
         *shown,
         F.trunc("punch_apply_date", "month").alias("work_month"),
-        F.aggregate(bits, F.lit(0.0), lambda total, part: total + part).alias("unusual_score"),
-        F.element_at(
-            F.array(*map(F.lit, traits)), F.array_position(bits, F.array_max(bits)).cast("int")
-        ).alias("main_reason"),
+        sum(bits[place] for place in range(len(traits))).alias("unusual_score"),
+        F.element_at(text_array(traits), main_trait).alias("main_reason"),
     )
     ordered = in_order(scored, ["work_month"], [F.desc("unusual_score"), *PUNCH_KEY])
     return ordered.scan(review_rank=running_count()).result()
 
 
 def _traits() -> dict[str, Column]:
-    """Each trait as a bin from 0 to BINS - 1. The outer bins take all that lies beyond them, and
-    a missing value gets the bin of a difference of zero."""
+    """Each trait as a place on the scale of its bins. A missing difference counts as none."""
 
-    def binned(hours: Column, width: float, zero_bin: int) -> Column:
-        place = F.floor(F.zeroifnull(hours) / width + 0.5) + zero_bin
-        return F.least(F.greatest(place, F.lit(0)), F.lit(BINS - 1)).cast("int")
+    def place(hours: Column, width: float, zero_at: int) -> Column:
+        return F.floor(F.zeroifnull(hours) / width + 0.5) + zero_at
 
-    punch_in = F.col("punch_in_datetime")
-    clocked = hours_between(punch_in, F.col("punch_out_datetime"))
+    came, due = F.col("punch_in_datetime"), F.col("scheduled_start_datetime")
+    clocked = hours_between(came, F.col("punch_out_datetime"))
     return {
-        "reported_hours": binned(F.col("hours_worked").cast("double") - clocked, 0.5, 6),
-        "length": binned(clocked, 2, 1),
-        "arrival": binned(hours_between(F.col("scheduled_start_datetime"), punch_in), 0.25, 4),
-        "start_time": (F.hour(punch_in) * BINS / 24).cast("int"),
+        "reported_hours": place(F.col("hours_worked").cast("double") - clocked, 0.5, zero_at=6),
+        "length": place(clocked, 2, zero_at=1),
+        "arrival": place(hours_between(due, came), 0.5, zero_at=4),
+        # By the schedule where there is one, so that coming late does not count twice.
+        "start_time": F.floor(F.hour(F.coalesce(due, came)) * BINS / 24),
     }
 
 
-def _histograms(binned: DataFrame, key: str, traits: list[str], name: str) -> DataFrame:
-    """Per key, its number of ``punches`` and the ``counts`` of all bins, trait after trait."""
-    counts = ", ".join(f"count_if({trait} = {place})" for trait in traits for place in range(BINS))
-    return binned.groupBy(key).agg(
-        F.expr(f"struct(count(*) AS punches, array({counts}) AS counts)").alias(name)
-    )
+def _nearest_bin(trait: str) -> Column:
+    return F.least(F.greatest(trait, F.lit(0)), F.lit(BINS - 1)).cast(INT)
+
+
+def _histogram(traits: list[str]) -> Column:
+    """The aggregate number of ``punches`` and the ``counts`` of all bins, trait after trait."""
+    counts = (f"count_if({trait}_bin = {number})" for trait in traits for number in range(BINS))
+    return F.expr(f"struct(count(*) AS punches, array({', '.join(counts)}) AS counts)")
 
 
 def _surprise(place: int, trait: str) -> Column:
+    own_bin = F.col(f"{trait}_bin")
+
     def share_among_others(habit: str, prior: Column, prior_weight: int) -> Column:
-        alike = F.get(f"{habit}.counts", F.col(trait) + place * BINS) - 1
+        alike = F.get(f"{habit}.counts", own_bin + place * BINS) - 1
         return (alike + prior * prior_weight) / (F.col(f"{habit}.punches") - 1 + prior_weight)
 
     in_department = share_among_others("shared", F.lit(1 / BINS), 1)
-    return -F.log2(share_among_others("own", in_department, DEPARTMENT_WEIGHT))
+    share = share_among_others("own", in_department, DEPARTMENT_WEIGHT)
+    return TAIL_BITS * F.log2(1 + F.abs(F.col(trait) - own_bin)) - F.log2(share)

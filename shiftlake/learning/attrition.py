@@ -7,46 +7,50 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.employment import is_early_attrition, is_rehired
 from shiftlake.learning.logistic import fit_risk_model
+from shiftlake.runtime import checkpoint
 from shiftlake.schemas import EMPLOYEE_ID
 
-# Departments are many and small, so their coefficients need a firm pull toward zero.
-PRIOR_STRENGTH = 20.0
+PRIOR_STRENGTH = 5.0
 
 
 def predict_early_attrition(staged: DataFrame, train_before: date, known_before: date) -> DataFrame:
     """Learn from those hired before ``train_before``, and give every later hire a ``risk``.
 
-    Only what is known on the day of hire is used. ``left_early`` is the real outcome, to judge
-    the model by, for hires before ``known_before``.
+    Nothing about leaving goes into the features. ``left_early`` is the real outcome, to judge the
+    model by, for hires before ``known_before``.
     """
-    hired = F.col("recent_hire_date")
-    features = _features_at_hire()
-    hires = staged.dropna(subset=[EMPLOYEE_ID, "recent_hire_date"]).select(
-        EMPLOYEE_ID,
-        hired,
-        is_early_attrition(hired, F.col("term_date")).alias("left_early"),
-        F.lit(1).alias("weight"),
-        *(value.alias(name) for name, value in features.items()),
-    )
-    model = fit_risk_model(hires.where(hired < train_before), "left_early", features, PRIOR_STRENGTH)
-    return model.score(hires.where(hired >= train_before)).select(
-        EMPLOYEE_ID, hired, F.when(hired < known_before, F.col("left_early")).alias("left_early"), "risk"
+    hired, features = F.col("recent_hire_date"), _features()
+    hires = checkpoint(
+        staged.dropna(subset=[EMPLOYEE_ID, "recent_hire_date"]).select(
+            EMPLOYEE_ID,
+            hired,
+            is_early_attrition(hired, F.col("term_date")).alias("left_early"),
+            *(value.alias(name) for name, value in features.items()),
+        )
     )
+    past, recent = hires.where(hired < train_before), hires.where(hired >= train_before)
+    model = fit_risk_model(past, "left_early", list(features), PRIOR_STRENGTH)
+    outcome = F.when(hired < known_before, F.col("left_early"))
+    return model.score(recent).select(EMPLOYEE_ID, hired, outcome.alias("left_early"), "risk")
+
 
+def _features() -> dict[str, Column]:
+    """Numbers are centred on a typical value, which is also what a missing or absurd one gets.
 
-def _features_at_hire() -> dict[str, Column]:
-    """Numbers are centred on a typical value, which is also what a missing or absurd one gets."""
+    Departments are left out: they are too small to learn from, and cost accuracy in
+    cross-validation. A year of age matters most among the young, hence the logarithm.
+    """
 
-    def centred(value: Column, low: int, high: int, typical: int) -> Column:
-        return F.when(value.between(low, high), (F.round(value).cast("double") - typical) / 10)
+    def whole(value: Column, low: int, high: int) -> Column:
+        return F.when(value.between(low, high), F.round(value).cast("double"))
 
+    age = whole(F.datediff("recent_hire_date", "dob") / 365.25, 14, 80)
     return {
         "job": F.col("job_title"),
         "organization": F.col("organization_id"),
-        "department": F.col("department_id"),
         "terms": F.col("fte_status"),
         "rehire": is_rehired(F.col("hire_date"), F.col("recent_hire_date")),
-        "age": centred(F.datediff("recent_hire_date", "dob") / 365.25, 14, 80, typical=32),
-        "experience": centred(F.col("years_of_experience"), 0, 60, typical=8),
-        "weekly_hours": centred(F.col("scheduled_weekly_hour"), 0, 80, typical=32),
+        "age": F.log((age - 13) / 19),
+        "experience": (whole(F.col("years_of_experience"), 0, 60) - 8) / 10,
+        "weekly_hours": (whole(F.col("scheduled_weekly_hour"), 0, 80) - 32) / 10,
     }

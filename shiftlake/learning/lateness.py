@@ -42,7 +42,7 @@ def predict_late_arrival(punches: DataFrame, train_before: date) -> DataFrame:
     overall = past.agg((F.count_if("is_late") + 1) / (F.count("*") + 2)).first()[0]
     habits = {name: checkpoint(_habit_table(past, *habit, overall)) for name, habit in _HABITS.items()}
 
-    examples = _with_habits(past, habits).withColumn("weight", F.lit(1))
+    examples = _with_habits(past, habits)
     model = fit_risk_model(examples, "is_late", [*_HABITS, *_SHIFT], PRIOR_STRENGTH)
     return model.score(_with_habits(future, habits)).select(*PUNCH_KEY, "is_late", "risk")
 

@@ -36,20 +36,20 @@ class RiskModel:
 def fit_risk_model(
     examples: DataFrame, label: str, features: Sequence[str], prior_strength: float
 ) -> RiskModel:
-    """Fit on examples that each have a ``weight``. Text and boolean features are categories, and
-    numeric ones should be of about unit size; a null feature contributes nothing.
+    """Text and boolean features are categories, and numeric ones should be of about unit size;
+    a null feature contributes nothing.
 
     ``prior_strength`` pulls coefficients toward zero and fades as the examples grow in number.
+    Equal examples are counted first, so the iterations run over weighted distinct ones.
     """
-    cells = checkpoint(
-        examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(
-            F.sum("weight").alias("weight")
-        )
-    )
+    alike = examples.groupBy(*features, F.col(label).cast("double").alias("label"))
+    cells = checkpoint(alike.agg(F.count("*").alias("weight")))
     total, positive = cells.agg(
         F.zeroifnull(F.sum("weight")), F.zeroifnull(F.sum(F.col("weight") * F.col("label")))
     ).first()
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
+    )
     regression = None
     if 0 < positive < total:
         regression = LogisticRegression(

@@ -60,10 +60,10 @@ def pages_of(
         [(key, page.offset + 1, page.offset + page.size) for key, (_, page) in requests.items()],
         columns(request_id=BIGINT, _first=BIGINT, _last=BIGINT),
     )
-    tests = [F.when(passes, F.lit(key).cast(BIGINT)) for key, (passes, _) in requests.items()]
-    tagged = with_column_once(rows, "_ids", F.array_compact(F.array(*tests).cast("array<bigint>")))
-    chunked = in_order(tagged.where(F.size("_ids") > 0), [], order).rows
-    matches = chunked.withColumn("request_id", F.explode("_ids"))
+    tests = [F.when(passes, key) for key, (passes, _) in requests.items()]
+    tagged = with_column_once(rows, "_ids", F.array(*tests).cast("array<bigint>"))
+    chunked = in_order(tagged.where(F.array_max("_ids").isNotNull()), [], order).rows
+    matches = chunked.withColumn("request_id", F.explode("_ids")).dropna(subset="request_id")
 
     counts = matches.groupBy("request_id", CHUNK).count()
     totals = counts.groupBy("request_id").agg(F.sum("count").alias("total"))

@@ -1,22 +1,22 @@
-"""The kinds of data test. Each ``check_*`` returns what fails; a ``Rule`` declares one use of it.
+"""The kinds of data test. A ``Rule`` declares one use, and its ``failing`` returns what fails.
 
 Nulls pass every check but the one for nulls.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_on
 
-Tables = Mapping[str, DataFrame]
 
+class Tables(Protocol):
+    """Tables by name: a dict, or the layers of a warehouse."""
 
-def check_expression(rows: DataFrame, condition: str | Column) -> DataFrame:
-    """The rows for which the condition is false."""
-    return rows.where(~(F.expr(condition) if isinstance(condition, str) else condition))
+    def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
 def check_unique_combination(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -76,8 +76,12 @@ class RowRule(Rule):
 
     condition: str
 
+    @property
+    def violation(self) -> str:
+        return f"NOT ({self.condition})"
+
     def failing(self, tables: Tables) -> DataFrame:
-        return check_expression(tables[self.table], self.condition)
+        return tables[self.table].where(self.violation)
 
 
 @dataclass(frozen=True)

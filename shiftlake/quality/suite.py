@@ -2,37 +2,44 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.operators.merge import union_all
 from shiftlake.quality.checks import RowRule, Rule, Tables, ValueRule
-from shiftlake.schemas import BIGINT
+from shiftlake.runtime import local_table
+from shiftlake.schemas import BIGINT, INT, schema_of
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
 
 def run_suite(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its number of ``failures`` and its ``status``."""
-    counted = [
-        tables[table]
-        .agg(F.array(*(_result(r, F.count_if(_is_broken(r))) for r in own)).alias("results"))
+
+    def count(rows: DataFrame, aggregates: dict[Rule, str]) -> DataFrame:
+        entries = ", ".join(f"{rules.index(rule)}, {sql}" for rule, sql in aggregates.items())
+        return rows.selectExpr(f"map({entries}) AS counts")
+
+    counts = [
+        count(tables[table], {rule: f"count_if({rule.violation})" for rule in own})
         for table, own in _row_rules_by_table(rules).items()
     ]
-    for rule in rules:
-        if isinstance(rule, ValueRule):
-            failures = F.zeroifnull(F.sum("row_count")) if rule.counts_rows else F.count("*")
-            counted.append(rule.failing(tables).agg(F.array(_result(rule, failures)).alias("results")))
+    counts += [
+        count(rule.failing(tables), {rule: "sum(row_count)" if rule.counts_rows else "count(*)"})
+        for rule in rules
+        if isinstance(rule, ValueRule)
+    ]
+    failures = F.zeroifnull("failures")
     status = (
-        F.when(F.col("failures") > F.col("error_above"), ERROR)
-        .when(F.col("failures") > F.col("warn_above"), WARN)
+        F.when(failures > F.col("error_above"), ERROR)
+        .when(failures > F.col("warn_above"), WARN)
         .otherwise(PASS)
     )
-    return (
-        union_all(counted)
-        .select(F.inline("results"))
-        .select("table_name", "check_name", "subject", "failures", status.alias("status"))
+    counted = union_all(counts).select(F.explode("counts").alias("rule", "failures"))
+    return counted.join(_declarations(counted.sparkSession, rules), "rule").select(
+        "table_name", "check_name", "subject", failures.alias("failures"), status.alias("status")
     )
 
 
@@ -56,10 +63,11 @@ def failing_rows(
 
     def finding(rule: RowRule) -> Column:
         value = [F.col(rule.subject).cast(value_type).alias("bad_value")] if value_type else []
-        return F.when(_is_broken(rule), F.struct(F.lit(rule.subject).alias("subject"), *value))
+        subject = F.lit(rule.subject).alias("subject")
+        return F.when(F.expr(rule.violation), F.struct(subject, *value))
 
     def findings(table: str, own: list[RowRule]) -> DataFrame:
-        breaks_any = " OR ".join(f"NOT ({rule.condition})" for rule in own)
+        breaks_any = " OR ".join(rule.violation for rule in own)
         each = F.inline(F.array_compact(F.array(*map(finding, own))))
         broken = tables[table].where(breaks_any)
         return broken.select(F.lit(table).alias("table_name"), each, *locate(table))
@@ -88,16 +96,15 @@ def _row_rules_by_table(rules: Sequence[Rule]) -> dict[str, list[RowRule]]:
     return by_table
 
 
-def _is_broken(rule: RowRule) -> Column:
-    return F.expr(f"NOT ({rule.condition})")
-
-
-def _result(rule: Rule, failures: Column) -> Column:
-    return F.struct(
-        F.lit(rule.table).alias("table_name"),
-        F.lit(rule.check).alias("check_name"),
-        F.lit(rule.subject).alias("subject"),
-        failures.alias("failures"),
-        F.lit(rule.severity.warn_above).cast(BIGINT).alias("warn_above"),
-        F.lit(rule.severity.error_above).cast(BIGINT).alias("error_above"),
+def _declarations(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    schema = schema_of(
+        ("rule", "table_name", "check_name", "subject", "warn_above", "error_above"),
+        rule=INT,
+        warn_above=BIGINT,
+        error_above=BIGINT,
     )
+    rows = [
+        (number, rule.table, rule.check, rule.subject, *astuple(rule.severity))
+        for number, rule in enumerate(rules)
+    ]
+    return local_table(spark, rows, schema)

@@ -13,6 +13,7 @@ CRLF is read as LF, and a byte order mark stays part of the first line.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class _Files:
         # Spark applies filters on file metadata to its listing, so other files are never opened.
         # Unlike a list of paths this needs one listing, and takes no name for a pattern.
         wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name in self.names)
-        prefix = Folder(self.spark, self.folder).uri_path() + "/"
+        prefix = urlsplit(Folder(self.spark, self.folder).uri()).path + "/"
         return (
             self.spark.read.text(self.folder, recursiveFileLookup=True, **options)
             .withColumn("file_name", source_file_name())

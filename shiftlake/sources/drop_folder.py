@@ -111,10 +111,10 @@ class DropFolder:
         read = union_all(reader.records(store) for reader in self._readers(files))
         parsed = store(read.select("file_name", "delimiter", "is_header", _fields()))
         records = parsed.where("NOT is_header").select("file_name", "fields")
-        widths = records.groupBy("file_name", F.size("fields").alias("width")).count()
+        widths = records.groupBy("file_name", F.array_size("fields").alias("width")).count()
 
         header = F.col("header")
-        misfits = F.sum(F.when(F.col("width") != F.size(header), F.col("count")))
+        misfits = F.sum(F.when(~F.col("width").eqNullSafe(F.size(header)), F.col("count")))
         fault = (
             F.when(F.size(header) == 0, "no_header")
             .when((F.col("unknown_columns") > 0) | (F.array_distinct(header) != header), "bad_header")

@@ -69,7 +69,7 @@ class DerivedLayers(Layers):
         return read_raw(self.spark, self.data_dir, "processed_files")
 
     def stg_employees(self) -> DataFrame:
-        return employees.stg_employees(self.bronze_employees())
+        return employees.stg_employees(spread(self.bronze_employees()))
 
     def stg_timesheets(self) -> DataFrame:
         return timesheets.stg_timesheets(spread(self.bronze_timesheets()), self.bronze_employees())

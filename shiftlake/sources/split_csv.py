@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.delimited import leaves_quote_open
 from shiftlake.operators.joins import join_on
+from shiftlake.operators.merge import union_all
 from shiftlake.operators.running import CHUNK, Ordered, running_max
 from shiftlake.runtime import Store
 
+# A stray quote can turn the rest of a huge file into one record. Rather than exhaust a task's
+# memory, such a record is given no fields, which fails its file and lets the others load.
+MAX_RECORD_BYTES = 256 * 2**20
+
 _FILE = ("file_name", "delimiter")
 
 
@@ -32,7 +37,7 @@ def assemble_records(lines: DataFrame, store: Store) -> DataFrame:
     is_piece = F.col("starts_inside") | F.col("ends_inside")
     whole = placed.where(~is_piece & (F.col("line") != ""))
     return whole.select(*_FILE, F.col("line").alias("record")).unionByName(
-        _join_pieces(placed.where(is_piece))
+        _join_pieces(store(placed.where(is_piece)))
     )
 
 
@@ -94,16 +99,16 @@ def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """One record from each run of lines. A group holds the lines of a single record."""
-    place = F.struct("block", "line_no")
+    """One record from each run of lines; a null one where they would not fit in a row."""
+    place, record_id = F.struct("block", "line_no"), [*_FILE, "first_line"]
     ordered = Ordered(pieces.withColumn(CHUNK, F.col("block")), ["file_name"], ["line_no"])
-    labelled = ordered.scan(first_line=running_max(F.when(~F.col("starts_inside"), place)))
+    labelled = ordered.scan(first_line=running_max(F.when(~F.col("starts_inside"), place))).result()
+
+    sizes = labelled.groupBy(*record_id).agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    oversized = sizes.where(F.col("size") > MAX_RECORD_BYTES)
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
     runs_into_last_break = F.every(F.col("ends_inside") & F.col("ends_in_line_break"))
     record = F.concat_ws("\n", in_order["line"], F.when(runs_into_last_break, ""))
-    return (
-        labelled.result()
-        .groupBy(*_FILE, "first_line")
-        .agg(record.alias("record"))
-        .drop("first_line")
-    )
+    fitting = join_on(labelled, oversized, record_id, "left_anti")
+    joined = fitting.groupBy(*record_id).agg(record.alias("record"))
+    return union_all([joined, oversized]).select(*_FILE, "record")

@@ -1,4 +1,4 @@
-"""A warehouse: plain Parquet tables under ``<root>/<layer>/<table>``, with one writer at a time.
+"""A warehouse: plain Parquet tables in folders by layer, with one writer at a time.
 
 Every table is partitioned, a snapshot by a constant, so that every replacement is a dynamic
 partition overwrite. Spark stages such a write and swaps it in at the end: the job may read the
@@ -11,10 +11,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftlake.filesystem import Folder
 from shiftlake.operators.merge import absent_rows
-from shiftlake.runtime import unused_path
+from shiftlake.runtime import local_table, unused_path
 from shiftlake.schemas import BIGINT, DATE, extended
 from shiftlake.sources.tables import Dated, Log, Snapshot, Table
 
@@ -22,9 +23,46 @@ BATCH = "batch"
 PERIODS = ("month", "week", "day")
 
 _SNAPSHOT = "snapshot"
+_GENERATION_PREFIX = "generation_"
 _PERIOD_PREFIX = "work_"
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """Where a table lies at the moment, how it is partitioned, and which partitions it has."""
+
+    table: Table
+    path: str
+    column: str
+    values: list[str]
+
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, the batch that wrote a row, and the partition column."""
+        partition = {self.column: DATE if isinstance(self.table, Dated) else BIGINT}
+        return extended(self.table.schema, **({BATCH: BIGINT} | partition))
+
+    def period(self, day: Column) -> Column:
+        span = self.column.removeprefix(_PERIOD_PREFIX)
+        return day if span == "day" else F.trunc(day, span)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the stored columns and types."""
+        if isinstance(self.table, Dated):
+            rows = rows.withColumn(self.column, self.period(self.table.day()))
+        elif isinstance(self.table, Snapshot):
+            rows = rows.withColumn(self.column, F.lit(0))
+        has_batch = BATCH in rows.columns
+        stored = (field for field in self.schema if field.name != BATCH or has_batch)
+        return rows.selectExpr(
+            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in stored)
+        )
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Placed for well-sized files: large partitions are split, small ones stay together."""
+        return self.placed(rows).hint("rebalance", self.column)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """``period`` is the span of one partition in new dated tables; existing ones keep theirs."""
@@ -43,7 +81,8 @@ class Warehouse:
         return cls(spark, unused_path(spark, "warehouse"))
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder that holds a table's current rows."""
+        return self._generation_path(table, ahead=0)
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent."""
@@ -54,51 +93,58 @@ class Warehouse:
         return Folder(self.spark, self.path(table)).exists()
 
     def truncate(self, table: Table) -> None:
-        """Empty a table. Its schema is declared, and so stays."""
-        if self.exists(table):
-            empty = self._no_rows(table).write.partitionBy(self._partition_column(table))
-            empty.option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
+        """Empty a table by starting its next generation, which has the same declared schema.
+
+        That is one atomic step at any size, and deletes nothing: the earlier generation is no
+        longer read, and is the operator's to archive or remove.
+        """
+        Folder(self.spark, self._generation_path(table, ahead=1)).create()
 
     def read(self, table: Table, with_batch: bool = False) -> DataFrame:
         """A table as it is now, optionally with the number of the batch that wrote each row."""
-        return self._scan(table).selectExpr(*table.schema.names, *([BATCH] if with_batch else []))
+        names = [*table.schema.names, BATCH] if with_batch else table.schema.names
+        return self._scan(self._layout(table)).selectExpr(*names)
 
     def append(self, table: Snapshot | Dated, rows: DataFrame) -> None:
-        self._write(table, self._clustered(table, rows), "append")
+        layout = self._layout(table)
+        self._write(layout, layout.clustered(rows), "append")
 
     def overwrite(self, table: Snapshot, rows: DataFrame) -> None:
         """Replace a snapshot by ``rows``, which may have been derived from it."""
-        self._replace_partition(table, self._placed(table, rows), f"{_SNAPSHOT}=0")
+        self._replace_partition(table, 0, rows)
 
     def write_batch(self, table: Log, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as a numbered batch, in place of whatever an earlier attempt left."""
-        numbered = rows.withColumn(BATCH, F.lit(number))
-        self._replace_partition(table, self._placed(table, numbered), f"{BATCH}={number}")
+        self._replace_partition(table, number, rows.withColumn(BATCH, F.lit(number)))
 
     def last_batch(self, table: Log) -> int:
         """The greatest batch number of a log; 0 if it has none."""
-        return max((int(value) for _, value in self._partitions(table)), default=0)
+        return max(map(int, self._layout(table).values), default=0)
 
     def periods_of(self, table: Dated, rows: DataFrame) -> list[date]:
         """The partitions of ``table`` that ``rows`` belong in. The calendar bounds the list."""
-        return [row[0] for row in rows.select(self._period(table, table.day())).distinct().collect()]
+        periods = rows.select(self._layout(table).period(table.day())).distinct()
+        return [row[0] for row in periods.collect()]
 
     def read_periods(self, table: Dated, periods: Sequence[date]) -> DataFrame:
-        wanted = F.col(self._partition_column(table)).isin(*periods)
-        return self._scan(table).where(wanted).selectExpr(*table.schema.names)
+        layout = self._layout(table)
+        wanted = F.col(layout.column).isin([period.isoformat() for period in periods])
+        return self._scan(layout).where(wanted).selectExpr(*table.schema.names)
 
     def read_days(self, table: Dated, start: date | None, end: date | None) -> DataFrame:
         """The rows from ``start`` to ``end``, opening only their partitions. None is no bound."""
-        rows, partition = self._scan(table), F.col(self._partition_column(table))
+        layout = self._layout(table)
+        rows, partition = self._scan(layout), F.col(layout.column)
         if start:
-            rows = rows.where((partition >= self._period(table, F.lit(start))) & (table.day() >= start))
+            rows = rows.where((partition >= layout.period(F.lit(start))) & (table.day() >= start))
         if end:
             rows = rows.where((partition <= end) & (table.day() <= end))
         return rows.selectExpr(*table.schema.names)
 
     def replace_periods(self, table: Dated, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong in, leaving the others alone."""
-        self._write(table, self._clustered(table, rows), "overwrite")
+        layout = self._layout(table)
+        self._write(layout, layout.clustered(rows), "overwrite")
 
     def replace_groups(
         self, table: Dated, periods: Sequence[date], groups: DataFrame, rows: DataFrame
@@ -108,70 +154,43 @@ class Warehouse:
         Only those partitions are rewritten. When ``groups`` is small enough to be broadcast,
         their other rows go from old files to new ones without a shuffle.
         """
+        layout = self._layout(table)
         kept = absent_rows(groups, self.read_periods(table, periods), groups.columns)
-        merged = self._placed(table, kept).unionByName(self._clustered(table, rows))
-        self._write(table, merged, "overwrite")
+        self._write(layout, layout.placed(kept).unionByName(layout.clustered(rows)), "overwrite")
 
-    def _partitions(self, table: Table) -> list[list[str]]:
-        entries = Folder(self.spark, self.path(table)).entries()
-        return [entry.name.split("=") for entry in entries if entry.is_folder and "=" in entry.name]
+    def _generation_path(self, table: Table, ahead: int) -> str:
+        home = f"{self.root}/{table.layer}/{table.name}"
+        numbers = (name.removeprefix(_GENERATION_PREFIX) for name in Folder(self.spark, home).names())
+        current = max((int(number) for number in numbers if number.isdecimal()), default=1)
+        return f"{home}/{_GENERATION_PREFIX}{current + ahead}"
 
-    def _partition_column(self, table: Table) -> str:
+    def _layout(self, table: Table) -> _Layout:
+        path = self.path(table)
+        partitions = [name.split("=") for name in Folder(self.spark, path).names() if "=" in name]
         if isinstance(table, Dated):
-            stored = (column for column, _ in self._partitions(table))
-            return next(stored, _PERIOD_PREFIX + self.period)
-        return BATCH if isinstance(table, Log) else _SNAPSHOT
-
-    def _period(self, table: Dated, day: Column) -> Column:
-        span = self._partition_column(table).removeprefix(_PERIOD_PREFIX)
-        return day if span == "day" else F.trunc(day, span)
-
-    def _stored_schema(self, table: Table):
-        partition = {self._partition_column(table): DATE if isinstance(table, Dated) else BIGINT}
-        return extended(table.schema, **({BATCH: BIGINT} | partition))
-
-    def _no_rows(self, table: Table) -> DataFrame:
-        nulls = (
-            f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self._stored_schema(table)
-        )
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
-
-    def _scan(self, table: Table) -> DataFrame:
-        if not self._partitions(table):
-            return self._no_rows(table)
-        return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
-
-    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's declared columns and types, with their partition."""
-        if not isinstance(table, Log):
-            value = self._period(table, table.day()) if isinstance(table, Dated) else F.lit(0)
-            rows = rows.withColumn(self._partition_column(table), value)
-        present = rows.columns
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in self._stored_schema(table)
-                if field.name != BATCH or BATCH in present
-            )
-        )
-
-    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows arranged for well-sized files: large periods are split, small ones stay together."""
-        placed = self._placed(table, rows)
-        if isinstance(table, Dated):
-            return placed.hint("rebalance", self._partition_column(table))
-        return placed
-
-    def _write(self, table: Table, placed: DataFrame, mode: str) -> None:
-        writer = placed.write.partitionBy(self._partition_column(table))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), mode)
-
-    def _replace_partition(self, table: Table, placed: DataFrame, partition: str) -> None:
-        path = f"{self.path(table)}/{partition}"
+            column = partitions[0][0] if partitions else _PERIOD_PREFIX + self.period
+        else:
+            column = BATCH if isinstance(table, Log) else _SNAPSHOT
+        return _Layout(table, path, column, [value for _, value in partitions])
+
+    def _scan(self, layout: _Layout) -> DataFrame:
+        if not layout.values:
+            return local_table(self.spark, [], layout.schema)
+        return self.spark.read.schema(layout.schema).parquet(layout.path)
+
+    def _write(self, layout: _Layout, placed: DataFrame, mode: str) -> None:
+        # The writer sorts by partition anyway. Sorting on by the leading column as well lets
+        # Parquet's statistics answer a lookup of one employee from a few pages.
+        in_order = placed.sortWithinPartitions(layout.column, layout.table.schema.names[0])
+        writer = in_order.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(layout.path, mode, partitionBy=layout.column)
+
+    def _replace_partition(self, table: Table, value: int, rows: DataFrame) -> None:
+        layout = self._layout(table)
+        path = f"{layout.path}/{layout.column}={value}"
         folder = Folder(self.spark, path)
-        old_files = set(folder.entries())
-        self._write(table, placed, "overwrite")
-        # Spark swaps in only partitions that got rows, so the old files outlive an empty result.
-        if old_files and old_files == set(folder.entries()):
-            self._no_rows(table).selectExpr(*table.schema.names).write.parquet(path, "overwrite")
+        old_files = folder.names()
+        self._write(layout, layout.placed(rows), "overwrite")
+        # Spark swaps in only partitions that got rows, so an empty result must be written itself.
+        if old_files and old_files == folder.names():
+            local_table(self.spark, [], table.schema).write.parquet(path, "overwrite")

@@ -135,11 +135,11 @@ class CrashingWarehouse(Warehouse):
 
     doomed: set[str] = field(default_factory=set)
 
-    def _write(self, table, placed, mode):
-        super()._write(table, placed, mode)
-        if table.name in self.doomed:
-            self.doomed.remove(table.name)
-            raise Crash(table.name)
+    def _write(self, layout, placed, mode):
+        super()._write(layout, placed, mode)
+        if layout.table.name in self.doomed:
+            self.doomed.remove(layout.table.name)
+            raise Crash(layout.table.name)
 
 
 def until_done(job) -> int:

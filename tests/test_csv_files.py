@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from shiftlake.runtime import scratch_tables
+from shiftlake.sources import split_csv
 from shiftlake.sources.drop_folder import FEEDS, SPLIT_ABOVE_BYTES, DropFolder
 from tests.building import drop, settings
 
@@ -91,6 +92,15 @@ def test_layouts_of_the_input_files_only(open_folder):
     ]
 
 
+def test_a_record_too_large_for_a_row_fails_only_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(split_csv, "MAX_RECORD_BYTES", 100)
+    files = {"timesheet_1.csv": HEADER + '1,"a\nb"', "timesheet_2.csv": HEADER + '1,"' + "a\n" * 99}
+    folder = DropFolder(spark, drop(tmp_path, files), split_above=3)
+    with scratch_tables(spark) as store:
+        bad_files = folder.inspect(folder.input_files(), store).bad_files().collect()
+    assert list(map(tuple, bad_files)) == [("timesheet_2.csv", "bad_row", 1)]
+
+
 def test_a_very_long_field_is_kept_whole(spark, tmp_path):
     quoted = 'say ""a"", ' * 100_000
     folder = DropFolder(spark, drop(tmp_path, {"timesheet_1.csv": f'{HEADER}1,"{quoted}"\n'}))

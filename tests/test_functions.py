@@ -44,6 +44,13 @@ def test_timestamps(evaluate):
     assert evaluate(parsing.parse_timestamp, expected) == expected
 
 
+def test_no_single_wrong_character_passes_for_a_timestamp(evaluate):
+    plain = "2025-03-09 02:30:00"
+    spoiled = {plain[:i] + wrong + plain[i + 1 :] for i in range(19) for wrong in " \tTZ+-.:x"}
+    expected = dict.fromkeys(spoiled - {plain})
+    assert evaluate(parsing.parse_timestamp, expected) == expected
+
+
 def test_timestamp_separators_can_be_chosen(evaluate):
     expected = {"2025-03-03T08:00:00": datetime(2025, 3, 3, 8), "2025-03-03 08:00:00": None}
     assert evaluate(lambda value: parsing.parse_timestamp(value, "T"), expected) == expected

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -60,7 +61,7 @@ def test_a_torn_mark_falls_back_on_the_previous_run(warehouse):
 def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     with scratch_tables(spark) as store:
         stored = store(spark.range(3)).inputFiles()[0]
-        assert Folder(spark, shared_folder(spark)).uri_path() in stored
+        assert urlsplit(shared_folder(spark)).path in stored
     assert not Folder(spark, stored).exists()
 
 
