@@ -34,16 +34,17 @@ def pay_code_hours(punches: DataFrame) -> DataFrame:
 
 def punch_comment_reasons(punches: DataFrame, grace: timedelta = GRACE) -> DataFrame:
     """How often each reason is given on clocking 'in' or 'out', and how often off schedule."""
-    sides = (
-        F.struct(
-            F.lit(side).alias("side"),
-            _distinct_items(f"punch_{side}_comment", F.lower).alias("reasons"),
+
+    def side(name: str, is_off_schedule: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("side"),
+            _distinct_items(f"punch_{name}_comment", F.lower).alias("reasons"),
             is_off_schedule.alias("is_off_schedule"),
         )
-        for side, is_off_schedule in (("in", is_late_arrival(grace)), ("out", is_early_departure(grace)))
-    )
+
+    sides = F.array(side("in", is_late_arrival(grace)), side("out", is_early_departure(grace)))
     return (
-        punches.select(EMPLOYEE_ID, F.inline(F.array(*sides)))
+        punches.select(EMPLOYEE_ID, F.inline(sides))
         .withColumn("reason", F.explode("reasons"))
         .groupBy("side", "reason")
         .agg(

@@ -69,7 +69,8 @@ def peak_staffing(punches: DataFrame) -> DataFrame:
     return (
         swept.result()
         .where(F.col("step") == 1)
-        .groupBy("department_name", F.trunc(F.col("moment").cast(DATE), "month").alias("clock_month"))
+        .withColumn("clock_month", F.trunc(F.col("moment").cast(DATE), "month"))
+        .groupBy("department_name", "clock_month")
         .agg((-peak["negated"]).alias("peak_punches"), peak["moment"].alias("peak_at"))
     )
 

@@ -99,7 +99,7 @@ def _shared_days_among_crowds(
     grid: _Grid, placed: DataFrame, crowded: DataFrame, min_days: int, rows_per_salt: int
 ) -> DataFrame:
     """The shared days of every pair that may have ``min_days`` of them."""
-    # Badges compare by their number of punches first, so a busy badge is found, and does not search.
+    # Badges compare by their number of punches first, so it is the quieter one that searches.
     sizes = placed.groupBy(EMPLOYEE_ID).count().where(F.col("count") >= min_days)
     ranks = sizes.select(EMPLOYEE_ID, F.struct("count", EMPLOYEE_ID).alias("badge"))
     badges = checkpoint(join_on(placed, ranks, [EMPLOYEE_ID]))
@@ -116,7 +116,8 @@ def _shared_days_among_crowds(
 
     calm = grid.searchers(join_on(badges, set_aside, ["badge", "day"], "left_anti"))
     salt = F.struct("target", "target_in")
-    found = checkpoint(grid.shared_days(salted_join(calm, targets, _CELL, crowded, salt, rows_per_salt)))
+    neighbours = salted_join(calm, targets, _CELL, crowded, salt, rows_per_salt)
+    found = checkpoint(grid.shared_days(neighbours))
 
     unsearched = set_aside.groupBy(F.col("badge").alias("searcher")).agg(F.count("*").alias("open"))
     hopeful = (

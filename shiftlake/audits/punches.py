@@ -29,7 +29,8 @@ def punch_corrections(versions: DataFrame) -> DataFrame:
     ends = versions.groupBy(*PUNCH_KEY[::-1]).agg(
         F.count("*").alias("versions"), F.min(version).alias("first"), F.max(version).alias("final")
     )
-    first, final = (F.struct(*(f"{end}.{name}" for name in _CORRECTED)) for end in ("first", "final"))
+    first = F.struct(*(f"first.{name}" for name in _CORRECTED))
+    final = F.struct(*(f"final.{name}" for name in _CORRECTED))
     change = F.col("final.hours_worked") - F.col("first.hours_worked")
     return ends.where(first != final).select(
         *PUNCH_KEY,

@@ -10,10 +10,10 @@ from shiftlake.operators.merge import union_all
 from shiftlake.schemas import DATE, EMPLOYEE_ID
 from shiftlake.sources.drop_folder import FEEDS
 
-LATE_LOAD_DAYS = 30
 
-
-def reconcile_file_ledger(ledger: DataFrame, employees: DataFrame, timesheets: DataFrame) -> DataFrame:
+def reconcile_file_ledger(
+    ledger: DataFrame, employees: DataFrame, timesheets: DataFrame
+) -> DataFrame:
     """For each file that the ledger or bronze knows, the recorded and the stored number of rows.
 
     ``status`` is 'not_in_ledger', 'ok', 'no_rows' or 'count_differs'.
@@ -56,7 +56,11 @@ def loaded_file_totals(ledger: DataFrame, *bronze_tables: DataFrame) -> DataFram
 
 
 def reconcile_punch_layers(
-    bronze: DataFrame, rejects: DataFrame, silver: DataFrame, employees: DataFrame, calendar: DataFrame
+    bronze: DataFrame,
+    rejects: DataFrame,
+    silver: DataFrame,
+    employees: DataFrame,
+    calendar: DataFrame,
 ) -> DataFrame:
     """Where the raw punches of each file ended up. Those neither rejected nor kept in silver
     were superseded by another version."""
@@ -103,6 +107,6 @@ def punch_load_lag(punches: DataFrame) -> DataFrame:
         percentile(50).alias("median_lag"),
         percentile(95).alias("p95_lag"),
         F.max(lag).alias("max_lag"),
-        F.sum(F.when(lag > LATE_LOAD_DAYS, count).otherwise(0)).alias(f"over_{LATE_LOAD_DAYS}_days"),
+        F.sum(F.when(lag > 30, count).otherwise(0)).alias("over_30_days"),
         F.count_distinct("work_month").alias("work_months"),
     )

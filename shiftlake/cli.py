@@ -41,7 +41,8 @@ def refresh(options: Namespace) -> bool:
 
 def rebuild(options: Namespace) -> None:
     """Derive silver and gold anew from bronze."""
-    daily.rebuild_models(_warehouse(options), options.as_of)
+    warehouse = Warehouse(build_session(), options.warehouse, options.period)
+    daily.rebuild_models(warehouse, options.as_of)
 
 
 def check(options: Namespace) -> bool:
@@ -155,6 +156,9 @@ def _parser() -> ArgumentParser:
         own.add_argument("--start", type=day, required=required)
         own.add_argument("--end", type=day, required=required)
 
+    def add_period(own: ArgumentParser) -> None:
+        own.add_argument("--period", choices=PERIODS, default="month", help="of new partitions")
+
     def add_listing(own: ArgumentParser) -> None:
         own.add_argument("--department")
         own.add_argument("--page", type=int, default=1)
@@ -163,10 +167,13 @@ def _parser() -> ArgumentParser:
     own = add(refresh)
     own.add_argument("folder", help="the drop folder")
     own.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    own.add_argument("--period", choices=PERIODS, default="month", help="partitions of new tables")
+    add_period(own)
     own.add_argument("--full-reload", action="store_true", help="first empty every layer")
 
-    add(rebuild).add_argument("--as-of", type=day, default=date.today())
+    own = add(rebuild)
+    own.add_argument("--as-of", type=day, default=date.today())
+    add_period(own)
+
     add(check)
     add_range(add(extend_calendar), required=True)
 

@@ -20,6 +20,7 @@ FALSE_WORDS = ("0", "of", "off", "f", "fa", "fal", "fals", "false", "n", "no")
 
 _DAY = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
+_MICROS = r"(?:\.\d{1,6})"
 _ZONE = r"(?:Z|[+-]\d\d(?::\d\d)?)"
 _DECIMAL = r"\d+(?:\.\d+)?"
 _NO_YEAR_ZERO = "(?!0000)"
@@ -33,20 +34,6 @@ def _day_and_clock(separators: str) -> str:
     return f"{_DAY}[{re.escape(separators)}]{_CLOCK}"
 
 
-def _is_plain_timestamp(text: Column) -> Column:
-    """Whether text is laid out as yyyy-MM-dd HH:mm:ss, as nearly all times are.
-
-    With these places fixed, the cast accepts nothing but digits and the other separators in the
-    rest. That spares the usual value a regular expression, which costs more than the cast.
-    """
-
-    def at(place: int) -> Column:
-        return text.substr(place, 1)
-
-    separated = (at(5) == "-") & (at(11) == " ") & (at(17) == ":")
-    return (F.octet_length(text) == 19) & separated & (text >= "0001") & at(19).between("0", "9")
-
-
 def looks_like_hours(text: Column) -> Column:
     """Whether text is an unsigned plain decimal, of whatever size."""
     return _is_exactly(text, _DECIMAL)
@@ -70,11 +57,10 @@ def parse_date(text: Column) -> Column:
 def parse_timestamp(text: Column, separators: str = TIME_SEPARATORS) -> Column:
     """A wall-clock time. A fraction is cut to microseconds, and a zone is ignored."""
     shape = _NO_YEAR_ZERO + _day_and_clock(separators) + rf"(?:\.\d+)?{_ZONE}?"
-    rewritten = F.regexp_replace(text, rf"^({_DAY}).({_CLOCK}(?:\.\d{{1,6}})?).*", "$1 $2")
-    readable = F.when(_is_exactly(text, shape), rewritten)
-    if " " in separators:
-        readable = F.when(_is_plain_timestamp(text), text).otherwise(readable)
-    return readable.try_cast(WALL_CLOCK)
+    rewritten = F.regexp_replace(text, rf"^({_DAY}).({_CLOCK}{_MICROS}?).*", "$1 $2")
+    # Nearly all values can be cast as they stand, and skip the rewriting.
+    castable = _is_exactly(text, f"{_NO_YEAR_ZERO}{_DAY} {_CLOCK}{_MICROS}?") & (" " in separators)
+    return F.when(castable, text).when(_is_exactly(text, shape), rewritten).try_cast(WALL_CLOCK)
 
 
 def parse_experience(text: Column) -> Column:

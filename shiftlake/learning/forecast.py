@@ -72,7 +72,8 @@ def _fit(history: DataFrame) -> DataFrame:
 
 def _weekly_growth(history: DataFrame) -> float:
     span = F.floor(F.col("weeks_ago") / GROWTH_WEEKS)
-    recent, earlier = history.agg(*(F.sum(F.when(span == i, F.col("hours"))) for i in (0, 1))).first()
+    totals = (F.sum(F.when(span == number, F.col("hours"))) for number in (0, 1))
+    recent, earlier = history.agg(*totals).first()
     if not (recent and earlier):
         return 1.0
     low, high = GROWTH_BOUNDS

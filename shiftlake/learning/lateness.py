@@ -40,7 +40,10 @@ def predict_late_arrival(punches: DataFrame, train_before: date) -> DataFrame:
     )
     past, future = shifts.where(day < train_before), shifts.where(day >= train_before)
     overall = past.agg((F.count_if("is_late") + 1) / (F.count("*") + 2)).first()[0]
-    habits = {name: checkpoint(_habit_table(past, *habit, overall)) for name, habit in _HABITS.items()}
+    habits = {
+        name: checkpoint(_habit_table(past, key, prior_punches, overall))
+        for name, (key, prior_punches) in _HABITS.items()
+    }
 
     examples = _with_habits(past, habits)
     model = fit_risk_model(examples, "is_late", [*_HABITS, *_SHIFT], PRIOR_STRENGTH)
@@ -48,7 +51,7 @@ def predict_late_arrival(punches: DataFrame, train_before: date) -> DataFrame:
 
 
 def _habit_table(past: DataFrame, key: str, prior_punches: int, overall: float) -> DataFrame:
-    """Per key, the log odds of lateness relative to everyone's: without each fold, then with all."""
+    """Per key, the log odds of lateness against everyone's: without each fold, then with all."""
 
     def log_odds(counted: Column) -> Column:
         late = F.count_if(counted & F.col("is_late")) / overall + prior_punches
@@ -63,5 +66,6 @@ def _habit_table(past: DataFrame, key: str, prior_punches: int, overall: float)
 def _with_habits(shifts: DataFrame, habits: dict[str, DataFrame]) -> DataFrame:
     value = F.get("by_fold", F.coalesce("fold", F.lit(FOLDS)).cast("int"))
     for name, (key, _) in _HABITS.items():
-        shifts = join_on(shifts, habits[name], [key], "left").withColumn(name, value).drop("by_fold")
+        looked_up = join_on(shifts, habits[name], [key], "left")
+        shifts = looked_up.withColumn(name, value).drop("by_fold")
     return shifts

@@ -28,10 +28,10 @@ def work_pattern_shares(punches: DataFrame, min_punches: int = 20) -> DataFrame:
         time_on_clock() >= interval(LONG_PUNCH),
         F.col("department_id") != F.col("home_department_id"),
     )
-    count = F.count("*")
+    shares = [(F.count_if(trait) / F.count("*")).alias(name) for name, trait in zip(SHARES, traits)]
     return (
         punches.groupBy(EMPLOYEE_ID)
-        .agg(count.alias("punches"), *((F.count_if(t) / count).alias(n) for n, t in zip(SHARES, traits)))
+        .agg(F.count("*").alias("punches"), *shares)
         .where(F.col("punches") >= min_punches)
         .drop("punches")
     )

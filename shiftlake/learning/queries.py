@@ -25,7 +25,9 @@ def predict_early_attrition(
     return attrition.predict_early_attrition(staged, cutoff, cutoff + HIRE_REVIEW_SPAN)
 
 
-def predict_late_arrival(spark: SparkSession, data_dir: str, cutoff: date = PUNCH_CUTOFF) -> DataFrame:
+def predict_late_arrival(
+    spark: SparkSession, data_dir: str, cutoff: date = PUNCH_CUTOFF
+) -> DataFrame:
     """Each later scheduled shift's risk of starting late."""
     return lateness.predict_late_arrival(open_layers(spark, data_dir).stg_timesheets(), cutoff)
 
@@ -34,7 +36,8 @@ def forecast_department_hours(
     spark: SparkSession, data_dir: str, cutoff: date = PUNCH_CUTOFF
 ) -> DataFrame:
     """Each department's daily hours four weeks ahead."""
-    return forecast.forecast_department_hours(open_layers(spark, data_dir).fact_attendance(), cutoff)
+    fact = open_layers(spark, data_dir).fact_attendance()
+    return forecast.forecast_department_hours(fact, cutoff)
 
 
 def cluster_work_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def readable_employees(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """
     readable = _bad_columns() == ""
     if strict:
-        complaint = F.concat_ws(" ", F.lit("unreadable"), _bad_columns(), F.lit("in"), "source_file")
+        complaint = F.format_string("unreadable %s in %s", _bad_columns(), "source_file")
         readable = F.when(readable, True).otherwise(F.raise_error(complaint))
     return _with_parsed(bronze).where(readable).select(*_typed_columns())
 

@@ -58,14 +58,15 @@ def stg_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_employees(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Store the employee dimension, with tenure up to ``as_of``."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
-    warehouse.overwrite(tables.DIM_EMPLOYEES, employees.dim_employees(layers.stg_employees(), as_of))
+    dimension = employees.dim_employees(layers.stg_employees(), as_of)
+    warehouse.overwrite(tables.DIM_EMPLOYEES, dimension)
     return warehouse.read(tables.DIM_EMPLOYEES)
 
 
 def fact_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily attendance per employee and department, and list the punches it leaves out."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
-    unused = ("department_id", "home_department_id", "pay_code", "punch_in_comment", "punch_out_comment")
+    unused = ("pay_code", "punch_in_comment", "punch_out_comment")
     punches, ids = run_together(
         spark,
         lambda: checkpoint(layers.stg_timesheets().drop(*unused)),
@@ -79,4 +80,5 @@ def uncounted_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean punches that the fact leaves out, for want of an employee or a calendar day."""
     layers = open_layers(spark, data_dir)
     punches = layers.stg_timesheets().select(*PUNCH_KEY, "hours_worked", "source_file")
-    return with_exclusion(punches, layers.dim_employees(), layers.dim_date()).dropna(subset="reason")
+    judged = with_exclusion(punches, layers.dim_employees(), layers.dim_date())
+    return judged.dropna(subset="reason")

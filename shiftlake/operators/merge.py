@@ -45,7 +45,7 @@ def absent_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def replace_groups(stored: DataFrame, groups: DataFrame, batch: DataFrame) -> DataFrame:
-    """``stored`` without the rows of ``groups``, whose columns are the group key, plus ``batch``."""
+    """``stored`` without the rows of ``groups``, a table of group keys, and with ``batch``."""
     return absent_rows(groups, stored, groups.columns).unionByName(batch)
 
 

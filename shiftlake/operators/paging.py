@@ -83,5 +83,8 @@ def pages_of(
     )
     counted = join_on(bounds, totals, ["request_id"], "left")
     return join_on(counted, found, ["request_id"], "left").select(
-        "request_id", *(F.zeroifnull(name).alias(name) for name in ("row_no", "total")), *rows.columns
+        "request_id",
+        F.zeroifnull("row_no").alias("row_no"),
+        F.zeroifnull("total").alias("total"),
+        *rows.columns,
     )

@@ -23,11 +23,10 @@ def apply_employee_changes(warehouse: Warehouse, requests: DataFrame) -> None:
     number = warehouse.last_batch(tables.CHANGE_OUTCOMES) + 1
     finish_pending_changes(warehouse)
     employees = warehouse.read(tables.DIM_EMPLOYEES)
-    unseen = absent_rows(warehouse.read(tables.CHANGE_OUTCOMES), requests, ["request_id"])
     with scratch_tables(warehouse.spark) as store:
-        once = keep_latest(unseen, ["request_id"], order=["requested_at"])
-        decided = store(decide_changes(employees, once))
-        warehouse.write_batch(tables.CHANGED_EMPLOYEES, number, changed_employees(employees, decided))
+        decided = store(decide_changes(employees, _undecided(warehouse, requests)))
+        changed = changed_employees(employees, decided)
+        warehouse.write_batch(tables.CHANGED_EMPLOYEES, number, changed)
         warehouse.write_batch(tables.CHANGE_OUTCOMES, number, decided)
     finish_pending_changes(warehouse)
 
@@ -44,3 +43,12 @@ def finish_pending_changes(warehouse: Warehouse) -> None:
 def refused_changes(warehouse: Warehouse) -> DataFrame:
     """Every request that was not applied, with its ``outcome`` and validation ``reasons``."""
     return warehouse.read(tables.CHANGE_OUTCOMES).where(F.col("outcome") != APPLIED)
+
+
+def _undecided(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Each request that has no recorded outcome, once."""
+    # Ids grow over time, so this bound lets Parquet's statistics skip nearly all of the record.
+    lowest = requests.agg(F.min("request_id")).first()[0]
+    recorded = warehouse.read(tables.CHANGE_OUTCOMES).where(F.col("request_id") >= lowest)
+    unseen = absent_rows(recorded, requests, ["request_id"])
+    return keep_latest(unseen, ["request_id"], order=["requested_at"])

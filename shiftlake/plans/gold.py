@@ -118,7 +118,8 @@ def _total_again(warehouse: Warehouse, changed: DataFrame) -> None:
         return
     days = warehouse.read(tables.REFRESHED_DAYS)
     dated = days.select(EMPLOYEE_ID, date_of_key(F.col("date_key")).alias("punch_apply_date"))
-    punches = join_on(warehouse.read_periods(silver, silver_periods), dated, dated.columns, "left_semi")
+    stored = warehouse.read_periods(silver, silver_periods)
+    punches = join_on(stored, dated, dated.columns, "left_semi")
     warehouse.replace_groups(fact, fact_periods, days, daily_attendance(punches))
 
 

@@ -16,7 +16,14 @@ from shiftlake.operators.merge import keep_latest, latest_against
 from shiftlake.runtime import run_together, scratch_tables
 from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
 from shiftlake.sources import tables
-from shiftlake.sources.progress import LoadMark, is_above, load_mark, read_progress, save_progress
+from shiftlake.sources.progress import (
+    LoadMark,
+    is_above,
+    load_mark,
+    read_progress,
+    rows_above,
+    save_progress,
+)
 from shiftlake.sources.warehouse import BATCH, Warehouse
 
 EMPLOYEE_SOURCE = tables.BRONZE_EMPLOYEES.name
@@ -28,7 +35,7 @@ def refresh_stg_employees(
 ) -> None:
     """Merge new employee rows by id. ``source`` names the mark that is kept for ``bronze``."""
     before = read_progress(warehouse, tables.STG_EMPLOYEES)
-    new = bronze.where(is_above(before.marks.get(source)))
+    new = rows_above(bronze, before.marks.get(source))
     mark = load_mark(new)
     if mark is None:
         return
@@ -55,11 +62,11 @@ def refresh_stg_timesheets(
     """
     before = read_progress(warehouse, tables.STG_TIMESHEETS)
     known_until = before.marks.get(EMPLOYEE_SOURCE)
-    new = bronze.where(is_above(before.marks.get(source)))
+    new = rows_above(bronze, before.marks.get(source))
     punch_mark, employee_mark = run_together(
         warehouse.spark,
         partial(load_mark, new),
-        partial(load_mark, employees.where(is_above(known_until))),
+        partial(load_mark, rows_above(employees, known_until)),
     )
     if not (punch_mark or employee_mark):
         return
@@ -91,7 +98,8 @@ def _punches_of_newcomers(
 
     All of them were rejected as unknown, so the reject log has them and bronze is not searched.
     """
-    ids = employees.groupBy(EMPLOYEE_ID).agg(F.every(is_above(known_until)).alias("is_new"))
+    is_new = F.every(is_above(employees, known_until))
+    ids = employees.groupBy(EMPLOYEE_ID).agg(is_new.alias("is_new"))
     waiting = warehouse.read(tables.TIMESHEET_REJECTS, with_batch=True).where(
         (F.col("reason") == UNKNOWN_EMPLOYEE) & (F.col(BATCH) <= last_run)
     )

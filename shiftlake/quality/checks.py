@@ -100,7 +100,8 @@ def not_null(table: str, column: str, severity: Severity = STRICT) -> RowRule:
 def accepted_range(
     table: str, column: str, low: float, high: float, severity: Severity = STRICT
 ) -> RowRule:
-    return RowRule(table, "accepted_range", column, severity, f"`{column}` BETWEEN {low} AND {high}")
+    condition = f"`{column}` BETWEEN {low} AND {high}"
+    return RowRule(table, "accepted_range", column, severity, condition)
 
 
 def column_expression(table: str, column: str, test: str, severity: Severity = STRICT) -> RowRule:

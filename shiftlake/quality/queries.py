@@ -17,7 +17,8 @@ from shiftlake.sources.warehouse import Warehouse
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every warehouse rule as pass, warn or error, and store the report."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
-    warehouse.overwrite(tables.QUALITY_REPORT, suite.run_suite(layers.materialized(), WAREHOUSE_RULES))
+    report = suite.run_suite(layers.materialized(), WAREHOUSE_RULES)
+    warehouse.overwrite(tables.QUALITY_REPORT, report)
     return warehouse.read(tables.QUALITY_REPORT)
 
 
@@ -29,7 +30,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
             day = F.col("punch_apply_date").alias("work_date")
             return [EMPLOYEE_ID, day, "punch_in_datetime", "department_name"]
         if table == tables.FACT_ATTENDANCE.name:
-            return [EMPLOYEE_ID, date_of_key(F.col("date_key")).alias("work_date"), "department_name"]
+            day = date_of_key(F.col("date_key")).alias("work_date")
+            return [EMPLOYEE_ID, day, "department_name"]
         return [EMPLOYEE_ID]
 
     return suite.failing_rows(open_layers(spark, data_dir), _rules("not_null"), locate)
@@ -43,7 +45,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The punches whose hours lie outside 0 to 24, which is only a warning."""
     shown = [F.lit(suite.WARN).alias("severity"), *PUNCH_KEY, "hours_worked", "source_file"]
-    return suite.failing_rows(open_layers(spark, data_dir), _rules("accepted_range"), lambda _: shown)
+    rules = _rules("accepted_range")
+    return suite.failing_rows(open_layers(spark, data_dir), rules, lambda _: shown)
 
 
 def check_column_expression(spark: SparkSession, data_dir: str) -> DataFrame:

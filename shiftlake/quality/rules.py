@@ -19,6 +19,7 @@ _STAFF = "stg_employees"
 _DIM = "dim_employees"
 _FACT = "fact_attendance"
 
+_FTE_STATUSES = ("full_time", "part_time", "on_call")
 _FLAGS = ("is_active", "is_rehired", "is_early_attrition")
 _COUNTS = ("late_arrival_count", "early_departure_count", "overtime_count")
 
@@ -65,7 +66,7 @@ WAREHOUSE_RULES = (
 
 # Tests of what the sites send. They find things to take up with a sender, and gate nothing.
 FEED_RULES = (
-    accepted_values("bronze_employees", "fte_status", ("full_time", "part_time", "on_call"), WARN_ONLY),
+    accepted_values("bronze_employees", "fte_status", _FTE_STATUSES, WARN_ONLY),
     accepted_values("bronze_employees", "active_status", ("0", "1"), WARN_ONLY),
     relationship("bronze_timesheets", EMPLOYEE_ID, _STAFF, EMPLOYEE_ID, WARN_ONLY),
     relationship(_DIM, "manager_employee_id", _DIM, EMPLOYEE_ID, WARN_ONLY),

@@ -35,8 +35,9 @@ def decide_changes(employees: DataFrame, requests: DataFrame) -> DataFrame:
     checked = validate_changes(requests)
     turn, created = F.struct(*REQUEST_ORDER), F.col("_created")
     creates = checked.where(F.col("is_valid") & is_kind(CREATE))
+    births = creates.select(EMPLOYEE_ID, turn.alias("_created"))
     origins = (
-        union_all([creates.select(EMPLOYEE_ID, turn.alias("_created")), employees.select(EMPLOYEE_ID)])
+        union_all([births, employees.select(EMPLOYEE_ID)])
         .groupBy(EMPLOYEE_ID)
         .agg(F.min(created).alias("_created"), F.bool_or(created.isNull()).alias("_is_stored"))
     )
@@ -112,12 +113,10 @@ def _with_dates_at_the_time(log: DataFrame) -> DataFrame:
 @cache
 def _final_columns() -> tuple[Column, ...]:
     """Aggregates over an employee's log: each column's last write, or else its starting value."""
-    writes, start = _writes(), F.max("_start")
-    return tuple(
-        (_written_or(F.max(writes[name]), start[name]) if name in writes else start[name]).alias(name)
-        for name in DIM_EMPLOYEES.names
-        if name != EMPLOYEE_ID
-    )
+    start = F.max("_start")
+    final = {name: start[name] for name in DIM_EMPLOYEES.names if name != EMPLOYEE_ID}
+    final |= {name: _written_or(F.max(write), start[name]) for name, write in _writes().items()}
+    return tuple(value.alias(name) for name, value in final.items())
 
 
 def _writes() -> dict[str, Column]:

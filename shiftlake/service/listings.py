@@ -115,14 +115,17 @@ def answer_timesheet_listings(punches: DataFrame, requests: DataFrame) -> DataFr
 
 
 def _answer(
-    rows: DataFrame, order: Sequence[Column], requests: DataFrame, filter_of: Callable[[Row], Column]
+    rows: DataFrame,
+    order: Sequence[Column],
+    requests: DataFrame,
+    filter_of: Callable[[Row], Column],
 ) -> DataFrame:
     """Requests for a page out of bounds are rejected, and get no row."""
     valid = with_page_defaults(requests).where("is_valid_page").toLocalIterator()
-    answers = [
-        pages_of(rows, order, {r.request_id: (filter_of(r), Page(r.page_no, r.page_size)) for r in some})
-        for some in batched(valid, LISTINGS_PER_PASS)
-    ]
+    answers = []
+    for some in batched(valid, LISTINGS_PER_PASS):
+        pages = {row.request_id: (filter_of(row), Page(row.page_no, row.page_size)) for row in some}
+        answers.append(pages_of(rows, order, pages))
     return union_all(answers or [pages_of(rows.limit(0), order, {})])
 
 

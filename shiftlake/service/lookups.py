@@ -35,9 +35,11 @@ def employee_timesheets(punches: DataFrame, requests: DataFrame) -> DataFrame:
     at most a page of them, so a request meets only the punches that it returns. Joining on the
     id alone would multiply the requests for a shared badge by all of its punches.
     """
-    asked_about = join_on(punches, requests.select(EMPLOYEE_ID).distinct(), [EMPLOYEE_ID], "left_semi")
+    ids = requests.select(EMPLOYEE_ID).distinct()
+    asked_about = join_on(punches, ids, [EMPLOYEE_ID], "left_semi")
     ordered = in_order(asked_about, [EMPLOYEE_ID], ["punch_apply_date", "punch_in_datetime"])
     numbered = ordered.scan(number=running_count()).result()
+    counts = _counts_at_bounds(ordered.rows, requests)
 
     status = (
         F.when(~F.col("is_valid_page"), "invalid")
@@ -48,9 +50,7 @@ def employee_timesheets(punches: DataFrame, requests: DataFrame) -> DataFrame:
     skipped = (F.col("page_no").cast(BIGINT) - 1) * F.col("page_size")
     page = F.sequence(skipped + 1, F.least("total", skipped + F.col("page_size")))
     wanted = (
-        join_on(
-            with_page_defaults(requests), _counts_at_bounds(ordered.rows, requests), ["request_id"], "left"
-        )
+        join_on(with_page_defaults(requests), counts, ["request_id"], "left")
         .withColumn("status", status)
         .withColumn("total", F.when(F.col("status") == "ok", total))
         .withColumn("row_no", F.explode_outer(F.when(skipped < F.col("total"), page)))

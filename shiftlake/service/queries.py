@@ -17,7 +17,8 @@ def list_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page and total of each saved punch listing."""
     requests = _requests(spark, data_dir, "list_requests", "timesheets")
-    return listings.answer_timesheet_listings(open_layers(spark, data_dir).stg_timesheets(), requests)
+    punches = open_layers(spark, data_dir).stg_timesheets()
+    return listings.answer_timesheet_listings(punches, requests)
 
 
 def lookup_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def timesheet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def timesheet_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary for each request's employee and date range."""
     requests = _requests(spark, data_dir, "lookup_requests", "summary")
-    return summaries.answer_summary_requests(open_layers(spark, data_dir).stg_timesheets(), requests)
+    punches = open_layers(spark, data_dir).stg_timesheets()
+    return summaries.answer_summary_requests(punches, requests)
 
 
 def validate_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:

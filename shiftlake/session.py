@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A file stream otherwise lists each micro-batch with one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # One refresh has more stages than the default cache holds, so streams would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -45,10 +45,11 @@ class _Files:
         # Unlike a list of paths this needs one listing, and takes no name for a pattern.
         wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name in self.names)
         prefix = urlsplit(Folder(self.spark, self.folder).uri()).path + "/"
+        own_path = F.concat(F.lit(prefix), "_metadata.file_name")
         return (
             self.spark.read.text(self.folder, recursiveFileLookup=True, **options)
             .withColumn("file_name", source_file_name())
-            .where(F.endswith("_metadata.file_path", F.concat(F.lit(prefix), "_metadata.file_name")))
+            .where(F.endswith("_metadata.file_path", own_path))
             .where(f"hex(file_name) IN ({wanted or 'NULL'})")
         )
 

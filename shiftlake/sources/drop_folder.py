@@ -115,13 +115,15 @@ class DropFolder:
 
         header = F.col("header")
         misfits = F.sum(F.when(~F.col("width").eqNullSafe(F.size(header)), F.col("count")))
+        is_misnamed = (F.col("unknown_columns") > 0) | (F.array_distinct(header) != header)
         fault = (
             F.when(F.size(header) == 0, "no_header")
-            .when((F.col("unknown_columns") > 0) | (F.array_distinct(header) != header), "bad_header")
+            .when(is_misnamed, "bad_header")
             .when(misfits > 0, "bad_row")
         )
+        layouts = self._described(files, parsed.where("is_header"))
         verdicts = (
-            join_on(self._described(files, parsed.where("is_header")), widths, ["file_name"], "left")
+            join_on(layouts, widths, ["file_name"], "left")
             .groupBy("file_name", "table_name", "header", "unknown_columns")
             .agg(
                 F.zeroifnull(F.sum("count")).alias("record_count"),

@@ -49,15 +49,20 @@ def load_mark(rows: DataFrame) -> LoadMark | None:
     return LoadMark(loaded_at, number) if loaded_at else None
 
 
-def is_above(mark: LoadMark | None) -> Column:
-    """Whether a row is strictly newer than the mark; without a mark, all rows are.
+def rows_above(rows: DataFrame, mark: LoadMark | None) -> DataFrame:
+    """The rows that are still to be read."""
+    return rows.where(is_above(rows, mark))
+
+
+def is_above(rows: DataFrame, mark: LoadMark | None) -> Column:
+    """Whether one of ``rows`` is strictly newer than the mark; without a mark, all are.
 
     Batch numbers decide where the source has them. They prune partitions, and they hold even if
     two loads carry the same time.
     """
     if mark is None:
         return F.lit(True)
-    if mark.batch is None:
+    if mark.batch is None or BATCH not in rows.columns:
         return F.col("loaded_at") > wall_clock(mark.loaded_at)
     return F.col(BATCH) > mark.batch
 

@@ -160,7 +160,8 @@ class Warehouse:
 
     def _generation_path(self, table: Table, ahead: int) -> str:
         home = f"{self.root}/{table.layer}/{table.name}"
-        numbers = (name.removeprefix(_GENERATION_PREFIX) for name in Folder(self.spark, home).names())
+        names = Folder(self.spark, home).names()
+        numbers = (name.removeprefix(_GENERATION_PREFIX) for name in names)
         current = max((int(number) for number in numbers if number.isdecimal()), default=1)
         return f"{home}/{_GENERATION_PREFIX}{current + ahead}"
 

@@ -39,7 +39,9 @@ def stream_attendance(
     return start_stream(punches, warehouse, _PUNCH_STREAM, partial(merge_punches, employees), every)
 
 
-def merge_punches(employees: DataFrame, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def merge_punches(
+    employees: DataFrame, warehouse: Warehouse, batch: DataFrame, batch_id: int
+) -> None:
     numbered = batch.withColumn(BATCH, F.lit(batch_id))
     silver.refresh_stg_timesheets(warehouse, numbered, employees, source=_PUNCH_STREAM)
     gold.refresh_fact_attendance(warehouse)

@@ -1,4 +1,4 @@
-"""The dated versions of each employee, which the dimension overwrites but the exports still hold."""
+"""The dated versions of each employee, which the dimension overwrites but the exports hold."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def dated_exports(readable: DataFrame) -> DataFrame:
 
 
 def employee_history(exports: DataFrame) -> DataFrame:
-    """A version for each of the dated exports that changes a tracked value, valid until the next."""
+    """A version for each dated export that changes a tracked value, valid until the next."""
     values, start = F.struct(*TRACKED), F.col("valid_from")
     is_change = ~F.col("previous.values").eqNullSafe(values)
     return (
@@ -55,6 +55,7 @@ def hours_by_job_at_the_time(punches: DataFrame, versions: DataFrame) -> DataFra
         F.max_by("job_title", "valid_from").alias("last_title"),
     )
     since_ever = ends.withColumn("valid_from", F.lit(None).cast(WALL_CLOCK)).drop("last_title")
+    time_line = titles.unionByName(since_ever)
     worked = punches.select(
         EMPLOYEE_ID,
         "punch_in_datetime",
@@ -62,7 +63,7 @@ def hours_by_job_at_the_time(punches: DataFrame, versions: DataFrame) -> DataFra
         "hours_worked",
     )
     per_employee = (
-        as_of_join(worked, titles.unionByName(since_ever), [EMPLOYEE_ID], "punch_in_datetime", "valid_from")
+        as_of_join(worked, time_line, [EMPLOYEE_ID], "punch_in_datetime", "valid_from")
         .groupBy("work_month", "job_title", EMPLOYEE_ID)
         .agg(F.count("*").alias("punches"), total_hours("hours_worked").alias("hours"))
     )

@@ -49,7 +49,8 @@ def retention_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
 
 def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dated versions of each employee from the raw exports, and store them."""
-    exports = history.dated_exports(readable_employees(open_layers(spark, data_dir).bronze_employees()))
+    bronze = open_layers(spark, data_dir).bronze_employees()
+    exports = history.dated_exports(readable_employees(bronze))
     warehouse = Warehouse.in_shared_folder(spark)
     warehouse.overwrite(tables.EMPLOYEE_HISTORY, history.employee_history(exports))
     return warehouse.read(tables.EMPLOYEE_HISTORY)

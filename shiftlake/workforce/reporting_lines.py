@@ -44,7 +44,8 @@ def manager_team_attendance(employees: DataFrame, fact: DataFrame) -> DataFrame:
     teams = climb(nodes.select("node", "parent", *own, F.struct(*own).alias("own")), list(own))
 
     in_tree = teams.where(F.col("root").isNotNull())
-    reports = in_tree.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct_reports"))
+    by_manager = in_tree.groupBy(F.col("parent").alias("node"))
+    reports = by_manager.agg(F.count("*").alias("direct_reports"))
     return (
         join_on(in_tree, reports, ["node"])
         .select(
@@ -64,6 +65,7 @@ def _links(employees: DataFrame) -> DataFrame:
         )
     )
     managers = people.selectExpr("node AS manager_employee_id", "node AS parent")
+    names_manager = ~is_missing(F.col("manager_employee_id"))
     return join_on(people, managers, ["manager_employee_id"], "left").select(
-        "node", "parent", "is_active", (~is_missing(F.col("manager_employee_id"))).alias("names_manager")
+        "node", "parent", "is_active", names_manager.alias("names_manager")
     )

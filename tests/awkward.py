@@ -16,9 +16,17 @@ from tests.building import employee, punch, write_table
 
 HOT_ID = "007"
 IDS = [f"{number:03}" for number in range(40)] + ["", "é1"]
-LOADS = [datetime(2024, 12, 30), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 12), datetime(2026, 1, 1)]
+LOADS = [
+    datetime(2024, 12, 30),
+    datetime(2025, 3, 9, 2, 30),
+    datetime(2025, 3, 12),
+    datetime(2026, 1, 1),
+]
 DAYS = [date(2024, 12, 29) + timedelta(days=n) for n in (*range(6), *range(58, 74), 400, 401, 740)]
 DEPARTMENTS = [("100", "100-Lab")] * 4 + [("8-1", "8-1 - Café"), ("a+b", "A+B-Ward_50%"), ("", "")]
+BIRTH_DATES = ["1990-05-05", "1990-05-05", "1985-01-31"]
+BAD_EMAILS = ["a@b", "a@b..c", "a b@c.d", "a@b.c\n"]
+SEARCHES = ["", "l_e", "50\\%", "\\nurse", "a\\\\b", "50\\", "  ", "😀_"]
 HIRE_DATES = ["2020-02-29", "2024-12-31", "2025-01-01", "2025-03-05", "2025-08-06", "2026-02-12"]
 
 
@@ -32,7 +40,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "lookup_requests": [
             _request(random, number, ["employee", "timesheets", "summary"]) for number in range(300)
         ],
-        "list_requests": [_request(random, number, ["employees", "timesheets"]) for number in range(70)],
+        "list_requests": [
+            _request(random, number, ["employees", "timesheets"]) for number in range(70)
+        ],
     }
     for name, schema in RAW_SCHEMAS.items():
         write_table(folder / f"{name}.parquet", schema, rows[name])
@@ -55,7 +65,8 @@ def _mostly(random: Random, usual, *odd):
 
 
 def _some_id(random: Random):
-    return _mostly(random, random.choice([HOT_ID, random.choice(IDS[:4]), random.choice(IDS)]), None, "7")
+    known = random.choice([HOT_ID, random.choice(IDS[:4]), random.choice(IDS)])
+    return _mostly(random, known, None, "7")
 
 
 def _employee(random: Random) -> dict:
@@ -70,7 +81,7 @@ def _employee(random: Random) -> dict:
         organization_name=pick(["North", "South", ""]),
         department_id=department_id,
         department_name=department_name,
-        dob=_mostly(random, pick(["1990-05-05", "1990-05-05", "1985-01-31"]), "1900-01-01", "", "1980"),
+        dob=_mostly(random, pick(BIRTH_DATES), "1900-01-01", "", "1980"),
         hire_date=_mostly(random, pick(HIRE_DATES), "2025-02-30"),
         recent_hire_date=pick(HIRE_DATES),
         term_date=pick(["", "", "", "2025-03-05", "2025-06-29", "2025-06-30", "2026-02-03"]),
@@ -92,7 +103,8 @@ def _punch(random: Random) -> dict:
 
     def spelled(moment: datetime) -> str:
         text = moment.isoformat(" ")
-        odd = (text.replace(" ", "t"), moment.isoformat(), text + "-05:00", text[:11] + "24:00:00", "")
+        day_end = text[:11] + "24:00:00"
+        odd = (text.replace(" ", "t"), moment.isoformat(), text + "-05:00", day_end, "")
         return _mostly(random, text, *odd)
 
     day = pick(DAYS)
@@ -110,7 +122,9 @@ def _punch(random: Random) -> dict:
         pay_code=pick(["REG", "REG | OT", "reg|REG|", " ot ", "", "|", "[NULL]"]),
         punch_in_comment=pick(["[NULL]", "", "Bus|bus ", "CAFÉ\t| line\nbreak"]),
         punch_out_comment=pick(["[NULL]", "", "sent home", "[NULL]|x"]),
-        hours_worked=_mostly(random, pick(["8", "7.25", "8.755", "4"]), "", "-8", ".5", "24.005", "1150"),
+        hours_worked=_mostly(
+            random, pick(["8", "7.25", "8.755", "4"]), "", "-8", ".5", "24.005", "1150"
+        ),
         punch_apply_date=_mostly(random, day.isoformat(), "", "2025-02-30", "2025-03-01"),
         punch_in_datetime=spelled(came),
         punch_out_datetime=spelled(went),
@@ -138,17 +152,22 @@ def _change(random: Random, number: int) -> dict:
     return {
         "request_id": number,
         "requested_at": datetime(2026, 2, random.randint(2, 28), 9),
-        "change_kind": _mostly(random, pick(["create", "patch", "patch", "patch", "delete"]), "Patch"),
-        "client_employee_id": _mostly(random, pick([_some_id(random), f"n{number % 15}"]), "x" * 51),
+        "change_kind": _mostly(random, pick(["create", *["patch"] * 3, "delete"]), "Patch"),
+        "client_employee_id": _mostly(
+            random, pick([_some_id(random), f"n{number % 15}"]), "x" * 51
+        ),
         "set_fields": _mostly(random, random.sample(names, 3), None, []),
         "fullname": _mostly(random, f"Name {number}", None, "", "😀" * 200, "x" * 201),
-        "work_email": _mostly(random, pick([None, "a@b.test"]), "a@b", "a@b..c", "a b@c.d", "a@b.c\n"),
+        "work_email": _mostly(random, pick([None, "a@b.test"]), *BAD_EMAILS),
         "years_of_experience": _mostly(random, pick([None, Decimal(99)]), Decimal("99.1")),
         "scheduled_weekly_hour": _mostly(random, pick([None, 0, 168]), -1, 169),
         "job_title": pick([None, f"Job {number}"]),
         "is_active": pick([None, True, False]),
         "term_date": pick([None, pick(days)]),
-        **{name: pick(days) for name in ("dob", "hire_date", "recent_hire_date", "anniversary_date")},
+        "dob": pick(days),
+        "hire_date": pick(days),
+        "recent_hire_date": pick(days),
+        "anniversary_date": pick(days),
     }
 
 
@@ -162,7 +181,7 @@ def _request(random: Random, number: int, endpoints: list[str]) -> dict:
         "start_date": pick([None, pick(DAYS)]),
         "end_date": pick([None, pick(DAYS)]),
         "department_text": pick([None, None, "", "LAB", "CAFÉ", "d\\_5", "a%d"]),
-        "search_text": pick([None, None, "", "l_e", "50\\%", "\\nurse", "a\\\\b", "50\\", "  ", "😀_"]),
+        "search_text": pick([None, None, *SEARCHES]),
         "is_active": pick([None, None, True, False]),
         "page_no": _mostly(random, pick([None, 1, 2, 3, 11]), 0, 2**31 - 1),
         "page_size": _mostly(random, pick([None, 1, 3, 7, 100]), 0, 101),

@@ -85,7 +85,8 @@ def test_each_request_sees_the_effects_of_the_earlier_ones(spark):
 
 def test_requests_apply_once_despite_crashes_and_redelivery(spark, warehouse):
     load_employees(warehouse, employee("001"))
-    too_soon, create = change(1, "patch", "002", fullname="Cy"), change(2, "create", "002", **NEW_HIRE)
+    too_soon = change(1, "patch", "002", fullname="Cy")
+    create = change(2, "create", "002", **NEW_HIRE)
     doomed = {"changed_employees", "change_outcomes", "dim_employees"}
     dying = CrashingWarehouse(spark, warehouse.root, doomed=doomed)
     log = requests(spark, too_soon, create, create)
@@ -94,7 +95,8 @@ def test_requests_apply_once_despite_crashes_and_redelivery(spark, warehouse):
     edits.apply_employee_changes(warehouse, requests(spark, too_soon, change(3, "delete", "001")))
     names = warehouse.read(tables.DIM_EMPLOYEES).select("fullname", "is_active")
     assert_same_rows(names, [("Ann  Lee", False), ("Bo Kim", True)])
-    assert_same_rows(edits.refused_changes(warehouse).select("request_id", "outcome"), [(1, "not_found")])
+    refused = edits.refused_changes(warehouse)
+    assert_same_rows(refused.select("request_id", "outcome"), [(1, "not_found")])
 
 
 def test_edits_hide_no_file_rows_and_otherwise_survive_a_reload(spark, warehouse):

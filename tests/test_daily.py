@@ -19,7 +19,9 @@ FIRST_FILES = {
 }
 LATER_FILES = {
     "employee_2.csv": as_csv(employee("002", job_title="Porter"), employee("003", dob="")),
-    "timesheet_2.csv": as_csv(punch("001", department_name="Ward", hours_worked="25"), punch("003")),
+    "timesheet_2.csv": as_csv(
+        punch("001", department_name="Ward", hours_worked="25"), punch("003")
+    ),
     "timesheet_3.csv": "shoe_size\n9\n",
 }
 
@@ -38,7 +40,8 @@ def unbroken(spark, tmp_path_factory):
 
 def test_failed_files_and_tests_are_reported_and_undo_nothing(unbroken):
     warehouse, _, reports = unbroken
-    assert [(report.failed_files, report.status) for report in reports] == [(0, "pass"), (1, "error")]
+    outcomes = [(report.failed_files, report.status) for report in reports]
+    assert outcomes == [(0, "pass"), (1, "error")]
     assert reports[-1].quality.count() == 46
     assert_same_rows(
         reports[-1].quality.where("status != 'pass'"),
@@ -125,9 +128,10 @@ def test_command_line(unbroken, capsys, arguments, exit_code, shown):
 
 def test_command_line_applies_changes_from_json(warehouse, tmp_path, capsys):
     asked = {"requested_at": "2026-02-02T09:00:00", "client_employee_id": "001"}
+    new_hire = {"fullname": "Bo", "hire_date": "2026-01-01"}
     requests = [
         asked | {"request_id": 1, "change_kind": "delete"},
-        asked | {"request_id": 2, "change_kind": "create", "fullname": "Bo", "hire_date": "2026-01-01"},
+        asked | {"request_id": 2, "change_kind": "create", **new_hire},
     ]
     path = tmp_path / "requests.json"
     path.write_text("\n".join(map(json.dumps, requests)))

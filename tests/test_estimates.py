@@ -39,7 +39,7 @@ def test_rolling_workers(spark, data_dir):
 def test_arrival_quantiles(spark, data_dir):
     question = """
         SELECT department_name,
-            list_sort(list((epoch_us(punch_in_datetime) - epoch_us(scheduled_start_datetime)) / 1e6))
+            list_sort(list(epoch_us(punch_in_datetime - scheduled_start_datetime) / 1e6))
         FROM given WHERE scheduled_start_datetime IS NOT NULL GROUP BY ALL"""
     exact = dict(exactly(data_dir, "stg_timesheets", question))
     estimated = attendance.approx_arrival_quantiles(spark, data_dir).collect()

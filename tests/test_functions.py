@@ -24,7 +24,8 @@ def evaluate(request, spark):
 
 def test_hours(evaluate):
     expected = {"8": Decimal(8), "8.085": Decimal("8.09"), "0999.994": Decimal("999.99")}
-    expected |= dict.fromkeys(["999.995", "9" * 50, "-8", ".5", "8.", "1e1", " 8", "8\n", "٨", "", None])
+    expected |= dict.fromkeys(["999.995", "9" * 50, "-8", ".5", "8.", "1e1"])
+    expected |= dict.fromkeys([" 8", "8\n", "\N{ARABIC-INDIC DIGIT EIGHT}", "", None])
     assert evaluate(parsing.parse_hours, expected) == expected
 
 
@@ -38,7 +39,7 @@ def test_timestamps(evaluate):
     skipped_by_clock_change = datetime(2025, 3, 9, 2, 30)
     spellings = ["2025-03-09 02:30:00", "2025-03-09t02:30:00Z", "2025-03-09 02:30:00.0+99"]
     expected = dict.fromkeys(spellings, skipped_by_clock_change)
-    expected["2025-03-09 02:30:00.1234569-05:00"] = skipped_by_clock_change.replace(microsecond=123456)
+    expected["2025-03-09 02:30:00.1234569-05:00"] = datetime(2025, 3, 9, 2, 30, 0, 123456)
     endings = ["T02:30:00", " 24:00:00", " 23:59:60", " 02:30", " 02:30:00.", " 02:30:00 UTC", ""]
     expected |= dict.fromkeys("2025-03-09" + ending for ending in endings)
     assert evaluate(parsing.parse_timestamp, expected) == expected
@@ -64,7 +65,8 @@ def test_employee_numbers(evaluate):
 
 
 def test_flags(evaluate):
-    expected = dict.fromkeys(["1", " on", "Tr", "Y"], True) | dict.fromkeys(["OF", "n ", "fal"], False)
+    expected = dict.fromkeys(["1", " on", "Tr", "Y"], True)
+    expected |= dict.fromkeys(["OF", "n ", "fal"], False)
     expected |= dict.fromkeys(["o", "truer", "2", " ", ""])
     assert evaluate(parsing.parse_flag, expected) == expected
 
@@ -108,7 +110,8 @@ def test_department_prefix_is_the_literal_id_in_any_case(spark):
     ],
 )
 def test_search_wildcards(evaluate, search, found):
-    results = evaluate(lambda value: text.matches_search(value, search), ["Café 50%", "500\nb", "a\\b"])
+    texts = ["Café 50%", "500\nb", "a\\b"]
+    results = evaluate(lambda value: text.matches_search(value, search), texts)
     assert {value for value, matches in results.items() if matches} == found
 
 

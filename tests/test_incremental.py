@@ -96,7 +96,8 @@ def test_only_touched_days_and_months_are_redone(spark, warehouse):
 
 def test_employees_who_are_not_reloaded_keep_their_tenure(spark, warehouse):
     staff = [employee("001"), employee(None)]
-    for as_of, more in ((date(2025, 4, 1), []), (date(2027, 4, 1), [employee(None, loaded_at=NEXT_LOAD)])):
+    reloaded = employee(None, loaded_at=NEXT_LOAD)
+    for as_of, more in ((date(2025, 4, 1), []), (date(2027, 4, 1), [reloaded])):
         silver.refresh_stg_employees(warehouse, bronze_employees(spark, *staff, *more))
         gold.refresh_dim_employees(warehouse, as_of)
     tenures = warehouse.read(tables.DIM_EMPLOYEES).select("client_employee_id", "tenure")

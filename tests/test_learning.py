@@ -44,7 +44,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
         for row in forecast.forecast_department_hours(fact, cutoff - timedelta(7), 7).collect()
     }
     error = naive_error = 0.0
-    for name, day, actual, expected in queries.forecast_department_hours(spark, medium_dir).collect():
+    forecasts = queries.forecast_department_hours(spark, medium_dir)
+    for name, day, actual, expected in forecasts.collect():
         assert expected >= 0
         error += abs(float(actual) - expected)
         naive_error += abs(float(actual - last_week.get((name, day.weekday()), 0)))

@@ -60,7 +60,7 @@ def test_an_unreadable_export_is_quarantined_and_displaces_nothing(spark):
 
 def test_punches_from_bronze_to_the_fact(spark):
     employees = bronze_employees(spark, employee("001"), employee("001"), employee("002"))
-    night = {"punch_out_datetime": "2025-03-05 06:00:00", "department_name": "", "hours_worked": "-8"}
+    night = dict(punch_out_datetime="2025-03-05 06:00:00", department_name="", hours_worked="-8")
     bronze = bronze_timesheets(
         spark,
         punch("001", "2025-03-03", "08:05:00", "15:55:00", hours_worked="7.83"),

@@ -52,10 +52,8 @@ def test_salting_loses_and_repeats_no_pair(spark):
 
 def test_running_totals_carry_across_the_chunks_of_a_hot_key(spark):
     random = Random(1)
-    rows = [
-        (random.choice(["hot", "hot", None, None, "a", "z"]), turn, random.choice([None, *range(99)]))
-        for turn in range(600)
-    ]
+    keys, values = ["hot", "hot", None, None, "a", "z"], [None, *range(99)]
+    rows = [(random.choice(keys), turn, random.choice(values)) for turn in range(600)]
     value = F.col("value")
     ordered = in_order(table(spark, "key string, turn int, value int", rows), ["key"], ["turn"])
     largest = ordered.rows.groupBy("key", CHUNK).count().agg(F.max("count")).first()[0]
@@ -121,12 +119,12 @@ def test_climbing_deep_chains_wide_teams_and_loops(spark):
 def test_components_of_long_chains_and_a_crowded_token(spark):
     nodes = Random(4).sample(range(200), 200)
     chain, ring, crowd = nodes[:100], nodes[100:120], nodes[120:190]
-    tokens = [(node, f"chain {place + step}") for place, node in enumerate(chain) for step in (0, 1)]
+    tokens = [(node, f"chain {i + step}") for i, node in enumerate(chain) for step in (0, 1)]
     tokens += [(node, f"ring {(i + step) % 20}") for i, node in enumerate(ring) for step in (0, 1)]
     tokens += [(node, "crowd") for node in crowd] + [(node, f"own {node}") for node in nodes[190:]]
     assert_same_rows(
         components_by_shared_token(table(spark, "node int, token string", tokens)),
-        [(node, min(group)) for group in (chain, ring, crowd) for node in group if node > min(group)],
+        [(node, min(group)) for group in (chain, ring, crowd) for node in sorted(group)[1:]],
     )
 
 

@@ -51,7 +51,8 @@ def test_grading_by_thresholds(spark):
     rules += [checks.row_expression("rows", "only warns", "id < 0", checks.WARN_ONLY)]
     report = run_suite({"rows": spark.range(20)}, rules)
     assert_same_rows(
-        report.select("failures", "status"), [(0, "pass"), (10, "warn"), (11, "error"), (20, "warn")]
+        report.select("failures", "status"),
+        [(0, "pass"), (10, "warn"), (11, "error"), (20, "warn")],
     )
     assert worst_status(report) == "error"
     assert worst_status(report.where("failures != 11")) == "warn"

@@ -1,9 +1,9 @@
 """What must hold for the jobs to survive hot keys and large tables."""
 
+import re
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from shiftlake.audits.buddy_punching import buddy_punch_pairs
 from shiftlake.models.timesheets import stg_timesheets
@@ -46,11 +46,23 @@ def test_the_fact_parses_once_pre_aggregates_and_stays_in_the_jvm(spark, small_d
         plan = executed_plan(DerivedLayers(spark, small_dir).fact_attendance())
     assert plan.count("as decimal(5,2))") == 1
     assert "partial_max" in plan and "partial_count" in plan
-    assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_a_listing_prunes_partitions_and_sorts_only_its_page(spark, awkward_dir, warehouse, executed_plan):
-    warehouse.replace_periods(tables.STG_TIMESHEETS, DerivedLayers(spark, awkward_dir).stg_timesheets())
+def test_generated_parsers_are_short_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
+    """The JVM only interprets methods above 8000 bytes, which makes parsing three times slower."""
+    layers = DerivedLayers(spark, small_dir)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for model in ("stg_timesheets", "dim_employees", "fact_attendance"):
+            layers[model].explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_a_listing_prunes_partitions_and_sorts_only_its_page(
+    spark, awkward_dir, warehouse, executed_plan
+):
+    punches = DerivedLayers(spark, awkward_dir).stg_timesheets()
+    warehouse.replace_periods(tables.STG_TIMESHEETS, punches)
     march = warehouse.read_days(tables.STG_TIMESHEETS, date(2025, 3, 2), date(2025, 3, 9))
     plan = executed_plan(list_timesheets(march, Page(2, 10), employee_id="007").rows)
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
@@ -67,6 +79,7 @@ def test_only_inputs_with_few_splits_are_spread(spark, small_dir):
 @pytest.mark.parametrize(("data", "crowded_above"), [("awkward_dir", 2), ("small_dir", 1)])
 def test_setting_crowded_days_aside_loses_no_buddy_pair(request, spark, data, crowded_above):
     data_dir = request.getfixturevalue(data)
-    pairs = buddy_punch_pairs(DerivedLayers(spark, data_dir).stg_timesheets(), crowded_above=crowded_above)
+    punches = DerivedLayers(spark, data_dir).stg_timesheets()
+    pairs = buddy_punch_pairs(punches, crowded_above=crowded_above)
     assert not pairs.isEmpty()
     assert_matches_sql(pairs, plain_sql("buddy_punch_pairs"), data_dir)

@@ -56,7 +56,8 @@ def stream(spark, awkward_dir, warehouse, tmp_path):
 def test_attendance(stream, layers, warehouse):
     employees = layers.bronze_employees()
     start = partial(models.stream_attendance, employees=employees, as_of=DEFAULT_AS_OF)
-    assert_same_rows(stream("bronze_timesheets", start, tables.FACT_ATTENDANCE), layers.fact_attendance())
+    fact = stream("bronze_timesheets", start, tables.FACT_ATTENDANCE)
+    assert_same_rows(fact, layers.fact_attendance())
     assert_same_rows(warehouse.read(tables.STG_TIMESHEETS), layers.stg_timesheets())
     rejects = timesheet_rejects(layers.bronze_timesheets(), employees)
     assert_same_rows(warehouse.read(tables.TIMESHEET_REJECTS), rejects)
@@ -64,7 +65,8 @@ def test_attendance(stream, layers, warehouse):
 
 def test_employee_dimension(stream, layers):
     start = partial(models.stream_dim_employees, as_of=DEFAULT_AS_OF)
-    assert_same_rows(stream("bronze_employees", start, tables.DIM_EMPLOYEES), layers.dim_employees())
+    dimension = stream("bronze_employees", start, tables.DIM_EMPLOYEES)
+    assert_same_rows(dimension, layers.dim_employees())
 
 
 def test_employee_changes(stream, layers, warehouse, awkward_dir):
@@ -88,7 +90,8 @@ def test_hourly_arrivals(stream, layers):
         came, due = row.punch_in_datetime, row.scheduled_start_datetime
         if row.client_employee_id is not None and came:
             hour = (row.department_name, came.replace(minute=0, second=0, microsecond=0))
-            is_late[hour, row.client_employee_id, came] |= came - (due or came) > timedelta(minutes=5)
+            delay = came - (due or came)
+            is_late[hour, row.client_employee_id, came] |= delay > timedelta(minutes=5)
     arrivals = Counter(hour for hour, *_ in is_late)
     late = Counter(arrival[0] for arrival in is_late if is_late[arrival])
     assert_same_rows(
@@ -117,7 +120,8 @@ def test_ingest(spark, warehouse, tmp_path):
         folder = drop(tmp_path / "drop", files)
         ingest.stream_ingest(folder, target, lambda: FIRST_LOAD).awaitTermination()
 
-    deliver({"timesheet_a+b 1%.csv": sound, "timesheet_bad.csv": sound + "1,2", "x.csv": sound}, warehouse)
+    first = {"timesheet_a+b 1%.csv": sound, "timesheet_bad.csv": sound + "1,2", "x.csv": sound}
+    deliver(first, warehouse)
     later = {"timesheet_2.csv": sound, "timesheet_empty.csv": "", "old/timesheet_3.csv": sound}
     with pytest.raises(StreamingQueryException, match="Crash"):
         deliver(later, CrashingWarehouse(spark, warehouse.root, doomed={"processed_files"}))
@@ -127,4 +131,5 @@ def test_ingest(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.read(tables.BRONZE_TIMESHEETS).select("source_file"), loaded)
     ledger = warehouse.read(tables.PROCESSED_FILES).select("file_name")
     assert_same_rows(ledger, [*loaded, ("employee_1.csv",)])
-    assert_same_rows(warehouse.read(tables.BAD_FILES).select("fault"), [("bad_row",), ("no_header",)])
+    faults = warehouse.read(tables.BAD_FILES).select("fault")
+    assert_same_rows(faults, [("bad_row",), ("no_header",)])

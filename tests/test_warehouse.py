@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from shiftlake.filesystem import Folder, NewFolder
 from shiftlake.runtime import run_together, scratch_tables, shared_folder
 from shiftlake.schemas import DATE, columns
-from shiftlake.sources.progress import LoadMark, Progress, forget_progress, read_progress, save_progress
+from shiftlake.sources.progress import (
+    LoadMark,
+    Progress,
+    forget_progress,
+    read_progress,
+    save_progress,
+)
 from shiftlake.sources.tables import Dated, Snapshot
 from shiftlake.sources.warehouse import Warehouse
 from tests.building import FIRST_LOAD, NEXT_LOAD, table
