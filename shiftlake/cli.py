@@ -1,21 +1,22 @@
 """Run the warehouse's jobs and queries from a shell or a scheduler."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.catalog import named_queries
-from shiftlake.operators.paging import Page
+from shiftlake.operators.paging import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, Page
 from shiftlake.plans import daily, edits, gold
 from shiftlake.quality.suite import ERROR, PASS, worst_status
 from shiftlake.schemas import EMPLOYEE_CHANGES
 from shiftlake.service import listings, lookups, summaries
 from shiftlake.session import build_session
-from shiftlake.settings import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
+from shiftlake.settings import GRACE, TIME_SEPARATORS, Policy
 from shiftlake.sources import tables
 from shiftlake.sources.warehouse import PERIODS, Warehouse
 from shiftlake.streaming.ingest import stream_ingest
@@ -24,13 +25,15 @@ from shiftlake.streaming.ingest import stream_ingest
 def main(arguments: Sequence[str] | None = None) -> int:
     """The exit code is 1 if a file or a data test failed, or if what was asked for is not found."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shiftlake").setLevel(logging.INFO)
     return int(options.command(options) is False)
 
 
 def refresh(options: Namespace) -> bool:
     """Load new files, update the models and test them."""
     job = daily.full_reload if options.full_reload else daily.refresh_warehouse
-    warehouse = Warehouse(build_session(), options.warehouse, options.period)
+    warehouse = _warehouse(options)
     report = job(options.folder, warehouse, options.run_time or datetime.now())
     report.files.groupBy("status").count().show()
     _show(warehouse.read(tables.BAD_FILES))
@@ -41,8 +44,7 @@ def refresh(options: Namespace) -> bool:
 
 def rebuild(options: Namespace) -> None:
     """Derive silver and gold anew from bronze."""
-    warehouse = Warehouse(build_session(), options.warehouse, options.period)
-    daily.rebuild_models(warehouse, options.as_of)
+    daily.rebuild_models(_warehouse(options), options.as_of)
 
 
 def check(options: Namespace) -> bool:
@@ -125,7 +127,8 @@ def query(options: Namespace) -> None:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
+    policy = Policy(options.time_separators, timedelta(seconds=options.grace_seconds))
+    return Warehouse(build_session(), options.warehouse, options.period, policy)
 
 
 def _punches_in_range(options: Namespace) -> DataFrame:
@@ -143,6 +146,9 @@ def _show_listing(listing: listings.Listing) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shiftlake", description=__doc__)
+    parser.add_argument("--period", choices=PERIODS, default="month", help="of new partitions")
+    parser.add_argument("--grace-seconds", type=float, default=GRACE.total_seconds())
+    parser.add_argument("--time-separators", default=TIME_SEPARATORS, help="after a punch's date")
     commands = parser.add_subparsers(required=True, metavar="command")
     day = date.fromisoformat
 
@@ -156,9 +162,6 @@ def _parser() -> ArgumentParser:
         own.add_argument("--start", type=day, required=required)
         own.add_argument("--end", type=day, required=required)
 
-    def add_period(own: ArgumentParser) -> None:
-        own.add_argument("--period", choices=PERIODS, default="month", help="of new partitions")
-
     def add_listing(own: ArgumentParser) -> None:
         own.add_argument("--department")
         own.add_argument("--page", type=int, default=1)
@@ -167,13 +170,9 @@ def _parser() -> ArgumentParser:
     own = add(refresh)
     own.add_argument("folder", help="the drop folder")
     own.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    add_period(own)
     own.add_argument("--full-reload", action="store_true", help="first empty every layer")
 
-    own = add(rebuild)
-    own.add_argument("--as-of", type=day, default=date.today())
-    add_period(own)
-
+    add(rebuild).add_argument("--as-of", type=day, default=date.today())
     add(check)
     add_range(add(extend_calendar), required=True)
 

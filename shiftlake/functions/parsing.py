@@ -10,9 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiftlake.schemas import DATE, EXPERIENCE, HOURS, INT, WALL_CLOCK
-
-# The characters accepted between date and time. The ISO "T" is not among them by default.
-TIME_SEPARATORS = " t"
+from shiftlake.settings import TIME_SEPARATORS
 
 # The accepted spellings of a flag, in any case.
 TRUE_WORDS = ("1", "on", "t", "tr", "tru", "true", "y", "ye", "yes")

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.functions import parsing
-from shiftlake.functions.parsing import TIME_SEPARATORS
 from shiftlake.functions.text import blank_to_null, is_missing, marker_to_null, split_pipe_list
 from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import keep_latest
 from shiftlake.operators.projection import with_column_once
 from shiftlake.schemas import BRONZE_TIMESHEETS, EMPLOYEE_ID, PUNCH_KEY, STG_TIMESHEETS
+from shiftlake.settings import TIME_SEPARATORS
 
+BAD_VALUE = "bad_value"
 UNKNOWN_EMPLOYEE = "unknown_employee"
 
 _DEPARTMENTS = ("department_id", "department_name", "home_department_id", "home_department_name")
@@ -29,17 +30,22 @@ def parse_timesheets(bronze: DataFrame, separators: str = TIME_SEPARATORS) -> Da
 
 
 def valid_punches(
-    bronze: DataFrame, employees: DataFrame, separators: str = TIME_SEPARATORS
+    bronze: DataFrame, employees: DataFrame, separators: str = TIME_SEPARATORS, strict: bool = False
 ) -> DataFrame:
-    """Every version of every punch that may enter silver, typed."""
+    """Every version of every punch that may enter silver, typed.
+
+    With ``strict``, impossible hours or schedule times fail the job instead of being left out.
+    """
+    fault = _fault(separators)
+    if strict:
+        complaint = F.format_string("impossible hours or schedule in %s", "source_file")
+        fault = F.when(fault == BAD_VALUE, F.raise_error(complaint)).otherwise(fault)
     known = join_on(bronze, _employee_ids(employees), [EMPLOYEE_ID], "left_semi")
-    return _with_parsed(known, separators).where(_fault(separators).isNull()).select(
-        *_typed_columns()
-    )
+    return _with_parsed(known, separators).where(fault.isNull()).select(*_typed_columns())
 
 
 def stg_timesheets(
-    bronze: DataFrame, employees: DataFrame, separators: str = TIME_SEPARATORS
+    bronze: DataFrame, employees: DataFrame, separators: str = TIME_SEPARATORS, strict: bool = False
 ) -> DataFrame:
     """The latest valid version of each punch of a known employee.
 
@@ -47,7 +53,7 @@ def stg_timesheets(
     hours or schedule stay, as do those that end before they start.
     """
     # The punch-in leads the key because it is nearly unique, which keeps sorting cheap.
-    return keep_latest(valid_punches(bronze, employees, separators), PUNCH_KEY[::-1])
+    return keep_latest(valid_punches(bronze, employees, separators, strict), PUNCH_KEY[::-1])
 
 
 def timesheet_rejects(
@@ -110,6 +116,4 @@ def _fault(separators: str) -> Column:
     impossible = unread("hours_worked") & parsing.looks_like_hours(F.col("hours_worked"))
     for name in _SCHEDULE_TIMES:
         impossible |= unread(name) & parsing.looks_like_timestamp(F.col(name), separators)
-    return (
-        F.when(blank, "blank_punch").when(unparsed, "unparsed_punch").when(impossible, "bad_value")
-    )
+    return F.when(blank, "blank_punch").when(unparsed, "unparsed_punch").when(impossible, BAD_VALUE)

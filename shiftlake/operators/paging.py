@@ -11,7 +11,9 @@ from shiftlake.operators.projection import with_column_once
 from shiftlake.operators.running import CHUNK, in_order
 from shiftlake.runtime import local_table
 from shiftlake.schemas import BIGINT, columns
-from shiftlake.settings import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
+
+DEFAULT_PAGE_SIZE = 50
+MAX_PAGE_SIZE = 100
 
 
 @dataclass(frozen=True)

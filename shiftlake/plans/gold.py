@@ -16,7 +16,6 @@ from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import absent_rows, upsert
 from shiftlake.runtime import run_together, scratch_tables
 from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
-from shiftlake.settings import CALENDAR_END, CALENDAR_START
 from shiftlake.sources import tables
 from shiftlake.sources.progress import Progress, read_progress, save_progress
 from shiftlake.sources.warehouse import BATCH, Warehouse
@@ -32,7 +31,8 @@ def refresh_dim_employees(warehouse: Warehouse, as_of: date) -> None:
     if done == available:
         return
     reloaded = _written_between(warehouse, tables.STG_EMPLOYEES, done, available)
-    upsert_employees(warehouse, dim_employees(reloaded, as_of))
+    rebuilt = dim_employees(reloaded, as_of, warehouse.policy.early_attrition_days)
+    upsert_employees(warehouse, rebuilt)
     save_progress(warehouse, tables.DIM_EMPLOYEES, available)
 
 
@@ -43,9 +43,10 @@ def upsert_employees(warehouse: Warehouse, rows: DataFrame) -> None:
 
 
 def refresh_dim_date(
-    warehouse: Warehouse, start: date = CALENDAR_START, end: date = CALENDAR_END
+    warehouse: Warehouse, start: date | None = None, end: date | None = None
 ) -> None:
-    """Make sure that the stored calendar covers ``start`` to ``end``."""
+    """Make sure that the stored calendar covers ``start`` to ``end``, by default the policy's."""
+    start, end = start or warehouse.policy.calendar_start, end or warehouse.policy.calendar_end
     extend_calendar(warehouse, date_series(warehouse.spark, start, end))
 
 
@@ -60,15 +61,12 @@ def build_fact_attendance(
     warehouse: Warehouse, punches: DataFrame, employees: DataFrame, calendar: DataFrame
 ) -> None:
     """Write the fact from all punches, and list the punches that it leaves out."""
-    uncounted = with_exclusion(punches.select(*PUNCH_KEY), employees, calendar).dropna(
-        subset="reason"
-    )
+    fact = fact_attendance(punches, employees, calendar, warehouse.policy.grace)
+    judged = with_exclusion(punches.select(*PUNCH_KEY), employees, calendar)
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_periods(
-            tables.FACT_ATTENDANCE, fact_attendance(punches, employees, calendar)
-        ),
-        lambda: warehouse.overwrite(tables.UNCOUNTED_PUNCHES, uncounted),
+        lambda: warehouse.replace_periods(tables.FACT_ATTENDANCE, fact),
+        lambda: warehouse.overwrite(tables.UNCOUNTED_PUNCHES, judged.dropna(subset="reason")),
     )
 
 
@@ -120,7 +118,8 @@ def _total_again(warehouse: Warehouse, changed: DataFrame) -> None:
     dated = days.select(EMPLOYEE_ID, date_of_key(F.col("date_key")).alias("punch_apply_date"))
     stored = warehouse.read_periods(silver, silver_periods)
     punches = join_on(stored, dated, dated.columns, "left_semi")
-    warehouse.replace_groups(fact, fact_periods, days, daily_attendance(punches))
+    totals = daily_attendance(punches, warehouse.policy.grace)
+    warehouse.replace_groups(fact, fact_periods, days, totals)
 
 
 def _written_between(

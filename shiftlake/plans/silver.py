@@ -75,12 +75,12 @@ def refresh_stg_timesheets(
     due = new.drop(BATCH)
     if before.run and employee_mark:
         due = due.unionByName(_punches_of_newcomers(warehouse, employees, known_until, before.run))
+    punches = stg_timesheets(due, employees, warehouse.policy.time_separators)
+    rejects = timesheet_rejects(due, employees, warehouse.policy.time_separators)
     run_together(
         warehouse.spark,
-        lambda: _merge_punches(warehouse, stg_timesheets(due, employees), after.run),
-        lambda: warehouse.write_batch(
-            tables.TIMESHEET_REJECTS, after.run, timesheet_rejects(due, employees)
-        ),
+        lambda: _merge_punches(warehouse, punches, after.run),
+        lambda: warehouse.write_batch(tables.TIMESHEET_REJECTS, after.run, rejects),
     )
     save_progress(warehouse, tables.STG_TIMESHEETS, after)
 

@@ -1,20 +1,31 @@
 """Business defaults. Every function that uses one also takes it as an argument."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-# Jobs never read the clock, so that a rerun gives the same rows. This is "today" unless told.
+# Queries never read the clock, so that a rerun gives the same rows. This is "today" unless told.
 DEFAULT_AS_OF = date(2026, 2, 2)
 
 # The days that a new warehouse's calendar holds, both ends included.
 CALENDAR_START = date(2025, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
 
+# The characters accepted between the date and the time of a punch. The ISO "T" is not among them.
+TIME_SEPARATORS = " t"
+
 # A punch is late, early or overtime only when it misses its schedule by more than this.
 GRACE = timedelta(minutes=5)
 
 # Leaving sooner than this after the latest hire is early attrition.
 EARLY_ATTRITION_DAYS = 180
-DAYS_PER_TENURE_YEAR = 365
 
-DEFAULT_PAGE_SIZE = 50
-MAX_PAGE_SIZE = 100
+
+@dataclass(frozen=True)
+class Policy:
+    """The rules that a warehouse's jobs apply. Stored rows follow a change only on a rebuild."""
+
+    time_separators: str = TIME_SEPARATORS
+    grace: timedelta = GRACE
+    early_attrition_days: int = EARLY_ATTRITION_DAYS
+    calendar_start: date = CALENDAR_START
+    calendar_end: date = CALENDAR_END

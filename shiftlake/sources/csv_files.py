@@ -6,7 +6,8 @@ read as text and parsed by column expressions: small ones whole, without any shu
 ones line by line on many tasks. Both readers give the same two tables:
 
 - ``first_lines``: (file_name, first_line, delimiter)
-- ``records``: (file_name, delimiter, is_header, record), the header being the first line
+- ``records``: (file_name, delimiter, is_header, record). The header is the first line, and also
+  tells whether the whole file ``is_utf8``.
 
 CRLF is read as LF, and a byte order mark stays part of the first line.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from shiftlake.filesystem import Folder
 from shiftlake.functions.delimited import sniff_delimiter, split_records
 from shiftlake.operators.joins import join_on
+from shiftlake.operators.merge import union_all
 from shiftlake.runtime import Store
 from shiftlake.sources.split_csv import assemble_records
 
@@ -47,7 +49,7 @@ class _Files:
         prefix = urlsplit(Folder(self.spark, self.folder).uri()).path + "/"
         own_path = F.concat(F.lit(prefix), "_metadata.file_name")
         return (
-            self.spark.read.text(self.folder, recursiveFileLookup=True, **options)
+            self.spark.read.load(self.folder, "text", recursiveFileLookup=True, **options)
             .withColumn("file_name", source_file_name())
             .where(F.endswith("_metadata.file_path", own_path))
             .where(f"hex(file_name) IN ({wanted or 'NULL'})")
@@ -58,22 +60,23 @@ class SmallFiles(_Files):
     """Files that each fit comfortably in one row."""
 
     def first_lines(self) -> DataFrame:
-        return self._texts().drop("text")
+        return self._texts().select("file_name", "first_line", "delimiter")
 
     def records(self, store: Store) -> DataFrame:
         body = F.substr("text", F.length("first_line") + 2)
         records = F.array_prepend(split_records(body, F.col("delimiter")), F.col("first_line"))
         return (
             self._texts()
-            .select("file_name", "delimiter", F.posexplode(records).alias("place", "record"))
-            .select("file_name", "delimiter", (F.col("place") == 0).alias("is_header"), "record")
+            .select("*", F.posexplode(records).alias("place", "record"))
+            .selectExpr("file_name", "delimiter", "is_utf8", "place = 0 AS is_header", "record")
         )
 
     def _texts(self) -> DataFrame:
         text = _without_final_return(F.replace(F.col("value"), F.lit("\r\n"), F.lit("\n")))
+        # A file that cannot be opened gives no row. It then fails for want of a header, alone.
         return (
-            self._scan(wholetext=True)
-            .select("file_name", text.alias("text"))
+            self._scan(wholetext=True, ignoreMissingFiles=True, ignoreCorruptFiles=True)
+            .select("file_name", text.alias("text"), F.is_valid_utf8("value").alias("is_utf8"))
             .withColumn("first_line", F.substring_index("text", "\n", 1))
             .withColumn("delimiter", sniff_delimiter(F.col("first_line")))
         )
@@ -83,15 +86,17 @@ class LargeFiles(_Files):
     """Files of any size above that of a byte order mark. Each is split among many tasks."""
 
     def first_lines(self) -> DataFrame:
-        return self._ends().drop("ends_in_line_break")
+        return self._ends().select("file_name", "first_line", "delimiter")
 
     def records(self, store: Store) -> DataFrame:
         ends = store(self._ends())
-        lines = join_on(self._lines(), ends.drop("first_line"), ["file_name"]).drop("bytes", "size")
-        headers = ends.select("file_name", "delimiter", F.col("first_line").alias("record"))
-        return headers.withColumn("is_header", F.lit(True)).unionByName(
-            assemble_records(lines, store).withColumn("is_header", F.lit(False))
+        dialects = ends.select("file_name", "delimiter", "ends_in_line_break")
+        lines = join_on(self._lines().drop("bytes", "size"), dialects, ["file_name"])
+        headers = ends.selectExpr(
+            "file_name", "delimiter", "is_utf8", "true AS is_header", "first_line AS record"
         )
+        others = assemble_records(lines, store).withColumn("is_header", F.lit(False))
+        return union_all([headers, others])
 
     def _lines(self) -> DataFrame:
         return self._scan(lineSep="\n").select(
@@ -107,7 +112,9 @@ class LargeFiles(_Files):
     def _ends(self) -> DataFrame:
         """How each file begins and ends. The line reader hides a byte order mark and the lack of
         a final line break, but they make the size 3 more and 1 less than the lines add up to."""
-        lines = self._lines().withColumn("line", F.when(F.col("block") == 0, F.col("line")))
+        lines = self._lines().withColumns(
+            {"is_utf8": F.is_valid_utf8("line"), "line": F.when(F.col("block") == 0, F.col("line"))}
+        )
         surplus = F.max("size") - F.sum("bytes")
         first = F.min_by("line", F.struct("block", "line_no"))
         return (
@@ -115,6 +122,7 @@ class LargeFiles(_Files):
             .agg(
                 F.concat_ws("", F.when(surplus > 0, BYTE_ORDER_MARK), first).alias("first_line"),
                 (surplus % 3 == 0).alias("ends_in_line_break"),
+                F.every("is_utf8").alias("is_utf8"),
             )
             .withColumn("delimiter", sniff_delimiter(F.col("first_line")))
         )

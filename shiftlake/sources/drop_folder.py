@@ -56,8 +56,8 @@ class Inspection:
     """The outcome of reading some files in full.
 
     ``verdicts`` has a row per file with ``record_count``, ``bad_records`` and ``fault``:
-    'no_header', 'bad_header' (an unknown or repeated name), 'bad_row' (a record with more or
-    fewer fields than the header), or null for a sound file.
+    'bad_encoding' (not UTF-8), 'no_header', 'bad_header' (an unknown or repeated name), 'bad_row'
+    (a record with more or fewer fields than the header), or null for a sound file.
     """
 
     verdicts: DataFrame
@@ -104,12 +104,14 @@ class DropFolder:
         """Each input file's delimiter and header, and how many columns it lacks or adds."""
         first_lines = union_all(reader.first_lines() for reader in self._readers(files))
         headers = first_lines.withColumnRenamed("first_line", "record")
-        return self._described(files, headers.select("file_name", "delimiter", _fields()))
+        return self._described(files, headers.select("*", _fields())).select(
+            "file_name", "table_name", "delimiter", "header", "missing_columns", "unknown_columns"
+        )
 
     def inspect(self, files: Sequence[DroppedFile], store: Store) -> Inspection:
         """Read input files and judge each as a whole. ``store`` holds what is used twice."""
         read = union_all(reader.records(store) for reader in self._readers(files))
-        parsed = store(read.select("file_name", "delimiter", "is_header", _fields()))
+        parsed = store(read.select("*", _fields()).drop("record"))
         records = parsed.where("NOT is_header").select("file_name", "fields")
         widths = records.groupBy("file_name", F.array_size("fields").alias("width")).count()
 
@@ -117,14 +119,15 @@ class DropFolder:
         misfits = F.sum(F.when(~F.col("width").eqNullSafe(F.size(header)), F.col("count")))
         is_misnamed = (F.col("unknown_columns") > 0) | (F.array_distinct(header) != header)
         fault = (
-            F.when(F.size(header) == 0, "no_header")
+            F.when(~F.col("is_utf8"), "bad_encoding")
+            .when(F.size(header) == 0, "no_header")
             .when(is_misnamed, "bad_header")
             .when(misfits > 0, "bad_row")
         )
         layouts = self._described(files, parsed.where("is_header"))
         verdicts = (
             join_on(layouts, widths, ["file_name"], "left")
-            .groupBy("file_name", "table_name", "header", "unknown_columns")
+            .groupBy("file_name", "table_name", "is_utf8", "header", "unknown_columns")
             .agg(
                 F.zeroifnull(F.sum("count")).alias("record_count"),
                 F.when(fault == "bad_row", misfits).alias("bad_records"),
@@ -159,14 +162,9 @@ class DropFolder:
         return (
             join_on(files_table(self.spark, files), headers, ["file_name"], "left")
             .withColumn("header", F.coalesce(names, F.array().cast(TEXT_LIST)))
-            .select(
-                "file_name",
-                "table_name",
-                F.coalesce("delimiter", F.lit(COMMA)).alias("delimiter"),
-                "header",
-                F.size(F.array_except(known, "header")).alias("missing_columns"),
-                F.size(unknown).alias("unknown_columns"),
-            )
+            .withColumn("missing_columns", F.size(F.array_except(known, "header")))
+            .withColumn("unknown_columns", F.size(unknown))
+            .fillna({"delimiter": COMMA})
         )
 
 

@@ -5,6 +5,7 @@ They are stored apart from the models and taken from the rows that were read. A
 """
 
 import json
+import logging
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -17,6 +18,8 @@ from shiftlake.functions.clock import wall_clock
 from shiftlake.sources.tables import Table
 from shiftlake.sources.warehouse import BATCH, Warehouse
 
+_log = logging.getLogger(__name__)
+
 # Runs write to these files in turn, so a crash in mid-write leaves the previous run's intact.
 _SLOTS = ("even_run.json", "odd_run.json")
 
@@ -79,6 +82,7 @@ def save_progress(warehouse: Warehouse, model: Table, progress: Progress) -> Non
     """Commit a run."""
     text = json.dumps(asdict(progress), default=datetime.isoformat)
     _folder(warehouse, model).write_text(_SLOTS[progress.run % 2], text)
+    _log.info("%s is now at %s", model.name, text)
 
 
 def forget_progress(warehouse: Warehouse, model: Table) -> None:

@@ -17,6 +17,7 @@ from shiftlake.filesystem import Folder
 from shiftlake.operators.merge import absent_rows
 from shiftlake.runtime import local_table, unused_path
 from shiftlake.schemas import BIGINT, DATE, extended
+from shiftlake.settings import Policy
 from shiftlake.sources.tables import Dated, Log, Snapshot, Table
 
 BATCH = "batch"
@@ -70,6 +71,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     period: str = "month"
+    policy: Policy = Policy()
 
     def __post_init__(self):
         if self.period not in PERIODS:

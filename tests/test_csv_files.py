@@ -3,6 +3,7 @@
 import csv
 import io
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -74,6 +75,23 @@ def test_each_file_gets_its_first_fault(spark, open_folder):
     }
 
 
+def test_a_file_in_another_encoding_fails_rather_than_being_garbled(spark, open_folder):
+    folder = open_folder({"timesheet_1.csv": HEADER + "1,café\n"})
+    Path(folder.path, "timesheet_2.csv").write_bytes((HEADER + "1,café\n" * 9).encode("latin-1"))
+    with scratch_tables(spark) as store:
+        bad_files = folder.inspect(folder.input_files(), store).bad_files().collect()
+    assert list(map(tuple, bad_files)) == [("timesheet_2.csv", "bad_encoding", None)]
+
+
+def test_a_file_that_cannot_be_read_stops_no_other(spark, tmp_path):
+    """Hadoop's local file system cannot open a name with a colon."""
+    files = {"timesheet_1.csv": HEADER, "timesheet_1:2.csv": HEADER}
+    folder = DropFolder(spark, drop(tmp_path, files))
+    with scratch_tables(spark) as store:
+        sound = folder.inspect(folder.input_files(), store).sound_files().collect()
+    assert [row.file_name for row in sound] == ["timesheet_1.csv"]
+
+
 def test_layouts_of_the_input_files_only(open_folder):
     folder = open_folder(
         {

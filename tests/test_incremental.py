@@ -1,6 +1,6 @@
 """However the rows arrive, the stored models end up as a full build would leave them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from shiftlake.functions.clock import wall_clock
 from shiftlake.models.employees import employee_rejects
 from shiftlake.models.timesheets import timesheet_rejects
 from shiftlake.plans import gold, silver
-from shiftlake.settings import DEFAULT_AS_OF
+from shiftlake.settings import DEFAULT_AS_OF, Policy
 from shiftlake.sources import tables
 from shiftlake.sources.layers import DerivedLayers
 from shiftlake.sources.progress import read_progress
@@ -102,3 +102,17 @@ def test_employees_who_are_not_reloaded_keep_their_tenure(spark, warehouse):
         gold.refresh_dim_employees(warehouse, as_of)
     tenures = warehouse.read(tables.DIM_EMPLOYEES).select("client_employee_id", "tenure")
     assert_same_rows(tenures, [("001", 5), (None, 7)])
+
+
+def test_the_jobs_follow_the_warehouses_policy(spark, tmp_path):
+    day = date(2024, 6, 3)
+    policy = Policy(
+        " T", timedelta(0), early_attrition_days=9, calendar_start=day, calendar_end=day
+    )
+    warehouse = Warehouse(spark, str(tmp_path), policy=policy)
+    a_second_late = punch(day="2024-06-03", punch_in_datetime="2024-06-03T08:00:01")
+    leaver = employee(term_date="2020-03-09")
+    refresh(warehouse, bronze_timesheets(spark, a_second_late), bronze_employees(spark, leaver))
+    assert warehouse.read(tables.FACT_ATTENDANCE).first().late_arrival_count == 1
+    assert not warehouse.read(tables.DIM_EMPLOYEES).first().is_early_attrition
+    assert warehouse.read(tables.DIM_DATE).count() == 1

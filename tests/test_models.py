@@ -80,6 +80,9 @@ def test_punches_from_bronze_to_the_fact(spark):
     reasons = sorted(row.reason for row in timesheet_rejects(bronze, employees).collect())
     assert reasons == ["bad_value", "blank_punch", "unknown_employee", "unparsed_punch"]
 
+    with pytest.raises(SparkRuntimeException, match="impossible hours or schedule"):
+        stg_timesheets(bronze, employees, strict=True).collect()
+
     silver = stg_timesheets(bronze, employees)
     assert silver.count() == 8
     fact = fact_attendance(silver, dim_employees(stg_employees(employees), AS_OF), dim_date(spark))
