@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.catalog import named_queries
+from shiftlake.filesystem import Folder
 from shiftlake.operators.paging import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, Page
 from shiftlake.plans import daily, edits, gold
 from shiftlake.quality.suite import ERROR, PASS, worst_status
@@ -33,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def refresh(options: Namespace) -> bool:
     """Load new files, update the models and test them."""
     job = daily.full_reload if options.full_reload else daily.refresh_warehouse
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, may_be_new=True)
     report = job(options.folder, warehouse, options.run_time or datetime.now())
     report.files.groupBy("status").count().show()
     _show(warehouse.read(tables.BAD_FILES))
@@ -63,7 +64,8 @@ def extend_calendar(options: Namespace) -> None:
 
 def watch(options: Namespace) -> None:
     """Load files into bronze as they arrive."""
-    stream_ingest(options.folder, _warehouse(options), every=options.every).awaitTermination()
+    warehouse = _warehouse(options, may_be_new=True)
+    stream_ingest(options.folder, warehouse, every=options.every).awaitTermination()
 
 
 def apply_changes(options: Namespace) -> None:
@@ -87,7 +89,7 @@ def employees(options: Namespace) -> None:
     """Search and page the employees."""
     listing = listings.list_employees(
         _warehouse(options).read(tables.DIM_EMPLOYEES),
-        Page(options.page, options.page_size),
+        _page(options),
         department=options.department,
         is_active=options.active,
         search=options.search,
@@ -99,7 +101,7 @@ def timesheets(options: Namespace) -> None:
     """Filter and page the clean punches, newest first."""
     listing = listings.list_timesheets(
         _punches_in_range(options),
-        Page(options.page, options.page_size),
+        _page(options),
         employee_id=options.id,
         department=options.department,
     )
@@ -126,11 +128,21 @@ def query(options: Namespace) -> None:
         _show(result)
 
 
-def _warehouse(options: Namespace) -> Warehouse:
+def _warehouse(options: Namespace, may_be_new: bool = False) -> Warehouse:
+    """A mistyped path is refused, since it would otherwise pass for an empty warehouse."""
+    if not (may_be_new or Folder(build_session(), options.warehouse).exists()):
+        raise SystemExit(f"there is no warehouse at {options.warehouse}")
     policy = Policy(options.time_separators, timedelta(seconds=options.grace_seconds))
     return Warehouse(build_session(), options.warehouse, options.period, policy)
 
 
+def _page(options: Namespace) -> Page:
+    try:
+        return Page(options.page, options.page_size)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+
+
 def _punches_in_range(options: Namespace) -> DataFrame:
     return _warehouse(options).read_days(tables.STG_TIMESHEETS, options.start, options.end)
 

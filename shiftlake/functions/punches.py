@@ -19,18 +19,28 @@ def time_on_clock() -> Column:
     return F.col("punch_out_datetime") - F.col("punch_in_datetime")
 
 
+def arrival_delay() -> Column:
+    return F.col("punch_in_datetime") - F.col("scheduled_start_datetime")
+
+
+def departure_delay() -> Column:
+    return F.col("punch_out_datetime") - F.col("scheduled_end_datetime")
+
+
 def is_late_arrival(grace: timedelta = GRACE) -> Column:
-    return F.col("punch_in_datetime") - F.col("scheduled_start_datetime") > interval(grace)
+    return arrival_delay() > interval(grace)
 
 
 def is_early_departure(grace: timedelta = GRACE) -> Column:
-    return F.col("scheduled_end_datetime") - F.col("punch_out_datetime") > interval(grace)
+    return departure_delay() < interval(-grace)
 
 
 def is_overtime(grace: timedelta = GRACE) -> Column:
-    """Whether the time on the clock, not the reported hours, exceeds the scheduled length."""
-    scheduled = F.col("scheduled_end_datetime") - F.col("scheduled_start_datetime")
-    return time_on_clock() - scheduled > interval(grace)
+    """Whether the time on the clock, not the reported hours, exceeds the scheduled length.
+
+    Subtracting times is costly, so this reuses the two delays that the other tests need.
+    """
+    return departure_delay() - arrival_delay() > interval(grace)
 
 
 def has_plausible_length(longest: timedelta = LONGEST_PLAUSIBLE_PUNCH) -> Column:

@@ -46,7 +46,7 @@ def forecast_department_hours(fact: DataFrame, cutoff: date, days: int = 28) ->
         "department_name",
         day,
         F.zeroifnull("hours").cast(TOTAL_HOURS).alias("actual_hours"),
-        F.zeroifnull(forecast).alias("forecast_hours"),
+        F.round(F.zeroifnull(forecast), 2).alias("forecast_hours"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftlake.functions.dates import date_key
 from shiftlake.functions.punches import is_early_departure, is_late_arrival, is_overtime
 from shiftlake.operators.joins import join_on
-from shiftlake.schemas import EMPLOYEE_ID, TOTAL_HOURS
+from shiftlake.schemas import EMPLOYEE_ID, FACT_KEY, TOTAL_HOURS
 from shiftlake.settings import GRACE
 
 NO_EMPLOYEE = "no_employee"
@@ -37,16 +37,23 @@ def daily_attendance(punches: DataFrame, grace: timedelta = GRACE) -> DataFrame:
     A night shift belongs whole to its work date. A null department is a group of its own, and
     hours are null only if all of the group's are.
     """
-    day = date_key(F.col("punch_apply_date")).alias("date_key")
-    return punches.groupBy(EMPLOYEE_ID, day, "department_name").agg(
+    flagged = punches.withColumns(
+        {
+            "date_key": date_key(F.col("punch_apply_date")),
+            "is_late": is_late_arrival(grace),
+            "is_early": is_early_departure(grace),
+            "is_overtime": is_overtime(grace),
+        }
+    )
+    return flagged.groupBy(*FACT_KEY).agg(
         F.max("home_department_name").alias("home_department_name"),
         F.count("*").alias("total_punches"),
         F.sum("hours_worked").cast(TOTAL_HOURS).alias("total_hours_worked"),
         F.min("punch_in_datetime").alias("first_punch_in"),
         F.max("punch_out_datetime").alias("last_punch_out"),
-        F.count_if(is_late_arrival(grace)).alias("late_arrival_count"),
-        F.count_if(is_early_departure(grace)).alias("early_departure_count"),
-        F.count_if(is_overtime(grace)).alias("overtime_count"),
+        F.count_if("is_late").alias("late_arrival_count"),
+        F.count_if("is_early").alias("early_departure_count"),
+        F.count_if("is_overtime").alias("overtime_count"),
         F.max("loaded_at").alias("loaded_at"),
         F.max("source_file").alias("source_file"),
     )

@@ -126,7 +126,15 @@ def test_command_line(unbroken, capsys, arguments, exit_code, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_command_line_refuses_a_mistyped_warehouse_or_page(unbroken):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["employees", unbroken[0].root + "s"])
+    with pytest.raises(SystemExit, match="counted from 1"):
+        main(["employees", unbroken[0].root, "--page", "0"])
+
+
 def test_command_line_applies_changes_from_json(warehouse, tmp_path, capsys):
+    warehouse.create(tables.DIM_EMPLOYEES)
     asked = {"requested_at": "2026-02-02T09:00:00", "client_employee_id": "001"}
     new_hire = {"fullname": "Bo", "hire_date": "2026-01-01"}
     requests = [
