@@ -19,7 +19,7 @@ def reconcile_punch_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw punch accounted for from bronze to the fact, file by file."""
     layers = open_layers(spark, data_dir)
     bronze = layers.bronze_timesheets()
-    rejects = timesheet_rejects(bronze, layers.bronze_employees())
+    rejects = timesheet_rejects(spread(bronze), layers.bronze_employees())
     return reconciliation.reconcile_punch_layers(
         bronze, rejects, layers.stg_timesheets(), layers.dim_employees(), layers.dim_date()
     )

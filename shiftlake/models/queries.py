@@ -27,7 +27,8 @@ def parse_timesheet_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def timesheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw punches that cannot enter silver, each with its reason."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
-    rejects = timesheets.timesheet_rejects(layers.bronze_timesheets(), layers.bronze_employees())
+    punches = spread(layers.bronze_timesheets())
+    rejects = timesheets.timesheet_rejects(punches, layers.bronze_employees())
     warehouse.write_batch(tables.TIMESHEET_REJECTS, 1, rejects)
     return warehouse.read(tables.TIMESHEET_REJECTS)
 

@@ -1,4 +1,4 @@
-"""Pages of an ordered table: one at a time, or many differently filtered ones in a single pass."""
+"""Pages of an ordered table: one at a time, or many differently filtered ones together."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_on
-from shiftlake.operators.projection import with_column_once
-from shiftlake.operators.running import CHUNK, in_order
-from shiftlake.runtime import local_table
+from shiftlake.operators.running import CHUNK, in_order, running_count
+from shiftlake.runtime import checkpoint, local_table
 from shiftlake.schemas import BIGINT, columns
 
 DEFAULT_PAGE_SIZE = 50
@@ -47,46 +46,57 @@ def page_of(rows: DataFrame, order: Sequence[Column], page: Page) -> DataFrame:
 
 
 def pages_of(
-    rows: DataFrame, order: Sequence[Column], requests: Mapping[int, tuple[Column, Page]]
+    rows: DataFrame,
+    section: str,
+    order: Sequence[Column],
+    requests: Mapping[int, tuple[Column, Page]],
 ) -> DataFrame:
     """For each request id, the given page of the rows that pass its filter.
 
     Returns ``request_id``, ``row_no`` among the matches, their ``total`` and the row's columns.
     An empty page is a single row with ``row_no`` 0.
 
-    The matching rows are cut into ordered chunks once for all requests. Counting matches per
-    chunk tells which chunks hold a page, and only those are sorted, however deep the page lies.
+    ``section`` is a column that never falls along ``order``. Counting the matches per section
+    tells which sections hold a page, and a second read of ``rows`` sorts only those, however deep
+    the page lies.
     """
     bounds = local_table(
         rows.sparkSession,
         [(key, page.offset + 1, page.offset + page.size) for key, (_, page) in requests.items()],
         columns(request_id=BIGINT, _first=BIGINT, _last=BIGINT),
     )
-    tests = [F.when(passes, key) for key, (passes, _) in requests.items()]
-    tagged = with_column_once(rows, "_ids", F.array(*tests).cast("array<bigint>"))
-    chunked = in_order(tagged.where(F.array_max("_ids").isNotNull()), [], order).rows
-    matches = chunked.withColumn("request_id", F.explode("_ids")).dropna(subset="request_id")
+    passed = F.array(*(F.when(passes, key) for key, (passes, _) in requests.items()))
+    tested = rows.withColumn("request_id", F.explode(passed.cast("array<bigint>")))
+    matches = tested.dropna(subset="request_id")
 
-    counts = matches.groupBy("request_id", CHUNK).count()
-    totals = counts.groupBy("request_id").agg(F.sum("count").alias("total"))
-    through = F.sum("count").over(Window.partitionBy("request_id").orderBy(CHUNK))
+    counts = checkpoint(matches.groupBy("request_id", section).count())
+    through = F.sum("count").over(Window.partitionBy("request_id").orderBy(section))
     wanted = (
         join_on(counts.withColumn("_before", through - F.col("count")), bounds, ["request_id"])
         .where("_before < _last AND _before + count >= _first")
         .drop("count")
     )
-    # A page spans no more chunks than it has rows, which bounds the broadcast.
-    place = F.row_number().over(Window.partitionBy("request_id", CHUNK).orderBy(*order))
+    # A page spans no more sections than it has rows, which bounds the broadcast.
+    nearby = join_on(matches, F.broadcast(wanted), ["request_id", section])
     found = (
-        join_on(matches, F.broadcast(wanted), ["request_id", CHUNK])
-        .withColumn("row_no", F.col("_before") + place)
+        _numbered(nearby, section, order)
+        .withColumn("row_no", F.col("_before") + F.col("_place"))
         .where("row_no BETWEEN _first AND _last")
-        .select("request_id", "row_no", *rows.columns)
     )
-    counted = join_on(bounds, totals, ["request_id"], "left")
+    totals = counts.groupBy("request_id").agg(F.sum("count").alias("total"))
+    counted = join_on(bounds.select("request_id"), totals, ["request_id"], "left")
     return join_on(counted, found, ["request_id"], "left").select(
         "request_id",
         F.zeroifnull("row_no").alias("row_no"),
         F.zeroifnull("total").alias("total"),
-        *rows.columns,
+        *rows.drop(section).columns,
     )
+
+
+def _numbered(matches: DataFrame, section: str, order: Sequence[Column]) -> DataFrame:
+    """Add each match's ``_place`` in its section. Only a chunk is sure to fit in one task."""
+    keys = ["request_id", section]
+    if section == CHUNK:
+        in_chunk = Window.partitionBy(*keys).orderBy(*order)
+        return matches.withColumn("_place", F.row_number().over(in_chunk))
+    return in_order(checkpoint(matches), keys, order).scan(_place=running_count()).result()

@@ -1,5 +1,7 @@
 """The data tests over a warehouse or a folder of raw tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shiftlake.sources.warehouse import Warehouse
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every warehouse rule as pass, warn or error, and store the report."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
-    report = suite.run_suite(layers.materialized(), WAREHOUSE_RULES)
+    report = suite.run_suite(layers.reusable_models(), WAREHOUSE_RULES)
     warehouse.overwrite(tables.QUALITY_REPORT, report)
     return warehouse.read(tables.QUALITY_REPORT)
 
@@ -92,7 +94,7 @@ def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rules(check: str, declared=WAREHOUSE_RULES) -> list:
+def _rules(check: str, declared: Sequence[checks.Rule] = WAREHOUSE_RULES) -> list[checks.Rule]:
     return [rule for rule in declared if rule.check == check]
 
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from shiftlake.functions.text import matches_search
 from shiftlake.operators.merge import union_all
 from shiftlake.operators.paging import Page, page_of, pages_of, with_page_defaults
+from shiftlake.operators.running import CHUNK, in_order
 from shiftlake.schemas import EMPLOYEE_ID
 
 SEARCHED_COLUMNS = ("fullname", "work_email", EMPLOYEE_ID, "job_title")
 
 # Saved listings become predicates in the plan, this many to one pass over the table.
-LISTINGS_PER_PASS = 200
+LISTINGS_PER_PASS = 100
 
 
 class NoTimesheets(LookupError):
@@ -95,7 +96,8 @@ def list_employee_timesheets(
 def answer_employee_listings(employees: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested page of each saved employee listing; see ``pages_of`` for the columns."""
     return _answer(
-        employees,
+        in_order(employees, [], _by_id()).rows,
+        CHUNK,
         _by_id(),
         requests,
         lambda asked: employee_filter(asked.department_text, asked.is_active, asked.search_text),
@@ -105,7 +107,8 @@ def answer_employee_listings(employees: DataFrame, requests: DataFrame) -> DataF
 def answer_timesheet_listings(punches: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested page of each saved punch listing; see ``pages_of`` for the columns."""
     return _answer(
-        punches,
+        punches.withColumn("_days_back", -F.unix_date("punch_apply_date")),
+        "_days_back",
         _newest_first(),
         requests,
         lambda asked: timesheet_filter(
@@ -116,6 +119,7 @@ def answer_timesheet_listings(punches: DataFrame, requests: DataFrame) -> DataFr
 
 def _answer(
     rows: DataFrame,
+    section: str,
     order: Sequence[Column],
     requests: DataFrame,
     filter_of: Callable[[Row], Column],
@@ -125,8 +129,8 @@ def _answer(
     answers = []
     for some in batched(valid, LISTINGS_PER_PASS):
         pages = {row.request_id: (filter_of(row), Page(row.page_no, row.page_size)) for row in some}
-        answers.append(pages_of(rows, order, pages))
-    return union_all(answers or [pages_of(rows.limit(0), order, {})])
+        answers.append(pages_of(rows, section, order, pages))
+    return union_all(answers or [pages_of(rows.limit(0), section, order, {})])
 
 
 def _listing(matches: DataFrame, order: Sequence[Column], page: Page) -> Listing:

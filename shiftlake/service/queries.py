@@ -17,7 +17,7 @@ def list_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page and total of each saved punch listing."""
     requests = _requests(spark, data_dir, "list_requests", "timesheets")
-    punches = open_layers(spark, data_dir).stg_timesheets()
+    punches = open_layers(spark, data_dir).reusable("stg_timesheets")
     return listings.answer_timesheet_listings(punches, requests)
 
 

@@ -47,8 +47,12 @@ class Layers(ABC):
         return getattr(self, table)()
 
     @abstractmethod
-    def materialized(self) -> dict[str, DataFrame]:
-        """The five models by name, in a form that is cheap to read many times."""
+    def reusable(self, table: str) -> DataFrame:
+        """A table in a form that is cheap to read more than once."""
+
+    @abstractmethod
+    def reusable_models(self) -> dict[str, DataFrame]:
+        """All five models in that form, by name."""
 
 
 @dataclass(frozen=True)
@@ -88,11 +92,14 @@ class DerivedLayers(Layers):
         in_calendar = F.col("punch_apply_date").between(CALENDAR_START, CALENDAR_END)
         return attendance.daily_attendance(punches.where(in_calendar))
 
-    def materialized(self) -> dict[str, DataFrame]:
+    def reusable(self, table: str) -> DataFrame:
+        return checkpoint(self[table])
+
+    def reusable_models(self) -> dict[str, DataFrame]:
         staged, punches = run_together(
             self.spark,
-            lambda: checkpoint(self.stg_employees()),
-            lambda: checkpoint(self.stg_timesheets()),
+            lambda: self.reusable("stg_employees"),
+            lambda: self.reusable("stg_timesheets"),
         )
         dimension, days = employees.dim_employees(staged, self.as_of), self.dim_date()
         return {
@@ -134,7 +141,10 @@ class StoredLayers(Layers):
     def fact_attendance(self) -> DataFrame:
         return self.warehouse.read(tables.FACT_ATTENDANCE)
 
-    def materialized(self) -> dict[str, DataFrame]:
+    def reusable(self, table: str) -> DataFrame:
+        return self[table]
+
+    def reusable_models(self) -> dict[str, DataFrame]:
         models = (table for table in tables.CORE_TABLES if table.layer != "bronze")
         return {table.name: self.warehouse.read(table) for table in models}
 

@@ -103,7 +103,10 @@ class Warehouse:
         Folder(self.spark, self._generation_path(table, ahead=1)).create()
 
     def read(self, table: Table, with_batch: bool = False) -> DataFrame:
-        """A table as it is now, optionally with the number of the batch that wrote each row."""
+        """A table as it is now, optionally with the number of the batch that wrote each row.
+
+        The DataFrame names today's files, so read again after the table has been rewritten.
+        """
         names = [*table.schema.names, BATCH] if with_batch else table.schema.names
         return self._scan(self._layout(table)).selectExpr(*names)
 
