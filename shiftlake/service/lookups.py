@@ -9,7 +9,7 @@ from shiftlake.operators.asof import as_of_join
 from shiftlake.operators.joins import join_on
 from shiftlake.operators.paging import with_page_defaults
 from shiftlake.operators.running import in_order, running_count
-from shiftlake.schemas import BIGINT, EMPLOYEE_ID
+from shiftlake.schemas import BIGINT, EMPLOYEE_ID, PUNCH_KEY
 
 
 def find_employee(employees: DataFrame, employee_id: str) -> DataFrame:
@@ -31,12 +31,12 @@ def employee_timesheets(punches: DataFrame, requests: DataFrame) -> DataFrame:
     ``status`` is 'invalid' for a page out of bounds, 'not_found' if the employee has no punches
     on any date, else 'ok'. A request that returns no punch has a single row with ``row_no`` 0.
 
-    Each employee's punches are numbered once. A date range is then a range of numbers and a page
-    at most a page of them, so a request meets only the punches that it returns. Joining on the
-    id alone would multiply the requests for a shared badge by all of its punches.
+    The keys of each employee's punches are numbered once. A date range is then a range of numbers
+    and a page at most a page of them, so a request meets only the punches that it returns. Joining
+    on the id alone would multiply the requests for a shared badge by all of its punches.
     """
     ids = requests.select(EMPLOYEE_ID).distinct()
-    asked_about = join_on(punches, ids, [EMPLOYEE_ID], "left_semi")
+    asked_about = join_on(punches.select(*PUNCH_KEY), ids, [EMPLOYEE_ID], "left_semi")
     ordered = in_order(asked_about, [EMPLOYEE_ID], ["punch_apply_date", "punch_in_datetime"])
     numbered = ordered.scan(number=running_count()).result()
     counts = _counts_at_bounds(ordered.rows, requests)
@@ -56,8 +56,9 @@ def employee_timesheets(punches: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("row_no", F.explode_outer(F.when(skipped < F.col("total"), page)))
         .withColumn("number", F.col("through_end") + 1 - F.col("row_no"))
     )
-    found = numbered.select(EMPLOYEE_ID, "number", F.struct(*punches.columns).alias("punch"))
-    return join_on(wanted, found, [EMPLOYEE_ID, "number"], "left").select(
+    located = join_on(wanted, numbered, [EMPLOYEE_ID, "number"], "left")
+    whole = punches.select(*PUNCH_KEY, F.struct("*").alias("punch"))
+    return join_on(located, whole, PUNCH_KEY[::-1], "left").select(
         "request_id", F.zeroifnull("row_no").alias("row_no"), "status", "total", "punch.*"
     )
 

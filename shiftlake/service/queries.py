@@ -30,7 +30,8 @@ def lookup_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of one employee's punches that each request asks for."""
     requests = _requests(spark, data_dir, "lookup_requests", "timesheets")
-    return lookups.employee_timesheets(open_layers(spark, data_dir).stg_timesheets(), requests)
+    punches = open_layers(spark, data_dir).reusable("stg_timesheets")
+    return lookups.employee_timesheets(punches, requests)
 
 
 def timesheet_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftlake.plans.bronze import load_files
+from shiftlake.plans.bronze import FILES_PER_BATCH, load_files
 from shiftlake.sources.csv_files import source_file_name
 from shiftlake.sources.drop_folder import FEEDS, DropFolder
 from shiftlake.sources.warehouse import Warehouse
@@ -39,6 +39,7 @@ def stream_ingest(
         warehouse.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .option("pathGlobFilter", "{" + ",".join(feed.pattern for feed in FEEDS) + "}")
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .load(folder)
         .select(source_file_name().alias("file_name"))
     )
