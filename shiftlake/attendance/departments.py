@@ -13,7 +13,7 @@ from shiftlake.attendance.measures import (
 )
 from shiftlake.functions.dates import day_of_week, is_weekend
 from shiftlake.functions.sketches import distinct_sketch
-from shiftlake.operators.joins import join_on
+from shiftlake.operators.joins import join_on, large
 from shiftlake.operators.series import fill_gaps
 from shiftlake.schemas import EMPLOYEE_ID
 
@@ -26,7 +26,7 @@ def attendance_rollup(fact: DataFrame, employees: DataFrame) -> DataFrame:
     )
     grains = F.array(*map(F.lit, ("month", "department", "organization", "total")))
     return (
-        join_on(monthly, employees.select(EMPLOYEE_ID, "organization_name"), [EMPLOYEE_ID])
+        join_on(large(monthly), employees.select(EMPLOYEE_ID, "organization_name"), [EMPLOYEE_ID])
         .rollup(*levels)
         .agg(
             F.get(grains, F.bit_count(F.grouping_id())).alias("grain"),

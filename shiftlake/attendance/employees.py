@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftlake.attendance.measures import fact_totals, ratio, work_date, work_month
 from shiftlake.functions.dates import is_weekend
 from shiftlake.functions.punches import total_hours
-from shiftlake.operators.joins import join_on
+from shiftlake.operators.joins import join_on, large
 from shiftlake.schemas import BIGINT, EMPLOYEE_ID, INT, TOTAL_HOURS
 
 
@@ -38,7 +38,7 @@ def weekly_hours_vs_schedule(fact: DataFrame, employees: DataFrame) -> DataFrame
     )
     excess = (F.col("hours") - F.col("scheduled_weekly_hour")).cast(TOTAL_HOURS)
     schedules = employees.select(EMPLOYEE_ID, "scheduled_weekly_hour")
-    return join_on(weekly, schedules, [EMPLOYEE_ID]).withColumn("excess_hours", excess)
+    return join_on(large(weekly), schedules, [EMPLOYEE_ID]).withColumn("excess_hours", excess)
 
 
 def rolling_hours(fact: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.functions.clock import in_micros, micros_between, start_of_day
-from shiftlake.operators.joins import crowded_keys, join_on, salted_join
+from shiftlake.operators.joins import crowded_keys, join_on, large, salted_join
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import EMPLOYEE_ID
 
@@ -76,7 +76,7 @@ class _Grid:
     def targets(self, badges: DataFrame) -> DataFrame:
         """Each punch in its own cell."""
         times = (F.col(end).alias(f"target_{end}") for end in _ENDS)
-        return badges.select(*_CELL, F.col("badge").alias("target"), *times)
+        return large(badges.select(*_CELL, F.col("badge").alias("target"), *times))
 
     def searchers(self, badges: DataFrame) -> DataFrame:
         """Each punch in every cell that a coinciding punch could lie in."""
@@ -102,11 +102,11 @@ def _shared_days_among_crowds(
     # Badges compare by their number of punches first, so it is the quieter one that searches.
     sizes = placed.groupBy(EMPLOYEE_ID).count().where(F.col("count") >= min_days)
     ranks = sizes.select(EMPLOYEE_ID, F.struct("count", EMPLOYEE_ID).alias("badge"))
-    badges = checkpoint(join_on(placed, ranks, [EMPLOYEE_ID]))
+    badges = checkpoint(join_on(placed, measured(ranks), [EMPLOYEE_ID]))
     targets = grid.targets(badges)
 
     most_crowded = Window.partitionBy("badge").orderBy(F.desc("crowd"), "day")
-    set_aside = checkpoint(
+    set_aside = measured(
         join_on(badges, crowded, _CELL)
         .groupBy("badge", "day")
         .agg(F.sum("crowd").alias("crowd"))
@@ -126,5 +126,5 @@ def _shared_days_among_crowds(
         .select("searcher", "target")
     )
     remaining = grid.searchers(join_on(badges, set_aside, ["badge", "day"], "left_semi"))
-    aimed = join_on(remaining, hopeful, ["searcher"])
+    aimed = join_on(remaining, large(hopeful), ["searcher"])
     return found.unionByName(grid.shared_days(join_on(aimed, targets, [*_CELL, "target"])))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.clock import hours_between
 from shiftlake.functions.text import text_array
-from shiftlake.operators.joins import join_on
+from shiftlake.operators.joins import join_on, measured
 from shiftlake.operators.projection import with_column_once
 from shiftlake.operators.running import in_order, running_count
 from shiftlake.runtime import checkpoint
@@ -28,11 +28,11 @@ def score_unusual_punches(punches: DataFrame) -> DataFrame:
     ``review_rank`` within the work month. The score is the total surprise in bits."""
     traits = _traits()
     shown = [*PUNCH_KEY, "punch_out_datetime", "department_name", "hours_worked"]
-    measured = checkpoint(punches.withColumns(traits).select(*shown, *traits))
-    binned = measured.withColumns({f"{name}_bin": _nearest_bin(name) for name in traits})
+    placed = checkpoint(punches.withColumns(traits).select(*shown, *traits))
+    binned = placed.withColumns({f"{name}_bin": _nearest_bin(name) for name in traits})
     compared = binned
     for habit, key in (("own", EMPLOYEE_ID), ("shared", "department_name")):
-        histograms = binned.groupBy(key).agg(_histogram(list(traits)).alias(habit))
+        histograms = measured(binned.groupBy(key).agg(_histogram(list(traits)).alias(habit)))
         compared = join_on(compared, histograms, [key], nulls_match=True)
 
     bits = F.col("bits")

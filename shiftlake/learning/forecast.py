@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.attendance.measures import fact_totals, work_date
-from shiftlake.operators.joins import join_on
+from shiftlake.operators.joins import join_on, large
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import TOTAL_HOURS
 
@@ -42,7 +42,7 @@ def forecast_department_hours(fact: DataFrame, cutoff: date, days: int = 28) ->
     growth = F.pow(F.lit(_weekly_growth(history)), F.datediff(day, F.lit(cutoff)) / 7 + level_age)
     forecast = F.col("level") * F.get("shares", F.weekday(day)) * growth
     planned = _fit(history).withColumn("work_date", horizon)
-    return join_on(planned, daily, ["department_name", "work_date"], "left").select(
+    return join_on(planned, large(daily), ["department_name", "work_date"], "left").select(
         "department_name",
         day,
         F.zeroifnull("hours").cast(TOTAL_HOURS).alias("actual_hours"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.punches import is_late_arrival
 from shiftlake.learning.logistic import fit_risk_model
-from shiftlake.operators.joins import join_on
+from shiftlake.operators.joins import join_on, measured
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
 
@@ -41,7 +41,7 @@ def predict_late_arrival(punches: DataFrame, train_before: date) -> DataFrame:
     past, future = shifts.where(day < train_before), shifts.where(day >= train_before)
     overall = past.agg((F.count_if("is_late") + 1) / (F.count("*") + 2)).first()[0]
     habits = {
-        name: checkpoint(_habit_table(past, key, prior_punches, overall))
+        name: measured(_habit_table(past, key, prior_punches, overall))
         for name, (key, prior_punches) in _HABITS.items()
     }
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.runtime import checkpoint
 
-# Up to this many crowded keys are broadcast; more are joined by shuffle.
-MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SALT = 500
 
 
@@ -33,17 +32,26 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), equal_keys, how).drop(*renamed.values())
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], above: int) -> DataFrame | None:
-    """The keys with more than ``above`` rows and that number as ``crowd``; None if there are none.
+def large(side: DataFrame) -> DataFrame:
+    """Have a join shuffle both its sides, because both grow with the data.
 
-    The result is marked for broadcast only after it has been counted.
+    Spark estimates sizes from compressed files. After parsing or exploding that can be many times
+    too low, and it would broadcast millions of rows.
     """
+    return side.hint("merge")
+
+
+def measured(side: DataFrame) -> DataFrame:
+    """Compute a lookup table and count it. It is broadcast if small, and else joined by shuffle."""
+    side = checkpoint(side)
+    return F.broadcast(side) if side.count() <= MAX_BROADCAST_ROWS else large(side)
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], above: int) -> DataFrame | None:
+    """The keys with more than ``above`` rows and that number as ``crowd``; None without any."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("crowd"))
-    crowded = checkpoint(sizes.where(F.col("crowd") > above))
-    count = crowded.count()
-    if count == 0:
-        return None
-    return F.broadcast(crowded) if count <= MAX_BROADCAST_KEYS else crowded
+    crowded = measured(sizes.where(F.col("crowd") > above))
+    return None if crowded.isEmpty() else crowded
 
 
 def salted_join(
@@ -61,7 +69,7 @@ def salted_join(
     ``rows_per_salt`` to a hand, and its left rows visit every hand. No pair is lost or repeated.
     """
     if crowded is None:
-        return join_on(left, right, keys)
+        return join_on(left, large(right), keys)
     hands = F.coalesce(F.ceil(F.col("crowd") / rows_per_salt), F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -69,4 +77,4 @@ def salted_join(
 
     visiting = salted(left, F.explode(F.sequence(F.lit(0), hands - 1)))
     dealt = salted(right, F.pmod(F.xxhash64(salt_by), hands))
-    return join_on(visiting, dealt.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return join_on(visiting, large(dealt), [*keys, "_salt"]).drop("_salt")

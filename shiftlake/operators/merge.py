@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.operators.joins import join_on
+from shiftlake.operators.joins import join_on, large
 from shiftlake.schemas import LINEAGE
 
 
@@ -59,7 +59,6 @@ def with_merge_action(before: DataFrame, after: DataFrame, keys: Sequence[str])
     lineage = F.struct(*LINEAGE)
     earlier = F.col("_earlier")
     action = F.when(earlier.isNull(), "inserted").when(earlier == lineage, "kept")
-    compared = join_on(
-        after, before.select(*keys, lineage.alias("_earlier")), keys, "left", nulls_match=True
-    )
+    old_lineage = large(before.select(*keys, lineage.alias("_earlier")))
+    compared = join_on(after, old_lineage, keys, "left", nulls_match=True)
     return compared.withColumn("merge_action", action.otherwise("replaced")).drop("_earlier")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.operators.asof import as_of_join
-from shiftlake.operators.joins import join_on
+from shiftlake.operators.joins import join_on, large
 from shiftlake.operators.paging import with_page_defaults
 from shiftlake.operators.running import in_order, running_count
 from shiftlake.schemas import BIGINT, EMPLOYEE_ID, PUNCH_KEY
@@ -56,9 +56,9 @@ def employee_timesheets(punches: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("row_no", F.explode_outer(F.when(skipped < F.col("total"), page)))
         .withColumn("number", F.col("through_end") + 1 - F.col("row_no"))
     )
-    located = join_on(wanted, numbered, [EMPLOYEE_ID, "number"], "left")
+    located = join_on(wanted, large(numbered), [EMPLOYEE_ID, "number"], "left")
     whole = punches.select(*PUNCH_KEY, F.struct("*").alias("punch"))
-    return join_on(located, whole, PUNCH_KEY[::-1], "left").select(
+    return join_on(located, large(whole), PUNCH_KEY[::-1], "left").select(
         "request_id", F.zeroifnull("row_no").alias("row_no"), "status", "total", "punch.*"
     )
 

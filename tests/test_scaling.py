@@ -7,6 +7,7 @@ import pytest
 
 from shiftlake.audits.buddy_punching import buddy_punch_pairs
 from shiftlake.models.timesheets import stg_timesheets
+from shiftlake.operators import joins
 from shiftlake.operators.paging import Page
 from shiftlake.plain_sql import plain_sql
 from shiftlake.runtime import checkpoint
@@ -70,6 +71,13 @@ def test_a_listing_prunes_partitions_and_sorts_only_its_page(
     assert ">= 2025-03-01" in plan.partition("PartitionFilters")[2].splitlines()[0]
 
 
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, executed_plan, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    for rows, strategy in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
+        joined = joins.join_on(spark.range(99), joins.measured(spark.range(rows)), ["id"])
+        assert strategy in executed_plan(joined)
+
+
 def test_only_inputs_with_few_splits_are_spread(spark, small_dir):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         bronze = DerivedLayers(spark, small_dir).bronze_timesheets()
