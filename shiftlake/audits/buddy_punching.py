@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.functions.clock import in_micros, micros_between, start_of_day
-from shiftlake.operators.joins import crowded_keys, join_on, large, salted_join
+from shiftlake.operators.joins import crowded_keys, join_on, large, measured, salted_join
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import EMPLOYEE_ID
 

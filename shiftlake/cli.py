@@ -19,6 +19,7 @@ from shiftlake.service import listings, lookups, summaries
 from shiftlake.session import build_session
 from shiftlake.settings import GRACE, TIME_SEPARATORS, Policy
 from shiftlake.sources import tables
+from shiftlake.sources.progress import read_progress
 from shiftlake.sources.warehouse import PERIODS, Warehouse
 from shiftlake.streaming.ingest import stream_ingest
 
@@ -55,6 +56,15 @@ def check(options: Namespace) -> bool:
     return worst_status(report) != ERROR
 
 
+def status(options: Namespace) -> None:
+    """Show each table's control totals, and how far each model has got."""
+    warehouse = _warehouse(options)
+    _show(daily.table_totals(warehouse))
+    for model in reversed(daily.MARKED_MODELS):
+        for source, mark in read_progress(warehouse, model).marks.items():
+            print(f"{model.name} has read {source} up to {mark.loaded_at}")
+
+
 def extend_calendar(options: Namespace) -> None:
     """Add days to the calendar, and count the punches that were waiting for them."""
     warehouse = _warehouse(options)
@@ -186,6 +196,7 @@ def _parser() -> ArgumentParser:
 
     add(rebuild).add_argument("--as-of", type=day, default=date.today())
     add(check)
+    add(status)
     add_range(add(extend_calendar), required=True)
 
     own = add(watch)

@@ -40,6 +40,12 @@ def finish_pending_changes(warehouse: Warehouse) -> None:
         save_progress(warehouse, tables.CHANGED_EMPLOYEES, Progress(committed))
 
 
+def discard_pending_changes(warehouse: Warehouse) -> None:
+    """Count every committed change set as merged, for a dimension that is to be built anew."""
+    committed = warehouse.last_batch(tables.CHANGE_OUTCOMES)
+    save_progress(warehouse, tables.CHANGED_EMPLOYEES, Progress(committed))
+
+
 def refused_changes(warehouse: Warehouse) -> DataFrame:
     """Every request that was not applied, with its ``outcome`` and validation ``reasons``."""
     return warehouse.read(tables.CHANGE_OUTCOMES).where(F.col("outcome") != APPLIED)

@@ -26,6 +26,12 @@ PERIODS = ("month", "week", "day")
 _SNAPSHOT = "snapshot"
 _GENERATION_PREFIX = "generation_"
 _PERIOD_PREFIX = "work_"
+# Names the partitions that a table had when it was last overwritten. No write removes one.
+_EXPECTED = "_expected_partitions"
+
+
+class DamagedTable(RuntimeError):
+    """A partition has gone, as it does if a job dies in the instant of swapping it."""
 
 
 @dataclass(frozen=True)
@@ -172,7 +178,11 @@ class Warehouse:
 
     def _layout(self, table: Table) -> _Layout:
         path = self.path(table)
-        partitions = [name.split("=") for name in Folder(self.spark, path).names() if "=" in name]
+        folder = Folder(self.spark, path)
+        names = folder.names()
+        if _EXPECTED in names and (lost := set(folder.read_text(_EXPECTED).split()) - set(names)):
+            raise DamagedTable(f"{path} has lost {sorted(lost)}; restore or rebuild it")
+        partitions = [name.split("=") for name in names if "=" in name]
         if isinstance(table, Dated):
             column = partitions[0][0] if partitions else _PERIOD_PREFIX + self.period
         else:
@@ -185,6 +195,9 @@ class Warehouse:
         return self.spark.read.schema(layout.schema).parquet(layout.path)
 
     def _write(self, layout: _Layout, placed: DataFrame, mode: str) -> None:
+        if mode == "overwrite" and layout.values and not isinstance(layout.table, Log):
+            expected = "\n".join(f"{layout.column}={value}" for value in layout.values)
+            Folder(self.spark, layout.path).write_text(_EXPECTED, expected)
         # The writer sorts by partition anyway. Sorting on by the leading column as well lets
         # Parquet's statistics answer a lookup of one employee from a few pages.
         in_order = placed.sortWithinPartitions(layout.column, layout.table.schema.names[0])

@@ -118,6 +118,7 @@ def test_named_queries_read_the_stored_tables(spark, unbroken):
         ("summary 001 --start 2025-03-04", 1, ""),
         ("query idle_active_employees --as-of 2025-06-11", 0, "|100 "),
         ("check", 0, "warn"),
+        ("status", 0, "fact_attendance has read bronze_timesheets up to 2025-04-01"),
     ],
 )
 def test_command_line(unbroken, capsys, arguments, exit_code, shown):

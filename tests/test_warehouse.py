@@ -1,5 +1,6 @@
 """Stored tables, load marks and scratch space."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,7 +21,7 @@ from shiftlake.sources.progress import (
     save_progress,
 )
 from shiftlake.sources.tables import Dated, Snapshot
-from shiftlake.sources.warehouse import Warehouse
+from shiftlake.sources.warehouse import DamagedTable, Warehouse
 from tests.building import FIRST_LOAD, NEXT_LOAD, table
 from tests.comparing import assert_same_rows, data_files
 
@@ -39,6 +40,16 @@ def test_a_snapshot_can_be_derived_from_itself_and_outlives_a_failed_write(spark
     assert warehouse.read(WHOLE).isEmpty()
 
 
+def test_a_partition_lost_in_mid_swap_is_noticed(spark, warehouse):
+    for _ in range(2):
+        warehouse.replace_periods(DATED, table(spark, DATED.schema, DAYS))
+    shutil.rmtree(Path(warehouse.path(DATED), "work_month=2025-03-01"))
+    with pytest.raises(DamagedTable, match="work_month=2025-03-01"):
+        warehouse.read(DATED)
+    warehouse.truncate(DATED)
+    assert warehouse.read(DATED).isEmpty()
+
+
 def test_a_dated_table_keeps_the_period_it_was_created_with(spark, tmp_path):
     Warehouse(spark, str(tmp_path), "week").append(DATED, table(spark, DATED.schema, DAYS[:1]))
     reopened = Warehouse(spark, str(tmp_path))
