@@ -100,21 +100,15 @@ def _shared_days_among_crowds(
 ) -> DataFrame:
     """The shared days of every pair that may have ``min_days`` of them."""
     # Badges compare by their number of punches first, so it is the quieter one that searches.
-    sizes = placed.groupBy(EMPLOYEE_ID).count().where(F.col("count") >= min_days)
-    ranks = sizes.select(EMPLOYEE_ID, F.struct("count", EMPLOYEE_ID).alias("badge"))
-    badges = checkpoint(join_on(placed, measured(ranks), [EMPLOYEE_ID]))
-    targets = grid.targets(badges)
-
-    most_crowded = Window.partitionBy("badge").orderBy(F.desc("crowd"), "day")
-    set_aside = measured(
-        join_on(badges, crowded, _CELL)
-        .groupBy("badge", "day")
-        .agg(F.sum("crowd").alias("crowd"))
-        .withColumn("place", F.row_number().over(most_crowded))
-        .where(F.col("place") < min_days)
-    )
-
-    calm = grid.searchers(join_on(badges, set_aside, ["badge", "day"], "left_anti"))
+    # The busiest need not search at all, and is thus never paired with itself.
+    badge = F.struct(F.count("*").alias("punches"), EMPLOYEE_ID).alias("badge")
+    ranks = measured(placed.groupBy(EMPLOYEE_ID).agg(badge))
+    busiest = ranks.agg(F.max_by(EMPLOYEE_ID, "badge")).first()[0]
+    badges = checkpoint(join_on(placed, ranks, [EMPLOYEE_ID]))
+    searching, targets = badges.where(F.col(EMPLOYEE_ID) != busiest), grid.targets(badges)
+    set_aside = measured(_most_crowded_days(searching, crowded, min_days - 1))
+
+    calm = grid.searchers(join_on(searching, set_aside, ["badge", "day"], "left_anti"))
     salt = F.struct("target", "target_in")
     neighbours = salted_join(calm, targets, _CELL, crowded, salt, rows_per_salt)
     found = checkpoint(grid.shared_days(neighbours))
@@ -125,6 +119,17 @@ def _shared_days_among_crowds(
         .where(F.col("count") + F.col("open") >= min_days)
         .select("searcher", "target")
     )
-    remaining = grid.searchers(join_on(badges, set_aside, ["badge", "day"], "left_semi"))
+    remaining = grid.searchers(join_on(searching, set_aside, ["badge", "day"], "left_semi"))
     aimed = join_on(remaining, large(hopeful), ["searcher"])
     return found.unionByName(grid.shared_days(join_on(aimed, targets, [*_CELL, "target"])))
+
+
+def _most_crowded_days(badges: DataFrame, crowded: DataFrame, at_most: int) -> DataFrame:
+    by_crowd = Window.partitionBy("badge").orderBy(F.desc("crowd"), "day")
+    return (
+        join_on(badges, crowded, _CELL)
+        .groupBy("badge", "day")
+        .agg(F.sum("crowd").alias("crowd"))
+        .withColumn("place", F.row_number().over(by_crowd))
+        .where(F.col("place") <= at_most)
+    )

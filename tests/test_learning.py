@@ -1,5 +1,6 @@
 """The learned models on held-out rows, and with little or nothing to learn from."""
 
+import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -10,6 +11,7 @@ from shiftlake.learning import anomalies, attrition, forecast, lateness, pattern
 from shiftlake.models.employees import stg_employees
 from shiftlake.models.timesheets import parse_timesheets
 from shiftlake.plain_sql import plain_sql
+from shiftlake.schemas import PUNCH_KEY
 from shiftlake.sources.layers import DerivedLayers
 from tests.building import bronze_employees, bronze_timesheets, employee, punch
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -117,3 +119,33 @@ def test_a_punch_is_unusual_by_its_own_employees_habits(spark):
         (29, "start_time"),
     ]
     assert ranked[1].unusual_score > 5 * ranked[2].unusual_score
+
+
+@pytest.mark.usefixtures("tiny_partitions")
+def test_unusual_scores_equal_a_row_by_row_count(spark, awkward_dir):
+    def hours(start, end) -> float:
+        return (end - start) / timedelta(hours=1)
+
+    def places(row) -> list[int]:
+        came = row.punch_in_datetime
+        due, clocked = row.scheduled_start_datetime or came, hours(came, row.punch_out_datetime)
+        excess = 0 if row.hours_worked is None else float(row.hours_worked) - clocked
+        scaled = ((2 * excess, 6), (clocked / 2, 1), (2 * hours(due, came), 4))
+        return [math.floor(value + 0.5) + zero_at for value, zero_at in scaled] + [due.hour // 2]
+
+    punches = DerivedLayers(spark, awkward_dir).stg_timesheets().collect()
+    traits = np.array([places(row) for row in punches])
+    bins = traits.clip(0, anomalies.BINS - 1)
+    departments = [row.department_name for row in punches]
+    people = [row.client_employee_id for row in punches]
+    expected = []
+    for own, row in enumerate(punches):
+        shares = 1 / anomalies.BINS
+        for groups, weight in ((departments, 1), (people, anomalies.DEPARTMENT_WEIGHT)):
+            peers = [i for i, group in enumerate(groups) if group == groups[own] and i != own]
+            alike = (bins[peers] == bins[own]).sum(axis=0)
+            shares = (alike + shares * weight) / (len(peers) + weight)
+        bits = anomalies.TAIL_BITS * np.log2(1 + abs(traits[own] - bins[own])) - np.log2(shares)
+        expected.append((*(row[name] for name in PUNCH_KEY), float(bits.sum())))
+    scored = queries.score_unusual_punches(spark, awkward_dir)
+    assert_same_rows(scored.select(*PUNCH_KEY, "unusual_score"), expected)
