@@ -31,7 +31,10 @@ def split_records(text: Column, delimiter: Column) -> Column:
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:
-    """A record's fields without their quoting. Empty fields are '', also at the end."""
+    """A record's fields without their quoting. Empty fields are '', also at the end.
+
+    Records without quotes, and those with quotes only around fields, take cheaper ways.
+    """
 
     def split(sep: str) -> Column:
         led = F.concat(F.lit(sep), record)
@@ -41,7 +44,13 @@ def split_fields(record: Column, delimiter: Column) -> Column:
             F.regexp_extract_all(led, field, 2),
             lambda quoted, plain: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain),
         )
-        return F.when(record.contains('"'), unquoted).otherwise(F.split(record, "\\" + sep))
+        is_tidy = record.rlike(rf'^(?:(?:"[^"]*+"|[^{sep}"]*+)(?:[{sep}]|\z))*+\z')
+        tidy_field = F.lit(f'[{sep}]"?+((?<=")[^"]*+|[^{sep}]*+)')
+        return (
+            F.when(~record.contains('"'), F.split(record, "\\" + sep))
+            .when(is_tidy, F.regexp_extract_all(led, tidy_field, 1))
+            .otherwise(unquoted)
+        )
 
     return _by_delimiter(delimiter, split)
 

@@ -3,15 +3,18 @@
 import csv
 import io
 from collections import Counter
+from itertools import product
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from shiftlake.functions.delimited import split_fields
 from shiftlake.runtime import scratch_tables
 from shiftlake.sources import split_csv
 from shiftlake.sources.drop_folder import FEEDS, SPLIT_ABOVE_BYTES, DropFolder
-from tests.building import drop, settings
+from tests.building import drop, settings, table
 
 HEADER = "client_employee_id,pay_code\n"
 TIMESHEETS = FEEDS[1]
@@ -42,6 +45,13 @@ def test_random_text_gives_the_records_of_the_csv_module(spark, open_folder):
     assert Counter((name, tuple(fields)) for name, fields in records) == expected
 
 
+def test_every_short_record_splits_as_the_csv_module_splits_it(spark):
+    records = ["".join(letters) for size in range(1, 9) for letters in product('a|"', repeat=size)]
+    rows = table(spark, "record string", [(record,) for record in records])
+    split = dict(rows.select("record", split_fields(F.col("record"), F.lit("|"))).collect())
+    assert split == {record: next(csv.reader([record], delimiter="|")) for record in records}
+
+
 def test_a_quoted_field_may_span_many_splits(spark, open_folder):
     comment = 'line, with "quotes"\n\n' * 40 + "x" * 300
     quoted = comment.replace('"', '""')
