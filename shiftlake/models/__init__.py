@@ -1 +1 @@
-"""The silver and gold models, as pure functions from DataFrames to DataFrames."""
+"""The silver and gold models, as functions from DataFrames to DataFrames."""

@@ -23,7 +23,8 @@ def join_on(
     Adaptive execution splits a skewed join partition only if both sides have a shuffle of their
     own and nothing downstream leans on the join's partitioning. A plain join next to a grouping
     on the same key meets neither condition. Comparing null-safely partitions the join by derived
-    expressions, so it always meets both, and a grouping after it still pre-aggregates.
+    expressions, so it meets both, and a grouping after it still pre-aggregates. (Two such joins
+    in a row on the same keys would again share a partitioning; combine their lookups first.)
     """
     renamed = {key: f"_right_{key}" for key in keys}
     if not nulls_match:

@@ -1 +1 @@
-"""Jobs that change a warehouse. Each can be stopped anywhere and simply run again."""
+"""Jobs that change a warehouse. One that was cut short can simply be run again."""

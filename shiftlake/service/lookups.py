@@ -73,13 +73,15 @@ def _counts_at_bounds(punches: DataFrame, requests: DataFrame) -> DataFrame:
     days = punches.groupBy(EMPLOYEE_ID, "punch_apply_date").agg(
         F.sum(F.count("*")).over(so_far).alias("punches")
     )
-    ever = F.lit(date.max.isoformat()).cast("date")
-    cuts = F.create_map(
-        *(F.lit("before_start"), F.date_sub("start_date", 1)),
-        *(F.lit("through_end"), F.coalesce("end_date", ever)),
-        *(F.lit("ever"), ever),
-    )
-    bounds = requests.select("request_id", EMPLOYEE_ID, F.explode(cuts).alias("bound", "day"))
+    # The end of time is a bound too, so that a range before all of someone's punches has a row.
+    end_of_time = F.lit(date.max.isoformat()).cast("date")
+    bounds = requests.select(
+        "request_id",
+        EMPLOYEE_ID,
+        F.date_sub("start_date", 1).alias("before_start"),
+        F.coalesce("end_date", end_of_time).alias("through_end"),
+        end_of_time.alias("ever"),
+    ).unpivot(["request_id", EMPLOYEE_ID], None, "bound", "day")
     counted = as_of_join(bounds, days, [EMPLOYEE_ID], "day", "punch_apply_date")
     return counted.groupBy("request_id").agg(
         *(
