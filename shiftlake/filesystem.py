@@ -60,8 +60,11 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create(self._new_path(self._path, name))) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
 
 class NewFolder(Folder):

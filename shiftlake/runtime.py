@@ -1,6 +1,5 @@
 """Intermediate results that survive the loss of an executor, and jobs that run side by side."""
 
-import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,16 +18,11 @@ Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset; it then gets a temporary folder.
-    """
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shiftlake-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -50,6 +44,17 @@ def partition_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it when the ``with`` block ends."""
+    path = unused_path(spark, "scratch")
+    folder = NewFolder(spark, path)
+    try:
+        yield path
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores rows as Parquet until the ``with`` block ends.
@@ -57,18 +62,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     Unlike a checkpoint, a stored table has a known size. The planner can therefore broadcast a
     small batch against a large table without first shuffling that table.
     """
-    root = unused_path(spark, "scratch")
-    folder = NewFolder(spark, root)
+    with scratch_folder(spark) as root:
 
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{root}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{root}/{uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-    try:
         yield store
-    finally:
-        folder.remove()
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.building import TINY_PARTITIONS, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The session's zone has clock changes, so that anything which depends on it shows."""
     session = build_session(
         {
@@ -22,6 +22,8 @@ def spark():
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
