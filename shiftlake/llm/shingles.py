@@ -10,10 +10,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftlake.llm import arrays
 from shiftlake.llm.rows import text_bytes
@@ -23,7 +21,8 @@ from shiftlake.llm.workers import map_blocks
 DIGEST = ("digest_high", "digest_low")
 TEXT_BYTES_PER_BUCKET = 4 << 20
 
-_TALLY = "doc_id long, n_shared long, n_shingles long, digest_high long, digest_low long"
+# What is summed per document. Its own block reports all of it, and other buckets add to n_shared.
+_TALLY = ("doc_id", "n_shared", "n_shingles", *DIGEST)
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -47,11 +46,16 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(4 * partitions, math.ceil(text_bytes(docs) / TEXT_BYTES_PER_BUCKET))
     post = partial(_post_block, width=width, buckets=buckets)
-    posted = map_blocks(docs, post, f"bucket long, names binary, owners binary, {_TALLY}")
-    tallies = posted.groupBy("bucket").applyInArrow(_count_bucket, _TALLY)
-    return tallies.groupBy("doc_id").agg(
-        F.sum("n_shared").alias("n_shared"),
-        *(F.max(name).alias(name) for name in ("n_shingles", *DIGEST)),
+    posted = map_blocks(docs, post, "bucket long, names binary, owners binary, tallies binary")
+
+    def count(parcels: pa.Table) -> pa.Table:
+        return _count_bucket(parcels, buckets)
+
+    credited = posted.groupBy("bucket").applyInArrow(
+        count, "bucket long, credits binary, tallies binary"
+    )
+    return credited.groupBy("bucket").applyInArrow(
+        _add_up, ", ".join(f"{name} long" for name in _TALLY)
     )
 
 
@@ -69,7 +73,7 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _post_block(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
-    """Parcels of the block's shingles, and a tally row for each of its documents.
+    """Parcels of the block's shingles, and of a tally for each of its documents.
 
     One holder of each shingle asks the shingle's bucket whether it is shared. The other holders in
     the block know so already, and the lowest bit of the name tells the bucket about them.
@@ -85,22 +89,37 @@ def _post_block(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
         owners=ids[askers],
     )
     digests = b"".join(xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist()))
-    tallies = {
-        "bucket": (arrays.mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64),
-        "doc_id": ids,
-        "n_shingles": sizes,
-        "n_shared": sizes - np.bincount(askers, minlength=len(ids)),
-        **dict(zip(DIGEST, np.frombuffer(digests, np.int64).reshape(-1, 2).T)),
-    }
-    return pa.concat_tables([posted, pa.table(tallies)], promote_options="default")
-
-
-def _count_bucket(posted: pa.Table) -> pa.Table:
-    """Credit each asker with its shared shingles, and pass the tally rows on."""
+    known_shared = sizes - np.bincount(askers, minlength=len(ids))
+    tallies = np.column_stack(
+        [ids, known_shared, sizes, np.frombuffer(digests, np.int64).reshape(-1, 2)]
+    )
+    return pa.concat_tables(
+        [posted, _to_owners("tallies", tallies, buckets)], promote_options="default"
+    )
+
+
+def _to_owners(column: str, records: np.ndarray, buckets: int) -> pa.Table:
+    """Parcels of records that start with a ``doc_id``, for the buckets of those documents."""
+    homes = arrays.mix(records[:, 0].view(np.uint64)) % np.uint64(buckets)
+    order = np.argsort(homes)
+    posted = arrays.parcels(homes[order], **{column: records[order]})
+    return posted.cast(pa.schema({"bucket": pa.int64(), column: pa.binary()}))
+
+
+def _count_bucket(posted: pa.Table, buckets: int) -> pa.Table:
+    """Credit each asker with its shared shingles, and pass the tallies on."""
     names = arrays.from_binary(posted["names"], np.uint32)
     _, places = arrays.distinct((names >> 1).astype(np.uint64) << 33)
     is_shared = (np.bincount(places)[places] > 1) | (names & 1 == 1)
-    credits = pc.value_counts(arrays.from_binary(posted["owners"], np.int64)[is_shared])
-    credited = pa.table({"doc_id": credits.field("values"), "n_shared": credits.field("counts")})
-    tallies = posted.drop_columns(["bucket", "names", "owners"]).drop_null()
-    return pa.concat_tables([tallies, credited], promote_options="default")
+    owners = arrays.from_binary(posted["owners"], np.int64)[is_shared]
+    credits = _to_owners("credits", np.column_stack(np.unique_counts(owners)), buckets)
+    tallies = posted.select(["bucket", "tallies"]).drop_null()
+    return pa.concat_tables([credits, tallies], promote_options="default")
+
+
+def _add_up(posted: pa.Table) -> pa.Table:
+    tallies = arrays.from_binary(posted["tallies"], np.int64).reshape(-1, len(_TALLY))
+    tallies = tallies[np.argsort(tallies[:, 0])]
+    owners, credits = arrays.from_binary(posted["credits"], np.int64).reshape(-1, 2).T
+    np.add.at(tallies[:, 1], np.searchsorted(tallies[:, 0], owners), credits)
+    return pa.table(dict(zip(_TALLY, tallies.T)))
