@@ -14,6 +14,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -34,11 +35,17 @@ class HashArrays:
     width: int
 
     def post(self, hashes: np.ndarray, amounts: list[np.ndarray]) -> pa.Table:
-        """Sum a block's amounts by hash, and pack them as ``PARCELS`` for their shards."""
+        """Sum a block's amounts by hash, and pack them as ``PARCELS`` for their shards.
+
+        A few rows of amounts make up nearly all. Spark's shuffle codec makes little of that, so
+        they travel entropy-coded.
+        """
         different, places = arrays.distinct(hashes)
         shards, slots, remainders = self._addresses(different)
         sums = _sums(places, amounts, len(different), np.float32)
-        return arrays.parcels(shards, slots=slots, remainders=remainders, amounts=sums)
+        posted = arrays.parcels(shards, slots=slots, remainders=remainders, amounts=sums)
+        coded = pa.array(map(zstandard.ZstdCompressor().compress, posted["amounts"].to_pylist()))
+        return posted.drop_columns("amounts").append_column("amounts", coded)
 
     def write(self, parcels: DataFrame, summarize: Callable[[np.ndarray], list[int]]) -> list[int]:
         """Merge the parcels into the shard files, and add up what ``summarize`` says of each.
@@ -51,7 +58,9 @@ class HashArrays:
             names = arrays.from_binary(posted["slots"], np.uint16).astype(np.uint64) << 48
             names |= arrays.from_binary(posted["remainders"], np.uint32).astype(np.uint64) << 16
             names, places = arrays.distinct(names)
-            amounts = arrays.from_binary(posted["amounts"], np.float32).reshape(-1, self.width)
+            coded = posted["amounts"].drop_null().to_pylist()
+            plain = b"".join(map(zstandard.ZstdDecompressor().decompress, coded))
+            amounts = np.frombuffer(plain, np.float32).reshape(-1, self.width)
             rows = _sums(places, amounts.T, len(names), np.int64)
             self._store(key[0].as_py(), _pack(names, rows))
             summary = np.array(summarize(rows), np.int64)
