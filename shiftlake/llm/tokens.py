@@ -6,6 +6,7 @@ use as they are.
 
 import os
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from shiftlake.llm.workers import map_blocks
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_DIVIDER = "\a"
 
 
 def token_chunks(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -64,12 +66,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._is_by_word = bool(marks_word_ends) and self._encode_each([" \t\n\v\f\r"]) == [b""]
+        self._is_by_word = bool(marks_word_ends) and not self._encode(" \t\n\v\f\r")
+        self._divider = np.frombuffer(self._encode(_DIVIDER), ID_TYPE)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if not self._is_by_word:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
+            return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -81,20 +84,26 @@ class Encoder:
         missing = [place for place, ids in enumerate(found) if ids is None]
         # Frequent words turn up early, so a full memory simply takes no more.
         has_room = len(self._known) < REMEMBERED_WORDS
-        for place, ids in zip(missing, self._encode_each([words[place] for place in missing])):
-            found[place] = ids
-            if has_room and len(ids) <= 16 * ID_TYPE.itemsize:
-                self._known[words[place]] = ids
+        for places in batched(missing, _WORDS_PER_CALL):
+            for place, ids in zip(places, self._encode_together([words[p] for p in places])):
+                found[place] = ids
+                if has_room and len(ids) <= 16 * ID_TYPE.itemsize:
+                    self._known[words[place]] = ids
         return found
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for first in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """One call for many words, cut at a divider. Should a word hold that, each goes singly."""
+        ids = self._encode(f" {_DIVIDER} ".join([*words, ""]))
+        is_divider = np.isin(np.frombuffer(ids, ID_TYPE), self._divider)
+        ends = (np.flatnonzero(is_divider) * ID_TYPE.itemsize).tolist()
+        if len(self._divider) != 1 or len(ends) != len(words):
+            return list(map(self._encode, words))
+        starts = [0, *(end + ID_TYPE.itemsize for end in ends)]
+        return [ids[start:end] for start, end in zip(starts, ends)]
+
+    def _encode(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
 @lru_cache(maxsize=1)

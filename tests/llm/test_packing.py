@@ -48,8 +48,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
         Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), Random(3)
     )
     encoder = Encoder(tokenizer.to_str())
-    for _ in range(2):
-        texts = ["".join(random.choices(TRICKY, k=random.randint(0, 12))) for _ in range(500)]
+    for pieces in (TRICKY, TRICKY, [*TRICKY, "\a"]):
+        texts = ["".join(random.choices(pieces, k=random.randint(0, 12))) for _ in range(500)]
         found = [
             np.frombuffer(ids, ID_TYPE).tolist()
             for ids in encoder.encode(pa.array(texts)).to_pylist()
