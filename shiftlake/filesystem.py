@@ -1,20 +1,44 @@
 """Listings and small state files through the session's Hadoop settings, so that any path which
 Spark can read works here too."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import datetime
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+_ENTRIES_PER_CALL = 50_000
+_BYTES_PER_CALL = 1 << 16
+
 
 class Entry(NamedTuple):
-    """A direct child of a folder."""
+    """A direct child of a folder. The time is this process's wall-clock time."""
 
     name: str
     size: int
+    modified_at: datetime
     is_folder: bool
 
 
+@contextmanager
+def as_os_errors() -> Iterator[None]:
+    """Raise a failure in the JVM as an ``OSError`` that states its innermost cause."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while inner := cause.getCause():
+            cause = inner
+        text = cause.toString()
+        is_gone = "FileNotFoundException" in text and "Permission denied" not in text
+        raise (FileNotFoundError if is_gone else OSError)(text) from error
+    except PySparkException as error:
+        raise OSError(str(error)) from error
+
+
 class Folder:
     """A path on a file system that the cluster shares."""
 
@@ -35,17 +59,26 @@ class Folder:
         if not self.exists():
             return []
         to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        as_sequence = getattr(self._jvm, "scala.Predef").genericWrapArray
-        # Joined in the JVM, so that a long listing takes no more calls than a short one.
-        paths = as_sequence(to_paths(self._files.listStatus(self._path))).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in paths.split("\0") if path)
-
-    def entries(self) -> list[Entry]:
-        """The folder's children with their sizes."""
-        return [
-            Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
-            for status in self._files.listStatus(self._path)
-        ]
+        paths = self._as_texts(to_paths(self._files.listStatus(self._path)))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def entries(self) -> Iterator[Entry]:
+        """The folder's children. They come from the JVM by the page and column, never singly."""
+        iterators, lists, collections, transformers = (
+            getattr(self._jvm, f"org.apache.commons.collections4.{name}Utils")
+            for name in ("Iterator", "List", "Collection", "Transformer")
+        )
+
+        def column(page: object, getter: str) -> list[str]:
+            values = collections.collect(page, transformers.invokerTransformer(getter))
+            return self._as_texts(values.toArray())
+
+        statuses = iterators.toList(iterators.getIterator(self._files.listStatus(self._path)))
+        for page in lists.partition(statuses, _ENTRIES_PER_CALL):
+            getters = ("getPath", "getLen", "getModificationTime", "isDirectory")
+            for path, size, millis, is_folder in zip(*(column(page, getter) for getter in getters)):
+                modified_at = datetime.fromtimestamp(int(millis) / 1000)
+                yield Entry(path.rpartition("/")[2], int(size), modified_at, is_folder == "true")
 
     def uri(self) -> str:
         """The absolute, percent-encoded address."""
@@ -59,6 +92,18 @@ class Folder:
         with closing(self._files.open(path)) as stream:
             return stream.readAllBytes().decode()
 
+    def read_first_line(self, name: str) -> bytes:
+        """A file up to its first line feed, without reading on. Failures are ``OSError``."""
+        line = b""
+        with as_os_errors():
+            path = self._new_path(f"{self._path.toString()}/{name}")
+            with closing(self._files.open(path)) as stream:
+                while b"\n" not in line and (
+                    more := stream.readNBytes(max(len(line), _BYTES_PER_CALL))
+                ):
+                    line += more
+        return line.partition(b"\n")[0]
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
@@ -66,6 +111,11 @@ class Folder:
         with closing(self._files.create(self._new_path(self._path, name))) as stream:
             stream.write(content)
 
+    def _as_texts(self, array: object) -> list[str]:
+        """Joined in the JVM, so that a long array takes no more calls than a short one."""
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
+
 
 class NewFolder(Folder):
     """A folder that this object itself created, and may therefore remove again."""

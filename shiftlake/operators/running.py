@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlake.operators.joins import join_on
+from shiftlake.operators.joins import MAX_BROADCAST_ROWS, join_on, measured
 from shiftlake.runtime import checkpoint, partition_count
 
 CHUNK = "_chunk"
@@ -50,12 +50,15 @@ def running_min(value: Column, inclusive: bool = True) -> Total:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows cut into numbered chunks that follow ``order`` within each key."""
+    """Rows cut into numbered chunks that follow ``order`` within each key.
+
+    ``chunks`` is their number, if that is known.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str | Column]
-    is_one_chunk: bool = False
+    chunks: int | None = None
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Ordered":
         """Filter rows or add columns between two scans, keeping the chunks."""
@@ -76,9 +79,10 @@ class Ordered:
             for name, total in totals.items()
         }
         scanned, carried = self.rows.withColumns(within_chunk), dict.fromkeys(totals, F.lit(None))
-        if not self.is_one_chunk:
+        if self.chunks is None or self.chunks > 1:
             # Only a chunk's first key can have begun earlier: one carry per chunk at most.
-            carries = F.broadcast(self._carries(totals))
+            are_few = self.chunks is not None and self.chunks <= MAX_BROADCAST_ROWS
+            carries = (F.broadcast if are_few else measured)(self._carries(totals))
             scanned = join_on(scanned, carries, [*self.keys, CHUNK], "left", nulls_match=True)
             carried = {name: F.col(f"_carry.{name}") for name in totals}
         corrected = {name: t.combine(carried[name], F.col(name)) for name, t in totals.items()}
@@ -109,4 +113,4 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     """
     chunked = rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
     pinned = checkpoint(chunked)
-    return Ordered(pinned, keys, order, is_one_chunk=partition_count(pinned) <= 1)
+    return Ordered(pinned, keys, order, partition_count(pinned))

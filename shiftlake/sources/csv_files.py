@@ -9,24 +9,34 @@ ones line by line on many tasks. Both readers give the same two tables:
 - ``records``: (file_name, delimiter, is_header, record). The header is the first line, and also
   tells whether the whole file ``is_utf8``.
 
+Both also treat a file that cannot be read to its end alike: it stops no other, and has no header
+among the records.
+
 CRLF is read as LF, and a byte order mark stays part of the first line.
 """
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlake.filesystem import Folder
-from shiftlake.functions.delimited import sniff_delimiter, split_records
+from shiftlake.filesystem import Folder, as_os_errors
+from shiftlake.functions.delimited import sniff_delimiter, split_fields, split_records
 from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import union_all
-from shiftlake.runtime import Store
+from shiftlake.runtime import Store, local_table
+from shiftlake.schemas import TEXT, columns
 from shiftlake.sources.split_csv import assemble_records
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_FILES_OPENED_AT_ONCE = 16
+_WILDCARD = re.compile(r"[][{}*?\\]")
+_SKIPPING_FAILURES = {"ignoreMissingFiles": True, "ignoreCorruptFiles": True}
 
 
 def source_file_name() -> Column:
@@ -34,26 +44,47 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def read_failure(spark: SparkSession, folder: str, name: str, size: int) -> OSError | None:
+    """Why a file that was listed with ``size`` bytes gave no header; None if it is just empty."""
+    try:
+        Folder(spark, folder).read_first_line(name)
+        if not size:
+            return None
+        with as_os_errors():
+            _read_text(spark, [f"{folder}/{name}"]).count()
+    except OSError as error:
+        return error
+    return OSError("the file changed or failed while it was read, but can be read now")
+
+
+def _read_text(spark: SparkSession, paths: list[str], **options) -> DataFrame:
+    """The paths are taken literally, whatever brackets or stars they hold."""
+    return spark.read.load([_WILDCARD.sub(r"\\\g<0>", path) for path in paths], "text", **options)
+
+
 @dataclass(frozen=True)
 class _Files:
-    """Some of the files that lie directly in a folder."""
+    """A bounded batch of the files that lie directly in a folder."""
 
     spark: SparkSession
     folder: str
     names: Sequence[str]
 
     def _scan(self, **options) -> DataFrame:
-        # Spark applies filters on file metadata to its listing, so other files are never opened.
-        # Unlike a list of paths this needs one listing, and takes no name for a pattern.
-        wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name in self.names)
-        prefix = urlsplit(Folder(self.spark, self.folder).uri()).path + "/"
-        own_path = F.concat(F.lit(prefix), "_metadata.file_name")
-        return (
-            self.spark.read.load(self.folder, "text", recursiveFileLookup=True, **options)
-            .withColumn("file_name", source_file_name())
-            .where(F.endswith("_metadata.file_path", own_path))
-            .where(f"hex(file_name) IN ({wanted or 'NULL'})")
-        )
+        # Hadoop cannot name a file that has a colon and needs escaping, so that stays unread.
+        names = {n for n in self.names if not (":" in n and _WILDCARD.search(self.folder + n))}
+        while True:
+            try:
+                paths = [f"{self.folder}/{name}" for name in sorted(names)]
+                scan = _read_text(self.spark, paths, **options, **_SKIPPING_FAILURES)
+                return scan.withColumn("file_name", source_file_name())
+            except AnalysisException:
+                remaining = names.intersection(
+                    e.name for e in Folder(self.spark, self.folder).entries()
+                )
+                if remaining == names:
+                    raise
+                names = remaining
 
 
 class SmallFiles(_Files):
@@ -73,9 +104,8 @@ class SmallFiles(_Files):
 
     def _texts(self) -> DataFrame:
         text = _without_final_return(F.replace(F.col("value"), F.lit("\r\n"), F.lit("\n")))
-        # A file that cannot be opened gives no row. It then fails for want of a header, alone.
         return (
-            self._scan(wholetext=True, ignoreMissingFiles=True, ignoreCorruptFiles=True)
+            self._scan(wholetext=True)
             .select("file_name", text.alias("text"), F.is_valid_utf8("value").alias("is_utf8"))
             .withColumn("first_line", F.substring_index("text", "\n", 1))
             .withColumn("delimiter", sniff_delimiter(F.col("first_line")))
@@ -86,11 +116,25 @@ class LargeFiles(_Files):
     """Files of any size above that of a byte order mark. Each is split among many tasks."""
 
     def first_lines(self) -> DataFrame:
-        return self._ends().select("file_name", "first_line", "delimiter")
+        """Spark cannot skip a file's later splits, so each is opened here, at its start only."""
+        folder = Folder(self.spark, self.folder)
+
+        def first_line(name: str) -> tuple[str, str]:
+            with suppress(OSError):
+                return (
+                    name, folder.read_first_line(name).decode(errors="replace").removesuffix("\r")
+                )
+            return name, ""
+
+        with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
+            lines = list(pool.map(first_line, self.names))
+        table = local_table(self.spark, lines, columns(file_name=TEXT, first_line=TEXT))
+        return table.withColumn("delimiter", sniff_delimiter(F.col("first_line")))
 
     def records(self, store: Store) -> DataFrame:
         ends = store(self._ends())
-        dialects = ends.select("file_name", "delimiter", "ends_in_line_break")
+        width = F.size(split_fields(F.col("first_line"), F.col("delimiter")))
+        dialects = ends.select("file_name", "delimiter", "ends_in_line_break", width.alias("width"))
         lines = join_on(self._lines().drop("bytes", "size"), dialects, ["file_name"])
         headers = ends.selectExpr(
             "file_name", "delimiter", "is_utf8", "true AS is_header", "first_line AS record"
@@ -111,7 +155,8 @@ class LargeFiles(_Files):
 
     def _ends(self) -> DataFrame:
         """How each file begins and ends. The line reader hides a byte order mark and the lack of
-        a final line break, but they make the size 3 more and 1 less than the lines add up to."""
+        a final line break, but they make the size 3 more and 1 less than the lines add up to. Any
+        other difference means that some of the file was not read."""
         lines = self._lines().withColumns(
             {"is_utf8": F.is_valid_utf8("line"), "line": F.when(F.col("block") == 0, F.col("line"))}
         )
@@ -123,7 +168,9 @@ class LargeFiles(_Files):
                 F.concat_ws("", F.when(surplus > 0, BYTE_ORDER_MARK), first).alias("first_line"),
                 (surplus % 3 == 0).alias("ends_in_line_break"),
                 F.every("is_utf8").alias("is_utf8"),
+                surplus.isin(-1, 0, 2, 3).alias("is_whole"),
             )
+            .where(F.col("is_whole"))
             .withColumn("delimiter", sniff_delimiter(F.col("first_line")))
         )
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import cache
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,25 @@ from shiftlake.functions.delimited import COMMA, split_fields
 from shiftlake.functions.text import text_array
 from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import union_all
-from shiftlake.runtime import Store, local_table
-from shiftlake.schemas import BIGINT, EMPLOYEE_FIELDS, TEXT, TEXT_LIST, TIMESHEET_FIELDS, columns
+from shiftlake.runtime import Store, checkpoint, local_table
+from shiftlake.schemas import (
+    BIGINT,
+    EMPLOYEE_FIELDS,
+    TEXT,
+    TEXT_LIST,
+    TIMESHEET_FIELDS,
+    WALL_CLOCK,
+    columns,
+)
 from shiftlake.sources import tables
-from shiftlake.sources.csv_files import LargeFiles, SmallFiles
+from shiftlake.sources.csv_files import LargeFiles, SmallFiles, read_failure
 
 # A file above this size is split among tasks; a smaller one is parsed in one piece.
 SPLIT_ABOVE_BYTES = 8 * 2**20
+# No more file names than this are ever held in this process, or given to one read.
+FILES_PER_BATCH = 50_000
+
+_LISTING = columns(file_name=TEXT, table_name=TEXT, size=BIGINT, delivered_at=WALL_CLOCK)
 
 
 @dataclass(frozen=True)
@@ -40,24 +53,32 @@ FEEDS = (
 
 
 class DroppedFile(NamedTuple):
-    """``table_name`` is the file's feed; None if it is in a subfolder or its name fits no feed."""
+    """An input file. ``table_name`` is its feed."""
 
     file_name: str
-    table_name: str | None
+    table_name: str
     size: int
 
 
-def files_table(spark: SparkSession, files: Sequence[DroppedFile]) -> DataFrame:
-    return local_table(spark, files, columns(file_name=TEXT, table_name=TEXT, size=BIGINT))
+def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[Sequence[DroppedFile]]:
+    """The files of a listing by name, a batch at a time. No files are one empty batch."""
+    named = files.select(*DroppedFile._fields).orderBy("file_name")
+    batch = named.take(size)
+    yield [DroppedFile(*row) for row in batch]
+    while len(batch) == size and (
+        batch := named.where(F.col("file_name") > batch[-1].file_name).take(size)
+    ):
+        yield [DroppedFile(*row) for row in batch]
 
 
 @dataclass(frozen=True)
 class Inspection:
     """The outcome of reading some files in full.
 
-    ``verdicts`` has a row per file with ``record_count``, ``bad_records`` and ``fault``:
-    'bad_encoding' (not UTF-8), 'no_header', 'bad_header' (an unknown or repeated name), 'bad_row'
-    (a record with more or fewer fields than the header), or null for a sound file.
+    ``verdicts`` has a row per file with ``record_count``, ``bad_records``, ``cause`` in words,
+    and ``fault``: 'missing' (gone since it was listed), 'unreadable', 'bad_encoding' (not UTF-8),
+    'no_header', 'bad_header' (an unknown or repeated name), 'bad_row' (a record with more or fewer
+    fields than the header), or null for a sound file.
     """
 
     verdicts: DataFrame
@@ -93,18 +114,30 @@ class DropFolder:
     path: str
     split_above: int = SPLIT_ABOVE_BYTES
 
-    def files(self) -> list[DroppedFile]:
-        """Every file below the folder, in name order."""
-        return sorted(self._walk(""))
+    def files(self, with_subfolders: bool = True) -> DataFrame:
+        """The files as they are now: ``file_name``, ``size``, ``delivered_at`` and ``table_name``.
+
+        The last is a file's feed, and null if it is in a subfolder or its name fits none. A long
+        listing goes to the shared folder a page at a time.
+        """
+        pages = batched(self._walk("", with_subfolders), FILES_PER_BATCH)
+        first = local_table(self.spark, next(pages, ()), _LISTING)
+        return union_all(
+            [first, *(checkpoint(local_table(self.spark, page, _LISTING)) for page in pages)]
+        )
 
-    def input_files(self) -> list[DroppedFile]:
-        return [file for file in self.files() if file.table_name]
+    def input_files(self) -> DataFrame:
+        return self.files(with_subfolders=False).dropna(subset="table_name")
 
-    def layouts(self, files: Sequence[DroppedFile]) -> DataFrame:
+    def layouts(self, files: DataFrame) -> DataFrame:
         """Each input file's delimiter and header, and how many columns it lacks or adds."""
-        first_lines = union_all(reader.first_lines() for reader in self._readers(files))
-        headers = first_lines.withColumnRenamed("first_line", "record")
-        return self._described(files, headers.select("*", _fields())).select(
+
+        def sniffed(batch: Sequence[DroppedFile]) -> DataFrame:
+            first_lines = union_all(reader.first_lines() for reader in self._readers(batch))
+            headers = first_lines.withColumnRenamed("first_line", "record")
+            return self._described(batch, headers.select("*", _fields()))
+
+        return union_all(checkpoint(sniffed(batch)) for batch in in_batches(files)).select(
             "file_name", "table_name", "delimiter", "header", "missing_columns", "unknown_columns"
         )
 
@@ -115,35 +148,32 @@ class DropFolder:
         records = parsed.where("NOT is_header").select("file_name", "fields")
         widths = records.groupBy("file_name", F.array_size("fields").alias("width")).count()
 
-        header = F.col("header")
-        misfits = F.sum(F.when(~F.col("width").eqNullSafe(F.size(header)), F.col("count")))
-        is_misnamed = (F.col("unknown_columns") > 0) | (F.array_distinct(header) != header)
-        fault = (
-            F.when(~F.col("is_utf8"), "bad_encoding")
-            .when(F.size(header) == 0, "no_header")
-            .when(is_misnamed, "bad_header")
-            .when(misfits > 0, "bad_row")
-        )
         layouts = self._described(files, parsed.where("is_header"))
-        verdicts = (
-            join_on(layouts, widths, ["file_name"], "left")
-            .groupBy("file_name", "table_name", "is_utf8", "header", "unknown_columns")
-            .agg(
-                F.zeroifnull(F.sum("count")).alias("record_count"),
-                F.when(fault == "bad_row", misfits).alias("bad_records"),
-                fault.alias("fault"),
-            )
-        )
-        return Inspection(store(verdicts), records)
-
-    def _walk(self, below: str) -> Iterator[DroppedFile]:
+        verdicts = store(_judged(join_on(layouts, widths, ["file_name"], "left")))
+        return Inspection(self._with_read_failures(verdicts), records)
+
+    def _with_read_failures(self, verdicts: DataFrame) -> DataFrame:
+        """Find out why files gave no header at all. Only these are looked at one by one."""
+        failures = [
+            (name, "missing" if isinstance(error, FileNotFoundError) else "unreadable", str(error))
+            for name, size in verdicts.where("is_utf8 IS NULL")
+            .select("file_name", "size")
+            .collect()
+            if (error := read_failure(self.spark, self.path, name, size))
+        ]
+        if not failures:
+            return verdicts
+        failed = local_table(self.spark, failures, columns(file_name=TEXT, fault=TEXT, cause=TEXT))
+        return union_all([verdicts.join(failed, "file_name", "anti"), failed])
+
+    def _walk(self, below: str, with_subfolders: bool) -> Iterator[tuple]:
         for entry in Folder(self.spark, f"{self.path}/{below}").entries():
-            if entry.is_folder:
-                yield from self._walk(f"{below}{entry.name}/")
-            else:
+            if not entry.is_folder:
                 fitting = (feed.name for feed in FEEDS if fnmatchcase(entry.name, feed.pattern))
                 feed_name = None if below else next(fitting, None)
-                yield DroppedFile(below + entry.name, feed_name, entry.size)
+                yield below + entry.name, feed_name, entry.size, entry.modified_at
+            elif with_subfolders:
+                yield from self._walk(f"{below}{entry.name}/", with_subfolders)
 
     def _readers(self, files: Sequence[DroppedFile]) -> Iterator[SmallFiles | LargeFiles]:
         small = [file.file_name for file in files if file.size <= self.split_above]
@@ -159,8 +189,9 @@ class DropFolder:
             *(part for feed in FEEDS for part in (F.lit(feed.name), text_array(feed.fields)))
         )[F.col("table_name")]
         unknown = F.filter("header", lambda name: ~F.array_contains(known, name))
+        listed = local_table(self.spark, files, _LISTING[: len(DroppedFile._fields)])
         return (
-            join_on(files_table(self.spark, files), headers, ["file_name"], "left")
+            join_on(listed, headers, ["file_name"], "left")
             .withColumn("header", F.coalesce(names, F.array().cast(TEXT_LIST)))
             .withColumn("missing_columns", F.size(F.array_except(known, "header")))
             .withColumn("unknown_columns", F.size(unknown))
@@ -168,6 +199,35 @@ class DropFolder:
         )
 
 
+def _judged(widths: DataFrame) -> DataFrame:
+    """The verdicts, from each file's layout and its ``count`` of records of each ``width``."""
+    header = F.col("header")
+    misfits = F.sum(F.when(~F.col("width").eqNullSafe(F.size(header)), F.col("count")))
+    is_misnamed = (F.col("unknown_columns") > 0) | (F.array_distinct(header) != header)
+
+    def fault(name: str, cause: str, *details: Column) -> Column:
+        return F.array(F.lit(name), F.format_string(cause, *details))
+
+    found = (
+        F.when(~F.col("is_utf8"), fault("bad_encoding", "the bytes are not valid UTF-8"))
+        .when(F.size(header) == 0, fault("no_header", "the first line is empty"))
+        .when(
+            is_misnamed,
+            fault("bad_header", "an unknown or repeated name among %s", header.cast(TEXT)),
+        )
+        .when(
+            misfits > 0,
+            fault("bad_row", "%d records do not have %d fields", misfits, F.size(header)),
+        )
+    )
+    return widths.groupBy(*DroppedFile._fields, "is_utf8", "header", "unknown_columns").agg(
+        F.zeroifnull(F.sum("count")).alias("record_count"),
+        F.when(found[0] == "bad_row", misfits).alias("bad_records"),
+        found[0].alias("fault"),
+        found[1].alias("cause"),
+    )
+
+
 @cache
 def _fields() -> Column:
     """The fields of a ``record``; null for an empty first line."""

@@ -13,15 +13,15 @@ rule is applied first within blocks and then across them.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shiftlake.functions.delimited import leaves_quote_open
-from shiftlake.operators.joins import join_on
+from shiftlake.functions.delimited import leaves_quote_open, split_fields
+from shiftlake.operators.joins import join_on, measured
 from shiftlake.operators.merge import union_all
 from shiftlake.operators.running import CHUNK, Ordered, running_max
 from shiftlake.runtime import Store
 
-# A stray quote can turn the rest of a huge file into one record. Rather than exhaust a task's
-# memory, such a record is given no fields, which fails its file and lets the others load.
-MAX_RECORD_BYTES = 256 * 2**20
+# A stray quote can turn the rest of a huge file into one record. So a record above this size has
+# its fields counted line by line first, and is put together only if their number is right.
+COUNT_FIELDS_ABOVE_BYTES = 2**20
 
 _FILE = ("file_name", "delimiter")
 
@@ -29,9 +29,9 @@ _FILE = ("file_name", "delimiter")
 def assemble_records(lines: DataFrame, store: Store) -> DataFrame:
     """Turn lines into (file_name, delimiter, record).
 
-    Each ``line`` comes with its ``block``, a ``line_no`` that orders it there, and whether its
-    file ``ends_in_line_break``. A file's first line, the header, is skipped, as are empty lines
-    outside quotes. A quote that is never closed runs to the end of its file.
+    Each ``line`` comes with its ``block``, a ``line_no`` that orders it there, its file's ``width``
+    and whether that file ``ends_in_line_break``. A file's first line, the header, is skipped, as
+    are empty lines outside quotes. A quote that is never closed runs to the end of its file.
     """
     placed = _with_quote_states(lines, store)
     is_piece = F.col("starts_inside") | F.col("ends_inside")
@@ -65,7 +65,7 @@ def _with_quote_states(lines: DataFrame, store: Store) -> DataFrame:
     def corrected(state: str, is_certain: str) -> Column:
         return F.col(state) != (F.col("_begun_inside").isNotNull() & ~F.col(is_certain))
 
-    joined = join_on(assuming_outside, F.broadcast(begun_inside), ["file_name", "block"], "left")
+    joined = join_on(assuming_outside, measured(begun_inside), ["file_name", "block"], "left")
     return joined.withColumns(
         {
             "starts_inside": corrected("starts_inside", "start_is_certain"),
@@ -99,16 +99,21 @@ def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """One record from each run of lines; a null one where they would not fit in a row."""
+    """One record from each run of lines; a null one for a huge run of the wrong width."""
     place, record_id = F.struct("block", "line_no"), [*_FILE, "first_line"]
     ordered = Ordered(pieces.withColumn(CHUNK, F.col("block")), ["file_name"], ["line_no"])
     labelled = ordered.scan(first_line=running_max(F.when(~F.col("starts_inside"), place))).result()
 
-    sizes = labelled.groupBy(*record_id).agg(F.sum(F.octet_length("line") + 1).alias("size"))
-    oversized = sizes.where(F.col("size") > MAX_RECORD_BYTES)
+    reopened = F.concat_ws("", F.when(F.col("starts_inside"), '"'), "line")
+    width = F.sum(F.size(split_fields(reopened, F.col("delimiter"))) - 1) + 1
+    is_huge = F.sum(F.octet_length("line") + 1) > COUNT_FIELDS_ABOVE_BYTES
+    judged = labelled.groupBy(*record_id).agg(
+        (is_huge & (width != F.max("width"))).alias("is_runaway")
+    )
+    runaways = judged.where(F.col("is_runaway"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
     runs_into_last_break = F.every(F.col("ends_inside") & F.col("ends_in_line_break"))
     record = F.concat_ws("\n", in_order["line"], F.when(runs_into_last_break, ""))
-    fitting = join_on(labelled, oversized, record_id, "left_anti")
+    fitting = join_on(labelled, runaways, record_id, "left_anti")
     joined = fitting.groupBy(*record_id).agg(record.alias("record"))
-    return union_all([joined, oversized]).select(*_FILE, "record")
+    return union_all([joined, runaways]).select(*_FILE, "record")

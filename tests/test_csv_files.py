@@ -10,10 +10,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from shiftlake.filesystem import Folder
 from shiftlake.functions.delimited import split_fields
 from shiftlake.runtime import scratch_tables
 from shiftlake.sources import split_csv
-from shiftlake.sources.drop_folder import FEEDS, SPLIT_ABOVE_BYTES, DropFolder
+from shiftlake.sources.drop_folder import FEEDS, SPLIT_ABOVE_BYTES, DropFolder, in_batches
 from tests.building import drop, settings, table
 
 HEADER = "client_employee_id,pay_code\n"
@@ -29,6 +30,11 @@ def open_folder(request, spark, tmp_path):
         yield lambda files: DropFolder(spark, drop(tmp_path / "drop 100%", files), split_above)
 
 
+def inspect(folder, store):
+    [files] = in_batches(folder.input_files())
+    return folder.inspect(files, store)
+
+
 def test_random_text_gives_the_records_of_the_csv_module(spark, open_folder):
     random, pieces = Random(3), ['"', '"', '""', ",", ",", "|", "\n", "\r\n", "a", " ", "\\", "é😀"]
     files, expected = {}, Counter()
@@ -41,7 +47,7 @@ def test_random_text_gives_the_records_of_the_csv_module(spark, open_folder):
 
     folder = open_folder(files)
     with scratch_tables(spark) as store:
-        records = folder.inspect(folder.input_files(), store).records.collect()
+        records = inspect(folder, store).records.collect()
     assert Counter((name, tuple(fields)) for name, fields in records) == expected
 
 
@@ -57,7 +63,7 @@ def test_a_quoted_field_may_span_many_splits(spark, open_folder):
     quoted = comment.replace('"', '""')
     folder = open_folder({"timesheet_1.csv": f'{HEADER}1,"{quoted}"\n2,after'})
     with scratch_tables(spark) as store:
-        rows = folder.inspect(folder.input_files(), store).rows_of(TIMESHEETS)
+        rows = inspect(folder, store).rows_of(TIMESHEETS)
         assert dict(rows.select("client_employee_id", "pay_code").collect()) == {
             "1": comment,
             "2": "after",
@@ -79,7 +85,7 @@ def test_each_file_gets_its_first_fault(spark, open_folder):
     }
     folder = open_folder({f"timesheet_{name}.csv": text for name, (text, _) in cases.items()})
     with scratch_tables(spark) as store:
-        verdicts = folder.inspect(folder.input_files(), store).verdicts.collect()
+        verdicts = inspect(folder, store).verdicts.collect()
     assert {row.file_name: (row.record_count, row.bad_records, row.fault) for row in verdicts} == {
         f"timesheet_{name}.csv": verdict for name, (_, verdict) in cases.items()
     }
@@ -89,17 +95,42 @@ def test_a_file_in_another_encoding_fails_rather_than_being_garbled(spark, open_
     folder = open_folder({"timesheet_1.csv": HEADER + "1,café\n"})
     Path(folder.path, "timesheet_2.csv").write_bytes((HEADER + "1,café\n" * 9).encode("latin-1"))
     with scratch_tables(spark) as store:
-        bad_files = folder.inspect(folder.input_files(), store).bad_files().collect()
-    assert list(map(tuple, bad_files)) == [("timesheet_2.csv", "bad_encoding", None)]
+        bad_files = inspect(folder, store).bad_files().collect()
+    assert [row[:3] for row in bad_files] == [("timesheet_2.csv", "bad_encoding", None)]
 
 
-def test_a_file_that_cannot_be_read_stops_no_other(spark, tmp_path):
-    """Hadoop's local file system cannot open a name with a colon."""
-    files = {"timesheet_1.csv": HEADER, "timesheet_1:2.csv": HEADER}
-    folder = DropFolder(spark, drop(tmp_path, files))
+def test_a_file_that_cannot_be_read_fails_alone_and_with_its_cause(spark, open_folder):
+    """Hadoop's local file system cannot open a name with a colon, and verifies what it wrote."""
+    text = HEADER + "1,a\n" * 150
+    names = ("sound", "10:00", "gone", "rotten")
+    folder = open_folder(
+        {f"timesheet_{name}.csv": text for name in names} | {"timesheet_0.csv": ""}
+    )
+    Folder(spark, folder.path).write_text("timesheet_rotten.csv", text)
+    Path(folder.path, "timesheet_rotten.csv").write_text(text[:-2] + "b\n")
+    [files] = in_batches(folder.input_files())
+    for name in ("gone", "0"):
+        Path(folder.path, f"timesheet_{name}.csv").unlink()
     with scratch_tables(spark) as store:
-        sound = folder.inspect(folder.input_files(), store).sound_files().collect()
-    assert [row.file_name for row in sound] == ["timesheet_1.csv"]
+        inspection = folder.inspect(files, store)
+        faults = {
+            row.file_name: f"{row.fault} {row.cause}" for row in inspection.bad_files().collect()
+        }
+        assert inspection.rows_of(TIMESHEETS).count() == 150
+    assert {name: fault.partition(":")[0] for name, fault in faults.items()} == {
+        "timesheet_10:00.csv": "unreadable java.net.URISyntaxException",
+        "timesheet_rotten.csv": "unreadable org.apache.hadoop.fs.ChecksumException",
+        "timesheet_gone.csv": "missing java.io.FileNotFoundException",
+        "timesheet_0.csv": "missing java.io.FileNotFoundException",
+    }
+
+
+def test_sniffing_does_not_read_the_rest_of_a_large_file(spark, tmp_path):
+    text = HEADER + "1,a\n" * 100_000
+    Folder(spark, str(tmp_path)).write_text("timesheet_1.csv", text)
+    (tmp_path / "timesheet_1.csv").write_text(text[:-2] + "b\n")
+    folder = DropFolder(spark, str(tmp_path), split_above=1000)
+    assert folder.layouts(folder.input_files()).first().header == HEADER.strip().split(",")
 
 
 def test_layouts_of_the_input_files_only(open_folder):
@@ -120,18 +151,23 @@ def test_layouts_of_the_input_files_only(open_folder):
     ]
 
 
-def test_a_record_too_large_for_a_row_fails_only_its_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(split_csv, "MAX_RECORD_BYTES", 100)
-    files = {"timesheet_1.csv": HEADER + '1,"a\nb"', "timesheet_2.csv": HEADER + '1,"' + "a\n" * 99}
-    folder = DropFolder(spark, drop(tmp_path, files), split_above=3)
+def test_a_huge_record_loads_unless_its_width_is_wrong(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(split_csv, "COUNT_FIELDS_ABOVE_BYTES", 100)
+    comment = "a,\n" * 99
+    files = {"timesheet_1.csv": f'{HEADER}"{comment}",x', "timesheet_2.csv": f'{HEADER}"{comment}'}
     with scratch_tables(spark) as store:
-        bad_files = folder.inspect(folder.input_files(), store).bad_files().collect()
-    assert list(map(tuple, bad_files)) == [("timesheet_2.csv", "bad_row", 1)]
+        inspection = inspect(DropFolder(spark, drop(tmp_path, files), split_above=3), store)
+        assert [row[:3] for row in inspection.bad_files().collect()] == [
+            ("timesheet_2.csv", "bad_row", 1)
+        ]
+        assert dict(inspection.records.collect()) == {
+            "timesheet_1.csv": [comment, "x"], "timesheet_2.csv": None
+        }
 
 
 def test_a_very_long_field_is_kept_whole(spark, tmp_path):
     quoted = 'say ""a"", ' * 100_000
     folder = DropFolder(spark, drop(tmp_path, {"timesheet_1.csv": f'{HEADER}1,"{quoted}"\n'}))
     with scratch_tables(spark) as store:
-        rows = folder.inspect(folder.input_files(), store).rows_of(TIMESHEETS)
+        rows = inspect(folder, store).rows_of(TIMESHEETS)
         assert rows.first().pay_code == quoted.replace('""', '"')
