@@ -120,7 +120,10 @@ def _shared_days_among_crowds(
         .select("searcher", "target")
     )
     remaining = grid.searchers(join_on(searching, set_aside, ["badge", "day"], "left_semi"))
-    aimed = join_on(remaining, large(hopeful), ["searcher"])
+    busy = crowded_keys(remaining, ["searcher"], rows_per_salt)
+    aimed = salted_join(
+        hopeful, remaining, ["searcher"], busy, F.struct(*_CELL, *_ENDS), rows_per_salt
+    )
     return found.unionByName(grid.shared_days(join_on(aimed, targets, [*_CELL, "target"])))
 
 

@@ -1,6 +1,6 @@
 """Pages of an ordered table: one at a time, or many differently filtered ones together."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,15 +50,17 @@ def pages_of(
     section: str,
     order: Sequence[Column],
     requests: Mapping[int, tuple[Column, Page]],
+    descending: bool = False,
+    read_sections: Callable[[list], DataFrame] | None = None,
 ) -> DataFrame:
     """For each request id, the given page of the rows that pass its filter.
 
     Returns ``request_id``, ``row_no`` among the matches, their ``total`` and the row's columns.
     An empty page is a single row with ``row_no`` 0.
 
-    ``section`` is a column that never falls along ``order``. Counting the matches per section
-    tells which sections hold a page, and a second read of ``rows`` sorts only those, however deep
-    the page lies.
+    ``section`` is a column that follows ``order``, rising or ``descending``. Counting the matches
+    per section tells which sections hold a page. Only those are read again, by ``read_sections``
+    if it is given, and sorted, however deep the page lies.
     """
     bounds = local_table(
         rows.sparkSession,
@@ -66,18 +68,28 @@ def pages_of(
         columns(request_id=BIGINT, _first=BIGINT, _last=BIGINT),
     )
     passed = F.array(*(F.when(passes, key) for key, (passes, _) in requests.items()))
-    tested = rows.withColumn("request_id", F.explode(passed.cast("array<bigint>")))
-    matches = tested.dropna(subset="request_id")
-
-    counts = checkpoint(matches.groupBy("request_id", section).count())
-    through = F.sum("count").over(Window.partitionBy("request_id").orderBy(section))
-    wanted = (
-        join_on(counts.withColumn("_before", through - F.col("count")), bounds, ["request_id"])
+    is_match = F.coalesce(*(F.when(passes, True) for passes, _ in requests.values()), F.lit(False))
+
+    def matches(some: DataFrame) -> DataFrame:
+        tested = some.where(is_match).withColumn(
+            "request_id", F.explode(passed.cast("array<bigint>"))
+        )
+        return tested.dropna(subset="request_id")
+
+    counts = checkpoint(matches(rows).groupBy("request_id", section).count())
+    along = Window.partitionBy("request_id").orderBy(F.desc(section) if descending else section)
+    before = F.sum("count").over(along) - F.col("count")
+    spanned = (
+        join_on(counts.withColumn("_before", before), bounds, ["request_id"])
         .where("_before < _last AND _before + count >= _first")
         .drop("count")
     )
-    # A page spans no more sections than it has rows, which bounds the broadcast.
-    nearby = join_on(matches, F.broadcast(wanted), ["request_id", section])
+    # A page spans no more sections than it has rows, which bounds this list and its broadcast.
+    wanted = spanned.collect()
+    sections = sorted({row[section] for row in wanted})
+    again = read_sections(sections) if read_sections else rows.where(F.col(section).isin(sections))
+    places = F.broadcast(local_table(rows.sparkSession, wanted, spanned.schema))
+    nearby = join_on(matches(again), places, ["request_id", section])
     found = (
         _numbered(nearby, section, order)
         .withColumn("row_no", F.col("_before") + F.col("_place"))
@@ -89,7 +101,7 @@ def pages_of(
         "request_id",
         F.zeroifnull("row_no").alias("row_no"),
         F.zeroifnull("total").alias("total"),
-        *rows.drop(section).columns,
+        *rows.drop(CHUNK).columns,
     )
 
 

@@ -2,7 +2,8 @@
 
 From Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011). Cut a text into
 k + 1 segments: k edits leave one of them intact, and can move it only a little. So texts are
-joined on their segments, and only those that share one are compared in full.
+joined on their segments, and only those that share one are compared in full. Copies of a text,
+such as a placeholder name, are compared once and only then expanded to their ids.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.operators.joins import ROWS_PER_SALT, crowded_keys, salted_join
+from shiftlake.operators.joins import ROWS_PER_SALT, crowded_keys, join_on, large, salted_join
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import INT
 
@@ -25,6 +26,24 @@ def similar_pairs(
     ``rows`` has a unique ``id``. Returns ``id_a`` < ``id_b``, the blocks and ``distance``.
     """
     rows = checkpoint(rows.select("id", "text", *blocks))
+    texts = checkpoint(rows.groupBy("text", *blocks).agg(F.count("*").alias("crowd")))
+    pairs = _similar_texts(texts, blocks, max_edits, rows_per_salt)
+    firsts = rows.withColumnsRenamed({"id": "other_id", "text": "other_text"})
+    half_named, key = join_on(pairs, large(firsts), [*blocks, "other_text"]), [*blocks, "text"]
+    copied = crowded_keys(rows, key, rows_per_salt)
+    named = salted_join(half_named, rows, key, copied, F.col("id"), rows_per_salt)
+    return named.where((F.col("distance") > 0) | (F.col("id") < F.col("other_id"))).select(
+        F.least("id", "other_id").alias("id_a"),
+        F.greatest("id", "other_id").alias("id_b"),
+        *blocks,
+        "distance",
+    )
+
+
+def _similar_texts(
+    texts: DataFrame, blocks: Sequence[str], max_edits: int, rows_per_salt: int
+) -> DataFrame:
+    """Each close pair of different texts once, and each text that has copies with itself."""
     parts = range(max_edits + 1)
     own_places = [(0, part, 0) for part in parts]
     # Some intact segment has at most `part` edits before it, and the remaining ones after it.
@@ -35,18 +54,19 @@ def similar_pairs(
         for shift in range(-part, part + 1)
         if abs(surplus - shift) <= max_edits - part
     ]
-    shorter = _segments(rows, blocks, own_places, len(parts), "shorter")
-    longer = _segments(rows, blocks, places_in_shorter, len(parts), "longer")
+    shorter = _segments(texts, blocks, own_places, len(parts), "shorter")
+    longer = _segments(texts, blocks, places_in_shorter, len(parts), "longer")
 
     keys = [*blocks, *_SIGNATURE]
     crowded = crowded_keys(shorter, keys, rows_per_salt)
-    candidates = salted_join(longer, shorter, keys, crowded, F.col("shorter.id"), rows_per_salt)
-    one_way = (F.col("longer.surplus") > 0) | (F.col("longer.id") > F.col("shorter.id"))
+    candidates = salted_join(longer, shorter, keys, crowded, F.col("shorter.text"), rows_per_salt)
+    one_way = (F.col("longer.surplus") > 0) | (F.col("longer.text") > F.col("shorter.text"))
+    has_copies = (F.col("longer.text") == F.col("shorter.text")) & (F.col("longer.crowd") > 1)
     return (
-        candidates.where(one_way)
+        candidates.where(one_way | has_copies)
         .select(
-            F.least("longer.id", "shorter.id").alias("id_a"),
-            F.greatest("longer.id", "shorter.id").alias("id_b"),
+            F.col("longer.text").alias("text"),
+            F.col("shorter.text").alias("other_text"),
             *blocks,
             F.levenshtein("longer.text", "shorter.text", max_edits).alias("distance"),
         )
@@ -76,6 +96,6 @@ def _segments(
             length.alias("length"),
             "part",
             F.substring("text", offset + 1, end - start).alias("segment"),
-            F.struct("id", "text", "surplus").alias(side),
+            F.struct("text", "crowd", "surplus").alias(side),
         )
     )

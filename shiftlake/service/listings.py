@@ -104,16 +104,23 @@ def answer_employee_listings(employees: DataFrame, requests: DataFrame) -> DataF
     )
 
 
-def answer_timesheet_listings(punches: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requested page of each saved punch listing; see ``pages_of`` for the columns."""
+def answer_timesheet_listings(
+    punches: DataFrame, requests: DataFrame, punches_on: Callable[[list], DataFrame] | None = None
+) -> DataFrame:
+    """The requested page of each saved punch listing; see ``pages_of`` for the columns.
+
+    ``punches_on`` reads the punches of given work dates, if there is a better way than a filter.
+    """
     return _answer(
-        punches.withColumn("_days_back", -F.unix_date("punch_apply_date")),
-        "_days_back",
+        punches,
+        "punch_apply_date",
         _newest_first(),
         requests,
         lambda asked: timesheet_filter(
             asked.client_employee_id, asked.start_date, asked.end_date, asked.department_text
         ),
+        descending=True,
+        read_sections=punches_on,
     )
 
 
@@ -123,13 +130,14 @@ def _answer(
     order: Sequence[Column],
     requests: DataFrame,
     filter_of: Callable[[Row], Column],
+    **reading,
 ) -> DataFrame:
     """Requests for a page out of bounds are rejected, and get no row."""
     valid = with_page_defaults(requests).where("is_valid_page").toLocalIterator()
     answers = []
     for some in batched(valid, LISTINGS_PER_PASS):
         pages = {row.request_id: (filter_of(row), Page(row.page_no, row.page_size)) for row in some}
-        answers.append(pages_of(rows, section, order, pages))
+        answers.append(pages_of(rows, section, order, pages, **reading))
     return union_all(answers or [pages_of(rows.limit(0), section, order, {})])
 
 

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlake.operators.asof import as_of_join
-from shiftlake.operators.joins import join_on, large
+from shiftlake.operators.joins import join_on, large, measured
+from shiftlake.operators.merge import union_all
 from shiftlake.operators.paging import with_page_defaults
 from shiftlake.operators.running import in_order, running_count
+from shiftlake.runtime import checkpoint
 from shiftlake.schemas import BIGINT, EMPLOYEE_ID, PUNCH_KEY
 
 
@@ -33,11 +34,10 @@ def employee_timesheets(punches: DataFrame, requests: DataFrame) -> DataFrame:
 
     The keys of each employee's punches are numbered once. A date range is then a range of numbers
     and a page at most a page of them, so a request meets only the punches that it returns. Joining
-    on the id alone would multiply the requests for a shared badge by all of its punches.
+    on the id alone would multiply the requests for a shared badge by all of its punches. Whole
+    rows are fetched last, for the keys on the pages. ``punches`` need only hold those asked about.
     """
-    ids = requests.select(EMPLOYEE_ID).distinct()
-    asked_about = join_on(punches.select(*PUNCH_KEY), ids, [EMPLOYEE_ID], "left_semi")
-    ordered = in_order(asked_about, [EMPLOYEE_ID], ["punch_apply_date", "punch_in_datetime"])
+    ordered = in_order(punches.select(*PUNCH_KEY), [EMPLOYEE_ID], PUNCH_KEY[1:])
     numbered = ordered.scan(number=running_count()).result()
     counts = _counts_at_bounds(ordered.rows, requests)
 
@@ -56,9 +56,10 @@ def employee_timesheets(punches: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("row_no", F.explode_outer(F.when(skipped < F.col("total"), page)))
         .withColumn("number", F.col("through_end") + 1 - F.col("row_no"))
     )
-    located = join_on(wanted, large(numbered), [EMPLOYEE_ID, "number"], "left")
-    whole = punches.select(*PUNCH_KEY, F.struct("*").alias("punch"))
-    return join_on(located, large(whole), PUNCH_KEY[::-1], "left").select(
+    located = checkpoint(join_on(wanted, large(numbered), [EMPLOYEE_ID, "number"], "left"))
+    on_pages = join_on(punches, measured(located.select(*PUNCH_KEY)), PUNCH_KEY, "left_semi")
+    whole = on_pages.select(*PUNCH_KEY, F.struct("*").alias("punch"))
+    return join_on(located, large(whole), PUNCH_KEY, "left").select(
         "request_id", F.zeroifnull("row_no").alias("row_no"), "status", "total", "punch.*"
     )
 
@@ -68,11 +69,6 @@ def _counts_at_bounds(punches: DataFrame, requests: DataFrame) -> DataFrame:
 
     Requests about someone without punches have no row.
     """
-    # One row per employee and date, so the calendar bounds the window.
-    so_far = Window.partitionBy(EMPLOYEE_ID).orderBy("punch_apply_date")
-    days = punches.groupBy(EMPLOYEE_ID, "punch_apply_date").agg(
-        F.sum(F.count("*")).over(so_far).alias("punches")
-    )
     # The end of time is a bound too, so that a range before all of someone's punches has a row.
     end_of_time = F.lit(date.max.isoformat()).cast("date")
     bounds = requests.select(
@@ -81,11 +77,16 @@ def _counts_at_bounds(punches: DataFrame, requests: DataFrame) -> DataFrame:
         F.date_sub("start_date", 1).alias("before_start"),
         F.coalesce("end_date", end_of_time).alias("through_end"),
         end_of_time.alias("ever"),
-    ).unpivot(["request_id", EMPLOYEE_ID], None, "bound", "day")
-    counted = as_of_join(bounds, days, [EMPLOYEE_ID], "day", "punch_apply_date")
-    return counted.groupBy("request_id").agg(
+    ).unpivot(["request_id", EMPLOYEE_ID], None, "bound", "punch_apply_date")
+    # One row per employee and date, so the calendar bounds the window.
+    day, so_far = PUNCH_KEY[:2], Window.partitionBy(EMPLOYEE_ID).orderBy("punch_apply_date")
+    days = union_all([punches, bounds]).groupBy(*day).agg(
+        F.sum(F.count("punch_in_datetime")).over(so_far).alias("punches")
+    )
+    counted = join_on(bounds, large(days), day, nulls_match=True).groupBy("request_id").agg(
         *(
-            F.max(F.when(F.col("bound") == name, F.col("punches")).otherwise(0)).alias(name)
-            for name in ("before_start", "through_end")
+            F.max(F.when(F.col("bound") == name, F.col("punches"))).alias(name)
+            for name in ("before_start", "through_end", "ever")
         )
     )
+    return counted.where(F.col("ever") > 0).drop("ever")

@@ -17,8 +17,8 @@ def list_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page and total of each saved punch listing."""
     requests = _requests(spark, data_dir, "list_requests", "timesheets")
-    punches = open_layers(spark, data_dir).reusable("stg_timesheets")
-    return listings.answer_timesheet_listings(punches, requests)
+    layers = open_layers(spark, data_dir)
+    return listings.answer_timesheet_listings(layers.stg_timesheets(), requests, layers.punches_on)
 
 
 def lookup_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def lookup_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of one employee's punches that each request asks for."""
     requests = _requests(spark, data_dir, "lookup_requests", "timesheets")
-    punches = open_layers(spark, data_dir).reusable("stg_timesheets")
+    punches = open_layers(spark, data_dir).punches_of(requests)
     return lookups.employee_timesheets(punches, requests)
 
 

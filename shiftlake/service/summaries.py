@@ -2,15 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.functions.punches import total_hours
-from shiftlake.operators.joins import join_on
-from shiftlake.schemas import EMPLOYEE_ID
+from shiftlake.operators.joins import crowded_keys, join_on, salted_join
+from shiftlake.operators.merge import union_all
+from shiftlake.schemas import EMPLOYEE_ID, TOTAL_HOURS
 from shiftlake.service.listings import timesheet_filter
 
 _QUESTION = [EMPLOYEE_ID, "start_date", "end_date"]
+# Each start date meets all of an employee's days, so few of them make a task's worth of work.
+STARTS_PER_SALT = 8
 
 
 def timesheet_summary(
@@ -37,44 +40,50 @@ def answer_summary_requests(punches: DataFrame, requests: DataFrame) -> DataFram
     """The summary for each request's own employee and date range; ``is_found`` if it has punches.
 
     Distinct departments are made additive: a department counts on the first day that it appears
-    from the start date on, which is when its previous day lies before that date. Requests and
-    punches are both reduced to distinct dates before they meet, first by start and then by end.
-    So the work per employee is bounded by the calendar, not by punches times requests.
+    from the start date on, which is when its previous day lies before that date. So each distinct
+    start date gets running totals over the employee's days, and a request reads them off at its
+    end date. The calendar bounds that work, and a much-asked badge is salted over many tasks.
     """
-    day, start, end = F.col("punch_apply_date"), F.col("start_date"), F.col("end_date")
-    is_first_visit = F.col("previous_day").isNull() | (F.col("previous_day") < start)
-    days_from_start = (
-        join_on(_day_totals(punches), requests.select(*_QUESTION[:2]).distinct(), [EMPLOYEE_ID])
-        .where(start.isNull() | (day >= start))
-        .groupBy(EMPLOYEE_ID, start, day)
-        .agg(
-            F.sum("punches").alias("punches"),
-            total_hours("hours").alias("hours"),
-            F.sum(F.when(is_first_visit, F.col("departments")).otherwise(0)).alias("departments"),
-        )
+    day, questions = F.col("punch_apply_date"), requests.select(*_QUESTION).distinct()
+    readings = questions.withColumn("punch_apply_date", F.col("end_date"))
+    is_reading = F.col("punches").isNull()
+    so_far = Window.partitionBy(*_QUESTION[:2]).orderBy(day.asc_nulls_last(), is_reading)
+    summary = F.struct(
+        F.sum("punches").over(so_far).alias("total_records"),
+        F.sum("hours").over(so_far).cast(TOTAL_HOURS).alias("total_hours_worked"),
+        F.min(F.when(~is_reading, day)).over(so_far).alias("first_punch_date"),
+        F.max(F.when(~is_reading, day)).over(so_far).alias("last_punch_date"),
+        F.sum("departments").over(so_far).alias("unique_departments"),
     )
-    questions = requests.select(*_QUESTION).distinct()
     answers = (
-        join_on(days_from_start, questions, _QUESTION[:2], nulls_match=True)
-        .where(end.isNull() | (day <= end))
-        .groupBy(*_QUESTION)
-        .agg(
-            F.struct(
-                F.sum("punches").alias("total_records"),
-                total_hours("hours").alias("total_hours_worked"),
-                F.min(day).alias("first_punch_date"),
-                F.max(day).alias("last_punch_date"),
-                F.sum("departments").alias("unique_departments"),
-            ).alias("summary")
-        )
+        union_all([days_from_starts(punches, requests), readings])
+        .withColumn("summary", summary)
+        .where(is_reading & (F.col("summary.total_records") > 0))
+        .select(*_QUESTION, "summary")
     )
     return join_on(requests, answers, _QUESTION, "left", nulls_match=True).select(
         "request_id", EMPLOYEE_ID, F.col("summary").isNotNull().alias("is_found"), "summary.*"
     )
 
 
+def days_from_starts(punches: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each requested start date, the employee's days from then on and their new departments."""
+    starts, start = requests.select(*_QUESTION[:2]).distinct(), F.col("start_date")
+    crowded = crowded_keys(starts, [EMPLOYEE_ID], STARTS_PER_SALT)
+    met = salted_join(_day_totals(punches), starts, [EMPLOYEE_ID], crowded, start, STARTS_PER_SALT)
+
+    def add_if_first(total: Column, visits: Column) -> Column:
+        is_first = visits["previous_day"].isNull() | (visits["previous_day"] < start)
+        return total + F.when(is_first, visits["departments"]).otherwise(0)
+
+    first_visits = F.aggregate("visits", F.lit(0).cast("bigint"), add_if_first)
+    return met.where(start.isNull() | (F.col("punch_apply_date") >= start)).select(
+        *_QUESTION[:2], "punch_apply_date", "punches", "hours", first_visits.alias("departments")
+    )
+
+
 def _day_totals(punches: DataFrame) -> DataFrame:
-    """Totals per employee, work date and the previous date worked in the same department."""
+    """Totals per employee and date. ``visits`` counts its departments by their previous day."""
     visits = Window.partitionBy(EMPLOYEE_ID, "department_name").orderBy("punch_apply_date")
     return (
         punches.groupBy(EMPLOYEE_ID, "department_name", "punch_apply_date")
@@ -86,4 +95,10 @@ def _day_totals(punches: DataFrame) -> DataFrame:
             total_hours("hours").alias("hours"),
             F.count("department_name").alias("departments"),
         )
+        .groupBy(EMPLOYEE_ID, "punch_apply_date")
+        .agg(
+            F.sum("punches").alias("punches"),
+            total_hours("hours").alias("hours"),
+            F.collect_list(F.struct("previous_day", "departments")).alias("visits"),
+        )
     )

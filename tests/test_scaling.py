@@ -1,20 +1,24 @@
 """What must hold for the jobs to survive hot keys and large tables."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from shiftlake.audits import buddy_punching
 from shiftlake.audits.buddy_punching import buddy_punch_pairs
 from shiftlake.models.timesheets import stg_timesheets
 from shiftlake.operators import joins
 from shiftlake.operators.paging import Page
 from shiftlake.plain_sql import plain_sql
 from shiftlake.runtime import checkpoint
-from shiftlake.service.listings import list_timesheets
+from shiftlake.schemas import LIST_REQUESTS, LOOKUP_REQUESTS, STG_TIMESHEETS
+from shiftlake.service import summaries
+from shiftlake.service.listings import answer_timesheet_listings, list_timesheets
 from shiftlake.sources import tables
-from shiftlake.sources.layers import DerivedLayers, spread
-from tests.building import TINY_PARTITIONS, settings
+from shiftlake.sources.layers import DerivedLayers, StoredLayers, spread
+from tests.building import TINY_PARTITIONS, settings, table
 from tests.comparing import assert_matches_sql
 
 # The thresholds of adaptive execution, scaled down to a few thousand rows.
@@ -91,3 +95,68 @@ def test_setting_crowded_days_aside_loses_no_buddy_pair(request, spark, data, cr
     pairs = buddy_punch_pairs(punches, crowded_above=crowded_above)
     assert not pairs.isEmpty()
     assert_matches_sql(pairs, plain_sql("buddy_punch_pairs"), data_dir)
+
+
+def test_paged_reads_take_only_the_wanted_days_and_ids(
+    spark, awkward_dir, warehouse, executed_plan
+):
+    warehouse.replace_periods(
+        tables.STG_TIMESHEETS, DerivedLayers(spark, awkward_dir).stg_timesheets()
+    )
+    layers, read_again = StoredLayers(warehouse), []
+    asked = table(
+        spark, LIST_REQUESTS, [{"request_id": 1, "client_employee_id": "007", "page_size": 1}]
+    )
+
+    def punches_on(days):
+        read_again.extend(days)
+        return layers.punches_on(days)
+
+    [answer] = answer_timesheet_listings(layers.stg_timesheets(), asked, punches_on).collect()
+    assert read_again == [answer.punch_apply_date]
+    opened = layers.punches_on(read_again)
+    assert "work_day" in executed_plan(opened).partition("PartitionFilters")[2].splitlines()[0]
+    plan = executed_plan(layers.punches_of(asked))
+    assert "BroadcastHashJoin LeftSemi" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+@pytest.fixture
+def largest_shares(monkeypatch, tiny_partitions):
+    """For each salted join of two modules, the share of its output that one task makes."""
+    shares = []
+
+    def watched(*arguments):
+        joined = joins.salted_join(*arguments)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    for module in (summaries, buddy_punching):
+        monkeypatch.setattr(module, "salted_join", watched)
+    return shares
+
+
+def test_two_shared_badges_are_spread_over_the_tasks(spark, largest_shares):
+    def clocked(badge: str, day: int, minute: int) -> dict:
+        moment = datetime(2025, 3, 1) + timedelta(days=day, minutes=minute)
+        times = dict.fromkeys(["punch_in_datetime", "punch_out_datetime"], moment)
+        return {
+            "client_employee_id": badge,
+            "department_id": "1",
+            "punch_apply_date": moment.date(),
+            **times,
+        }
+
+    rows = [
+        clocked(badge, day, minute) for badge in "ab" for day in range(30) for minute in range(20)
+    ]
+    punches = table(spark, STG_TIMESHEETS, rows)
+    starts = [date(2024, 6, 1) + timedelta(days) for days in range(300)]
+    asked = table(
+        spark,
+        LOOKUP_REQUESTS,
+        [{"client_employee_id": b, "start_date": s} for b in "ab" for s in starts],
+    )
+    assert summaries.answer_summary_requests(punches, asked).where("is_found").count() == 600
+    assert buddy_punch_pairs(punches, crowded_above=1).first().shared_days == 30
+    assert len(largest_shares) == 3 and max(largest_shares) < 0.3
