@@ -72,12 +72,14 @@ def pay_code_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def punch_comment_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons given at the clock, and how often each goes with being off schedule."""
-    return clock_entries.punch_comment_reasons(open_layers(spark, data_dir).stg_timesheets())
+    layers = open_layers(spark, data_dir)
+    return clock_entries.punch_comment_reasons(layers.stg_timesheets(), layers.policy.grace)
 
 
 def approx_arrival_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how early or late people clock in, per department, to judge the grace period."""
-    return clock_entries.approx_arrival_quantiles(open_layers(spark, data_dir).stg_timesheets())
+    layers = open_layers(spark, data_dir)
+    return clock_entries.approx_arrival_quantiles(layers.stg_timesheets(), layers.policy.grace)
 
 
 def staffing_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

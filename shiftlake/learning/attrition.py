@@ -9,11 +9,14 @@ from shiftlake.functions.employment import is_early_attrition, is_rehired
 from shiftlake.learning.logistic import fit_risk_model
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import EMPLOYEE_ID
+from shiftlake.settings import EARLY_ATTRITION_DAYS
 
 PRIOR_STRENGTH = 5.0
 
 
-def predict_early_attrition(staged: DataFrame, train_before: date, known_before: date) -> DataFrame:
+def predict_early_attrition(
+    staged: DataFrame, train_before: date, known_before: date, days: int = EARLY_ATTRITION_DAYS
+) -> DataFrame:
     """Learn from those hired before ``train_before``, and give every later hire a ``risk``.
 
     Nothing about leaving goes into the features. ``left_early`` is the real outcome, to judge the
@@ -24,7 +27,7 @@ def predict_early_attrition(staged: DataFrame, train_before: date, known_before:
         staged.dropna(subset=[EMPLOYEE_ID, "recent_hire_date"]).select(
             EMPLOYEE_ID,
             hired,
-            is_early_attrition(hired, F.col("term_date")).alias("left_early"),
+            is_early_attrition(hired, F.col("term_date"), days).alias("left_early"),
             *(value.alias(name) for name, value in features.items()),
         )
     )

@@ -5,7 +5,7 @@ rates are tables that are joined in, which keeps the model itself small for any
 A training row's rates come from other weeks than its own, or they would give away its label.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from shiftlake.learning.logistic import fit_risk_model
 from shiftlake.operators.joins import join_on, measured
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
+from shiftlake.settings import GRACE
 
 FOLDS = 5
 PRIOR_STRENGTH = 20.0
@@ -24,14 +25,16 @@ _HABITS = {"own_habit": (EMPLOYEE_ID, 6), "department_habit": ("department_name"
 _SHIFT = ("weekday", "part_of_day", "is_away")
 
 
-def predict_late_arrival(punches: DataFrame, train_before: date) -> DataFrame:
+def predict_late_arrival(
+    punches: DataFrame, train_before: date, grace: timedelta = GRACE
+) -> DataFrame:
     """Learn from scheduled punches before ``train_before``, and give all later ones a ``risk``."""
     day = F.col("punch_apply_date")
     shifts = checkpoint(
         punches.where(F.col("scheduled_start_datetime").isNotNull()).select(
             *PUNCH_KEY,
             "department_name",
-            is_late_arrival().alias("is_late"),
+            is_late_arrival(grace).alias("is_late"),
             F.when(day < train_before, F.pmod(F.floor(F.unix_date(day) / 7), FOLDS)).alias("fold"),
             F.weekday(day).cast("string").alias("weekday"),
             F.floor(F.hour("scheduled_start_datetime") / 6).cast("string").alias("part_of_day"),

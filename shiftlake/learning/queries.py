@@ -21,15 +21,17 @@ def predict_early_attrition(
     spark: SparkSession, data_dir: str, cutoff: date = HIRE_CUTOFF
 ) -> DataFrame:
     """Each later hire's risk of leaving within 180 days."""
-    staged = open_layers(spark, data_dir).stg_employees()
-    return attrition.predict_early_attrition(staged, cutoff, cutoff + HIRE_REVIEW_SPAN)
+    layers = open_layers(spark, data_dir)
+    staged, days = layers.stg_employees(), layers.policy.early_attrition_days
+    return attrition.predict_early_attrition(staged, cutoff, cutoff + HIRE_REVIEW_SPAN, days)
 
 
 def predict_late_arrival(
     spark: SparkSession, data_dir: str, cutoff: date = PUNCH_CUTOFF
 ) -> DataFrame:
     """Each later scheduled shift's risk of starting late."""
-    return lateness.predict_late_arrival(open_layers(spark, data_dir).stg_timesheets(), cutoff)
+    layers = open_layers(spark, data_dir)
+    return lateness.predict_late_arrival(layers.stg_timesheets(), cutoff, layers.policy.grace)
 
 
 def forecast_department_hours(

@@ -12,30 +12,30 @@ from shiftlake.models import employees, timesheets
 from shiftlake.models.attendance import with_exclusion
 from shiftlake.plans import gold, silver
 from shiftlake.runtime import checkpoint, run_together
-from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
+from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY, PUNCH_LISTS
 from shiftlake.settings import DEFAULT_AS_OF
 from shiftlake.sources import tables
-from shiftlake.sources.layers import open_layers, spread
-from shiftlake.sources.warehouse import Warehouse
+from shiftlake.sources.layers import open_layers, open_trial, spread
 
 
 def parse_timesheet_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw punch with typed hours, dates, times and lists."""
-    return timesheets.parse_timesheets(spread(open_layers(spark, data_dir).bronze_timesheets()))
+    layers = open_layers(spark, data_dir)
+    return timesheets.parse_timesheets(spread(layers.bronze_timesheets()), layers.policy)
 
 
 def timesheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw punches that cannot enter silver, each with its reason."""
-    layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
+    layers, warehouse = open_trial(spark, data_dir)
     punches = spread(layers.bronze_timesheets())
-    rejects = timesheets.timesheet_rejects(punches, layers.bronze_employees())
+    rejects = timesheets.timesheet_rejects(punches, layers.bronze_employees(), layers.policy)
     warehouse.write_batch(tables.TIMESHEET_REJECTS, 1, rejects)
     return warehouse.read(tables.TIMESHEET_REJECTS)
 
 
 def employee_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw employee rows with an unreadable date, number or flag."""
-    layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
+    layers, warehouse = open_trial(spark, data_dir)
     rejects = employees.employee_rejects(layers.bronze_employees())
     warehouse.write_batch(tables.EMPLOYEE_REJECTS, 1, rejects)
     return warehouse.read(tables.EMPLOYEE_REJECTS)
@@ -43,14 +43,14 @@ def employee_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest readable row of each employee, and the rejected rows."""
-    layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
+    layers, warehouse = open_trial(spark, data_dir)
     silver.refresh_stg_employees(warehouse, layers.bronze_employees())
     return warehouse.read(tables.STG_EMPLOYEES)
 
 
 def stg_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest valid version of each punch, and the rejected rows."""
-    layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
+    layers, warehouse = open_trial(spark, data_dir)
     punches = spread(layers.bronze_timesheets())
     silver.refresh_stg_timesheets(warehouse, punches, layers.bronze_employees())
     return warehouse.read(tables.STG_TIMESHEETS)
@@ -58,19 +58,20 @@ def stg_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_employees(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Store the employee dimension, with tenure up to ``as_of``."""
-    layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
-    dimension = employees.dim_employees(layers.stg_employees(), as_of)
+    layers, warehouse = open_trial(spark, data_dir)
+    dimension = employees.dim_employees(
+        layers.stg_employees(), as_of, layers.policy.early_attrition_days
+    )
     warehouse.overwrite(tables.DIM_EMPLOYEES, dimension)
     return warehouse.read(tables.DIM_EMPLOYEES)
 
 
 def fact_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily attendance per employee and department, and list the punches it leaves out."""
-    layers, warehouse = open_layers(spark, data_dir), Warehouse.in_shared_folder(spark)
-    unused = ("pay_code", "punch_in_comment", "punch_out_comment")
+    layers, warehouse = open_trial(spark, data_dir)
     punches, ids = run_together(
         spark,
-        lambda: checkpoint(layers.stg_timesheets().drop(*unused)),
+        lambda: checkpoint(layers.stg_timesheets().drop(*PUNCH_LISTS)),
         lambda: checkpoint(layers.dim_employees().select(EMPLOYEE_ID)),
     )
     gold.build_fact_attendance(warehouse, punches, ids, layers.dim_date())

@@ -11,7 +11,7 @@ from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import keep_latest
 from shiftlake.operators.projection import with_column_once
 from shiftlake.schemas import BRONZE_TIMESHEETS, EMPLOYEE_ID, PUNCH_KEY, STG_TIMESHEETS
-from shiftlake.settings import TIME_SEPARATORS
+from shiftlake.settings import DEFAULT_POLICY, Policy
 
 BAD_VALUE = "bad_value"
 UNKNOWN_EMPLOYEE = "unknown_employee"
@@ -24,40 +24,62 @@ _REQUIRED = ("punch_apply_date", *_PUNCH_TIMES)
 _PARSED = ("hours_worked", *_REQUIRED, *_SCHEDULE_TIMES)
 
 
-def parse_timesheets(bronze: DataFrame, separators: str = TIME_SEPARATORS) -> DataFrame:
+def parse_timesheets(bronze: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every raw punch with typed values; what cannot be read is null."""
-    return _with_parsed(bronze, separators).select(*_typed_columns())
+    return _with_parsed(bronze, policy.time_separators).select(*_typed_columns())
+
+
+def known_badges(employees: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each id that a punch may carry, with its ``owner`` among the raw ``employees``."""
+    ids, owner = employees.select(F.col(EMPLOYEE_ID).alias("owner")).distinct(), F.col("owner")
+    if not policy.restore_leading_zeros:
+        return ids.select(owner.alias(EMPLOYEE_ID), owner)
+    zeros = F.length(F.regexp_extract(owner, r"\A(0*)[0-9]++\z", 1))
+    spellings = F.transform(F.sequence(F.lit(0), zeros), lambda lost: F.substr(owner, lost + 1))
+    exact = F.max(F.when(owner == F.col(EMPLOYEE_ID), owner))
+    return (
+        ids.withColumn(EMPLOYEE_ID, F.explode(spellings))
+        .groupBy(EMPLOYEE_ID)
+        .agg(F.coalesce(exact, F.when(F.count("*") == 1, F.max(owner))).alias("owner"))
+        .dropna(subset="owner")
+    )
 
 
 def valid_punches(
-    bronze: DataFrame, employees: DataFrame, separators: str = TIME_SEPARATORS, strict: bool = False
+    bronze: DataFrame, employees: DataFrame, policy: Policy = DEFAULT_POLICY, strict: bool = False
 ) -> DataFrame:
     """Every version of every punch that may enter silver, typed.
 
     With ``strict``, impossible hours or schedule times fail the job instead of being left out.
     """
-    fault = _fault(separators)
+    fault = _fault(policy.time_separators)
     if strict:
         complaint = F.format_string("impossible hours or schedule in %s", "source_file")
         fault = F.when(fault == BAD_VALUE, F.raise_error(complaint)).otherwise(fault)
-    known = join_on(bronze, _employee_ids(employees), [EMPLOYEE_ID], "left_semi")
-    return _with_parsed(known, separators).where(fault.isNull()).select(*_typed_columns())
+    known = join_on(bronze, known_badges(employees, policy), [EMPLOYEE_ID])
+    parsed = _with_parsed(known.withColumn(EMPLOYEE_ID, F.col("owner")), policy.time_separators)
+    return parsed.where(fault.isNull()).select(*_typed_columns())
+
+
+def latest_punches(versions: DataFrame) -> DataFrame:
+    """The latest version of each punch."""
+    # The punch-in leads the key because it is nearly unique, which keeps sorting cheap.
+    return keep_latest(versions, PUNCH_KEY[::-1])
 
 
 def stg_timesheets(
-    bronze: DataFrame, employees: DataFrame, separators: str = TIME_SEPARATORS, strict: bool = False
+    bronze: DataFrame, employees: DataFrame, policy: Policy = DEFAULT_POLICY, strict: bool = False
 ) -> DataFrame:
     """The latest valid version of each punch of a known employee.
 
     Invalid rows go first, so a broken correction never displaces a good punch. Punches without
     hours or schedule stay, as do those that end before they start.
     """
-    # The punch-in leads the key because it is nearly unique, which keeps sorting cheap.
-    return keep_latest(valid_punches(bronze, employees, separators, strict), PUNCH_KEY[::-1])
+    return latest_punches(valid_punches(bronze, employees, policy, strict))
 
 
 def timesheet_rejects(
-    bronze: DataFrame, employees: DataFrame, separators: str = TIME_SEPARATORS
+    bronze: DataFrame, employees: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The raw punches that cannot enter silver, with the first ``reason`` that applies.
 
@@ -65,14 +87,31 @@ def timesheet_rejects(
     punch-out is missing. 'unparsed_punch': one of them is unreadable. 'bad_value': hours or a
     schedule time have the right shape but an impossible value.
     """
-    ids = _employee_ids(employees).withColumn("_is_known", F.lit(True))
-    judged = _with_parsed(join_on(bronze, ids, [EMPLOYEE_ID], "left"), separators)
-    reason = F.when(F.col("_is_known").isNull(), UNKNOWN_EMPLOYEE).otherwise(_fault(separators))
-    return judged.where(reason.isNotNull()).select(*BRONZE_TIMESHEETS.names, reason.alias("reason"))
+    return rejected(judge_punches(bronze, employees, policy))
+
+
+def judge_punches(
+    bronze: DataFrame, employees: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Parse and judge each raw punch once, for ``accepted`` and ``rejected`` to share."""
+    badged = join_on(bronze, known_badges(employees, policy), [EMPLOYEE_ID], "left")
+    fault = _fault(policy.time_separators)
+    reason = F.when(F.col("owner").isNull(), UNKNOWN_EMPLOYEE).otherwise(fault)
+    as_sent = F.when(F.col("reason").isNotNull(), F.struct(*BRONZE_TIMESHEETS.names))
+    return (
+        _with_parsed(badged, policy.time_separators)
+        .withColumn("reason", reason)
+        .withColumns({"as_sent": as_sent, EMPLOYEE_ID: F.col("owner")})
+        .select(*_typed_columns(), "reason", "as_sent")
+    )
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNull()).select(*STG_TIMESHEETS.names)
 
 
-def _employee_ids(employees: DataFrame) -> DataFrame:
-    return employees.select(EMPLOYEE_ID).distinct()
+def rejected(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).select("as_sent.*", "reason")
 
 
 def _with_parsed(bronze: DataFrame, separators: str) -> DataFrame:

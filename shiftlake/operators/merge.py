@@ -55,10 +55,12 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def with_merge_action(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``after`` with what a refresh did to each row: 'inserted', 'replaced' or 'kept'."""
-    lineage = F.struct(*LINEAGE)
-    earlier = F.col("_earlier")
-    action = F.when(earlier.isNull(), "inserted").when(earlier == lineage, "kept")
-    old_lineage = large(before.select(*keys, lineage.alias("_earlier")))
-    compared = join_on(after, old_lineage, keys, "left", nulls_match=True)
+    """``after`` with what a refresh did to each row: 'inserted', 'replaced' or 'kept'.
+
+    Rows are compared in the columns that ``before`` has.
+    """
+    values, earlier = F.struct(*before.columns), F.col("_earlier")
+    action = F.when(earlier.isNull(), "inserted").when(earlier == values, "kept")
+    old_values = large(before.select(*keys, values.alias("_earlier")))
+    compared = join_on(after, old_values, keys, "left", nulls_match=True)
     return compared.withColumn("merge_action", action.otherwise("replaced")).drop("_earlier")

@@ -9,9 +9,11 @@ repeated safely, and a request with a recorded outcome is never judged again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import absent_rows, keep_latest
 from shiftlake.plans.gold import upsert_employees
 from shiftlake.runtime import scratch_tables
+from shiftlake.schemas import DIM_EMPLOYEES, EMPLOYEE_ID
 from shiftlake.service.changes import APPLIED, changed_employees, decide_changes
 from shiftlake.sources import tables
 from shiftlake.sources.progress import Progress, read_progress, save_progress
@@ -20,32 +22,35 @@ from shiftlake.sources.warehouse import BATCH, Warehouse
 
 def apply_employee_changes(warehouse: Warehouse, requests: DataFrame) -> None:
     """Validate and apply creates, patches and deletes in the order in which they were asked."""
-    number = warehouse.last_batch(tables.CHANGE_OUTCOMES) + 1
+    warehouse.finish_interrupted_writes()
     finish_pending_changes(warehouse)
+    number = warehouse.last_batch(tables.CHANGE_OUTCOMES) + 1
     employees = warehouse.read(tables.DIM_EMPLOYEES)
+    file_rows = warehouse.read(tables.STG_EMPLOYEES).select(
+        EMPLOYEE_ID, "source_file", F.col("loaded_at").alias("file_loaded_at")
+    )
     with scratch_tables(warehouse.spark) as store:
         decided = store(decide_changes(employees, _undecided(warehouse, requests)))
-        changed = changed_employees(employees, decided)
-        warehouse.write_batch(tables.CHANGED_EMPLOYEES, number, changed)
+        changed = changed_employees(employees, decided, warehouse.policy.early_attrition_days)
+        traced = join_on(changed, file_rows, [EMPLOYEE_ID, "source_file"], "left")
+        warehouse.write_batch(tables.CHANGED_EMPLOYEES, number, traced)
         warehouse.write_batch(tables.CHANGE_OUTCOMES, number, decided)
     finish_pending_changes(warehouse)
 
 
 def finish_pending_changes(warehouse: Warehouse) -> None:
-    """Merge the last committed change set into the dimension, unless that is already done."""
+    """Merge the committed change sets that the dimension lacks: after a rebuild, all of them."""
     committed = warehouse.last_batch(tables.CHANGE_OUTCOMES)
-    if committed > read_progress(warehouse, tables.CHANGED_EMPLOYEES).run:
+    merged = read_progress(warehouse, tables.CHANGED_EMPLOYEES).run
+    if committed > merged:
         rows = warehouse.read(tables.CHANGED_EMPLOYEES, with_batch=True)
-        upsert_employees(warehouse, rows.where(F.col(BATCH) == committed).drop(BATCH))
+        pending = rows.where(F.col(BATCH).between(merged + 1, committed))
+        if committed > merged + 1:
+            pending = keep_latest(pending, [EMPLOYEE_ID], [BATCH])
+        upsert_employees(warehouse, pending.select(*DIM_EMPLOYEES.names))
         save_progress(warehouse, tables.CHANGED_EMPLOYEES, Progress(committed))
 
 
-def discard_pending_changes(warehouse: Warehouse) -> None:
-    """Count every committed change set as merged, for a dimension that is to be built anew."""
-    committed = warehouse.last_batch(tables.CHANGE_OUTCOMES)
-    save_progress(warehouse, tables.CHANGED_EMPLOYEES, Progress(committed))
-
-
 def refused_changes(warehouse: Warehouse) -> DataFrame:
     """Every request that was not applied, with its ``outcome`` and validation ``reasons``."""
     return warehouse.read(tables.CHANGE_OUTCOMES).where(F.col("outcome") != APPLIED)

@@ -3,23 +3,31 @@
 A gold model's progress is the progress that its silver table had when the model last caught up.
 """
 
+import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.functions.dates import date_key, date_of_key
-from shiftlake.models.attendance import daily_attendance, fact_attendance, with_exclusion
+from shiftlake.functions.dates import date_key
+from shiftlake.models.attendance import (
+    OUTSIDE_CALENDAR,
+    daily_attendance,
+    fact_attendance,
+    with_exclusion,
+)
 from shiftlake.models.calendar import date_series, describe_days
 from shiftlake.models.employees import dim_employees
 from shiftlake.operators.joins import join_on
-from shiftlake.operators.merge import absent_rows, upsert
+from shiftlake.operators.merge import absent_rows, union_all, upsert
 from shiftlake.runtime import run_together, scratch_tables
 from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
 from shiftlake.sources import tables
 from shiftlake.sources.progress import Progress, read_progress, save_progress
 from shiftlake.sources.warehouse import BATCH, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def refresh_dim_employees(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild the employees whose silver row has changed, over any edits made to them.
@@ -30,8 +38,10 @@ def refresh_dim_employees(warehouse: Warehouse, as_of: date) -> None:
     available = read_progress(warehouse, tables.STG_EMPLOYEES)
     if done == available:
         return
-    reloaded = _written_between(warehouse, tables.STG_EMPLOYEES, done, available)
+    reloaded = warehouse.read(tables.STG_EMPLOYEES, with_batch=True).where(_is_due(done, available))
     rebuilt = dim_employees(reloaded, as_of, warehouse.policy.early_attrition_days)
+    if done.run == 0 and warehouse.last_batch(tables.CHANGE_OUTCOMES):
+        rebuilt = _not_edited_since(warehouse, rebuilt)
     upsert_employees(warehouse, rebuilt)
     save_progress(warehouse, tables.DIM_EMPLOYEES, available)
 
@@ -70,26 +80,34 @@ def build_fact_attendance(
     )
 
 
-def refresh_fact_attendance(warehouse: Warehouse) -> None:
+def refresh_fact_attendance(warehouse: Warehouse) -> int:
     """Total again only the employee-days that have changed, and list them in refreshed_days.
 
-    Those are the days of newly merged punches, and of punches that were left out until their
-    employee or their date entered a dimension. Both are on record, so silver is not searched.
+    Those are the days of newly merged or withdrawn punches, and of punches that were left out
+    until their employee or their date entered a dimension. All are on record, so silver is not
+    searched. Returns how many punches wait outside the calendar, and warns if any do.
     """
     done = read_progress(warehouse, tables.FACT_ATTENDANCE)
     available = read_progress(warehouse, tables.STG_TIMESHEETS)
     employees, calendar = warehouse.read(tables.DIM_EMPLOYEES), warehouse.read(tables.DIM_DATE)
     if done.run == 0:
         build_fact_attendance(warehouse, warehouse.read(tables.STG_TIMESHEETS), employees, calendar)
+        days = warehouse.read(tables.FACT_ATTENDANCE).select(EMPLOYEE_ID, "date_key")
+        warehouse.overwrite(tables.REFRESHED_DAYS, days.distinct())
     else:
-        touched = _written_between(warehouse, tables.TOUCHED_PUNCHES, done, available)
-        due = touched.union(warehouse.read(tables.UNCOUNTED_PUNCHES).select(*PUNCH_KEY))
         with scratch_tables(warehouse.spark) as store:
-            judged = store(with_exclusion(due, employees, calendar))
-            _total_again(warehouse, judged.where(F.col("reason").isNull()))
-            warehouse.overwrite(tables.UNCOUNTED_PUNCHES, judged.dropna(subset="reason").distinct())
+            judged = store(
+                with_exclusion(_due_punches(warehouse, done, available), employees, calendar)
+            )
+            _total_again(warehouse, judged.where(F.col("is_touched") | F.col("reason").isNull()))
+            uncounted = judged.where(F.col("reason").isNotNull() & ~F.col("is_withdrawn"))
+            warehouse.overwrite(tables.UNCOUNTED_PUNCHES, uncounted)
     if done != available:
         save_progress(warehouse, tables.FACT_ATTENDANCE, available)
+    waiting = warehouse.read(tables.UNCOUNTED_PUNCHES).where(F.col("reason") == OUTSIDE_CALENDAR)
+    if count := waiting.count():
+        _log.warning("%d punches are not counted until the calendar is extended", count)
+    return count
 
 
 def fact_with_refresh_flag(warehouse: Warehouse) -> DataFrame:
@@ -100,30 +118,48 @@ def fact_with_refresh_flag(warehouse: Warehouse) -> DataFrame:
     return fact.fillna({"is_refreshed": False})
 
 
+def _is_due(done: Progress, available: Progress) -> Column:
+    return F.col(BATCH).between(done.run + 1, available.run)
+
+
+def _not_edited_since(warehouse: Warehouse, rebuilt: DataFrame) -> DataFrame:
+    """Leave out the file rows that a recorded edit started from: its result is the later one."""
+    edits = warehouse.read(tables.CHANGED_EMPLOYEES, with_batch=True)
+    bases = edits.where(F.col(BATCH) <= warehouse.last_batch(tables.CHANGE_OUTCOMES)).select(
+        EMPLOYEE_ID, "source_file", F.col("file_loaded_at").alias("loaded_at")
+    )
+    return absent_rows(bases, rebuilt, bases.columns)
+
+
+def _due_punches(warehouse: Warehouse, done: Progress, available: Progress) -> DataFrame:
+    """Each punch that silver has touched since, or that was left out, with its latest state."""
+    touched = warehouse.read(tables.TOUCHED_PUNCHES, with_batch=True).where(
+        _is_due(done, available)
+    )
+    due = union_all([touched, warehouse.read(tables.UNCOUNTED_PUNCHES).select(*PUNCH_KEY)])
+    return due.groupBy(*PUNCH_KEY).agg(
+        (F.count(BATCH) > 0).alias("is_touched"),
+        F.coalesce(F.max_by("is_withdrawn", BATCH), F.lit(False)).alias("is_withdrawn"),
+    )
+
+
 def _total_again(warehouse: Warehouse, changed: DataFrame) -> None:
     """Replace all fact rows of the changed punches' days, so no department's row goes stale."""
     silver, fact = tables.STG_TIMESHEETS, tables.FACT_ATTENDANCE
     keyed = changed.withColumn("date_key", date_key(F.col("punch_apply_date")))
-    _, silver_periods, fact_periods = run_together(
+    days = keyed.select(EMPLOYEE_ID, "date_key")
+    silver_periods, fact_periods = run_together(
         warehouse.spark,
-        lambda: warehouse.overwrite(
-            tables.REFRESHED_DAYS, keyed.select(EMPLOYEE_ID, "date_key").distinct()
-        ),
         lambda: warehouse.periods_of(silver, keyed),
         lambda: warehouse.periods_of(fact, keyed),
     )
-    if not fact_periods:
-        return
-    days = warehouse.read(tables.REFRESHED_DAYS)
-    dated = days.select(EMPLOYEE_ID, date_of_key(F.col("date_key")).alias("punch_apply_date"))
+    counted = changed.where(F.col("reason").isNull()).select(EMPLOYEE_ID, "punch_apply_date")
     stored = warehouse.read_periods(silver, silver_periods)
-    punches = join_on(stored, dated, dated.columns, "left_semi")
-    totals = daily_attendance(punches, warehouse.policy.grace)
-    warehouse.replace_groups(fact, fact_periods, days, totals)
-
-
-def _written_between(
-    warehouse: Warehouse, table: tables.Table, done: Progress, available: Progress
-) -> DataFrame:
-    rows = warehouse.read(table, with_batch=True)
-    return rows.where(F.col(BATCH).between(done.run + 1, available.run)).drop(BATCH)
+    totals = daily_attendance(
+        join_on(stored, counted, counted.columns, "semi"), warehouse.policy.grace
+    )
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.overwrite(tables.REFRESHED_DAYS, days.distinct()),
+        lambda: warehouse.replace_groups(fact, fact_periods, days, totals),
+    )

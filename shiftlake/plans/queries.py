@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 
 from shiftlake.plans import edits, gold
 from shiftlake.service.validation import CREATE, DELETE, PATCH, is_kind
-from shiftlake.settings import CALENDAR_END, CALENDAR_START
 from shiftlake.sources import tables
-from shiftlake.sources.layers import open_layers, read_raw
-from shiftlake.sources.warehouse import Warehouse
+from shiftlake.sources.layers import open_trial, read_raw
 
 
 def dim_date_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar after adding the work dates that it lacks, which are ``is_added``."""
-    warehouse = Warehouse.in_shared_folder(spark)
+    layers, warehouse = open_trial(spark, data_dir)
     gold.refresh_dim_date(warehouse)
-    work_dates = open_layers(spark, data_dir).stg_timesheets().select("punch_apply_date")
+    work_dates = layers.stg_timesheets().select("punch_apply_date")
     gold.extend_calendar(warehouse, work_dates)
-    is_added = ~F.col("date_actual").between(CALENDAR_START, CALENDAR_END)
+    is_added = ~F.col("date_actual").between(
+        layers.policy.calendar_start, layers.policy.calendar_end
+    )
     return warehouse.read(tables.DIM_DATE).withColumn("is_added", is_added)
 
 
@@ -43,8 +43,8 @@ def replay_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dimension_after(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
-    warehouse = Warehouse.in_shared_folder(spark)
-    warehouse.overwrite(tables.DIM_EMPLOYEES, open_layers(spark, data_dir).dim_employees())
+    layers, warehouse = open_trial(spark, data_dir)
+    warehouse.overwrite(tables.DIM_EMPLOYEES, layers.dim_employees())
     requests = read_raw(spark, data_dir, "employee_changes")
     edits.apply_employee_changes(warehouse, requests.where(is_kind(kind)) if kind else requests)
     return warehouse.read(tables.DIM_EMPLOYEES)

@@ -1,7 +1,9 @@
-"""Bring the silver tables up to date from the bronze rows above their load marks.
+"""Bring the silver tables up to date from the raw rows above their load marks.
 
 A run merges by version, so meeting a row twice or out of order does no harm. It logs its rejects
 under its own run number and saves its marks last, so a restart repeats it and doubles nothing.
+
+Raw rows are given by source, or as one table, which then counts as the loaded files.
 """
 
 from functools import partial
@@ -10,116 +12,144 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.models.employees import employee_rejects, readable_employees
-from shiftlake.models.timesheets import UNKNOWN_EMPLOYEE, stg_timesheets, timesheet_rejects
+from shiftlake.models.timesheets import (
+    UNKNOWN_EMPLOYEE,
+    accepted,
+    judge_punches,
+    known_badges,
+    latest_punches,
+    rejected,
+)
 from shiftlake.operators.joins import join_on
-from shiftlake.operators.merge import keep_latest, latest_against
+from shiftlake.operators.merge import keep_latest, latest_against, replace_groups, union_all
 from shiftlake.runtime import run_together, scratch_tables
 from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
 from shiftlake.sources import tables
 from shiftlake.sources.progress import (
     LoadMark,
+    Progress,
     is_above,
     load_mark,
     read_progress,
     rows_above,
     save_progress,
 )
+from shiftlake.sources.raw_rows import Sources, all_rows
 from shiftlake.sources.warehouse import BATCH, Warehouse
 
 EMPLOYEE_SOURCE = tables.BRONZE_EMPLOYEES.name
 TIMESHEET_SOURCE = tables.BRONZE_TIMESHEETS.name
 
 
-def refresh_stg_employees(
-    warehouse: Warehouse, bronze: DataFrame, source: str = EMPLOYEE_SOURCE
-) -> None:
-    """Merge new employee rows by id. ``source`` names the mark that is kept for ``bronze``."""
+def refresh_stg_employees(warehouse: Warehouse, exports: DataFrame | Sources) -> None:
+    """Merge new employee rows by id."""
     before = read_progress(warehouse, tables.STG_EMPLOYEES)
-    new = rows_above(bronze, before.marks.get(source))
-    mark = load_mark(new)
-    if mark is None:
+    unread = _unread(_by_source(exports, EMPLOYEE_SOURCE), before)
+    if not (marks := marks_of(warehouse, unread)):
         return
-    after = before.advanced({source: mark})
-
+    after, new = before.advanced(marks), all_rows(unread)
     # Each row carries the run that wrote it, which tells the dimension what to rebuild.
-    stored = warehouse.read(tables.STG_EMPLOYEES, with_batch=True)
-    fresh = readable_employees(new).withColumn(BATCH, F.lit(after.run))
-    merged = keep_latest(stored.unionByName(fresh), [EMPLOYEE_ID])
+    versions = readable_employees(new).withColumn(BATCH, F.lit(after.run))
     run_together(
         warehouse.spark,
-        lambda: warehouse.overwrite(tables.STG_EMPLOYEES, merged),
+        lambda: _merge_employees(warehouse, versions, after.run),
         lambda: warehouse.write_batch(tables.EMPLOYEE_REJECTS, after.run, employee_rejects(new)),
     )
     save_progress(warehouse, tables.STG_EMPLOYEES, after)
 
 
 def refresh_stg_timesheets(
-    warehouse: Warehouse, bronze: DataFrame, employees: DataFrame, source: str = TIMESHEET_SOURCE
+    warehouse: Warehouse, punches: DataFrame | Sources, employees: DataFrame | Sources
 ) -> None:
     """Merge new punches and corrections, and those that were waiting for a new employee.
 
-    ``employees`` is the whole bronze employee table.
+    ``employees`` are all raw employee rows, old and new.
     """
     before = read_progress(warehouse, tables.STG_TIMESHEETS)
-    known_until = before.marks.get(EMPLOYEE_SOURCE)
-    new = rows_above(bronze, before.marks.get(source))
-    punch_mark, employee_mark = run_together(
-        warehouse.spark,
-        partial(load_mark, new),
-        partial(load_mark, rows_above(employees, known_until)),
-    )
-    if not (punch_mark or employee_mark):
+    employees = _by_source(employees, EMPLOYEE_SOURCE)
+    unread = _unread(_by_source(punches, TIMESHEET_SOURCE), before)
+    if not (marks := marks_of(warehouse, unread | _unread(employees, before))):
         return
-    after = before.advanced({source: punch_mark, EMPLOYEE_SOURCE: employee_mark})
+    after, due = before.advanced(marks), all_rows(unread)
+    if before.run and marks.keys() & employees.keys():
+        due = due.unionByName(_punches_of_newcomers(warehouse, employees, before))
+    with scratch_tables(warehouse.spark) as store:
+        judged = store(judge_punches(due, all_rows(employees), warehouse.policy))
+        run_together(
+            warehouse.spark,
+            lambda: merge_punches(warehouse, accepted(judged), after.run),
+            lambda: warehouse.write_batch(tables.TIMESHEET_REJECTS, after.run, rejected(judged)),
+        )
+    save_progress(warehouse, tables.STG_TIMESHEETS, after)
 
-    due = new.drop(BATCH)
-    if before.run and employee_mark:
-        due = due.unionByName(_punches_of_newcomers(warehouse, employees, known_until, before.run))
-    punches = stg_timesheets(due, employees, warehouse.policy.time_separators)
-    rejects = timesheet_rejects(due, employees, warehouse.policy.time_separators)
+
+def merge_punches(warehouse: Warehouse, versions: DataFrame, run: int) -> None:
+    """Upsert versions of punches, read from a stored table, and log their keys for the fact."""
+    table = tables.STG_TIMESHEETS
+    if run == 1:
+        warehouse.replace_periods(table, latest_punches(versions))
+        return
+    keys = versions.select(*PUNCH_KEY)
+
+    def upsert() -> None:
+        periods = warehouse.periods_of(table, keys)
+        winners = latest_against(warehouse.read_periods(table, periods), versions, PUNCH_KEY)
+        warehouse.replace_groups(table, periods, keys, winners)
+
+    touched = keys.withColumn("is_withdrawn", F.lit(False))
     run_together(
         warehouse.spark,
-        lambda: _merge_punches(warehouse, punches, after.run),
-        lambda: warehouse.write_batch(tables.TIMESHEET_REJECTS, after.run, rejects),
+        upsert,
+        partial(warehouse.write_batch, tables.TOUCHED_PUNCHES, run, touched),
     )
-    save_progress(warehouse, tables.STG_TIMESHEETS, after)
 
 
 def quarantined_punches(warehouse: Warehouse, employees: DataFrame) -> DataFrame:
     """The logged rejects that still stand, leaving out those whose employee has arrived since."""
-    arrived = employees.select(EMPLOYEE_ID, F.lit(UNKNOWN_EMPLOYEE).alias("reason"))
+    badges = known_badges(employees, warehouse.policy)
+    arrived = badges.select(EMPLOYEE_ID, F.lit(UNKNOWN_EMPLOYEE).alias("reason"))
     return join_on(warehouse.read(tables.TIMESHEET_REJECTS), arrived, arrived.columns, "left_anti")
 
 
-def _punches_of_newcomers(
-    warehouse: Warehouse, employees: DataFrame, known_until: LoadMark | None, last_run: int
-) -> DataFrame:
-    """The earlier raw punches of ids that first appear above the mark.
+def marks_of(warehouse: Warehouse, sources: Sources) -> dict[str, LoadMark]:
+    """The marks that reading the sources earns; those without rows earn none."""
+    marks = run_together(warehouse.spark, *(partial(load_mark, rows) for rows in sources.values()))
+    return {name: mark for name, mark in zip(sources, marks) if mark}
 
-    All of them were rejected as unknown, so the reject log has them and bronze is not searched.
-    """
-    is_new = F.every(is_above(employees, known_until))
-    ids = employees.groupBy(EMPLOYEE_ID).agg(is_new.alias("is_new"))
-    waiting = warehouse.read(tables.TIMESHEET_REJECTS, with_batch=True).where(
-        (F.col("reason") == UNKNOWN_EMPLOYEE) & (F.col(BATCH) <= last_run)
-    )
-    return join_on(waiting, ids.where("is_new"), [EMPLOYEE_ID], "left_semi").drop("reason", BATCH)
 
+def _by_source(rows: DataFrame | Sources, default_name: str) -> Sources:
+    return {default_name: rows} if isinstance(rows, DataFrame) else rows
 
-def _merge_punches(warehouse: Warehouse, punches: DataFrame, run: int) -> None:
-    """Upsert punches into the periods they fall in, and log their keys for the fact."""
-    table = tables.STG_TIMESHEETS
+
+def _unread(sources: Sources, progress: Progress) -> dict[str, DataFrame]:
+    return {name: rows_above(rows, progress.marks.get(name)) for name, rows in sources.items()}
+
+
+def _merge_employees(warehouse: Warehouse, versions: DataFrame, run: int) -> None:
+    """Only the batch's ids have their versions compared; other stored rows are just copied."""
+    table = tables.STG_EMPLOYEES
     if run == 1:
-        warehouse.replace_periods(table, punches)
+        warehouse.overwrite(table, keep_latest(versions, [EMPLOYEE_ID]))
         return
     with scratch_tables(warehouse.spark) as store:
-        batch = store(punches)
-        keys = batch.select(*PUNCH_KEY)
+        stored, batch = warehouse.read(table, with_batch=True), store(versions)
+        winners = latest_against(stored, batch, [EMPLOYEE_ID])
+        warehouse.overwrite(table, replace_groups(stored, batch.select(EMPLOYEE_ID), winners))
 
-        def upsert() -> None:
-            periods = warehouse.periods_of(table, keys)
-            winners = latest_against(warehouse.read_periods(table, periods), batch, PUNCH_KEY)
-            warehouse.replace_groups(table, periods, keys, winners)
 
-        log_keys = partial(warehouse.write_batch, tables.TOUCHED_PUNCHES, run, keys)
-        run_together(warehouse.spark, upsert, log_keys)
+def _punches_of_newcomers(warehouse: Warehouse, employees: Sources, before: Progress) -> DataFrame:
+    """The earlier raw punches of ids that first appear above the marks.
+
+    All of them were rejected as unknown, so the reject log has them and bronze is not searched.
+    """
+    earlier = union_all(
+        rows.where(~is_above(rows, before.marks.get(name))) for name, rows in employees.items()
+    )
+    then, now = (
+        known_badges(rows, warehouse.policy).select(EMPLOYEE_ID)
+        for rows in (earlier, all_rows(employees))
+    )
+    waiting = warehouse.read(tables.TIMESHEET_REJECTS, with_batch=True).where(
+        (F.col("reason") == UNKNOWN_EMPLOYEE) & (F.col(BATCH) <= before.run)
+    )
+    return join_on(waiting, now.subtract(then), [EMPLOYEE_ID], "left_semi").drop("reason", BATCH)

@@ -83,6 +83,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
 
     All of them end before the first failure is raised, so none keeps writing unobserved.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -46,6 +46,7 @@ def extended(schema: StructType, **types: DataType) -> StructType:
 EMPLOYEE_ID = "client_employee_id"
 LINEAGE = ("loaded_at", "source_file")
 PUNCH_KEY = (EMPLOYEE_ID, "punch_apply_date", "punch_in_datetime")
+PUNCH_LISTS = ("pay_code", "punch_in_comment", "punch_out_comment")
 FACT_KEY = (EMPLOYEE_ID, "date_key", "department_name")
 
 # The header names of an employee export, in table order. The feed spells "is_per_deim" so.

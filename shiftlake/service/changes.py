@@ -18,6 +18,7 @@ from shiftlake.operators.running import in_order, running_max
 from shiftlake.runtime import checkpoint
 from shiftlake.schemas import DATE, DIM_EMPLOYEES, EDITABLE_FIELDS, EMPLOYEE_ID
 from shiftlake.service.validation import CREATE, DELETE, is_kind, is_patched, validate_changes
+from shiftlake.settings import EARLY_ATTRITION_DAYS
 
 APPLIED = "applied"
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -51,7 +52,9 @@ def decide_changes(employees: DataFrame, requests: DataFrame) -> DataFrame:
     return judged.drop("is_valid", "_created", "_is_stored")
 
 
-def changed_employees(employees: DataFrame, decided: DataFrame) -> DataFrame:
+def changed_employees(
+    employees: DataFrame, decided: DataFrame, early_attrition_days: int = EARLY_ATTRITION_DAYS
+) -> DataFrame:
     """The final row of every employee whom the applied requests create or edit."""
     applied = decided.where(F.col("outcome") == APPLIED)
     edits = applied.where(~is_kind(CREATE))
@@ -59,7 +62,8 @@ def changed_employees(employees: DataFrame, decided: DataFrame) -> DataFrame:
     starting = edited.unionByName(_created_rows(applied.where(is_kind(CREATE))))
     # An employee's starting row has no request time, and so leads their part of the log.
     log = union_all([edits, starting.select(EMPLOYEE_ID, F.struct("*").alias("_start"))])
-    return _with_dates_at_the_time(log).groupBy(EMPLOYEE_ID).agg(*_final_columns())
+    final_columns = _final_columns(early_attrition_days)
+    return _with_dates_at_the_time(log).groupBy(EMPLOYEE_ID).agg(*final_columns)
 
 
 def apply_changes(employees: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,15 +115,16 @@ def _with_dates_at_the_time(log: DataFrame) -> DataFrame:
 
 
 @cache
-def _final_columns() -> tuple[Column, ...]:
+def _final_columns(early_attrition_days: int) -> tuple[Column, ...]:
     """Aggregates over an employee's log: each column's last write, or else its starting value."""
     start = F.max("_start")
     final = {name: start[name] for name in DIM_EMPLOYEES.names if name != EMPLOYEE_ID}
-    final |= {name: _written_or(F.max(write), start[name]) for name, write in _writes().items()}
+    for name, write in _writes(early_attrition_days).items():
+        final[name] = _written_or(F.max(write), start[name])
     return tuple(value.alias(name) for name, value in final.items())
 
 
-def _writes() -> dict[str, Column]:
+def _writes(early_attrition_days: int) -> dict[str, Column]:
     """For each column that edits can change, what an edit writes to it; null if nothing."""
     hire, recent_hire, term = (F.col(f"_then.{name}") for name in _DATES)
     # A patch falls back on the first hire date to measure service; a delete does not.
@@ -135,7 +140,8 @@ def _writes() -> dict[str, Column]:
             start.isNotNull(), floored_tenure_years(start, F.coalesce(term, _request_date()))
         ),
         "is_early_attrition": _write(
-            start.isNotNull() & term.isNotNull(), is_early_attrition(start, term)
+            start.isNotNull() & term.isNotNull(),
+            is_early_attrition(start, term, early_attrition_days),
         ),
         "is_rehired": _write(
             is_patched("hire_date") | is_patched("recent_hire_date"),

@@ -1,6 +1,7 @@
 """Business defaults. Every function that uses one also takes it as an argument."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 # Queries never read the clock, so that a rerun gives the same rows. This is "today" unless told.
@@ -22,10 +23,29 @@ EARLY_ATTRITION_DAYS = 180
 
 @dataclass(frozen=True)
 class Policy:
-    """The rules that a warehouse's jobs apply. Stored rows follow a change only on a rebuild."""
+    """The rules that a warehouse is stored with, and that all of its jobs and reports follow.
+
+    With ``restore_leading_zeros``, an unknown badge of digits is read as the employee id that it
+    would be with zeros in front, if there is exactly one such id.
+    """
 
     time_separators: str = TIME_SEPARATORS
     grace: timedelta = GRACE
     early_attrition_days: int = EARLY_ATTRITION_DAYS
     calendar_start: date = CALENDAR_START
     calendar_end: date = CALENDAR_END
+    restore_leading_zeros: bool = False
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self) | {"grace": self.grace.total_seconds()}, default=str)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Policy":
+        saved = json.loads(text)
+        days = {
+            name: date.fromisoformat(saved[name]) for name in ("calendar_start", "calendar_end")
+        }
+        return cls(**saved | days | {"grace": timedelta(seconds=saved["grace"])})
+
+
+DEFAULT_POLICY = Policy()

@@ -1,6 +1,7 @@
 """One view of the bronze, silver and gold tables, whether they are stored or must be derived."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake import schemas
+from shiftlake.functions.parsing import parse_date
 from shiftlake.models import attendance, calendar, employees, timesheets
+from shiftlake.operators.joins import join_on, measured
 from shiftlake.runtime import checkpoint, partition_count, run_together
-from shiftlake.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
+from shiftlake.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from shiftlake.sources import tables
+from shiftlake.sources.raw_rows import all_rows, employee_sources, punch_sources
 from shiftlake.sources.warehouse import Warehouse
 
 RAW_SCHEMAS = {
@@ -46,13 +50,26 @@ class Layers(ABC):
     def __getitem__(self, table: str) -> DataFrame:
         return getattr(self, table)()
 
+    @property
+    def policy(self) -> Policy:
+        """The rules that the tables follow, and that reports on them must follow too."""
+        return DEFAULT_POLICY
+
+    def file_rows(self, table: tables.Log) -> DataFrame:
+        """All that lies in a bronze table of loaded files, whatever the ledger says."""
+        return self[table.name]
+
     @abstractmethod
-    def reusable(self, table: str) -> DataFrame:
-        """A table in a form that is cheap to read more than once."""
+    def punches_of(self, ids: DataFrame) -> DataFrame:
+        """The silver punches of some employees, in a form that is cheap to read more than once."""
+
+    @abstractmethod
+    def punches_on(self, days: Sequence[date]) -> DataFrame:
+        """The silver punches of some work dates."""
 
     @abstractmethod
     def reusable_models(self) -> dict[str, DataFrame]:
-        """All five models in that form, by name."""
+        """All five models by name, cheap to read more than once. Punches may lack their lists."""
 
 
 @dataclass(frozen=True)
@@ -92,14 +109,24 @@ class DerivedLayers(Layers):
         in_calendar = F.col("punch_apply_date").between(CALENDAR_START, CALENDAR_END)
         return attendance.daily_attendance(punches.where(in_calendar))
 
-    def reusable(self, table: str) -> DataFrame:
-        return checkpoint(self[table])
+    def punches_of(self, ids: DataFrame) -> DataFrame:
+        """Other employees' punches are left out before they are parsed."""
+        known = self.bronze_employees().select(schemas.EMPLOYEE_ID)
+        wanted = known.intersect(ids.select(schemas.EMPLOYEE_ID))
+        return checkpoint(timesheets.stg_timesheets(spread(self.bronze_timesheets()), wanted))
+
+    def punches_on(self, days: Sequence[date]) -> DataFrame:
+        """Of other days' punches only the date is parsed."""
+        is_wanted = parse_date(F.col("punch_apply_date")).isin(list(map(str, days)))
+        return timesheets.stg_timesheets(
+            self.bronze_timesheets().where(is_wanted), self.bronze_employees()
+        )
 
     def reusable_models(self) -> dict[str, DataFrame]:
         staged, punches = run_together(
             self.spark,
-            lambda: self.reusable("stg_employees"),
-            lambda: self.reusable("stg_timesheets"),
+            lambda: checkpoint(self.stg_employees()),
+            lambda: checkpoint(self.stg_timesheets().drop(*schemas.PUNCH_LISTS)),
         )
         dimension, days = employees.dim_employees(staged, self.as_of), self.dim_date()
         return {
@@ -117,11 +144,18 @@ class StoredLayers(Layers):
 
     warehouse: Warehouse
 
+    @property
+    def policy(self) -> Policy:
+        return self.warehouse.policy
+
+    def file_rows(self, table: tables.Log) -> DataFrame:
+        return self.warehouse.read(table)
+
     def bronze_employees(self) -> DataFrame:
-        return self.warehouse.read(tables.BRONZE_EMPLOYEES)
+        return all_rows(employee_sources(self.warehouse))
 
     def bronze_timesheets(self) -> DataFrame:
-        return self.warehouse.read(tables.BRONZE_TIMESHEETS)
+        return all_rows(punch_sources(self.warehouse))
 
     def processed_files(self) -> DataFrame:
         return self.warehouse.read(tables.PROCESSED_FILES)
@@ -141,8 +175,12 @@ class StoredLayers(Layers):
     def fact_attendance(self) -> DataFrame:
         return self.warehouse.read(tables.FACT_ATTENDANCE)
 
-    def reusable(self, table: str) -> DataFrame:
-        return self[table]
+    def punches_of(self, ids: DataFrame) -> DataFrame:
+        wanted = measured(ids.select(schemas.EMPLOYEE_ID).distinct())
+        return join_on(self.stg_timesheets(), wanted, wanted.columns, "semi")
+
+    def punches_on(self, days: Sequence[date]) -> DataFrame:
+        return self.warehouse.read_on(tables.STG_TIMESHEETS, days)
 
     def reusable_models(self) -> dict[str, DataFrame]:
         models = (table for table in tables.CORE_TABLES if table.layer != "bronze")
@@ -157,3 +195,9 @@ def open_layers(
     if warehouse.exists(tables.FACT_ATTENDANCE):
         return StoredLayers(warehouse)
     return DerivedLayers(spark, data_dir, as_of)
+
+
+def open_trial(spark: SparkSession, data_dir: str) -> tuple[Layers, Warehouse]:
+    """The tables of ``data_dir``, and a new scratch warehouse under the same rules."""
+    layers = open_layers(spark, data_dir)
+    return layers, Warehouse.in_shared_folder(spark, layers.policy)

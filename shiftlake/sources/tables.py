@@ -61,8 +61,14 @@ CORE_TABLES = (
     FACT_ATTENDANCE,
 )
 
+# The raw rows that came by stream, a batch per micro-batch. A rebuild reads them like loaded ones.
+STREAMED_EMPLOYEES = Log("bronze", "streamed_employees", schemas.BRONZE_EMPLOYEES)
+STREAMED_TIMESHEETS = Log("bronze", "streamed_timesheets", schemas.BRONZE_TIMESHEETS)
+
 # What the daily job set aside, and why.
-BAD_FILES = Snapshot("audit", "bad_files", columns(file_name=TEXT, fault=TEXT, bad_records=BIGINT))
+BAD_FILES = Snapshot(
+    "audit", "bad_files", columns(file_name=TEXT, fault=TEXT, bad_records=BIGINT, cause=TEXT)
+)
 EMPLOYEE_REJECTS = Log(
     "audit", "employee_rejects", extended(schemas.BRONZE_EMPLOYEES, bad_columns=TEXT)
 )
@@ -75,8 +81,8 @@ QUALITY_REPORT = Snapshot(
     "quality_report",
     columns(table_name=TEXT, check_name=TEXT, subject=TEXT, failures=BIGINT, status=TEXT),
 )
-# The punches that each silver run merged, and the employee-days that the last fact run redid.
-TOUCHED_PUNCHES = Log("state", "touched_punches", _PUNCH_KEY)
+# The punches that each silver run merged or withdrew, and the days that the last fact run redid.
+TOUCHED_PUNCHES = Log("state", "touched_punches", extended(_PUNCH_KEY, is_withdrawn=FLAG))
 REFRESHED_DAYS = Snapshot("state", "refreshed_days", columns(client_employee_id=TEXT, date_key=INT))
 DAILY_SIDE_TABLES = (
     BAD_FILES,
@@ -89,10 +95,13 @@ DAILY_SIDE_TABLES = (
 )
 
 # Every change request with its fate, and the employee rows that each change set produced.
+# ``file_loaded_at`` tells which file row an edit started from, so that a rebuild can keep the edit.
 CHANGE_OUTCOMES = Log(
     "audit", "change_outcomes", extended(schemas.EMPLOYEE_CHANGES, reasons=TEXT, outcome=TEXT)
 )
-CHANGED_EMPLOYEES = Log("audit", "changed_employees", schemas.DIM_EMPLOYEES)
+CHANGED_EMPLOYEES = Log(
+    "audit", "changed_employees", extended(schemas.DIM_EMPLOYEES, file_loaded_at=WALL_CLOCK)
+)
 
 EMPLOYEE_HISTORY = Snapshot(
     "gold",

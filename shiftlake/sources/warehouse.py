@@ -1,37 +1,52 @@
 """A warehouse: plain Parquet tables in folders by layer, with one writer at a time.
 
 Every table is partitioned, a snapshot by a constant, so that every replacement is a dynamic
-partition overwrite. Spark stages such a write and swaps it in at the end: the job may read the
-table that it replaces, lost executors can redo their tasks, and a failed job changes nothing.
+partition overwrite. Spark swaps those partitions in one by one, and a crash in between would lose
+some. So the new rows are first written aside and noted as pending. Whichever job comes next can
+then repeat the swap, and until it has, nothing reads the table.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import logging
+from collections.abc import Collection, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftlake.filesystem import Folder
+from shiftlake.filesystem import Folder, NewFolder
+from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import absent_rows
-from shiftlake.runtime import local_table, unused_path
+from shiftlake.runtime import local_table, run_together, scratch_tables, unused_path
 from shiftlake.schemas import BIGINT, DATE, extended
-from shiftlake.settings import Policy
+from shiftlake.settings import DEFAULT_POLICY, Policy
 from shiftlake.sources.tables import Dated, Log, Snapshot, Table
 
+_log = logging.getLogger(__name__)
+
 BATCH = "batch"
 PERIODS = ("month", "week", "day")
 
 _SNAPSHOT = "snapshot"
 _GENERATION_PREFIX = "generation_"
 _PERIOD_PREFIX = "work_"
-# Names the partitions that a table had when it was last overwritten. No write removes one.
-_EXPECTED = "_expected_partitions"
+_PENDING = "pending"
+_POLICIES = "policy"
+_STORING_POLICY = Lock()
+
 
+class UnfinishedWrite(RuntimeError):
+    """A table is being replaced, or its job died doing so. The next job finishes the write."""
 
-class DamagedTable(RuntimeError):
-    """A partition has gone, as it does if a job dies in the instant of swapping it."""
+
+class PolicyConflict(ValueError):
+    """A warehouse was opened under other rules than its rows were written by."""
 
 
 @dataclass(frozen=True)
@@ -49,6 +64,11 @@ class _Layout:
         partition = {self.column: DATE if isinstance(self.table, Dated) else BIGINT}
         return extended(self.table.schema, **({BATCH: BIGINT} | partition))
 
+    @property
+    def periods(self) -> Column:
+        """The partition that each row of a dated table belongs in."""
+        return self.period(self.table.day())
+
     def period(self, day: Column) -> Column:
         span = self.column.removeprefix(_PERIOD_PREFIX)
         return day if span == "day" else F.trunc(day, span)
@@ -56,7 +76,7 @@ class _Layout:
     def placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored columns and types."""
         if isinstance(self.table, Dated):
-            rows = rows.withColumn(self.column, self.period(self.table.day()))
+            rows = rows.withColumn(self.column, self.periods)
         elif isinstance(self.table, Snapshot):
             rows = rows.withColumn(self.column, F.lit(0))
         has_batch = BATCH in rows.columns
@@ -72,21 +92,43 @@ class _Layout:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """``period`` is the span of one partition in new dated tables; existing ones keep theirs."""
+    """``period`` is the span of one partition in new dated tables; existing ones keep theirs.
+
+    ``policy`` is stored with the first write. After that it need not be given, and cannot differ.
+    """
 
     spark: SparkSession
     root: str
-    period: str = "month"
-    policy: Policy = Policy()
+    period: str = "day"
+    policy: Policy | None = None
 
     def __post_init__(self):
         if self.period not in PERIODS:
             raise ValueError(f"period must be one of {PERIODS}, not {self.period!r}")
+        stored = self._stored_policy()
+        if stored and self.policy not in (None, stored):
+            raise PolicyConflict(f"{self.root} follows {stored}")
+        object.__setattr__(self, "policy", self.policy or stored or DEFAULT_POLICY)
 
     @classmethod
-    def in_shared_folder(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared scratch folder."""
-        return cls(spark, unused_path(spark, "warehouse"))
+    def in_shared_folder(cls, spark: SparkSession, policy: Policy | None = None) -> "Warehouse":
+        """A new, empty warehouse in the cluster's shared scratch folder.
+
+        It is for builds of a few large batches, which gain nothing from partitions of a day.
+        """
+        return cls(spark, unused_path(spark, "warehouse"), "month", policy)
+
+    def adopt(self, policy: Policy) -> "Warehouse":
+        """Store other rules and return the warehouse under them. The caller redoes the rows."""
+        if policy != self._stored_policy():
+            self._store_policy(policy)
+        return replace(self, policy=policy)
+
+    def finish_interrupted_writes(self) -> None:
+        """Repeat the swaps that a dead job left pending. Every job starts with this."""
+        for name in self._folder(_PENDING).names():
+            if swap := self._pending_swap(name):
+                self._finish_swap(name, **swap)
 
     def path(self, table: Table) -> str:
         """The folder that holds a table's current rows."""
@@ -107,6 +149,8 @@ class Warehouse:
         longer read, and is the operator's to archive or remove.
         """
         Folder(self.spark, self._generation_path(table, ahead=1)).create()
+        if self._pending_swap(table.name):
+            self._folder(_PENDING).write_text(table.name, "")
 
     def read(self, table: Table, with_batch: bool = False) -> DataFrame:
         """A table as it is now, optionally with the number of the batch that wrote each row.
@@ -118,15 +162,21 @@ class Warehouse:
 
     def append(self, table: Snapshot | Dated, rows: DataFrame) -> None:
         layout = self._layout(table)
-        self._write(layout, layout.clustered(rows), "append")
+        self._write_into(layout, layout.clustered(rows), "append")
 
     def overwrite(self, table: Snapshot, rows: DataFrame) -> None:
         """Replace a snapshot by ``rows``, which may have been derived from it."""
-        self._replace_partition(table, 0, rows)
+        layout = self._layout(table)
+        self._replace(layout, layout.placed(rows), [0])
 
     def write_batch(self, table: Log, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as a numbered batch, in place of whatever an earlier attempt left."""
-        self._replace_partition(table, number, rows.withColumn(BATCH, F.lit(number)))
+        self.rewrite_batches(table, [number], rows.withColumn(BATCH, F.lit(number)))
+
+    def rewrite_batches(self, table: Log, numbers: Collection[int], rows: DataFrame) -> None:
+        """Replace batches, all or none, by ``rows``, which name the ``batch`` they go to."""
+        layout = self._layout(table)
+        self._replace(layout, layout.placed(rows), numbers)
 
     def last_batch(self, table: Log) -> int:
         """The greatest batch number of a log; 0 if it has none."""
@@ -134,12 +184,12 @@ class Warehouse:
 
     def periods_of(self, table: Dated, rows: DataFrame) -> list[date]:
         """The partitions of ``table`` that ``rows`` belong in. The calendar bounds the list."""
-        periods = rows.select(self._layout(table).period(table.day())).distinct()
+        periods = rows.select(self._layout(table).periods).distinct()
         return [row[0] for row in periods.collect()]
 
     def read_periods(self, table: Dated, periods: Sequence[date]) -> DataFrame:
         layout = self._layout(table)
-        wanted = F.col(layout.column).isin([period.isoformat() for period in periods])
+        wanted = _is_among(F.col(layout.column), periods)
         return self._scan(layout).where(wanted).selectExpr(*table.schema.names)
 
     def read_days(self, table: Dated, start: date | None, end: date | None) -> DataFrame:
@@ -152,22 +202,56 @@ class Warehouse:
             rows = rows.where((partition <= end) & (table.day() <= end))
         return rows.selectExpr(*table.schema.names)
 
+    def read_on(self, table: Dated, days: Sequence[date]) -> DataFrame:
+        """The rows of some days, opening only their partitions."""
+        layout = self._layout(table)
+        periods = F.transform(F.lit(list(map(str, days))).cast("array<date>"), layout.period)
+        is_wanted = F.array_contains(periods, F.col(layout.column)) & _is_among(table.day(), days)
+        return self._scan(layout).where(is_wanted).selectExpr(*table.schema.names)
+
     def replace_periods(self, table: Dated, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong in, leaving the others alone."""
         layout = self._layout(table)
-        self._write(layout, layout.clustered(rows), "overwrite")
+        self._replace(layout, layout.clustered(rows))
 
     def replace_groups(
         self, table: Dated, periods: Sequence[date], groups: DataFrame, rows: DataFrame
     ) -> None:
-        """Swap the stored rows of ``groups``, which lie in ``periods``, for ``rows``.
+        """Swap the stored rows of ``groups``, which lie in ``periods``, for the distinct ``rows``.
 
-        Only those partitions are rewritten. When ``groups`` is small enough to be broadcast,
-        their other rows go from old files to new ones without a shuffle.
+        A partition is rewritten only if one of its rows changes or goes; new rows of the others
+        are appended. When ``groups`` is small enough to be broadcast, the rows that stay go from
+        old files to new ones without a shuffle.
         """
+        if not periods:
+            return
         layout = self._layout(table)
-        kept = absent_rows(groups, self.read_periods(table, periods), groups.columns)
-        self._write(layout, layout.placed(kept).unionByName(layout.clustered(rows)), "overwrite")
+        stored = join_on(
+            self.read_periods(table, periods), groups, groups.columns, "semi", nulls_match=True
+        )
+        both = stored.withColumn("_is_wanted", F.lit(False)).unionByName(
+            rows.withColumn("_is_wanted", F.lit(True))
+        )
+        flags = (F.bool_or("_is_wanted").alias("_stays"), F.every("_is_wanted").alias("_is_new"))
+        with scratch_tables(self.spark) as store:
+            compared = store(both.groupBy(table.schema.names).agg(*flags))
+            changes = compared.where("_is_new OR NOT _stays").groupBy(layout.periods)
+            only_grows = dict(changes.agg(F.every("_stays")).collect())
+
+            def wanted_in(some: Sequence[date]) -> DataFrame:
+                return layout.clustered(
+                    compared.where(F.col("_stays") & _is_among(layout.periods, some))
+                )
+
+            writes = []
+            if growing := [period for period in only_grows if only_grows[period]]:
+                writes.append(partial(self._write_into, layout, wanted_in(growing), "append"))
+            if stale := [period for period in only_grows if not only_grows[period]]:
+                kept = layout.placed(
+                    absent_rows(groups, self.read_periods(table, stale), groups.columns)
+                )
+                writes.append(partial(self._replace, layout, kept.union(wanted_in(stale)), stale))
+            run_together(self.spark, *writes)
 
     def _generation_path(self, table: Table, ahead: int) -> str:
         home = f"{self.root}/{table.layer}/{table.name}"
@@ -178,11 +262,9 @@ class Warehouse:
 
     def _layout(self, table: Table) -> _Layout:
         path = self.path(table)
-        folder = Folder(self.spark, path)
-        names = folder.names()
-        if _EXPECTED in names and (lost := set(folder.read_text(_EXPECTED).split()) - set(names)):
-            raise DamagedTable(f"{path} has lost {sorted(lost)}; restore or rebuild it")
-        partitions = [name.split("=") for name in names if "=" in name]
+        if self._pending_swap(table.name):
+            raise UnfinishedWrite(f"{path} is not whole yet; if no job is running, run it again")
+        partitions = [name.split("=") for name in Folder(self.spark, path).names() if "=" in name]
         if isinstance(table, Dated):
             column = partitions[0][0] if partitions else _PERIOD_PREFIX + self.period
         else:
@@ -194,22 +276,86 @@ class Warehouse:
             return local_table(self.spark, [], layout.schema)
         return self.spark.read.schema(layout.schema).parquet(layout.path)
 
-    def _write(self, layout: _Layout, placed: DataFrame, mode: str) -> None:
-        if mode == "overwrite" and layout.values and not isinstance(layout.table, Log):
-            expected = "\n".join(f"{layout.column}={value}" for value in layout.values)
-            Folder(self.spark, layout.path).write_text(_EXPECTED, expected)
-        # The writer sorts by partition anyway. Sorting on by the leading column as well lets
-        # Parquet's statistics answer a lookup of one employee from a few pages.
-        in_order = placed.sortWithinPartitions(layout.column, layout.table.schema.names[0])
-        writer = in_order.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(layout.path, mode, partitionBy=layout.column)
-
-    def _replace_partition(self, table: Table, value: int, rows: DataFrame) -> None:
-        layout = self._layout(table)
-        path = f"{layout.path}/{layout.column}={value}"
-        folder = Folder(self.spark, path)
-        old_files = folder.names()
-        self._write(layout, layout.placed(rows), "overwrite")
-        # Spark swaps in only partitions that got rows, so an empty result must be written itself.
-        if old_files and old_files == folder.names():
-            local_table(self.spark, [], table.schema).write.parquet(path, "overwrite")
+    def _replace(self, layout: _Layout, placed: DataFrame, values: Collection = ()) -> None:
+        """Replace the partitions ``values``; if none are named, those that ``placed`` falls in."""
+        doomed = sorted(set(map(str, values)).intersection(layout.values))
+        if not (doomed if values else layout.values):
+            self._write_into(layout, placed, "overwrite")
+            return
+        staged = f"staging/{layout.table.name}-{uuid4().hex}"
+        staging = NewFolder(self.spark, f"{self.root}/{staged}")
+        try:
+            _in_order(layout, placed).write.parquet(
+                f"{self.root}/{staged}", "append", partitionBy=layout.column
+            )
+        except Exception:
+            staging.remove()
+            raise
+        swap = {
+            "staged": staged,
+            "target": layout.path.removeprefix(f"{self.root}/"),
+            "schema": placed.schema.toDDL(),
+            "column": layout.column,
+            "doomed": doomed,
+        }
+        self._folder(_PENDING).write_text(layout.table.name, json.dumps(swap))
+        self._finish_swap(layout.table.name, **swap)
+        staging.remove()
+
+    def _pending_swap(self, name: str) -> dict | None:
+        """A torn note counts as none: its swap has either not begun or already ended."""
+        with suppress(json.JSONDecodeError):
+            return json.loads(self._folder(_PENDING).read_text(name))
+        return None
+
+    def _finish_swap(
+        self, name: str, staged: str, target: str, schema: str, column: str, doomed: list[str]
+    ) -> None:
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{staged}")
+        in_order = rows.sortWithinPartitions(column, rows.columns[0])
+        self._write(name, f"{self.root}/{target}", column, in_order, "overwrite")
+        # Spark swaps in only partitions that got rows, so emptied ones must be written themselves.
+        for partition in {f"{column}={value}" for value in doomed} - {
+            *self._folder(staged).names()
+        }:
+            rows.drop(column).limit(0).write.parquet(
+                f"{self.root}/{target}/{partition}", "overwrite"
+            )
+        self._folder(_PENDING).write_text(name, "")
+
+    def _write_into(self, layout: _Layout, placed: DataFrame, mode: str) -> None:
+        with _STORING_POLICY:
+            if not self._folder(_POLICIES).exists():
+                self._store_policy(self.policy)
+        self._write(layout.table.name, layout.path, layout.column, _in_order(layout, placed), mode)
+
+    def _write(self, name: str, path: str, column: str, rows: DataFrame, mode: str) -> None:
+        _log.debug("writing %s (%s)", name, mode)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
+            path, mode, partitionBy=column
+        )
+
+    def _stored_policy(self) -> Policy | None:
+        """The latest of the numbered policy files that is whole."""
+        folder = self._folder(_POLICIES)
+        for name in reversed(folder.names()):
+            with suppress(json.JSONDecodeError):
+                return Policy.from_json(folder.read_text(name))
+        return None
+
+    def _store_policy(self, policy: Policy) -> None:
+        folder = self._folder(_POLICIES)
+        folder.write_text(f"{len(folder.names()) + 1:06}.json", policy.to_json())
+
+    def _folder(self, below: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{below}")
+
+
+def _is_among(day: Column, periods: Sequence[date]) -> Column:
+    return day.isin([period.isoformat() for period in periods])
+
+
+def _in_order(layout: _Layout, placed: DataFrame) -> DataFrame:
+    """The writer sorts by partition anyway. Sorting on by the leading column as well lets
+    Parquet's statistics answer a lookup of one employee from a few pages."""
+    return placed.sortWithinPartitions(layout.column, layout.table.schema.names[0])

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftlake.plans.bronze import FILES_PER_BATCH, load_files
+from shiftlake.plans.bronze import load_files
 from shiftlake.sources.csv_files import source_file_name
-from shiftlake.sources.drop_folder import FEEDS, DropFolder
+from shiftlake.sources.drop_folder import FEEDS, FILES_PER_BATCH, DropFolder
 from shiftlake.sources.warehouse import Warehouse
-from shiftlake.streaming.runner import start_stream
+from shiftlake.streaming.runner import ANY_FILE_AGE, start_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -30,16 +30,17 @@ def stream_ingest(
     drop = DropFolder(warehouse.spark, folder)
 
     def load(target: Warehouse, batch: DataFrame, _: int) -> None:
-        arrived = {row.file_name for row in batch.collect()}
+        files = drop.input_files()
         # An empty file yields no row in the stream, but is still to be reported.
-        files = [file for file in drop.input_files() if file.file_name in arrived or not file.size]
-        load_files(drop, files, target, clock())
+        arrived = batch.union(files.where("size = 0").select("file_name"))
+        load_files(drop, files.join(arrived, "file_name", "semi"), target, clock())
 
     names = (
         warehouse.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .option("pathGlobFilter", "{" + ",".join(feed.pattern for feed in FEEDS) + "}")
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .options(**ANY_FILE_AGE)
         .load(folder)
         .select(source_file_name().alias("file_name"))
     )

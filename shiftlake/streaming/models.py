@@ -1,18 +1,20 @@
 """Keep silver and gold current from streams of raw rows and change requests.
 
-A micro-batch is one run of the incremental job, with the batch id as its load mark.
+A micro-batch of raw rows is first stored in the bronze layer under its batch id, so that a rebuild
+finds it again. Merging it is then one run of the incremental job.
 """
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftlake.plans import edits, gold, silver
 from shiftlake.runtime import run_together
-from shiftlake.sources.warehouse import BATCH, Warehouse
+from shiftlake.sources import tables
+from shiftlake.sources.raw_rows import employee_sources, punch_sources
+from shiftlake.sources.warehouse import Warehouse
 from shiftlake.streaming.runner import start_stream
 
 _PUNCH_STREAM = "attendance"
@@ -21,29 +23,30 @@ _EMPLOYEE_STREAM = "dim_employees"
 
 def stream_attendance(
     punches: DataFrame,
-    employees: DataFrame,
+    employees: DataFrame | None,
     warehouse: Warehouse,
     as_of: date,
     every: str | None = None,
 ) -> StreamingQuery:
     """Merge raw punches, in any order and of any age, into silver and the fact.
 
-    ``employees`` is the static bronze employee table; the dimensions catch up with it first.
+    ``employees`` are raw rows to start a warehouse with that has none yet; otherwise its own
+    count. The dimensions catch up with them first.
     """
-
-    def refresh_employees() -> None:
-        silver.refresh_stg_employees(warehouse, employees)
-        gold.refresh_dim_employees(warehouse, as_of)
-
-    run_together(warehouse.spark, refresh_employees, partial(gold.refresh_dim_date, warehouse))
-    return start_stream(punches, warehouse, _PUNCH_STREAM, partial(merge_punches, employees), every)
-
-
-def merge_punches(
-    employees: DataFrame, warehouse: Warehouse, batch: DataFrame, batch_id: int
-) -> None:
-    numbered = batch.withColumn(BATCH, F.lit(batch_id))
-    silver.refresh_stg_timesheets(warehouse, numbered, employees, source=_PUNCH_STREAM)
+    warehouse.finish_interrupted_writes()
+    if employees is not None and warehouse.read(tables.BRONZE_EMPLOYEES).isEmpty():
+        warehouse.write_batch(tables.BRONZE_EMPLOYEES, 0, employees)
+    run_together(
+        warehouse.spark,
+        partial(_refresh_employees, warehouse, as_of),
+        partial(gold.refresh_dim_date, warehouse),
+    )
+    return start_stream(punches, warehouse, _PUNCH_STREAM, merge_punches, every)
+
+
+def merge_punches(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    warehouse.write_batch(tables.STREAMED_TIMESHEETS, batch_id, batch)
+    silver.refresh_stg_timesheets(warehouse, punch_sources(warehouse), employee_sources(warehouse))
     gold.refresh_fact_attendance(warehouse)
 
 
@@ -55,9 +58,8 @@ def stream_dim_employees(
 
 
 def merge_exports(as_of: date, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    numbered = batch.withColumn(BATCH, F.lit(batch_id))
-    silver.refresh_stg_employees(warehouse, numbered, source=_EMPLOYEE_STREAM)
-    gold.refresh_dim_employees(warehouse, as_of)
+    warehouse.write_batch(tables.STREAMED_EMPLOYEES, batch_id, batch)
+    _refresh_employees(warehouse, as_of)
 
 
 def stream_employee_changes(
@@ -70,3 +72,9 @@ def stream_employee_changes(
         edits.apply_employee_changes(target, batch)
 
     return start_stream(requests, warehouse, "employee_changes", apply, every)
+
+
+def _refresh_employees(warehouse: Warehouse, as_of: date) -> None:
+    edits.finish_pending_changes(warehouse)
+    silver.refresh_stg_employees(warehouse, employee_sources(warehouse))
+    gold.refresh_dim_employees(warehouse, as_of)

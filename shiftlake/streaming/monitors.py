@@ -36,10 +36,10 @@ def merge_arrivals(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
     An arrival counts once however often it is sent, and is late if any of its rows says so.
     """
     sent = (
-        parse_timesheets(batch)
+        parse_timesheets(batch, warehouse.policy)
         .dropna(subset=[EMPLOYEE_ID, "punch_in_datetime"])
         .withColumn("hour_start", start_of_hour(F.col("punch_in_datetime")))
-        .withColumn("is_late", is_late_arrival())
+        .withColumn("is_late", is_late_arrival(warehouse.policy.grace))
     )
     with scratch_tables(warehouse.spark) as store:
         arrivals = store(_distinct_arrivals(sent))
@@ -68,7 +68,7 @@ def stream_open_punches(
 
 def merge_open_punches(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add the batch's open punches to the list, and take off those that any row has closed."""
-    punches = parse_timesheets(batch).dropna(subset=list(PUNCH_KEY))
+    punches = parse_timesheets(batch, warehouse.policy).dropna(subset=list(PUNCH_KEY))
     with scratch_tables(warehouse.spark) as store:
         sent = store(
             punches.groupBy(*PUNCH_KEY).agg(

@@ -8,12 +8,16 @@ from pyspark.sql.types import StructType
 
 from shiftlake.sources.warehouse import Warehouse
 
+# By default Spark never offers a file that is dated a week before the newest one it has seen, as a
+# backfill that keeps modification times is. No file is too old here.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
+
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, under a declared schema."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -31,6 +35,7 @@ def start_stream(
     With ``every``, such as "1 minute", the stream keeps running. Without it, it stops once it has
     caught up with what had arrived when it started.
     """
+    warehouse.finish_interrupted_writes()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda batch, batch_id: merge(warehouse, batch, batch_id))

@@ -38,8 +38,9 @@ def early_attrition_by_cohort(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The share of hires who left within 180 days, by job and hiring quarter."""
-    employees = open_layers(spark, data_dir, as_of).dim_employees()
-    return retention.early_attrition_by_cohort(employees, as_of)
+    layers = open_layers(spark, data_dir, as_of)
+    days = layers.policy.early_attrition_days
+    return retention.early_attrition_by_cohort(layers.dim_employees(), as_of, days)
 
 
 def retention_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import shutil
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -135,11 +136,23 @@ class CrashingWarehouse(Warehouse):
 
     doomed: set[str] = field(default_factory=set)
 
-    def _write(self, layout, placed, mode):
-        super()._write(layout, placed, mode)
-        if layout.table.name in self.doomed:
-            self.doomed.remove(layout.table.name)
-            raise Crash(layout.table.name)
+    def _write(self, name, path, column, rows, mode):
+        super()._write(name, path, column, rows, mode)
+        if name in self.doomed:
+            self.doomed.remove(name)
+            raise Crash(name)
+
+
+class TearingWarehouse(CrashingWarehouse):
+    """Dies in the middle of replacing each of those tables, with the old partitions gone."""
+
+    def _write(self, name, path, column, rows, mode):
+        if mode == "overwrite" and name in self.doomed:
+            self.doomed.remove(name)
+            for [value] in rows.select(column).distinct().collect():
+                shutil.rmtree(Path(path, f"{column}={value}"))
+            raise Crash(name)
+        Warehouse._write(self, name, path, column, rows, mode)
 
 
 def until_done(job) -> int:

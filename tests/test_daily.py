@@ -114,6 +114,8 @@ def test_named_queries_read_the_stored_tables(spark, unbroken):
         ("employees --search PORT --active", 0, "of 1 matches"),
         ("timesheets --department war --start 2025-03-03", 0, "of 1 matches"),
         ("timesheets --end 2025-03-02", 0, "of 0 matches"),
+        ("timesheets --id 001 --end 2025-03-02", 0, "of 0 matches"),
+        ("timesheets --id 1", 1, "no punches on any date"),
         ("summary 001", 0, "25.00"),
         ("summary 001 --start 2025-03-04", 1, ""),
         ("query idle_active_employees --as-of 2025-06-11", 0, "|100 "),
@@ -132,6 +134,8 @@ def test_command_line_refuses_a_mistyped_warehouse_or_page(unbroken):
         main(["employees", unbroken[0].root + "s"])
     with pytest.raises(SystemExit, match="counted from 1"):
         main(["employees", unbroken[0].root, "--page", "0"])
+    with pytest.raises(SystemExit, match="run rebuild"):
+        main(["--grace-seconds", "1", "check", unbroken[0].root])
 
 
 def test_command_line_applies_changes_from_json(warehouse, tmp_path, capsys):

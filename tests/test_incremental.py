@@ -65,7 +65,7 @@ def test_only_touched_days_and_months_are_redone(spark, warehouse):
     refresh(warehouse, bronze_timesheets(spark, *punches), bronze_employees(spark, *staff))
     uncounted = warehouse.read(tables.UNCOUNTED_PUNCHES).select("client_employee_id", "reason")
     assert_same_rows(uncounted, [("001", "outside_calendar"), ("002", "no_employee")])
-    january = {path for path in data_files(warehouse, *MODELS) if "=2025-01-01" in str(path)}
+    january = {path for path in data_files(warehouse, *MODELS) if "=2025-01-06" in str(path)}
 
     staff += [employee("002", loaded_at=NEXT_LOAD), employee("003", loaded_at=NEXT_LOAD)]
     punches += [
@@ -94,6 +94,24 @@ def test_only_touched_days_and_months_are_redone(spark, warehouse):
     assert warehouse.read(tables.UNCOUNTED_PUNCHES).isEmpty()
 
 
+def test_new_punches_rewrite_no_file_and_a_correction_rewrites_one_day(spark, warehouse):
+    staff, punches = bronze_employees(spark, employee("001"), employee("002")), []
+
+    def rewritten_by(*more) -> set[str]:
+        before = data_files(warehouse, *MODELS)
+        punches.extend(row | {"loaded_at": NEXT_LOAD + timedelta(len(punches))} for row in more)
+        refresh(warehouse, bronze_timesheets(spark, *punches), staff)
+        return {path.parent.name for path in before - data_files(warehouse, *MODELS)}
+
+    rewritten_by()
+    rewritten_by(punch(day="2025-03-03"), punch(day="2025-03-04"))
+    assert_same_rows(gold.fact_with_refresh_flag(warehouse).select("is_refreshed"), [[True]] * 2)
+    assert rewritten_by(punch("002", "2025-03-03"), punch(day="2025-03-05")) == set()
+    correction = punch(day="2025-03-04", hours_worked="7")
+    assert rewritten_by(correction, punch("002", "2025-03-05")) == {"work_day=2025-03-04"}
+    assert warehouse.read(tables.FACT_ATTENDANCE).agg(F.sum("total_hours_worked")).first()[0] == 39
+
+
 def test_employees_who_are_not_reloaded_keep_their_tenure(spark, warehouse):
     staff = [employee("001"), employee(None)]
     reloaded = employee(None, loaded_at=NEXT_LOAD)

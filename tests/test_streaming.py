@@ -1,5 +1,7 @@
 """Each stream ends where the batch job does, across a restart and with a batch delivered twice."""
 
+import os
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
@@ -21,6 +23,10 @@ from tests.building import FIRST_LOAD, CrashingWarehouse, drop, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
+def backdate(path: Path, years: int = 1) -> None:
+    os.utime(path, (time.time() - years * 365 * 86_400,) * 2)
+
+
 @pytest.fixture
 def layers(spark, awkward_dir):
     return DerivedLayers(spark, awkward_dir)
@@ -29,7 +35,8 @@ def layers(spark, awkward_dir):
 @pytest.fixture
 def stream(spark, awkward_dir, warehouse, tmp_path):
     """Streams a raw table in three batches. The job dies in the second, just after writing to
-    ``output``, so Spark delivers that batch again on the restart."""
+    ``output``, so Spark delivers that batch again on the restart. Each file is dated a year
+    before the last, as in a backfill."""
 
     def run(name: str, start, output: tables.Table, order=None):
         rows = pq.read_table(Path(awkward_dir, f"{name}.parquet")).to_pylist()
@@ -41,6 +48,7 @@ def stream(spark, awkward_dir, warehouse, tmp_path):
         def deliver(number: int, target) -> None:
             batch = rows[number * third :][:third][::-1]
             write_table(tmp_path / "inbox" / f"{number}.parquet", RAW_SCHEMAS[name], batch)
+            backdate(tmp_path / "inbox" / f"{number}.parquet", years=number)
             arriving = parquet_stream(spark, str(tmp_path / "inbox"), RAW_SCHEMAS[name], 1)
             start(arriving, warehouse=target).awaitTermination()
 
@@ -118,6 +126,8 @@ def test_ingest(spark, warehouse, tmp_path):
 
     def deliver(files: dict[str, str], target) -> None:
         folder = drop(tmp_path / "drop", files)
+        for name in files.keys() & {"employee_1.csv"}:
+            backdate(tmp_path / "drop" / name)
         ingest.stream_ingest(folder, target, lambda: FIRST_LOAD).awaitTermination()
 
     first = {"timesheet_a+b 1%.csv": sound, "timesheet_bad.csv": sound + "1,2", "x.csv": sound}

@@ -1,7 +1,6 @@
 """Stored tables, load marks and scratch space."""
 
-import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftlake.filesystem import Folder, NewFolder
 from shiftlake.runtime import run_together, scratch_tables, shared_folder
 from shiftlake.schemas import DATE, columns
+from shiftlake.settings import Policy
 from shiftlake.sources.progress import (
     LoadMark,
     Progress,
@@ -21,8 +21,8 @@ from shiftlake.sources.progress import (
     save_progress,
 )
 from shiftlake.sources.tables import Dated, Snapshot
-from shiftlake.sources.warehouse import DamagedTable, Warehouse
-from tests.building import FIRST_LOAD, NEXT_LOAD, table
+from shiftlake.sources.warehouse import PolicyConflict, UnfinishedWrite, Warehouse
+from tests.building import FIRST_LOAD, NEXT_LOAD, Crash, TearingWarehouse, table
 from tests.comparing import assert_same_rows, data_files
 
 WHOLE = Snapshot("gold", "whole", columns(day=DATE))
@@ -40,14 +40,23 @@ def test_a_snapshot_can_be_derived_from_itself_and_outlives_a_failed_write(spark
     assert warehouse.read(WHOLE).isEmpty()
 
 
-def test_a_partition_lost_in_mid_swap_is_noticed(spark, warehouse):
-    for _ in range(2):
-        warehouse.replace_periods(DATED, table(spark, DATED.schema, DAYS))
-    shutil.rmtree(Path(warehouse.path(DATED), "work_month=2025-03-01"))
-    with pytest.raises(DamagedTable, match="work_month=2025-03-01"):
+def test_a_partition_lost_in_mid_swap_is_noticed_and_restored(spark, warehouse):
+    warehouse.replace_periods(DATED, table(spark, DATED.schema, DAYS))
+    with pytest.raises(Crash):
+        dying = TearingWarehouse(spark, warehouse.root, doomed={DATED.name})
+        dying.replace_periods(DATED, table(spark, DATED.schema, DAYS[:1] * 2))
+    with pytest.raises(UnfinishedWrite):
         warehouse.read(DATED)
-    warehouse.truncate(DATED)
-    assert warehouse.read(DATED).isEmpty()
+    warehouse.finish_interrupted_writes()
+    assert_same_rows(warehouse.read(DATED), DAYS + DAYS[:1])
+
+
+def test_a_warehouse_remembers_its_policy_and_refuses_another(spark, tmp_path):
+    policy = Policy(" T", timedelta(seconds=1.5), 9, *DAYS[0], *DAYS[1], restore_leading_zeros=True)
+    Warehouse(spark, str(tmp_path), policy=policy).append(DATED, table(spark, DATED.schema, DAYS))
+    assert Warehouse(spark, str(tmp_path)).policy == policy
+    with pytest.raises(PolicyConflict):
+        Warehouse(spark, str(tmp_path), policy=Policy())
 
 
 def test_a_dated_table_keeps_the_period_it_was_created_with(spark, tmp_path):
