@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlake.audits import badges, buddy_punching, punches, reconciliation
+from shiftlake.audits import adjustments, badges, buddy_punching, punches, reconciliation
 from shiftlake.models.timesheets import timesheet_rejects, valid_punches
+from shiftlake.sources import tables
 from shiftlake.sources.layers import open_layers, spread
 
 
@@ -11,7 +12,9 @@ def reconcile_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger against the rows that bronze really holds, to find lost or doubled loads."""
     layers = open_layers(spark, data_dir)
     return reconciliation.reconcile_file_ledger(
-        layers.processed_files(), layers.bronze_employees(), layers.bronze_timesheets()
+        layers.processed_files(),
+        layers.file_rows(tables.BRONZE_EMPLOYEES),
+        layers.file_rows(tables.BRONZE_TIMESHEETS),
     )
 
 
@@ -19,7 +22,7 @@ def reconcile_punch_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw punch accounted for from bronze to the fact, file by file."""
     layers = open_layers(spark, data_dir)
     bronze = layers.bronze_timesheets()
-    rejects = timesheet_rejects(spread(bronze), layers.bronze_employees())
+    rejects = timesheet_rejects(spread(bronze), layers.bronze_employees(), layers.policy)
     return reconciliation.reconcile_punch_layers(
         bronze, rejects, layers.stg_timesheets(), layers.dim_employees(), layers.dim_date()
     )
@@ -38,9 +41,12 @@ def punch_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def punch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punches that were changed after they were first sent, and by how many hours."""
-    layers = open_layers(spark, data_dir)
-    versions = valid_punches(spread(layers.bronze_timesheets()), layers.bronze_employees())
-    return punches.punch_corrections(versions)
+    return punches.punch_corrections(_punch_versions(spark, data_dir))
+
+
+def closed_month_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late punches and corrections changed the hours of months that payroll had closed."""
+    return adjustments.closed_month_adjustments(_punch_versions(spark, data_dir))
 
 
 def hours_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +68,10 @@ def punches_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
 def buddy_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of employees who keep clocking in and out within seconds of each other."""
     return buddy_punching.buddy_punch_pairs(open_layers(spark, data_dir).stg_timesheets())
+
+
+def _punch_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = open_layers(spark, data_dir)
+    return valid_punches(
+        spread(layers.bronze_timesheets()), layers.bronze_employees(), layers.policy
+    )

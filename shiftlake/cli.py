@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 from shiftlake.catalog import named_queries
 from shiftlake.filesystem import Folder
 from shiftlake.operators.paging import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, Page
-from shiftlake.plans import daily, edits, gold
+from shiftlake.plans import daily, edits, gold, recovery, redelivery
 from shiftlake.quality.suite import ERROR, PASS, worst_status
-from shiftlake.schemas import EMPLOYEE_CHANGES
+from shiftlake.schemas import EMPLOYEE_CHANGES, EMPLOYEE_ID
 from shiftlake.service import listings, lookups, summaries
 from shiftlake.session import build_session
-from shiftlake.settings import GRACE, TIME_SEPARATORS, Policy
+from shiftlake.settings import Policy
 from shiftlake.sources import tables
 from shiftlake.sources.progress import read_progress
-from shiftlake.sources.warehouse import PERIODS, Warehouse
+from shiftlake.sources.warehouse import PERIODS, PolicyConflict, Warehouse
 from shiftlake.streaming.ingest import stream_ingest
 
 
@@ -29,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shiftlake").setLevel(logging.INFO)
+    if options.scratch:
+        build_session({"spark.checkpoint.dir": options.scratch})
     return int(options.command(options) is False)
 
 
@@ -40,13 +43,30 @@ def refresh(options: Namespace) -> bool:
     report.files.groupBy("status").count().show()
     _show(warehouse.read(tables.BAD_FILES))
     _show(report.quality.where(F.col("status") != PASS))
+    print(f"punches outside the calendar: {report.waiting_punches}")
     print(f"status: {report.status}")
     return report.status != ERROR
 
 
 def rebuild(options: Namespace) -> None:
-    """Derive silver and gold anew from bronze."""
-    daily.rebuild_models(_warehouse(options), options.as_of)
+    """Derive silver and gold anew from bronze, keeping edits. Only this may change any rule."""
+    warehouse = _existing(options)
+    daily.rebuild_models(warehouse, options.as_of, _asked_policy(options, warehouse))
+
+
+def redeliver(options: Namespace) -> bool:
+    """Replace the rows of loaded files that have changed since they were loaded."""
+    run_time = options.run_time or datetime.now()
+    report = redelivery.replace_redelivered_files(options.folder, _warehouse(options), run_time)
+    _show(report)
+    return report.where(F.col("status") == "failed").isEmpty()
+
+
+def recover(options: Namespace) -> None:
+    """Relax the reading rules for good, and bring in the rejected punches that now pass."""
+    recovery.recover_rejected_punches(
+        _warehouse(options), options.separators, options.leading_zeros
+    )
 
 
 def check(options: Namespace) -> bool:
@@ -68,6 +88,7 @@ def status(options: Namespace) -> None:
 def extend_calendar(options: Namespace) -> None:
     """Add days to the calendar, and count the punches that were waiting for them."""
     warehouse = _warehouse(options)
+    warehouse.finish_interrupted_writes()
     gold.refresh_dim_date(warehouse, options.start, options.end)
     gold.refresh_fact_attendance(warehouse)
 
@@ -107,7 +128,7 @@ def employees(options: Namespace) -> None:
     _show_listing(listing)
 
 
-def timesheets(options: Namespace) -> None:
+def timesheets(options: Namespace) -> bool:
     """Filter and page the clean punches, newest first."""
     listing = listings.list_timesheets(
         _punches_in_range(options),
@@ -115,7 +136,13 @@ def timesheets(options: Namespace) -> None:
         employee_id=options.id,
         department=options.department,
     )
+    if options.id and not listing.total:
+        punches = _warehouse(options).read(tables.STG_TIMESHEETS)
+        if punches.where(F.col(EMPLOYEE_ID) == options.id).isEmpty():
+            print(f"{options.id} has no punches on any date")
+            return False
     _show_listing(listing)
+    return True
 
 
 def summary(options: Namespace) -> bool:
@@ -138,12 +165,25 @@ def query(options: Namespace) -> None:
         _show(result)
 
 
-def _warehouse(options: Namespace, may_be_new: bool = False) -> Warehouse:
+def _existing(options: Namespace, may_be_new: bool = False) -> Warehouse:
     """A mistyped path is refused, since it would otherwise pass for an empty warehouse."""
     if not (may_be_new or Folder(build_session(), options.warehouse).exists()):
         raise SystemExit(f"there is no warehouse at {options.warehouse}")
-    policy = Policy(options.time_separators, timedelta(seconds=options.grace_seconds))
-    return Warehouse(build_session(), options.warehouse, options.period, policy)
+    return Warehouse(build_session(), options.warehouse, options.period)
+
+
+def _warehouse(options: Namespace, may_be_new: bool = False) -> Warehouse:
+    """Rules on the command line set up a new warehouse, and must agree with an old one's."""
+    warehouse = _existing(options, may_be_new)
+    try:
+        return replace(warehouse, policy=_asked_policy(options, warehouse))
+    except PolicyConflict as error:
+        raise SystemExit(f"{error}; run rebuild to change that") from error
+
+
+def _asked_policy(options: Namespace, warehouse: Warehouse) -> Policy:
+    asked = {"time_separators": options.time_separators, "grace": options.grace_seconds}
+    return replace(warehouse.policy, **{rule: v for rule, v in asked.items() if v is not None})
 
 
 def _page(options: Namespace) -> Page:
@@ -168,9 +208,10 @@ def _show_listing(listing: listings.Listing) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shiftlake", description=__doc__)
-    parser.add_argument("--period", choices=PERIODS, default="month", help="of new partitions")
-    parser.add_argument("--grace-seconds", type=float, default=GRACE.total_seconds())
-    parser.add_argument("--time-separators", default=TIME_SEPARATORS, help="after a punch's date")
+    parser.add_argument("--scratch", help="a shared folder; default: spark.checkpoint.dir")
+    parser.add_argument("--period", choices=PERIODS, default="day", help="of new partitions")
+    parser.add_argument("--grace-seconds", type=lambda text: timedelta(seconds=float(text)))
+    parser.add_argument("--time-separators", help="accepted after a punch's date")
     commands = parser.add_subparsers(required=True, metavar="command")
     day = date.fromisoformat
 
@@ -194,6 +235,14 @@ def _parser() -> ArgumentParser:
     own.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     own.add_argument("--full-reload", action="store_true", help="first empty every layer")
 
+    own = add(redeliver)
+    own.add_argument("folder", help="the drop folder")
+    own.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
+
+    own = add(recover)
+    own.add_argument("--separators", default="", help="more time separators, such as T")
+    own.add_argument("--leading-zeros", action="store_true", help="restore them in badge ids")
+
     add(rebuild).add_argument("--as-of", type=day, default=date.today())
     add(check)
     add(status)
