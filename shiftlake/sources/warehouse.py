@@ -8,6 +8,7 @@ then repeat the swap, and until it has, nothing reads the table.
 
 import json
 import logging
+from bisect import bisect_right
 from collections.abc import Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
@@ -188,9 +189,10 @@ class Warehouse:
         return [row[0] for row in periods.collect()]
 
     def read_periods(self, table: Dated, periods: Sequence[date]) -> DataFrame:
+        """The rows of some partitions. The others are not even listed."""
         layout = self._layout(table)
-        wanted = _is_among(F.col(layout.column), periods)
-        return self._scan(layout).where(wanted).selectExpr(*table.schema.names)
+        wanted = sorted(set(map(str, periods)).intersection(layout.values))
+        return self._scan(replace(layout, values=wanted)).selectExpr(*table.schema.names)
 
     def read_days(self, table: Dated, start: date | None, end: date | None) -> DataFrame:
         """The rows from ``start`` to ``end``, opening only their partitions. None is no bound."""
@@ -204,10 +206,9 @@ class Warehouse:
 
     def read_on(self, table: Dated, days: Sequence[date]) -> DataFrame:
         """The rows of some days, opening only their partitions."""
-        layout = self._layout(table)
-        periods = F.transform(F.lit(list(map(str, days))).cast("array<date>"), layout.period)
-        is_wanted = F.array_contains(periods, F.col(layout.column)) & _is_among(table.day(), days)
-        return self._scan(layout).where(is_wanted).selectExpr(*table.schema.names)
+        starts = [date.fromisoformat(value) for value in self._layout(table).values]
+        periods = [starts[place - 1] for day in days if (place := bisect_right(starts, day))]
+        return self.read_periods(table, periods).where(_is_among(table.day(), days))
 
     def replace_periods(self, table: Dated, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong in, leaving the others alone."""
@@ -226,31 +227,22 @@ class Warehouse:
         if not periods:
             return
         layout = self._layout(table)
-        stored = join_on(
-            self.read_periods(table, periods), groups, groups.columns, "semi", nulls_match=True
-        )
-        both = stored.withColumn("_is_wanted", F.lit(False)).unionByName(
-            rows.withColumn("_is_wanted", F.lit(True))
-        )
-        flags = (F.bool_or("_is_wanted").alias("_stays"), F.every("_is_wanted").alias("_is_new"))
+        stored = self.read_periods(table, periods)
+        outgoing = join_on(stored, groups, groups.columns, "semi", nulls_match=True)
         with scratch_tables(self.spark) as store:
-            compared = store(both.groupBy(table.schema.names).agg(*flags))
-            changes = compared.where("_is_new OR NOT _stays").groupBy(layout.periods)
-            only_grows = dict(changes.agg(F.every("_stays")).collect())
-
-            def wanted_in(some: Sequence[date]) -> DataFrame:
-                return layout.clustered(
-                    compared.where(F.col("_stays") & _is_among(layout.periods, some))
-                )
-
+            compared = store(_compared(outgoing, rows))
+            is_new, stays = F.col("_is_new"), F.col("_stays")
+            changes = compared.where(is_new | ~stays).groupBy(layout.periods)
+            only_grows = dict(changes.agg(F.every(stays)).collect())
             writes = []
             if growing := [period for period in only_grows if only_grows[period]]:
-                writes.append(partial(self._write_into, layout, wanted_in(growing), "append"))
+                added = compared.where(is_new & _is_among(layout.periods, growing))
+                writes.append(partial(self._write_into, layout, layout.clustered(added), "append"))
             if stale := [period for period in only_grows if not only_grows[period]]:
-                kept = layout.placed(
-                    absent_rows(groups, self.read_periods(table, stale), groups.columns)
-                )
-                writes.append(partial(self._replace, layout, kept.union(wanted_in(stale)), stale))
+                others = absent_rows(groups, self.read_periods(table, stale), groups.columns)
+                wanted = compared.where(stays & _is_among(layout.periods, stale))
+                whole = layout.placed(others).union(layout.clustered(wanted))
+                writes.append(partial(self._replace, layout, whole, stale))
             run_together(self.spark, *writes)
 
     def _generation_path(self, table: Table, ahead: int) -> str:
@@ -274,7 +266,8 @@ class Warehouse:
     def _scan(self, layout: _Layout) -> DataFrame:
         if not layout.values:
             return local_table(self.spark, [], layout.schema)
-        return self.spark.read.schema(layout.schema).parquet(layout.path)
+        reader = self.spark.read.schema(layout.schema).option("basePath", layout.path)
+        return reader.parquet(*(f"{layout.path}/{layout.column}={v}" for v in layout.values))
 
     def _replace(self, layout: _Layout, placed: DataFrame, values: Collection = ()) -> None:
         """Replace the partitions ``values``; if none are named, those that ``placed`` falls in."""
@@ -283,11 +276,10 @@ class Warehouse:
             self._write_into(layout, placed, "overwrite")
             return
         staged = f"staging/{layout.table.name}-{uuid4().hex}"
-        staging = NewFolder(self.spark, f"{self.root}/{staged}")
+        path = f"{self.root}/{staged}"
+        staging = NewFolder(self.spark, path)
         try:
-            _in_order(layout, placed).write.parquet(
-                f"{self.root}/{staged}", "append", partitionBy=layout.column
-            )
+            _in_order(layout, placed).write.parquet(path, "append", partitionBy=layout.column)
         except Exception:
             staging.remove()
             raise
@@ -312,15 +304,12 @@ class Warehouse:
         self, name: str, staged: str, target: str, schema: str, column: str, doomed: list[str]
     ) -> None:
         rows = self.spark.read.schema(schema).parquet(f"{self.root}/{staged}")
-        in_order = rows.sortWithinPartitions(column, rows.columns[0])
-        self._write(name, f"{self.root}/{target}", column, in_order, "overwrite")
+        path, in_order = f"{self.root}/{target}", rows.sortWithinPartitions(column, rows.columns[0])
+        self._write(name, path, column, in_order, "overwrite")
         # Spark swaps in only partitions that got rows, so emptied ones must be written themselves.
-        for partition in {f"{column}={value}" for value in doomed} - {
-            *self._folder(staged).names()
-        }:
-            rows.drop(column).limit(0).write.parquet(
-                f"{self.root}/{target}/{partition}", "overwrite"
-            )
+        filled = self._folder(staged).names()
+        for emptied in {f"{column}={value}" for value in doomed}.difference(filled):
+            rows.drop(column).limit(0).write.parquet(f"{path}/{emptied}", "overwrite")
         self._folder(_PENDING).write_text(name, "")
 
     def _write_into(self, layout: _Layout, placed: DataFrame, mode: str) -> None:
@@ -331,9 +320,8 @@ class Warehouse:
 
     def _write(self, name: str, path: str, column: str, rows: DataFrame, mode: str) -> None:
         _log.debug("writing %s (%s)", name, mode)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-            path, mode, partitionBy=column
-        )
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode, partitionBy=column)
 
     def _stored_policy(self) -> Policy | None:
         """The latest of the numbered policy files that is whole."""
@@ -351,6 +339,16 @@ class Warehouse:
         return Folder(self.spark, f"{self.root}/{below}")
 
 
+def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each different row of either side, with whether it ``_stays`` and whether it ``_is_new``."""
+    both = old.withColumn("_wanted", F.lit(False)).unionByName(
+        new.withColumn("_wanted", F.lit(True))
+    )
+    return both.groupBy(old.columns).agg(
+        F.bool_or("_wanted").alias("_stays"), F.every("_wanted").alias("_is_new")
+    )
+
+
 def _is_among(day: Column, periods: Sequence[date]) -> Column:
     return day.isin([period.isoformat() for period in periods])
 

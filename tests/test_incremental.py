@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.clock import wall_clock
 from shiftlake.models.employees import employee_rejects
-from shiftlake.models.timesheets import timesheet_rejects
+from shiftlake.models.timesheets import parse_timesheets, timesheet_rejects
 from shiftlake.plans import gold, silver
 from shiftlake.settings import DEFAULT_AS_OF, Policy
 from shiftlake.sources import tables
@@ -112,6 +112,14 @@ def test_new_punches_rewrite_no_file_and_a_correction_rewrites_one_day(spark, wa
     assert warehouse.read(tables.FACT_ATTENDANCE).agg(F.sum("total_hours_worked")).first()[0] == 39
 
 
+def test_a_losing_version_beside_a_new_punch_doubles_nothing(spark, warehouse):
+    later = punch(hours_worked="7", loaded_at=NEXT_LOAD)
+    for run, batch in enumerate([[later], [punch(), punch("002")]], start=1):
+        silver.merge_punches(warehouse, parse_timesheets(bronze_timesheets(spark, *batch)), run)
+    hours = warehouse.read(tables.STG_TIMESHEETS).select("client_employee_id", "hours_worked")
+    assert_same_rows(hours, [("001", 7), ("002", 8)])
+
+
 def test_employees_who_are_not_reloaded_keep_their_tenure(spark, warehouse):
     staff = [employee("001"), employee(None)]
     reloaded = employee(None, loaded_at=NEXT_LOAD)

@@ -114,8 +114,8 @@ def test_paged_reads_take_only_the_wanted_days_and_ids(
 
     [answer] = answer_timesheet_listings(layers.stg_timesheets(), asked, punches_on).collect()
     assert read_again == [answer.punch_apply_date]
-    opened = layers.punches_on(read_again)
-    assert "work_day" in executed_plan(opened).partition("PartitionFilters")[2].splitlines()[0]
+    [opened] = layers.punches_on(read_again).inputFiles()
+    assert f"work_day={answer.punch_apply_date}" in opened
     plan = executed_plan(layers.punches_of(asked))
     assert "BroadcastHashJoin LeftSemi" in plan and "ENSURE_REQUIREMENTS" not in plan
 
