@@ -63,6 +63,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, counted by kind; never the secrets themselves.
 
     ``base_sha256`` is a digest of the patterns' findings alone, which no dictionary can change.
+    ``value_spans`` leaves out the names that values are assigned to.
     """
     docs = read_table(spark, data_dir, "documents")
     found = scan_secrets(F.col("text"), frequent_identifiers(docs))["spans"]
@@ -73,10 +74,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
-        )
+    def listed(spans: Column, start: str = "start") -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
+        return F.array_join(places, ",")
 
     return docs.select("doc_id", found.alias("found")).select(
         "doc_id",
@@ -84,6 +84,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
         count(NOVEL),
+        listed(F.col("found"), "value_start").alias("value_spans"),
     )
 
 

@@ -62,20 +62,24 @@ _FINDERS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in PATTER
 _CANDIDATE = re.compile(_LONG_STRING)
 _ANNOUNCEMENT = re.compile(rf"{SENSITIVE_WORDS}|://[^\s/:]+:\Z")
 _SERVICE_KEY = re.compile(SERVICE_PREFIXES)
-_KEY_BLOCK = re.compile(r"PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END")
+_KEY_BLOCK = re.compile(r"PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END")
 _WORDS_ONLY = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[/_.-])++[0-9]{0,4}")
 _WORTH_A_LOOK = "|".join(
     [*(pattern for pattern, _ in PATTERNS.values()), SENSITIVE_WORDS, SERVICE_PREFIXES, "://"]
 )
-_RESULT = "spans array<struct<start: long, end: long, kind: string>>, redacted string"
+_SPAN = "struct<kind: string, start: long, value_start: long, end: long>"
 
 
 class Span(NamedTuple):
-    """A secret's place in code points; the end is exclusive."""
+    """A finding's place in code points; the end is exclusive.
 
+    An assignment starts at its sensitive name. The secret itself runs from ``value_start``.
+    """
+
+    kind: str
     start: int
+    value_start: int
     end: int
-    kind: str
 
 
 def frequent_identifiers(docs: DataFrame, count: int = 2000) -> list[str]:
@@ -111,7 +115,7 @@ def scan_secrets(
                 results[row] = {"spans": listed, "redacted": _redacted(content, spans, placeholder)}
         return pa.array(results)
 
-    return map_texts(text, scan, _RESULT)
+    return map_texts(text, scan, f"spans array<{_SPAN}>, redacted string")
 
 
 class NoveltyMeter:
@@ -125,22 +129,19 @@ class NoveltyMeter:
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The marginal compressed bytes of ``text[start:end]`` per character."""
-        before, after = text[max(0, start - _CONTEXT_CHARS) : start], text[
-            end : end + _CONTEXT_CHARS
-        ]
-        return (
-            (self._size(before + text[start:end] + after) - self._size(before + after))
-            / (end - start)
-        )
+        value, before = text[start:end], text[max(0, start - _CONTEXT_CHARS) : start]
+        # A key that is repeated further on must not explain itself.
+        after = text[end : end + _CONTEXT_CHARS].replace(value, "")
+        return (self._size(before + value + after) - self._size(before + after)) / len(value)
 
     def _size(self, text: str) -> int:
         return len(self._compressor.compress(text.encode()))
 
 
 def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float = MIN_NOVELTY) -> list[Span]:
-    """The spans of one text."""
+    """The spans of one text. A string is judged where it is first a candidate."""
     spans = [
-        Span(*match.span(1), kind)
+        Span(kind, match.start(), *match.span(1))
         for kind, (_, least_length) in PATTERNS.items()
         for match in _FINDERS[kind].finditer(text)
         if len(match[1]) >= least_length
@@ -148,11 +149,14 @@ def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float = MIN_NOVELT
     is_covered = np.zeros(len(text), bool)
     for span in spans:
         is_covered[span.start : span.end] = True
-    spans += [
-        Span(start, end, NOVEL)
-        for start, end in _candidates(text)
-        if not is_covered[start:end].all() and meter.novelty(text, start, end) >= min_novelty
-    ]
+    is_novel: dict[str, bool] = {}
+    for start, end in _candidates(text):
+        if is_covered[start:end].all():
+            continue
+        if (value := text[start:end]) not in is_novel:
+            is_novel[value] = meter.novelty(text, start, end) >= min_novelty
+        if is_novel[value]:
+            spans.append(Span(NOVEL, start, start, end))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
@@ -168,10 +172,10 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _redacted(text: str, spans: list[Span], placeholder: str) -> str:
-    """Overlapping spans share one placeholder."""
+    """Only the values go, and those that overlap share one placeholder."""
     kept, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            kept.append(text[done : span.start])
+    for span in sorted(spans, key=lambda span: span.value_start):
+        if span.value_start >= done:
+            kept.append(text[done : span.value_start])
         done = max(done, span.end)
     return placeholder.join([*kept, text[done:]])
