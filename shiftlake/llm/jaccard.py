@@ -12,6 +12,9 @@ After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantee
    subsets. Heavy sets scan the inverted lists of their prefix shingles and count. The size that
    divides the two is the one with the least measured cost.
 5. Each pair of cells that the join finds is verified exactly, by one matrix product.
+
+Links are counted exactly, so the products grow with the square of the cells in one crowd of sets
+that are all alike and yet all differ in shingles that they share with others.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -170,7 +173,8 @@ def _cells(nodes: DataFrame, percent: int) -> DataFrame:
     prefix, anchor, size_class = F.col("prefix"), F.col("anchor"), F.col("size_class")
     top = F.element_at(prefix, -1)["frequency"]
     room = F.least(F.lit(NODES_PER_CELL), F.ceil(SHINGLES_PER_CELL / (2 * size_class)))
-    hand = F.pmod(F.xxhash64("set_id"), F.ceil(anchor["frequency"] / room))
+    hands = F.ceil(anchor["frequency"] / room)
+    hand = F.pmod(F.xxhash64("set_id"), hands)
     member = F.struct("set_id", "size", "weight", F.col("shared.shingle").alias("shingles"))
     return (
         nodes.withColumn("size_class", F.pow(2, F.floor(F.log2("size"))).cast("long"))
@@ -184,6 +188,7 @@ def _cells(nodes: DataFrame, percent: int) -> DataFrame:
             F.min("size").alias("least"),
             F.max("size").alias("most"),
             F.count("*").alias("n_members"),
+            F.max(hands).alias("hands"),
             F.collect_list(prefix["shingle"]).alias("prefixes"),
             F.collect_list(member).alias("members"),
         )
@@ -195,9 +200,14 @@ def _prefix_shingles() -> Column:
 
 
 def _boundary_by_cost(cells: DataFrame) -> int:
-    """Weigh, for each of the few size classes, the subsets to list against the entries to scan."""
+    """Weigh, for each of the few size classes, the subsets to list against the entries to scan.
+
+    A subset is listed for each member, and then meets itself in the other cells of its anchor.
+    """
     subsets = F.aggregate("prefixes", F.lit(0.0), lambda n, p: n + F.size(p) / 2 * (F.size(p) - 1))
-    listing = cells.groupBy("size_class").agg(F.sum(subsets))
+    listing = cells.groupBy("size_class").agg(
+        F.sum(subsets * (1 + F.col("hands") / F.col("n_members")))
+    )
     entries = cells.select("size_class", _prefix_shingles()).groupBy("signature", "size_class")
     lists = entries.count().groupBy("signature").agg(
         F.sum("count").cast("double").alias("length"),
