@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
 the last return the columns they were given. Each result is written as Parquet and read again, so no
 stage is computed twice and a lost executor costs only its own tasks.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from shiftlake.llm.queries import END_ID, default_tokenizer, read_table
 from shiftlake.llm.rows import unused_name
 from shiftlake.llm.secret_scan import frequent_identifiers, scan_secrets
 from shiftlake.runtime import scratch_tables, unused_path
+from shiftlake.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -84,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             docs = store(stage(spark, docs, sf_dir))
         finish(spark, docs, sf_dir).write.parquet(output)
     return spark.read.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    print(run(build_session(), options.tables, options.output).count(), "sequences")
