@@ -88,6 +88,7 @@ def work_shifts(
     labelled = (
         in_order(spans, [EMPLOYEE_ID], ["punch_in_datetime", "punch_apply_date"])
         .scan(busy_until=running_max(end, inclusive=False))
+        .stored()
         .scan(shift_start=running_max(F.when(opens_shift, start)))
         .result()
     )

@@ -64,6 +64,10 @@ class Ordered:
         """Filter rows or add columns between two scans, keeping the chunks."""
         return replace(self, rows=step(self.rows))
 
+    def stored(self) -> "Ordered":
+        """Compute the rows once. A scan over several chunks reads them twice."""
+        return self if self.chunks == 1 else self.transform(checkpoint)
+
     def reversed(self) -> "Ordered":
         """The same chunks, to be scanned from the end. The order must be given by column names."""
         backward = self.rows.withColumn(CHUNK, -F.col(CHUNK))

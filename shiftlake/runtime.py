@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,11 +19,18 @@ Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Where that is unset, a folder in Spark's own warehouse serves, unless a cluster has that on
+    a local disk.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        tables = spark.conf.get("spark.sql.warehouse.dir")
+        if not context.master.startswith("local") and urlsplit(tables).scheme in ("", "file"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = f"{tables}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

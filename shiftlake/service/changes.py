@@ -107,6 +107,7 @@ def _with_dates_at_the_time(log: DataFrame) -> DataFrame:
             **{f"_{name}": running_max(patch) for name, patch in patches.items()},
         )
         .transform(lambda rows: rows.withColumn("_terminates", terminates))
+        .stored()
         .scan(_termination=running_max(F.when(F.col("_terminates"), deletion)))
         .result()
         .withColumn("_term_date", F.greatest("_term_date", "_termination"))

@@ -99,7 +99,8 @@ def test_an_existing_folder_cannot_be_taken_for_a_removable_one(spark, tmp_path:
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        conf = {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}
+        shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
 
 
 def test_jobs_that_run_together_all_end_before_a_failure_is_raised(spark):
