@@ -34,10 +34,10 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into transcripts.
 
-    Returns ``conv_id``, ``part``, ``n_messages``, ``transcript`` and ``loss_spans``: the ``start``
-    and exclusive ``end``, in code points, of each turn of ``trained_role``. With
+    Returns ``conv_id``, ``part``, ``is_whole``, ``n_messages``, ``transcript`` and ``loss_spans``:
+    the ``start`` and exclusive ``end``, in code points, of each turn of ``trained_role``. With
     ``train_on_markers`` a span takes in the marker that closes the turn. A conversation is one
-    row, part 0, unless it has over ``turns_per_part`` turns. Then it goes on in further parts,
+    whole row, part 0, unless it has over ``turns_per_part`` turns. Then it comes in several parts,
     each a sound transcript, so that no task gathers a conversation of unbounded length.
 
     A null role or text counts as empty, and texts of any length stay whole. Turns without a
@@ -62,12 +62,13 @@ def format_conversations(
         lambda m: F.concat(F.lit(START), m["role"], F.lit("\n"), m["text"], F.lit(END + "\n")),
     )
     return (
-        parts.groupBy("conv_id", "part")
+        parts.groupBy("conv_id", "part", "is_whole")
         .agg(escaped.alias("turns"))
         .withColumn("messages", _merged(F.col("turns")))
         .select(
             "conv_id",
             "part",
+            "is_whole",
             F.size("messages").cast("long").alias("n_messages"),
             F.array_join(rendered, "").alias("transcript"),
             _loss_spans(F.col("turns"), trained_role, train_on_markers).alias("loss_spans"),
@@ -103,7 +104,8 @@ def conversation_digests(transcripts: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn; ``loss_sha256``
     covers the texts under the loss spans. SHA-256 cannot be had from pieces, so this audit,
-    unlike the formatting, does join the parts of a conversation.
+    unlike the formatting, does join the parts of an overlong conversation. Of all others only the
+    digests are shuffled.
     """
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     trained = loss_texts(F.col("transcript"), F.col("loss_spans"))
@@ -112,8 +114,10 @@ def conversation_digests(transcripts: DataFrame) -> DataFrame:
     )
 
     def digest(name: str) -> Column:
-        pieces = F.sort_array(F.collect_list(F.struct("part", name)))[name]
-        return F.sha2(F.array_join(pieces, ""), 256)
+        piece = F.when(F.col("is_whole"), F.sha2(name, 256)).otherwise(F.col(name))
+        pieces = F.sort_array(F.collect_list(F.struct("part", piece.alias("piece"))))
+        joined = F.array_join(pieces["piece"], "")
+        return F.when(F.every("is_whole"), joined).otherwise(F.sha2(joined, 256))
 
     return parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
@@ -126,19 +130,20 @@ def conversation_digests(transcripts: DataFrame) -> DataFrame:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``. Only the turns of overlong conversations have to be numbered for that."""
-    first_part = F.lit(0).cast("long")
+    """Add ``part`` and ``is_whole``. Only overlong conversations have their turns numbered."""
+    in_one_part = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
     overlong = crowded_keys(turns, ["conv_id"], turns_per_part)
     if overlong is None:
-        return turns.withColumn("part", first_part)
+        return turns.withColumns(in_one_part)
     short, long = (
         join_on(turns, overlong, ["conv_id"], how, nulls_match=True) for how in ("anti", "semi")
     )
     order = [F.col("turn"), F.col("copy")]
     told_apart = long.withColumn("copy", F.monotonically_increasing_id())
     numbered = in_order(told_apart, ["conv_id"], order).scan(number=running_count()).result()
-    parted = numbered.select("conv_id", "turn", F.floor((F.col("number") - 1) / turns_per_part))
-    return short.withColumn("part", first_part).union(parted)
+    part = F.floor((F.col("number") - 1) / turns_per_part)
+    parted = numbered.select("conv_id", "turn", part, F.lit(False))
+    return short.withColumns(in_one_part).union(parted)
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -164,7 +169,7 @@ def _merged(turns: Column) -> Column:
 
 
 def _loss_spans(turns: Column, trained_role: str, train_on_markers: bool) -> Column:
-    """Walk the turns with the offset ``at`` which the previous text ended."""
+    """Walk the turns, keeping in ``at`` the offset where the previous text ended."""
 
     def state(at: Column, role: Column, spans: Column) -> Column:
         return F.struct(at.alias("at"), role.alias("role"), spans.alias("spans"))
