@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.llm import arrays
-from shiftlake.llm.html_blocks import HINT_BUCKETS, TAG_COUNT, Block, Zone, leaf_blocks
+from shiftlake.llm.html_blocks import (
+    HINT_BUCKETS,
+    TAG_COUNT,
+    Block,
+    Zone,
+    leaf_blocks,
+    marked_as_main,
+)
 from shiftlake.llm.lstm import BiLstm, fit
 from shiftlake.llm.page_layouts import dressed_page, nonsense_word
 from shiftlake.llm.rows import ticket
@@ -31,7 +38,7 @@ def train_block_labeller(
     pages: DataFrame,
     sample_pages: int = 200,
     largest_page_bytes: int = 200_000,
-    dressed_pages: int = 1200,
+    dressed_pages: int = 2000,
     seed: int = 0,
 ) -> BiLstm:
     """Train without hand labels, on at most ``sample_pages`` of at most ``largest_page_bytes``.
@@ -44,7 +51,7 @@ def train_block_labeller(
     drawn = pages.select(F.col("html").cast("string")).where(ticket("html") < chance)
     small = drawn.where(F.octet_length("html") <= largest_page_bytes).distinct()
     sample = [leaf_blocks(row.html) for row in small.orderBy(ticket("html")).take(sample_pages)]
-    labelled = [(page, [block.element.zone == Zone.CONTENT for block in page]) for page in sample]
+    labelled = [(page, marked_as_main(page)) for page in sample]
     random = Random(seed)
     words = [word for page in sample for block in page for word in block.text.split()[:200]]
     words = words or [nonsense_word(random) for _ in range(10_000)]

@@ -123,6 +123,14 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def marked_as_main(blocks: list[Block]) -> list[bool]:
+    """Which blocks the markup calls content: those in an ``article``, if the page has one."""
+    is_content = [block.element.zone == Zone.CONTENT for block in blocks]
+    article = 1 << _TAG_NUMBERS["article"]
+    in_article = [marked and b.element.path & article > 0 for marked, b in zip(is_content, blocks)]
+    return in_article if any(in_article) else is_content
+
+
 def _close(stack: list[Element], open_counts: Counter, name: str) -> None:
     """Close the innermost element of that name, if any, and all that were left open in it."""
     closed = None

@@ -13,6 +13,7 @@ from shiftlake.llm.html_blocks import Block, leaf_blocks
 
 # A private-use character that leads the main text's blocks until the page has been read.
 _MAIN = ""
+_CONTAINERS = ["<div{}>{}</div>"] * 8 + ["<section{}>{}</section>", "<table><tr><td{}>{}</table>"]
 
 
 def dressed_page(words: Sequence[str], random: Random) -> tuple[list[Block], list[bool]]:
@@ -29,20 +30,20 @@ def nonsense_word(random: Random) -> str:
 class _Layout:
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random = words, random
-        self._is_marked = random.random() < 0.6
+        self._is_marked = random.random() < 0.7
 
     def page(self) -> str:
+        article = self._article()
+        main = self._part("{}", "main", "main content") if self._random.random() < 0.4 else "{}"
+        # Some sites mark their article and nothing around it.
+        self._is_marked &= self._random.random() < 0.7
         before = self._some(0.6, self._notice, self._header, self._menu, self._advert)
-        beside = self._some(0.25, self._sidebar)
         after = self._some(
             0.4, self._related, self._comments, self._form, self._sidebar, self._advert
         )
-        middle = beside + self._article() + after
-        if self._random.random() < 0.4:
-            middle = self._part(middle, "main", "main content")
-        return self._nested(
-            before + middle + self._some(0.8, self._footer) + self._some(0.2, self._notice)
-        )
+        middle = main.format(self._some(0.25, self._sidebar) + article + after)
+        ending = self._some(0.8, self._footer) + self._some(0.2, self._notice)
+        return self._nested(before + middle + ending)
 
     def _article(self) -> str:
         headline = self._some(0.85, lambda: self._main("h1", 1, 12))
@@ -92,17 +93,13 @@ class _Layout:
         return self._part(self._links(1, 3), "nav", "menu navbar breadcrumbs")
 
     def _header(self) -> str:
-        tag = self._random.choice(["div", "p", "h1"])
-        return self._part(
-            f"<{tag}>{self._text(1, 6)}</{tag}>{self._links(1, 2)}", "header", "header masthead"
-        )
+        name = self._element("div p h1", self._text(1, 6))
+        content = name + self._some(0.6, lambda: self._links(1, 2))
+        return self._part(content, "header", "header masthead")
 
     def _notice(self) -> str:
-        return self._part(
-            f"{self._loose(6, 40)}<button>{self._text(1, 2)}</button>",
-            "dialog",
-            "cookie-banner notice",
-        )
+        button = self._some(0.6, lambda: self._element("button", self._text(1, 2)))
+        return self._part(self._loose(2, 40) + button, "dialog", "cookie-banner notice")
 
     def _advert(self) -> str:
         content = self._loose(1, 50) if self._is_marked else f"<a>{self._text(3, 15)}</a>"
@@ -120,8 +117,8 @@ class _Layout:
 
     def _comments(self) -> str:
         def comment() -> str:
-            author = f"<div><a>{self._text(1, 2)}</a> {self._text(1, 4)}</div>"
-            return self._element("div", author + self._loose(3, 80))
+            author = self._element("a b div", self._text(1, 4))
+            return self._element("div div li", f"{author}<p>{self._text(3, 80)}</p>")
 
         content = f"<h3>{self._text(1, 3)}</h3>{self._repeat(1, 6, comment)}"
         return self._part(content, "section", "comments discussion")
@@ -152,7 +149,7 @@ class _Layout:
 
     def _anonymous(self, content: str) -> str:
         naming = self._some(0.7, lambda: f' class="x{nonsense_word(self._random)}"')
-        return f"<div{naming}>{self._nested(content)}</div>"
+        return self._random.choice(_CONTAINERS).format(naming, self._nested(content))
 
     def _nested(self, content: str) -> str:
         return self._anonymous(content) if self._random.random() < 0.25 else content

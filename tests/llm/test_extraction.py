@@ -72,11 +72,12 @@ def test_gradients_match_finite_differences():
         """<div class='cookie-notice'>{aside}</div><div class='page has-sidebar'>
         <div class='postBody'>{body}<div class='ad'>{aside}</div>
         <form><p>Sign up now</p></form></div><div id=sidebar>{aside}</div></div>""",
+        "<main><article>{body}</article><div><h2>Said</h2><div><b>Al</b><p>{aside}</div></main>",
         "<form><nav>{links}</nav><main>{body}</main></form>",
         """<div class=k1>{links}</div><div class=k2>{body}</div>
         <div class=k3><h3>More</h3>{links}</div><div>(c) a site, all rights kept</div>""",
     ],
-    ids=["tags", "names", "in a form", "unmarked"],
+    ids=["tags", "names", "beside the article", "in a form", "unmarked"],
 )
 def test_the_story_is_found_in_unseen_layouts(labeller, layout):
     assert (
