@@ -176,9 +176,8 @@ def _loss_spans(turns: Column, trained_role: str, train_on_markers: bool) -> Col
 
     def add(before: Column, turn: Column) -> Column:
         opening = F.length(turn["role"]) + len(f"{END}\n{START}\n")
-        start = (
-            before["at"] + F.when(before["role"] == turn["role"], len(SEPARATOR)).otherwise(opening)
-        )
+        markup = F.when(before["role"] == turn["role"], len(SEPARATOR)).otherwise(opening)
+        start = before["at"] + markup
         end = start + F.length(turn["text"])
         span = F.struct(start.alias("start"), (end + len(END) * train_on_markers).alias("end"))
         is_trained = turn["role"] == F.url_encode(F.lit(trained_role))

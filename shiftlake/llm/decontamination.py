@@ -27,6 +27,8 @@ from shiftlake.operators.joins import join_on, measured
 
 MAX_FILTER_BITS = 28
 _FILTER_BITS_PER_SEED = 64
+# Small, as a block in which every seed hits grows a hundredfold.
+_BLOCK_BYTES = 1 << 19
 _PROBE_SHIFTS = (36, 18, 0)
 _DOCUMENT = ("doc_id", "text_hash")
 _SEED = "seed long, position long, n_words long, around array<long>"
@@ -53,9 +55,8 @@ class OverlapRule:
         if self.window > 32:
             raise ValueError("the window can be 32 words at most")
         changes = combinations(range(self.window), self.substitutions)
-        if not (
-            self._fits(self.min_words, ()) and all(self._fits(self.window, c) for c in changes)
-        ):
+        fits_windows = all(self._fits(self.window, changed) for changed in changes)
+        if not (fits_windows and self._fits(self.min_words, ())):
             raise ValueError("the masks can miss overlaps that the rule allows")
 
     @property
@@ -89,7 +90,7 @@ def benchmark_overlaps(
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     item_seeds = measured(
-        map_blocks(items, partial(_seeds, rule=rule), f"item_id long, {_SEED}", block_bytes=1 << 18)
+        map_blocks(items, partial(_seeds, rule=rule), f"item_id long, {_SEED}", _BLOCK_BYTES)
         .select("seed", "item_id", F.struct("position", "n_words", "around").alias("item"))
     )
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
@@ -97,7 +98,7 @@ def benchmark_overlaps(
         _keyed(docs),
         partial(_seeds, rule=rule, bloom=bloom),
         f"doc_id long, text_hash long, {_SEED}",
-        1 << 19,
+        _BLOCK_BYTES,
     )
     hits = join_on(doc_seeds, item_seeds, ["seed"])
     verified = hits.withColumn("covered", _verified_bits(rule)).where(F.col("covered") != 0)
@@ -136,10 +137,8 @@ def decontaminate(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that overlap no benchmark item."""
     found = measured(benchmark_overlaps(docs, benchmark, rule).select(*_DOCUMENT).distinct())
-    is_found = docs["doc_id"].eqNullSafe(found["doc_id"]) & (
-        _text_hash(docs["text"]) == found["text_hash"]
-    )
-    return docs.join(found, is_found, "anti")
+    same_id = docs["doc_id"].eqNullSafe(found["doc_id"])
+    return docs.join(found, same_id & (_text_hash(docs["text"]) == found["text_hash"]), "anti")
 
 
 def _text_hash(text: Column) -> Column:

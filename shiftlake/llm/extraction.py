@@ -100,10 +100,8 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     page = arrays.owners_of(np.array([len(blocks) for blocks in pages]))
 
     words = lower_case_words(pa.array(texts, pa.string()))
-    cells = (
-        arrays.owners_of(words.counts) * _WORD_BUCKETS
-        + (words.hashes % _WORD_BUCKETS).view(np.int64)
-    )
+    buckets = (words.hashes % _WORD_BUCKETS).view(np.int64)
+    cells = arrays.owners_of(words.counts) * _WORD_BUCKETS + buckets
     bags = np.bincount(cells, minlength=len(texts) * _WORD_BUCKETS).reshape(len(texts), -1)
     _, family = np.unique(page << 32 | parent, return_inverse=True)
     family_words = np.bincount(family, words.counts)[family]

@@ -3,7 +3,7 @@
 The leading bits of a hash name its shard, which is one Arrow file, and the next 48 name it there.
 Of those, 16 are a slot of the file's directory, so only 32 are stored per entry. Few entries differ
 in their counts, so each holds just a code for its row of counts. An entry takes about six bytes,
-and an absent hash is mistaken for a present one once in some 10^8 look-ups, at any table size.
+and an absent hash is mistaken for a present one about once in 10^8 look-ups.
 """
 
 from collections.abc import Callable
@@ -148,9 +148,8 @@ def _find(
     stored = shard["remainders"]
     if not len(stored):
         return 0
-    at, end = (
-        shard["directory"][:-1].take(slots).astype(np.int64), shard["directory"][1:].take(slots)
-    )
+    directory = shard["directory"]
+    at, end = directory[:-1].take(slots).astype(np.int64), directory[1:].take(slots)
     for power in reversed(range(int((end - at).max()).bit_length())):
         probe = at + ((1 << power) - 1)
         at += ((probe < end) & (stored.take(probe, mode="clip") < wanted)) << power

@@ -55,17 +55,15 @@ class KdTree:
             active, nodes = active[goes_on], nodes[goes_on]
             frontier[active, nodes] = -np.inf
             is_inner = nodes < self._first_leaf
+            openers = active[is_inner]
             for children in (2 * nodes[is_inner] + 1, 2 * nodes[is_inner] + 2):
-                frontier[active[is_inner], children] = self._bounds(
-                    queries[active[is_inner]], children
-                )
+                frontier[openers, children] = self._bounds(queries[openers], children)
             for leaf in np.unique(nodes[~is_inner]):
                 visitors, span = active[nodes == leaf], self._spans[leaf]
                 self.leaf_visits += len(visitors)
                 found = self._scores(queries[visitors], span)
-                is_good = (found >= needed[visitors, None]) & (
-                    query_ids[visitors, None] != self._ids[span]
-                )
+                is_other = query_ids[visitors, None] != self._ids[span]
+                is_good = is_other & (found >= needed[visitors, None])
                 lucky = is_good.any(axis=1)
                 visitors, found = visitors[lucky], np.where(is_good[lucky], found[lucky], -np.inf)
                 ids[visitors], scores[visitors] = _merge(
@@ -84,9 +82,8 @@ class KdTree:
     def _scores(self, queries: np.ndarray, span: slice) -> np.ndarray:
         products = queries @ self._points[span].T
         if self._is_euclidean:
-            return (
-                2 * products - self._squares[span] - np.square(queries).sum(axis=1, keepdims=True)
-            )
+            query_squares = np.square(queries).sum(axis=1, keepdims=True)
+            return 2 * products - self._squares[span] - query_squares
         return products
 
 

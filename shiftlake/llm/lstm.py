@@ -90,9 +90,8 @@ class BiLstm:
             ],
             axis=1,
         )
-        d_states, state_to_cell = (
-            np.outer(errors, self.to_logit[direction]), shown * (1 - squashed**2)
-        )
+        d_states = np.outer(errors, self.to_logit[direction])
+        state_to_cell = shown * (1 - squashed**2)
         from_later_state = from_later_cell = states[:0]
         for step in reversed(walk.steps):
             d_state = d_states[step]

@@ -141,9 +141,8 @@ def _with_degrees(docs: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _queue(nodes: DataFrame, mean_size: float) -> DataFrame:
     """Line documents up at random within grades of size, with the bytes ``ahead`` of each."""
-    grade = (
-        F.when(F.col("size") > 2 * mean_size, 0).when(F.col("size") > mean_size / 2, 1).otherwise(2)
-    )
+    size = F.col("size")
+    grade = F.when(size > 2 * mean_size, 0).when(size > mean_size / 2, 1).otherwise(2)
     graded = nodes.withColumns({"grade": grade, "ticket": ticket("doc_id")})
     lined_up = in_order(graded, ["is_linked", "grade"], ["ticket", "doc_id"])
     return lined_up.scan(ahead=running_sum(F.col("size"), inclusive=False)).result()
