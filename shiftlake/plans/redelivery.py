@@ -102,10 +102,8 @@ def _redo_employees(warehouse: Warehouse, exports: _Scope, as_of: date, store: S
     winners = stg_employees(join_on(raw, ids, [EMPLOYEE_ID], "semi", nulls_match=True))
     version = [EMPLOYEE_ID, *LINEAGE]
     unchanged = _outside(exports, stored).select(*version, BATCH)
-    stamped = (
-        join_on(winners, unchanged, version, "left", nulls_match=True).fillna({BATCH: after.run})
-    )
-    warehouse.overwrite(table, replace_groups(stored, ids, stamped))
+    stamped = join_on(winners, unchanged, version, "left", nulls_match=True)
+    warehouse.overwrite(table, replace_groups(stored, ids, stamped.fillna({BATCH: after.run})))
     save_progress(warehouse, table, after)
     rejects = employee_rejects(_inside(exports, raw))
     _swap_rows(warehouse, tables.EMPLOYEE_REJECTS, exports, rejects, after.run)
@@ -135,7 +133,7 @@ def _redo_punches(warehouse: Warehouse, exports: _Scope, timesheets: _Scope, sto
         _inside(_among(_unpadded(), keys.select(_unpadded())), raw), employees, policy
     )
     winners = store(latest_punches(join_on(versions, keys, PUNCH_KEY, "semi")))
-    # Someone can also leave the dimension alone, if only unreadable rows of theirs remain.
+    # Someone with only unreadable rows left is still known, but has left the dimension.
     uncountable = absent_rows(warehouse.read(tables.DIM_EMPLOYEES), stored, [EMPLOYEE_ID])
     staying = union_all([winners, absent_rows(keys, uncountable, PUNCH_KEY)]).select(*PUNCH_KEY)
     touched = staying.withColumn("is_withdrawn", F.lit(False)).union(
@@ -155,11 +153,8 @@ def _came_or_went(warehouse: Warehouse, exports: _Scope, employees: DataFrame) -
     were_known = union_all(
         rows.select(EMPLOYEE_ID) for rows in (rejects, warehouse.read(tables.STG_TIMESHEETS))
     )
-    return (
-        ids.where("came")
-        .select(EMPLOYEE_ID)
-        .union(absent_rows(ids, were_known.distinct(), [EMPLOYEE_ID]))
-    )
+    went = absent_rows(ids, were_known.distinct(), [EMPLOYEE_ID])
+    return ids.where("came").select(EMPLOYEE_ID).union(went)
 
 
 def _swap_rows(
@@ -167,9 +162,8 @@ def _swap_rows(
 ) -> None:
     """In one step, take a scope out of the batches that hold it, and add ``rows`` to ``batch``."""
     stored = warehouse.read(table, with_batch=True)
-    numbers = {
-        batch, *(row[0] for row in _inside(scope, stored).select(BATCH).distinct().collect())
-    }
+    holding = _inside(scope, stored).select(BATCH).distinct().collect()
+    numbers = {batch, *(row[BATCH] for row in holding)}
     kept = _outside(scope, stored.where(F.col(BATCH).isin(numbers)))
     added = rows.select(*table.schema.names, F.lit(batch).alias(BATCH))
     warehouse.rewrite_batches(table, numbers, kept.unionByName(added))
@@ -189,11 +183,8 @@ def _among(value: Column, listed: DataFrame) -> _Scope:
 def _either(first: _Scope, second: _Scope) -> _Scope:
     def mark(rows: DataFrame) -> DataFrame:
         both = second(first(rows).withColumnRenamed("is_replaced", "_in_first"))
-        return (
-            both.withColumn(
-                "is_replaced", F.col("is_replaced") | F.col("_in_first")
-            ).drop("_in_first")
-        )
+        in_either = F.col("is_replaced") | F.col("_in_first")
+        return both.withColumn("is_replaced", in_either).drop("_in_first")
 
     return mark
 

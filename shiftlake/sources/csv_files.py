@@ -79,9 +79,9 @@ class _Files:
                 scan = _read_text(self.spark, paths, **options, **_SKIPPING_FAILURES)
                 return scan.withColumn("file_name", source_file_name())
             except AnalysisException:
-                remaining = names.intersection(
-                    e.name for e in Folder(self.spark, self.folder).entries()
-                )
+                # Spark refuses a path that has gone, so go on with those that are still there.
+                present = (entry.name for entry in Folder(self.spark, self.folder).entries())
+                remaining = names.intersection(present)
                 if remaining == names:
                     raise
                 names = remaining
@@ -119,15 +119,13 @@ class LargeFiles(_Files):
         """Spark cannot skip a file's later splits, so each is opened here, at its start only."""
         folder = Folder(self.spark, self.folder)
 
-        def first_line(name: str) -> tuple[str, str]:
+        def first_line(name: str) -> str:
             with suppress(OSError):
-                return (
-                    name, folder.read_first_line(name).decode(errors="replace").removesuffix("\r")
-                )
-            return name, ""
+                return folder.read_first_line(name).decode(errors="replace").removesuffix("\r")
+            return ""
 
         with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
-            lines = list(pool.map(first_line, self.names))
+            lines = list(zip(self.names, pool.map(first_line, self.names)))
         table = local_table(self.spark, lines, columns(file_name=TEXT, first_line=TEXT))
         return table.withColumn("delimiter", sniff_delimiter(F.col("first_line")))
 

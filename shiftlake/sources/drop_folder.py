@@ -30,7 +30,7 @@ from shiftlake.sources.csv_files import LargeFiles, SmallFiles, read_failure
 
 # A file above this size is split among tasks; a smaller one is parsed in one piece.
 SPLIT_ABOVE_BYTES = 8 * 2**20
-# No more file names than this are ever held in this process, or given to one read.
+# File names pass through this process, and go to one read, this many at a time.
 FILES_PER_BATCH = 50_000
 
 _LISTING = columns(file_name=TEXT, table_name=TEXT, size=BIGINT, delivered_at=WALL_CLOCK)
@@ -62,13 +62,12 @@ class DroppedFile(NamedTuple):
 
 def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[Sequence[DroppedFile]]:
     """The files of a listing by name, a batch at a time. No files are one empty batch."""
-    named = files.select(*DroppedFile._fields).orderBy("file_name")
-    batch = named.take(size)
-    yield [DroppedFile(*row) for row in batch]
-    while len(batch) == size and (
-        batch := named.where(F.col("file_name") > batch[-1].file_name).take(size)
-    ):
-        yield [DroppedFile(*row) for row in batch]
+    named = files.select(*DroppedFile._fields)
+    if len(few := named.take(size + 1)) <= size:
+        yield sorted(map(DroppedFile._make, few))
+    else:
+        in_order = checkpoint(named.orderBy("file_name"))
+        yield from batched(map(DroppedFile._make, in_order.toLocalIterator()), size)
 
 
 @dataclass(frozen=True)
@@ -154,11 +153,10 @@ class DropFolder:
 
     def _with_read_failures(self, verdicts: DataFrame) -> DataFrame:
         """Find out why files gave no header at all. Only these are looked at one by one."""
+        headless = verdicts.where("is_utf8 IS NULL").select("file_name", "size").collect()
         failures = [
             (name, "missing" if isinstance(error, FileNotFoundError) else "unreadable", str(error))
-            for name, size in verdicts.where("is_utf8 IS NULL")
-            .select("file_name", "size")
-            .collect()
+            for name, size in headless
             if (error := read_failure(self.spark, self.path, name, size))
         ]
         if not failures:
