@@ -25,14 +25,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from shiftlake.llm import arrays
-from shiftlake.llm.rows import ids_and_texts
+from shiftlake.llm.rows import ids_and_texts, text_bytes
 from shiftlake.llm.tokens import ID_TYPE, token_chunks
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 32_768
 TEXT_BYTES_PER_POOL = 4 << 20
 
-_BYTES_PER_ROW = 64
 _SEQUENCES = """
     sequence_id long, step_id long, context long, n_tokens long, attention_cost long, ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>
@@ -80,8 +79,8 @@ def pack_documents(
     if not tiers or any(tier < 1 or step_tokens % tier for tier in tiers):
         raise ValueError("step_tokens must be a multiple of every tier")
     docs = ids_and_texts(docs)
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0]
-    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(math.ceil((size or 1) / pool_bytes)))
+    pools = max(1, math.ceil(text_bytes(docs) / pool_bytes))
+    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools))
     wanted = to_arrow_schema(DataType.fromDDL(_SEQUENCES))
 
     def pack(key: tuple, chunks: pa.Table) -> pa.Table:

@@ -16,9 +16,12 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts, by which a job cuts its work into pieces of bounded size."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def text_bytes(docs: DataFrame, per_row: int = 64) -> int:
+    """The size of all texts, by which a job cuts its work into pieces of bounded size.
+
+    Each row adds ``per_row``, since even an empty text has to be carried along.
+    """
+    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + per_row)).first()[0] or 0
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:

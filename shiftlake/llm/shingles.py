@@ -20,6 +20,8 @@ from shiftlake.llm.workers import map_blocks
 
 DIGEST = ("digest_high", "digest_low")
 TEXT_BYTES_PER_BUCKET = 4 << 20
+# Few shingles are shared, so the answers fit in fewer places than the questions.
+_BUCKETS_PER_HOME = 4
 
 # What is summed per document. Its own block reports all of it, and other buckets add to n_shared.
 _TALLY = ("doc_id", "n_shared", "n_shingles", *DIGEST)
@@ -43,13 +45,14 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
     Shingles travel in parcels under 32-bit names, and a clash of names can only raise the count.
     Each block of texts sends a shingle once, however many of its documents have it.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, math.ceil(text_bytes(docs) / TEXT_BYTES_PER_BUCKET))
-    post = partial(_post_block, width=width, buckets=buckets)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(text_bytes(docs) / TEXT_BYTES_PER_BUCKET))
+    homes = max(cores, buckets // _BUCKETS_PER_HOME)
+    post = partial(_post_block, width=width, buckets=buckets, homes=homes)
     posted = map_blocks(docs, post, "bucket long, names binary, owners binary, tallies binary")
 
     def count(parcels: pa.Table) -> pa.Table:
-        return _count_bucket(parcels, buckets)
+        return _count_bucket(parcels, homes)
 
     credited = posted.groupBy("bucket").applyInArrow(
         count, "bucket long, credits binary, tallies binary"
@@ -72,7 +75,7 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
     return shingles[kept[:-1]], np.searchsorted(kept, bounds)
 
 
-def _post_block(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
+def _post_block(block: pa.RecordBatch, width: int, buckets: int, homes: int) -> pa.Table:
     """Parcels of the block's shingles, and of a tally for each of its documents.
 
     One holder of each shingle asks the shingle's bucket whether it is shared. The other holders in
@@ -94,25 +97,25 @@ def _post_block(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
         [ids, known_shared, sizes, np.frombuffer(digests, np.int64).reshape(-1, 2)]
     )
     return pa.concat_tables(
-        [posted, _to_owners("tallies", tallies, buckets)], promote_options="default"
+        [posted, _to_owners("tallies", tallies, homes)], promote_options="default"
     )
 
 
-def _to_owners(column: str, records: np.ndarray, buckets: int) -> pa.Table:
-    """Parcels of records that start with a ``doc_id``, for the buckets of those documents."""
-    homes = arrays.mix(records[:, 0].view(np.uint64)) % np.uint64(buckets)
-    order = np.argsort(homes)
-    posted = arrays.parcels(homes[order], **{column: records[order]})
+def _to_owners(column: str, records: np.ndarray, homes: int) -> pa.Table:
+    """Parcels of records for the homes of their owners, whom the first field names."""
+    targets = arrays.mix(records[:, 0].view(np.uint64)) % np.uint64(homes)
+    order = np.argsort(targets)
+    posted = arrays.parcels(targets[order], **{column: records[order]})
     return posted.cast(pa.schema({"bucket": pa.int64(), column: pa.binary()}))
 
 
-def _count_bucket(posted: pa.Table, buckets: int) -> pa.Table:
+def _count_bucket(posted: pa.Table, homes: int) -> pa.Table:
     """Credit each asker with its shared shingles, and pass the tallies on."""
     names = arrays.from_binary(posted["names"], np.uint32)
     _, places = arrays.distinct((names >> 1).astype(np.uint64) << 33)
     is_shared = (np.bincount(places)[places] > 1) | (names & 1 == 1)
     owners = arrays.from_binary(posted["owners"], np.int64)[is_shared]
-    credits = _to_owners("credits", np.column_stack(np.unique_counts(owners)), buckets)
+    credits = _to_owners("credits", np.column_stack(np.unique_counts(owners)), homes)
     tallies = posted.select(["bucket", "tallies"]).drop_null()
     return pa.concat_tables([credits, tallies], promote_options="default")
 
