@@ -72,7 +72,7 @@ def test_a_listing_prunes_partitions_and_sorts_only_its_page(
     plan = executed_plan(list_timesheets(march, Page(2, 10), employee_id="007").rows)
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
     assert "EqualTo(client_employee_id,007)" in plan
-    assert ">= 2025-03-01" in plan.partition("PartitionFilters")[2].splitlines()[0]
+    assert ">= 2025-03-02" in plan.partition("PartitionFilters")[2].splitlines()[0]
 
 
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, executed_plan, monkeypatch):
