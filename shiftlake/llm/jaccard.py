@@ -63,14 +63,10 @@ def jaccard_classes(
         raise ValueError("percent must be above 50 and at most 100, and width at least 1")
     spark, docs = docs.sparkSession, one_row_per_id(ids_and_texts(docs))
     with releasing_shuffles(spark), scratch_tables(spark) as store:
-        census = store(shingle_census(docs, width))
-        may_link = (F.col("n_shared") > 0) & _reaches("n_shared", "n_shingles", percent)
-        sets = store(
-            census.where(may_link)
-            .groupBy(*DIGEST, F.col("n_shingles").alias("size"))
-            .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-        )
-        outcomes = _link_sets(docs, sets, width, percent, heavy_from, store)
+        census, sets = shingle_census(docs, width, store)
+        may_link = _reaches("n_shared", "size", percent)
+        sets = store(sets.where((F.col("size") > 0) & (may_link | (F.col("copies") > 1))))
+        outcomes = _link_sets(docs, sets.where(may_link), width, percent, heavy_from, store)
         by_digest = join_on(sets, large(outcomes), ["set_id"], "left")
         classes = join_on(census, large(by_digest), DIGEST, "left").select(
             "doc_id",

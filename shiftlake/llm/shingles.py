@@ -12,18 +12,21 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftlake.llm import arrays
 from shiftlake.llm.rows import text_bytes
 from shiftlake.llm.words import lower_case_words, window_hashes
 from shiftlake.llm.workers import map_blocks
+from shiftlake.operators.joins import large
+from shiftlake.runtime import Store
 
 DIGEST = ("digest_high", "digest_low")
 TEXT_BYTES_PER_BUCKET = 4 << 20
 # Few shingles are shared, so the answers fit in fewer places than the questions.
 _BUCKETS_PER_HOME = 4
 
-# What is summed per document. Its own block reports all of it, and other buckets add to n_shared.
+# What a document's own block knows of it.
 _TALLY = ("doc_id", "n_shared", "n_shingles", *DIGEST)
 
 
@@ -38,11 +41,12 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return map_blocks(docs, listed, "doc_id long, shingles array<long>")
 
 
-def shingle_census(docs: DataFrame, width: int) -> DataFrame:
-    """For each document its ``n_shingles``, a 128-bit digest of its set, and ``n_shared``.
+def shingle_census(docs: DataFrame, width: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The documents with ``n_shingles`` and a 128-bit digest of their set, and the different sets.
 
-    ``n_shared`` is at least, and nearly, the number of its shingles that occur in other documents.
-    Shingles travel in parcels under 32-bit names, and a clash of names can only raise the count.
+    A set has its digest, ``size``, number of ``copies``, their least id as ``set_id``, and
+    ``n_shared``: at least, and nearly, the number of its shingles that occur in other sets.
+    Shingles travel in parcels under 31-bit names, and a clash of names can only raise the count.
     Each block of texts sends a shingle once, however many of its documents have it.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -57,9 +61,20 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
     credited = posted.groupBy("bucket").applyInArrow(
         count, "bucket long, credits binary, tallies binary"
     )
-    return credited.groupBy("bucket").applyInArrow(
-        _add_up, ", ".join(f"{name} long" for name in _TALLY)
+    schema = ", ".join(f"{name} long" for name in _TALLY)
+    totals = store(credited.groupBy("bucket").applyInArrow(_add_up, schema))
+    tallies = totals.where(F.col("doc_id").isNotNull())
+    credits = totals.where(F.col("doc_id").isNull()).select(
+        DIGEST[0], F.col("n_shared").alias("credit")
     )
+    sets = tallies.groupBy(*DIGEST, F.col("n_shingles").alias("size")).agg(
+        F.min("doc_id").alias("set_id"),
+        F.count("*").alias("copies"),
+        F.min("n_shared").alias("n_shared"),
+    )
+    n_shared = F.col("n_shared") + F.zeroifnull("credit")
+    sets = sets.join(large(credits), DIGEST[0], "left").withColumn("n_shared", n_shared)
+    return tallies.drop("n_shared"), sets.drop("credit")
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,24 +93,24 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
 def _post_block(block: pa.RecordBatch, width: int, buckets: int, homes: int) -> pa.Table:
     """Parcels of the block's shingles, and of a tally for each of its documents.
 
-    One holder of each shingle asks the shingle's bucket whether it is shared. The other holders in
-    the block know so already, and the lowest bit of the name tells the bucket about them.
+    One set that has a shingle asks the shingle's bucket whether it is shared. The other such sets
+    of the block know so already, and the lowest bit of the name tells the bucket about them.
     """
     shingles, bounds = _distinct_shingles(block["text"], width)
-    sizes, ids = np.diff(bounds), block["doc_id"].to_numpy()
-    different, places = arrays.distinct(shingles)
-    askers = arrays.owners_of(sizes)[arrays.examples_of(places, len(different))]
-    is_shared = np.bincount(places, minlength=len(different)) > 1
-    posted = arrays.parcels(
-        (different >> 32) * np.uint64(buckets) >> 32,
-        names=different.astype(np.uint32) << 1 | is_shared,
-        owners=ids[askers],
-    )
-    digests = b"".join(xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist()))
-    known_shared = sizes - np.bincount(askers, minlength=len(ids))
-    tallies = np.column_stack(
-        [ids, known_shared, sizes, np.frombuffer(digests, np.int64).reshape(-1, 2)]
-    )
+    packed = b"".join(xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist()))
+    digests, sizes = np.frombuffer(packed, np.int64).reshape(-1, 2), np.diff(bounds)
+    _, firsts, set_of = np.unique(digests, return_index=True, return_inverse=True, axis=0)
+
+    different, places = arrays.distinct(shingles[arrays.ranges(bounds[firsts], sizes[firsts])])
+    askers = arrays.owners_of(sizes[firsts])[arrays.examples_of(places, len(different))]
+    names = different.astype(np.uint32) << 1 | (np.bincount(places) > 1)
+    targets = (different >> 32) * np.uint64(buckets) >> 32
+    # By asker within each parcel, so that the shuffle codec finds runs of owners.
+    order = np.argsort(targets << 32 | askers.view(np.uint64))
+    owners = digests[firsts, 0][askers[order]]
+    posted = arrays.parcels(targets, names=names[order], owners=owners)
+    known_shared = sizes - np.bincount(askers, minlength=len(firsts))[set_of]
+    tallies = np.column_stack([block["doc_id"].to_numpy(), known_shared, sizes, digests])
     return pa.concat_tables(
         [posted, _to_owners("tallies", tallies, homes)], promote_options="default"
     )
@@ -113,16 +128,22 @@ def _count_bucket(posted: pa.Table, homes: int) -> pa.Table:
     """Credit each asker with its shared shingles, and pass the tallies on."""
     names = arrays.from_binary(posted["names"], np.uint32)
     _, places = arrays.distinct((names >> 1).astype(np.uint64) << 33)
-    is_shared = (np.bincount(places)[places] > 1) | (names & 1 == 1)
-    owners = arrays.from_binary(posted["owners"], np.int64)[is_shared]
-    credits = _to_owners("credits", np.column_stack(np.unique_counts(owners)), homes)
+    owners = arrays.from_binary(posted["owners"], np.int64)
+    # Copies of a set in other blocks have asked the same question.
+    questions, repeats = arrays.distinct(arrays.mix((owners + places).view(np.uint64)))
+    asked = arrays.examples_of(repeats, len(questions))
+    holders = np.bincount(places[asked]) + np.bincount(places, names & 1)
+    shared = asked[holders[places[asked]] > 1]
+    credits = _to_owners("credits", np.column_stack(np.unique_counts(owners[shared])), homes)
     tallies = posted.select(["bucket", "tallies"]).drop_null()
     return pa.concat_tables([credits, tallies], promote_options="default")
 
 
 def _add_up(posted: pa.Table) -> pa.Table:
+    """A row for each tally, and one without ``doc_id`` for the sum of each set's credits."""
     tallies = arrays.from_binary(posted["tallies"], np.int64).reshape(-1, len(_TALLY))
-    tallies = tallies[np.argsort(tallies[:, 0])]
-    owners, credits = arrays.from_binary(posted["credits"], np.int64).reshape(-1, 2).T
-    np.add.at(tallies[:, 1], np.searchsorted(tallies[:, 0], owners), credits)
-    return pa.table(dict(zip(_TALLY, tallies.T)))
+    credits = arrays.from_binary(posted["credits"], np.int64).reshape(-1, 2)
+    owners, places = np.unique_inverse(credits[:, 0])
+    sums = {DIGEST[0]: owners, "n_shared": np.bincount(places, credits[:, 1]).astype(np.int64)}
+    tables = [pa.table(dict(zip(_TALLY, tallies.T))), pa.table(sums)]
+    return pa.concat_tables(tables, promote_options="default")

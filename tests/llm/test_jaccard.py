@@ -68,7 +68,7 @@ def test_links_are_those_of_brute_force_at_any_boundary(
 ):
     monkeypatch.setattr(jaccard, "NODES_PER_CELL", 512 if heavy_from is None else 2)
     texts = tangled_texts()
-    found = jaccard_classes(documents(spark, texts), width, percent, heavy_from)
+    found = jaccard_classes(documents(spark, texts).repartition(width), width, percent, heavy_from)
     assert_same_rows(found, brute_force(dict(enumerate(texts)), width, percent))
 
 
