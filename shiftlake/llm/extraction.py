@@ -106,9 +106,12 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     _, family = np.unique(page << 32 | parent, return_inverse=True)
     family_words = np.bincount(family, words.counts)[family]
     joins_next = np.append(family[1:] == family[:-1], False)
+    is_marked = np.array([marked for blocks in pages for marked in marked_as_main(blocks)])
+    others_are_marked = ~is_marked & (np.bincount(page, is_marked) > 0)[page]
     proportions = [
         np.ones(len(texts)),
         link_shares,
+        3 * others_are_marked,
         np.log1p(np.minimum(words.counts, 150)) / 2.5 - 1,
         np.minimum(depth, 8) / 8,
         family_words / np.maximum(np.bincount(page, words.counts), 1)[page],

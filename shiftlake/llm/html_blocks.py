@@ -8,6 +8,7 @@ from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
 from zlib import crc32
 
@@ -124,11 +125,15 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 def marked_as_main(blocks: list[Block]) -> list[bool]:
-    """Which blocks the markup calls content: those in an ``article``, if the page has one."""
+    """Which blocks the markup calls content.
+
+    An ``article`` narrows that down if it has the headline; without one it may be a mere teaser.
+    """
     is_content = [block.element.zone == Zone.CONTENT for block in blocks]
     article = 1 << _TAG_NUMBERS["article"]
     in_article = [marked and b.element.path & article > 0 for marked, b in zip(is_content, blocks)]
-    return in_article if any(in_article) else is_content
+    has_headline = any(b.element.name == "h1" for b in compress(blocks, in_article))
+    return in_article if has_headline else is_content
 
 
 def _close(stack: list[Element], open_counts: Counter, name: str) -> None:
