@@ -1,4 +1,7 @@
-"""Running array code on the executors, a block of bounded size at a time."""
+"""Running array code on the executors, a block of bounded size at a time.
+
+Bytes that are not UTF-8 reach that code as replacement characters, so one such text stops no job.
+"""
 
 import io
 import zipfile
@@ -59,7 +62,7 @@ def map_blocks(
             for block in _blocks(batch["text"], block_bytes):
                 yield from function(batch[block]).select(wanted.names).cast(wanted).to_batches()
 
-    return rows.mapInArrow(over_partition, schema)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(over_partition, schema)
 
 
 def map_texts(
@@ -78,7 +81,8 @@ def map_texts(
         return pa.chunked_array(results, wanted).combine_chunks()
 
     # Marked so that the optimizer does not run it twice, for a filter and for a projection.
-    return F.arrow_udf(over_batch, result_type).asNondeterministic()(text.cast("string"))
+    on_workers = F.arrow_udf(over_batch, result_type).asNondeterministic()
+    return on_workers(F.make_valid_utf8(text.cast("string")))
 
 
 def _blocks(texts: pa.Array, block_bytes: int) -> list[slice]:

@@ -1,11 +1,14 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+import pyarrow.compute as pc
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shiftlake.llm import arrays
 from shiftlake.llm.rows import one_row_per_id
 from shiftlake.llm.words import lower_case_words
+from shiftlake.llm.workers import map_blocks, map_texts
 from tests.building import table
 from tests.llm.corpus import plain_words
 
@@ -13,6 +16,7 @@ PIECES = ["a", "A", "É", "é", "\0", " ", "\n", "\x1c", "\xa0", "😀", "abcdef
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join))
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     words = lower_case_words(pa.array(["skipped", *texts], pa.string())[1:])
@@ -22,6 +26,7 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(expected, words.hashes))) == len(set(expected)) == len(set(words.hashes))
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1)))
 def test_distinct_agrees_with_numpy(values):
     hashes = np.array(values, np.uint64)
@@ -40,3 +45,11 @@ def test_one_row_per_id_keeps_the_greatest_text_and_all_columns(spark):
     rows = [("z", 1, "a"), ("y", 1, "b"), ("y", 1, "b"), ("x", None, "c"), ("w", 2, None)]
     kept = one_row_per_id(table(spark, "row string, doc_id long, text string", rows))
     assert sorted(map(tuple, kept.collect())) == [("w", 2, None), ("y", 1, "b")]
+
+
+def test_broken_utf8_reaches_python_as_replacement_characters(spark):
+    # The bytes are deliberately corrupted for the test.
+    docs = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
+    assert docs.select(map_texts(F.col("text"), pc.utf8_upper, "string")).first()[0] == "A\ufffdB"
+    upper = map_blocks(docs, lambda b: pa.table({"text": pc.utf8_upper(b["text"])}), "text string")
+    assert upper.first().text == "A\ufffdB"

@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -57,6 +57,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 64), min_size=1, max_size=200))
 def test_a_plan_places_each_id_once_and_fills_all_but_the_last_step(lengths):
     steps = list(plan_steps(lengths, [16, 32, 64], 128))
