@@ -56,7 +56,7 @@ def answer_summary_requests(punches: DataFrame, requests: DataFrame) -> DataFram
         F.sum("departments").over(so_far).alias("unique_departments"),
     )
     answers = (
-        union_all([days_from_starts(punches, requests), readings])
+        union_all([_days_from_starts(punches, requests), readings])
         .withColumn("summary", summary)
         .where(is_reading & (F.col("summary.total_records") > 0))
         .select(*_QUESTION, "summary")
@@ -66,7 +66,7 @@ def answer_summary_requests(punches: DataFrame, requests: DataFrame) -> DataFram
     )
 
 
-def days_from_starts(punches: DataFrame, requests: DataFrame) -> DataFrame:
+def _days_from_starts(punches: DataFrame, requests: DataFrame) -> DataFrame:
     """For each requested start date, the employee's days from then on and their new departments."""
     starts, start = requests.select(*_QUESTION[:2]).distinct(), F.col("start_date")
     crowded = crowded_keys(starts, [EMPLOYEE_ID], STARTS_PER_SALT)
