@@ -13,8 +13,10 @@ After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantee
    divides the two is the one with the least measured cost.
 5. Each pair of cells that the join finds is verified exactly, by one matrix product.
 
-Links are counted exactly, so the products grow with the square of the cells in one crowd of sets
-that are all alike and yet all differ in shingles that they share with others.
+Counting links exactly takes products that grow with the square of the cells in one crowd of sets
+that are all alike and yet all differ in shingles that they share with others. Where only classes
+are wanted, such a crowd is first linked along a tree of its cells, and the join then passes over
+the pairs that are known to be of one class.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -45,14 +47,19 @@ _PRODUCT_COLUMNS = 4096
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, percent: int = 80, heavy_from: int | None = None
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    heavy_from: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are ``percent`` per cent alike or more.
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that
     links lead to, its own included) and ``n_links`` (the other documents it links with directly).
     Words lie between ASCII white space, and A to Z count as lower case. ``heavy_from`` fixes the
-    set size from which lists are scanned; it changes the cost, never the result.
+    set size from which lists are scanned; it changes the cost, never the result. Without
+    ``count_links`` there is no ``n_links``, and crowds of near copies cost far less.
 
     A null, empty or blank text has no shingles and no links. A text of fewer than ``width`` words
     is one shingle; one of any length is used whole. Rows without an id are left out, and rows
@@ -66,7 +73,8 @@ def jaccard_classes(
         census, sets = shingle_census(docs, width, store)
         may_link = _reaches("n_shared", "size", percent)
         sets = store(sets.where((F.col("size") > 0) & (may_link | (F.col("copies") > 1))))
-        outcomes = _link_sets(docs, sets.where(may_link), width, percent, heavy_from, store)
+        ranked = store(_shared_shingles(docs, sets.where(may_link), width, percent, store))
+        outcomes = _link_sets(ranked, percent, heavy_from, count_links, store)
         by_digest = join_on(sets, large(outcomes), ["set_id"], "left")
         classes = join_on(census, large(by_digest), DIGEST, "left").select(
             "doc_id",
@@ -74,7 +82,7 @@ def jaccard_classes(
             F.coalesce("component", "set_id", "doc_id").alias("component_id"),
             (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
         )
-        return checkpoint(classes)
+        return checkpoint(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -84,8 +92,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     with the same id one stays.
     """
     docs = one_row_per_id(docs)
-    copies = jaccard_classes(docs, width, percent).where(F.col("doc_id") != F.col("component_id"))
-    copies = measured(copies.select("doc_id"))
+    classes = jaccard_classes(docs, width, percent, count_links=False)
+    copies = measured(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
 
 
@@ -105,21 +113,19 @@ def _reaches(part: str | Column, whole: str | Column, percent: int) -> Column:
 
 
 def _link_sets(
-    docs: DataFrame, sets: DataFrame, width: int, percent: int, heavy_from: int | None, store: Store
+    ranked: DataFrame, percent: int, heavy_from: int | None, count_links: bool, store: Store
 ) -> DataFrame:
     """For each ``set_id`` that links with other sets, its ``component`` and their documents."""
-    ranked = store(_shared_shingles(docs, sets, width, percent, store))
     nodes = store(
         ranked.groupBy("size", "likeness").agg(
             F.min("set_id").alias("node"), F.sum("copies").alias("weight")
         )
     )
     leaders = nodes.select(F.col("node").alias("set_id"), "weight")
-    cells = store(_cells(join_on(ranked, large(leaders), ["set_id"]), percent))
-    boundary = _boundary_by_cost(cells) if heavy_from is None else heavy_from
-    found = store(_verified(_candidates(cells, boundary, percent), cells, percent))
+    members = store(_in_crowds(join_on(ranked, large(leaders), ["set_id"]), percent))
+    found = _find_links(members, percent, heavy_from, count_links, store)
 
-    components = components_by_shared_token(found.select("node", F.col("root").alias("token")))
+    components = _components(found)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = nodes.join(large(links), "node", "left").join(large(components), "node", "left")
     common = F.size("shared")
@@ -133,6 +139,29 @@ def _link_sets(
     return outcomes.where(F.col("links") > 0)
 
 
+def _find_links(
+    members: DataFrame, percent: int, heavy_from: int | None, count_links: bool, store: Store
+) -> DataFrame:
+    """Every link once, or without ``count_links`` enough of them to give the same components."""
+    cells = store(_cells(members))
+    boundary = _boundary_by_cost(cells) if heavy_from is None else heavy_from
+    crowded = cells.where(F.col("hands") > 1)
+    if count_links or crowded.isEmpty():
+        return store(_verified(_candidates(*_signatures(cells, boundary), percent), cells, percent))
+
+    is_root = F.col("cell") == F.col("parent")
+    among_roots = _candidates(*_signatures(crowded.where(is_root), boundary), percent)
+    branches = among_roots.union(crowded.where(~is_root).select("parent", "cell"))
+    spanning = store(_verified(branches, crowded, percent))
+    cells = store(_cells(_with_known_classes(members, _components(spanning))))
+    undecided = _candidates(*_kept_apart(*_signatures(cells, boundary)), percent)
+    return spanning.union(store(_verified(undecided, cells, percent)))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return components_by_shared_token(found.select("node", F.col("root").alias("token")))
+
+
 def _shared_shingles(
     docs: DataFrame, sets: DataFrame, width: int, percent: int, store: Store
 ) -> DataFrame:
@@ -159,38 +188,64 @@ def _shared_shingles(
     )
 
 
-def _cells(nodes: DataFrame, percent: int) -> DataFrame:
-    """Gather nodes by size class and anchor: the rarest of their prefix's common shingles.
+def _in_crowds(nodes: DataFrame, percent: int) -> DataFrame:
+    """A crowd has one size class and one anchor: the rarest of a prefix's common shingles.
 
-    Near copies mostly agree on it. Its frequency bounds how many nodes can choose it, and so says
-    over how many cells to deal them. Any grouping would give the same links.
+    Near copies mostly agree on it. Any grouping would give the same links.
     """
     needed = F.floor((percent * F.col("size") + 99) / 100)
-    prefix, anchor, size_class = F.col("prefix"), F.col("anchor"), F.col("size_class")
-    top = F.element_at(prefix, -1)["frequency"]
-    room = F.least(F.lit(NODES_PER_CELL), F.ceil(SHINGLES_PER_CELL / (2 * size_class)))
-    hands = F.ceil(anchor["frequency"] / room)
-    hand = F.pmod(F.xxhash64("set_id"), hands)
-    member = F.struct("set_id", "size", "weight", F.col("shared.shingle").alias("shingles"))
+    length = (F.size("shared") - needed + _SUBSET_SIZE).cast("int")
+    top = F.element_at("prefix", -1)["frequency"]
+    anchor = F.filter("prefix", lambda entry: 2 * entry["frequency"] >= top)[0]
+    size_class = F.pow(2, F.floor(F.log2("size"))).cast("long")
+    return nodes.withColumn("prefix", F.slice("shared", 1, length)).select(
+        "set_id",
+        "size",
+        "weight",
+        size_class.alias("size_class"),
+        F.xxhash64(anchor["shingle"], size_class).alias("crowd"),
+        F.lit(None).cast("long").alias("known_class"),
+        F.col("shared.shingle").alias("shingles"),
+        F.col("prefix.shingle").alias("prefix"),
+    )
+
+
+def _room() -> Column:
+    """How many nodes of a size class a cell is meant to hold."""
+    return F.least(F.lit(NODES_PER_CELL), F.ceil(SHINGLES_PER_CELL / (2 * F.col("size_class"))))
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Deal each crowd over as many cells as it fills. By ``parent`` they form a binary tree."""
+    crowds = members.groupBy("crowd").agg(F.ceil(F.count("*") / F.max(_room())).alias("hands"))
+    dealt = join_on(members, measured(crowds.where(F.col("hands") > 1)), ["crowd"], "left")
+    hand = F.pmod(F.xxhash64("set_id"), F.col("hands"))
     return (
-        nodes.withColumn("size_class", F.pow(2, F.floor(F.log2("size"))).cast("long"))
-        .withColumn(
-            "prefix", F.slice("shared", 1, (F.size("shared") - needed + _SUBSET_SIZE).cast("int"))
-        )
-        .withColumn("anchor", F.filter(prefix, lambda entry: 2 * entry["frequency"] >= top)[0])
-        .groupBy(F.xxhash64(anchor["shingle"], size_class, hand).alias("cell"))
+        dealt.fillna({"hands": 1})
+        .groupBy(F.xxhash64("crowd", hand).alias("cell"))
         .agg(
-            F.max(size_class).alias("size_class"),
+            F.max(F.xxhash64("crowd", F.shiftright(hand, 1))).alias("parent"),
+            *(F.max(name).alias(name) for name in ("size_class", "known_class", "hands")),
             F.min("size").alias("least"),
             F.max("size").alias("most"),
             F.count("*").alias("n_members"),
-            F.max(hands).alias("hands"),
-            F.collect_list(prefix["shingle"]).alias("prefixes"),
-            F.collect_list(member).alias("members"),
+            F.collect_list("prefix").alias("prefixes"),
+            F.collect_list(F.struct("set_id", "size", "weight", "shingles")).alias("members"),
         )
     )
 
 
+def _with_known_classes(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Part each component that would fill a cell from the rest of its crowds, and name it."""
+    sizes = components.groupBy("component").count()
+    sized = join_on(components, large(sizes), ["component"]).unionByName(
+        sizes.withColumn("node", F.col("component"))
+    )
+    placed = members.join(large(sized), F.col("set_id") == F.col("node"), "left")
+    known = F.when(F.col("count") >= _room(), F.col("component"))
+    return placed.withColumns({"known_class": known, "crowd": F.xxhash64("crowd", known)})
+
+
 def _prefix_shingles() -> Column:
     return F.explode(F.array_distinct(F.flatten("prefixes"))).alias("signature")
 
@@ -198,7 +253,7 @@ def _prefix_shingles() -> Column:
 def _boundary_by_cost(cells: DataFrame) -> int:
     """Weigh, for each of the few size classes, the subsets to list against the entries to scan.
 
-    A subset is listed for each member, and then meets itself in the other cells of its anchor.
+    A subset is listed for each member, and then meets itself in the other cells of its crowd.
     """
     subsets = F.aggregate("prefixes", F.lit(0.0), lambda n, p: n + F.size(p) / 2 * (F.size(p) - 1))
     listing = cells.groupBy("size_class").agg(
@@ -214,13 +269,13 @@ def _boundary_by_cost(cells: DataFrame) -> int:
     return cheapest_boundary([(size, cost, scans[size]) for size, cost in listing.collect()])
 
 
-def _candidates(cells: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """The pairs of cells, each once, whose prefixes have two shingles in common.
+def _signatures(cells: DataFrame, boundary: int) -> tuple[DataFrame, DataFrame]:
+    """The subsets and shingles that cells look up, and the index in which they look.
 
-    An equal subset proves that at once; a hit in an inverted list counts for one shingle.
+    An equal subset proves two common shingles at once; a hit in an inverted list counts for one.
     """
     cells = cells.withColumn("is_heavy", F.col("size_class") >= boundary)
-    this = F.struct("cell", "least", "most", "n_members", "is_heavy").alias("this")
+    this = F.struct("cell", "least", "most", "n_members", "is_heavy", "known_class").alias("this")
     later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
     subsets = (
         cells.where(~F.col("is_heavy"))
@@ -233,7 +288,30 @@ def _candidates(cells: DataFrame, boundary: int, percent: int) -> DataFrame:
     lists = cells.select(this, _prefix_shingles())
     scans = lists.where(F.col("this.is_heavy")).withColumn("votes", F.lit(1))
     probes = subsets.withColumn("votes", F.lit(_SUBSET_SIZE)).union(scans)
-    index = subsets.union(lists).withColumnRenamed("this", "other")
+    return probes, subsets.union(lists).withColumnRenamed("this", "other")
+
+
+def _kept_apart(probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stop the cells of a signature's commonest known class from meeting one another there.
+
+    They look it up under a second name, which lists only the other cells.
+    """
+    counts = index.groupBy("signature", F.col("other.known_class")).count().dropna()
+    commonest = F.max(F.struct("count", "known_class"))["known_class"]
+    ruling = measured(counts.groupBy("signature").agg(commonest.alias("ruling")))
+    probes, index = (join_on(side, ruling, ["signature"], "left") for side in (probes, index))
+    first, second, ruler = F.col("signature"), F.xxhash64("signature", "ruling"), F.col("ruling")
+    sought = F.when(F.col("this.known_class") == ruler, second).otherwise(first)
+    is_outsider = ruler.isNotNull() & ~ruler.eqNullSafe(F.col("other.known_class"))
+    listed = F.when(is_outsider, F.array(first, second)).otherwise(F.array(first))
+    return (
+        probes.select("this", "votes", sought.alias("signature")),
+        index.select("other", F.explode(listed).alias("signature")),
+    )
+
+
+def _candidates(probes: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs of cells, each once, with two prefix shingles but no known class in common."""
     crowded = crowded_keys(index, ["signature"], ROWS_PER_SALT)
     met = salted_join(probes, index, ["signature"], crowded, F.col("other.cell"))
 
@@ -241,11 +319,13 @@ def _candidates(cells: DataFrame, boundary: int, percent: int) -> DataFrame:
     in_order = (cell < other) | ((cell == other) & (F.col("this.n_members") > 1))
     return (
         met.where(in_order | (F.col("this.is_heavy") & ~F.col("other.is_heavy")))
+        .where(F.coalesce(F.col("this.known_class") != F.col("other.known_class"), F.lit(True)))
         .where(_reaches("this.most", "other.least", percent))
         .where(_reaches("other.most", "this.least", percent))
         .groupBy(cell.alias("left_cell"), other.alias("right_cell"))
         .agg(F.sum("votes").alias("votes"))
         .where(F.col("votes") >= _SUBSET_SIZE)
+        .drop("votes")
     )
 
 

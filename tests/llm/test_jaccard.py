@@ -72,6 +72,32 @@ def test_links_are_those_of_brute_force_at_any_boundary(
     assert_same_rows(found, brute_force(dict(enumerate(texts)), width, percent))
 
 
+@pytest.mark.parametrize(("width", "percent", "heavy_from"), [(5, 80, 1), (2, 85, 128)])
+def test_classes_are_the_same_without_counting_links(
+    spark, monkeypatch, width, percent, heavy_from
+):
+    monkeypatch.setattr(jaccard, "NODES_PER_CELL", 2)
+    texts = tangled_texts()
+    found = jaccard_classes(documents(spark, texts), width, percent, heavy_from, count_links=False)
+    expected = brute_force(dict(enumerate(texts)), width, percent)
+    assert_same_rows(found, [row[:3] for row in expected])
+
+
+def test_dropping_a_crowd_verifies_a_few_pairs_for_each_cell(spark, monkeypatch):
+    random, verified, pairs = Random(3), jaccard._verified, []
+    template = prose(random, 300)
+    texts = [" ".join(edited(random, template, 2)) for _ in range(1600)]
+
+    def counting(candidates, *others):
+        pairs.append(candidates.count())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(jaccard, "NODES_PER_CELL", 16)
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    assert_same_rows(drop_near_duplicates(documents(spark, texts)), [(0, texts[0])])
+    assert sum(pairs) < 10 * len(texts) / 16
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(100)]
     others = [f"v{number}" for number in range(100)]
