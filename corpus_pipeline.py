@@ -62,8 +62,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into training sequences. A null or empty text is just the end token."""
-    return pack_documents(docs, default_tokenizer(), END_ID)
+    """Pack every row into training sequences, each with the ``doc_ids`` that it draws on.
+
+    A null or empty text is just the end token.
+    """
+    sequences = pack_documents(docs, default_tokenizer(), END_ID)
+    return sequences.withColumn("doc_ids", F.array_distinct("pieces.doc_id"))
 
 
 STAGES = [

@@ -52,6 +52,7 @@ def test_each_stage_acts_on_its_own_cases_and_nothing_else(spark, data_dir):
     )
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()
     assert {piece.doc_id for row in sequences for piece in row.pieces} == {1, 2, 6, 10}
+    assert all(set(row.doc_ids) == {piece.doc_id for piece in row.pieces} for row in sequences)
 
 
 def test_an_empty_corpus_runs_through(spark, data_dir):
