@@ -6,7 +6,7 @@ use as they are.
 
 import os
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from shiftlake.llm.workers import map_blocks
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 256
 _DIVIDER = "\a"
 
@@ -58,7 +59,8 @@ class Encoder:
     """Gives a tokenizer's own ids, without added special tokens.
 
     A vocabulary that marks word ends and drops white space encodes each word by itself. For such a
-    one, each different word is encoded once and remembered, which is several times faster.
+    one, each different word is encoded once and remembered, which is several times faster. The
+    words lie in Arrow arrays, as Python objects for them would double a worker's memory.
     """
 
     def __init__(self, definition: str):
@@ -68,30 +70,31 @@ class Encoder:
         marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._is_by_word = bool(marks_word_ends) and not self._encode(" \t\n\v\f\r")
         self._divider = np.frombuffer(self._encode(_DIVIDER), ID_TYPE)
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if not self._is_by_word:
             return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._encode_words(different), pa.binary()).take(coded.indices)
+        ids = self._encode_words(coded.dictionary.cast(pa.string())).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        places = pc.index_in(words, known["word"].combine_chunks())
+        new = words.filter(places.is_null())
+        calls = map(self._encode_together, batched(new.to_pylist(), _WORDS_PER_CALL))
+        new_ids = pa.array(chain.from_iterable(calls), pa.binary())
         # Frequent words turn up early, so a full memory simply takes no more.
-        has_room = len(self._known) < REMEMBERED_WORDS
-        for places in batched(missing, _WORDS_PER_CALL):
-            for place, ids in zip(places, self._encode_together([words[p] for p in places])):
-                found[place] = ids
-                if has_room and len(ids) <= 16 * ID_TYPE.itemsize:
-                    self._known[words[place]] = ids
-        return found
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
+        if len(new) and len(self._known) < REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED_WORD)
+            learnt = pa.table({"word": new, "ids": new_ids}).filter(is_short)
+            self._known = pa.concat_tables([self._known, learnt]).combine_chunks()
+        found = known["ids"].combine_chunks().take(places)
+        return pc.replace_with_mask(found, places.is_null(), new_ids)
+
+    def _encode_together(self, words: tuple[str, ...]) -> list[bytes]:
         """One call for many words, cut at a divider. Should a word hold that, each goes singly."""
         ids = self._encode(f" {_DIVIDER} ".join([*words, ""]))
         is_divider = np.isin(np.frombuffer(ids, ID_TYPE), self._divider)

@@ -85,8 +85,13 @@ def map_texts(
     return on_workers(F.make_valid_utf8(text.cast("string")))
 
 
-def _blocks(texts: pa.Array, block_bytes: int) -> list[slice]:
-    """Runs of rows that hold at most ``block_bytes`` of text besides their last row."""
+def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+    """Runs of rows that hold at most ``block_bytes`` of text besides their last row.
+
+    Arrow keeps freed memory to itself, where the worker's numpy arrays cannot use it. So it is
+    handed back after the last run.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     bounds = run_bounds((np.cumsum(sizes) - sizes) // block_bytes).tolist()
-    return list(map(slice, bounds, bounds[1:]))
+    yield from map(slice, bounds, bounds[1:])
+    pa.default_memory_pool().release_unused()
