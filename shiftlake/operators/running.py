@@ -109,12 +109,17 @@ class Ordered:
         ).where(F.col("_carry").isNotNull())
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Ordered:
+def in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Ordered:
     """Cut rows into chunks of even size along ``keys`` and ``order``.
 
     The chunk bounds come from a sample, so the result is checkpointed: every later use, and every
     retried task, sees the same chunks.
     """
     chunked = rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
-    pinned = checkpoint(chunked)
-    return Ordered(pinned, keys, order, partition_count(pinned))
+    return Ordered(checkpoint(chunked), keys, order)
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Ordered:
+    """``in_chunks`` with their number known, which spares each scan the counting of its carries."""
+    ordered = in_chunks(rows, keys, order)
+    return replace(ordered, chunks=partition_count(ordered.rows))
