@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import crowded_keys, join_on
-from shiftlake.operators.running import in_order, running_count
+from shiftlake.operators.running import in_chunks, running_count
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURNS_PER_PART = 1000
@@ -140,7 +140,7 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     order = [F.col("turn"), F.col("copy")]
     told_apart = long.withColumn("copy", F.monotonically_increasing_id())
-    numbered = in_order(told_apart, ["conv_id"], order).scan(number=running_count()).result()
+    numbered = in_chunks(told_apart, ["conv_id"], order).scan(number=running_count()).result()
     part = F.floor((F.col("number") - 1) / turns_per_part)
     parted = numbered.select("conv_id", "turn", part, F.lit(False))
     return short.withColumns(in_one_part).union(parted)

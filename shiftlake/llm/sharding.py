@@ -10,18 +10,18 @@ Everything is DataFrame expressions. The job's own process sees only totals, who
 the shard count and not on the data.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shiftlake.llm.rows import ticket
 from shiftlake.operators.joins import join_on, large
-from shiftlake.operators.running import in_order, running_count, running_sum
-from shiftlake.runtime import checkpoint, local_table
+from shiftlake.operators.running import in_chunks, running_count, running_sum
+from shiftlake.runtime import checkpoint
 
 MAX_SHARDS = 256
 
@@ -87,7 +87,7 @@ def assign_shards(
     levelling, _ = _pour(queue.where(~F.col("is_linked")), loads)
 
     everything = placed.unionByName(levelling).select("doc_id", "size", "shard")
-    numbered = in_order(everything, ["shard"], ["doc_id"]).scan(slot=running_count()).result()
+    numbered = in_chunks(everything, ["shard"], ["doc_id"]).scan(slot=running_count()).result()
     return numbered.withColumn("slot", F.col("slot") - 1)
 
 
@@ -144,7 +144,7 @@ def _queue(nodes: DataFrame, mean_size: float) -> DataFrame:
     size = F.col("size")
     grade = F.when(size > 2 * mean_size, 0).when(size > mean_size / 2, 1).otherwise(2)
     graded = nodes.withColumns({"grade": grade, "ticket": ticket("doc_id")})
-    lined_up = in_order(graded, ["is_linked", "grade"], ["ticket", "doc_id"])
+    lined_up = in_chunks(graded, ["is_linked", "grade"], ["ticket", "doc_id"])
     return lined_up.scan(ahead=running_sum(F.col("size"), inclusive=False)).result()
 
 
@@ -196,8 +196,11 @@ def _wishes(placed: DataFrame, edges: DataFrame, number: int, lots: int) -> Data
 
 def _moved(placed: DataFrame, wishes: DataFrame, granted: Sequence[Lot]) -> DataFrame:
     """There are at most ``_GAIN_CLASSES * MAX_SHARDS ** 2`` lots, so they can be broadcast."""
-    schema = StructType.fromDDL(", ".join(f"{name} int" for name in _LOT))
-    lots = F.broadcast(local_table(placed.sparkSession, granted, schema))
-    moves = wishes.join(lots, list(_LOT), "semi").select("doc_id", "target")
+    listed = F.lit(json.dumps([lot[: len(_LOT)] for lot in granted]))
+    lots = placed.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.from_json(listed, "array<array<int>>")).alias("granted")
+    )
+    is_granted = F.array(*_LOT) == F.col("granted")
+    moves = wishes.join(F.broadcast(lots), is_granted, "semi").select("doc_id", "target")
     moved = placed.join(large(moves), "doc_id", "left")
     return moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
