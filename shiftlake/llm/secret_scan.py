@@ -4,11 +4,16 @@ Three patterns find the obvious ones: values assigned to a sensitive name (``ass
 keys (``access``) and long hexadecimal strings (``hex``). Beyond those, any long string in a
 sensitive context is a candidate. Zstandard, primed with a dictionary of identifiers, compresses the
 text around it with and without the candidate. Names and words add few bytes, because they echo the
-dictionary or their surroundings. A random key adds about as many as it has, and is ``novel``.
+dictionary or their surroundings. A key adds about as many as a random string of its length and
+alphabet would in the same place, and is ``novel``. Keys are no part of each other's surroundings.
 """
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import compress
+from math import log2
+from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +60,20 @@ COMMON_IDENTIFIERS = """
 """.split()
 
 _SEQUENCES = "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 01234567890abcdef"
+# What keys are drawn from, narrowest first: decimal, hexadecimal, letters, base32, 36 and 62.
+_ALPHABETS = (
+    digits,
+    digits + "abcdef",
+    digits + "ABCDEF",
+    ascii_lowercase,
+    ascii_uppercase,
+    ascii_lowercase + "234567",
+    ascii_uppercase + "234567",
+    ascii_lowercase + digits,
+    ascii_uppercase + digits,
+    ascii_letters + digits,
+)
+_RANDOM_STRINGS = 4
 _CONTEXT_CHARS = 512
 _ANNOUNCING_CHARS = 48
 _LONG_STRING = r"[A-Za-z0-9][A-Za-z0-9+/_.~!#$%^*-]{14,}[A-Za-z0-9]=*"
@@ -64,6 +83,8 @@ _ANNOUNCEMENT = re.compile(rf"{SENSITIVE_WORDS}|://[^\s/:]+:\Z")
 _SERVICE_KEY = re.compile(SERVICE_PREFIXES)
 _KEY_BLOCK = re.compile(r"PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END")
 _WORDS_ONLY = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[/_.-])++[0-9]{0,4}")
+_ONE_WORD = re.compile(r"([a-z]++|[A-Z]++)[0-9]{0,4}")
+_COMMON_LETTERS = "etaoinsrhldcu"
 _WORTH_A_LOOK = "|".join(
     [*(pattern for pattern, _ in PATTERNS.values()), SENSITIVE_WORDS, SERVICE_PREFIXES, "://"]
 )
@@ -99,9 +120,10 @@ def scan_secrets(
     """A struct of the ``spans`` of secrets in a whole text, and the text ``redacted`` of them.
 
     Spans are ordered by start, and on a tie by ``KINDS``; those of different patterns may overlap.
-    A candidate that no pattern covers is ``novel`` if it costs at least ``min_novelty`` compressed
-    bytes per character. ``identifiers`` extends the dictionary. A null or empty text has no
-    spans. Without spans ``redacted`` is null, which spares clean texts the way back from Python.
+    A candidate that no pattern covers is ``novel`` if it costs at least ``min_novelty`` times the
+    compressed bytes of a random string like it. ``identifiers`` extends the dictionary. A null or
+    empty text has no spans. Without spans ``redacted`` is null, which spares clean texts the way
+    back from Python.
     """
     words = [*identifiers, *COMMON_IDENTIFIERS]
 
@@ -128,11 +150,27 @@ class NoveltyMeter:
         self._compressor = zstandard.ZstdCompressor(19, dictionary, write_content_size=False)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The marginal compressed bytes of ``text[start:end]`` per character."""
+        """The marginal compressed bytes of ``text[start:end]``, as a share of a random string's.
+
+        That has the same length, alphabet, punctuation and place, so a key scores about 1 however
+        cheaply its alphabet is coded there. The value itself seeds the draws.
+        """
         value, before = text[start:end], text[max(0, start - _CONTEXT_CHARS) : start]
         # A key that is repeated further on must not explain itself.
         after = text[end : end + _CONTEXT_CHARS].replace(value, "")
-        return (self._size(before + value + after) - self._size(before + after)) / len(value)
+        if not (symbols := set(value).intersection(_ALPHABETS[-1])):
+            return 0.0
+        alphabet, random = next(filter(symbols.issubset, _ALPHABETS)), Random(value)
+        draws = (
+            "".join(random.choice(alphabet) if char in symbols else char for char in value)
+            for _ in range(_RANDOM_STRINGS)
+        )
+        # Sizes jump where Zstandard changes its coding, and a longer text may even be smaller. So
+        # the cheapest draw counts, and is taken to cost no less than its entropy.
+        with_random = min(self._size(before + draw + after) for draw in draws)
+        entropy = sum(map(value.count, symbols)) * log2(len(alphabet)) / 8
+        full_cost = max(with_random - self._size(before + after), entropy)
+        return 1 - (with_random - self._size(before + value + after)) / full_cost
 
     def _size(self, text: str) -> int:
         return len(self._compressor.compress(text.encode()))
@@ -146,15 +184,23 @@ def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float = MIN_NOVELT
         for match in _FINDERS[kind].finditer(text)
         if len(match[1]) >= least_length
     ]
-    is_covered = np.zeros(len(text), bool)
+    candidates = list(_candidates(text))
+    is_covered, is_context = np.zeros(len(text), bool), np.ones(len(text), bool)
     for span in spans:
         is_covered[span.start : span.end] = True
+        is_context[span.value_start : span.end] = False
+    # Keys of one issuer share a prefix or an account, and must not explain each other by it.
+    values = {text[start:end] for start, end in candidates}
+    key_like = {value for value in values if meter.novelty(value, 0, len(value)) >= min_novelty}
+    for start, end in candidates:
+        if text[start:end] in key_like:
+            is_context[start:end] = False
     is_novel: dict[str, bool] = {}
-    for start, end in _candidates(text):
+    for start, end in candidates:
         if is_covered[start:end].all():
             continue
         if (value := text[start:end]) not in is_novel:
-            is_novel[value] = meter.novelty(text, start, end) >= min_novelty
+            is_novel[value] = meter.novelty(*_excerpt(text, start, end, is_context)) >= min_novelty
         if is_novel[value]:
             spans.append(Span(NOVEL, start, start, end))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
@@ -167,10 +213,25 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
     for match in _CANDIDATE.finditer(text):
         lead = text[max(0, match.start() - _ANNOUNCING_CHARS) : match.start()].rpartition("\n")[2]
         is_sensitive = _ANNOUNCEMENT.search(lead) or _SERVICE_KEY.match(match[0])
-        if is_sensitive and not _WORDS_ONLY.fullmatch(match[0]):
+        if is_sensitive and not _is_wording(match[0]):
             yield match.span()
 
 
+def _is_wording(value: str) -> bool:
+    """Whether a string is plain words. A key may lack digits by chance and look like one word, but
+    the common letters then make up only half of it, and some five sixths of a real word."""
+    if word := _ONE_WORD.fullmatch(value):
+        return sum(map(word[1].lower().count, _COMMON_LETTERS)) > len(word[1]) * 2 / 3
+    return bool(_WORDS_ONLY.fullmatch(value))
+
+
+def _excerpt(text: str, start: int, end: int, is_context: np.ndarray) -> tuple[str, int, int]:
+    """``text[start:end]`` amid the nearby characters that count as context, and its new place."""
+    sides = slice(max(0, start - _CONTEXT_CHARS), start), slice(end, end + _CONTEXT_CHARS)
+    before, after = ("".join(compress(text[side], is_context[side].tolist())) for side in sides)
+    return before + text[start:end] + after, len(before), len(before) + end - start
+
+
 def _redacted(text: str, spans: list[Span], placeholder: str) -> str:
     """Only the values go, and those that overlap share one placeholder."""
     kept, done = [], 0
