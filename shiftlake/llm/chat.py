@@ -15,6 +15,8 @@ from shiftlake.operators.running import in_chunks, running_count
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURNS_PER_PART = 1000
 
+_NEIGHBOURS = ("role_before", "role_after")
+
 
 def escape(text: Column) -> Column:
     """Put one more backslash between each ``<`` and a ``|`` that only backslashes part from it."""
@@ -38,7 +40,9 @@ def format_conversations(
     the ``start`` and exclusive ``end``, in code points, of each turn of ``trained_role``. With
     ``train_on_markers`` a span takes in the marker that closes the turn. A conversation is one
     whole row, part 0, unless it has over ``turns_per_part`` turns. Then it comes in several parts,
-    each a sound transcript, so that no task gathers a conversation of unbounded length.
+    so that no task gathers a conversation of unbounded length. Joined in order they are the uncut
+    transcript. A part that begins inside a message has that message's ``continued_role``, which is
+    otherwise null. A message counts where it begins, and spans count from their part's start.
 
     A null role or text counts as empty, and texts of any length stay whole. Turns without a
     number come last, ties are ordered by role and text, and repeated rows are all kept. Rows
@@ -57,36 +61,51 @@ def format_conversations(
         F.sort_array(F.collect_list("turn")),
         lambda turn: _turn(F.url_encode(turn["role"]), escape(turn["text"])),
     )
-    rendered = F.transform(
-        "messages",
-        lambda m: F.concat(F.lit(START), m["role"], F.lit("\n"), m["text"], F.lit(END + "\n")),
-    )
+    before, after = map(F.col, _NEIGHBOURS)
+    continued = F.when(F.url_encode(before) == F.get("turns", 0)["role"], before)
+    goes_on = F.url_encode(after) == F.try_element_at("turns", F.lit(-1))["role"]
+
+    def rendered(message: Column, place: Column) -> Column:
+        opening = F.concat(F.lit(START), message["role"], F.lit("\n"))
+        begins_here = (place > 0) | continued.isNull()
+        return F.concat_ws("", F.when(begins_here, opening), message["text"], F.lit(END + "\n"))
+
+    closed = F.array_join(F.transform("messages", rendered), "")
+    left_open = F.regexp_replace(closed, rf"\Q{END}\E\n\z", SEPARATOR)
+    spans = _loss_spans(F.col("turns"), continued, trained_role, train_on_markers)
     return (
         parts.groupBy("conv_id", "part", "is_whole")
-        .agg(escaped.alias("turns"))
+        .agg(escaped.alias("turns"), *(F.max(name).alias(name) for name in _NEIGHBOURS))
+        .where(F.size("turns") > 0)
         .withColumn("messages", _merged(F.col("turns")))
         .select(
             "conv_id",
             "part",
             "is_whole",
-            F.size("messages").cast("long").alias("n_messages"),
-            F.array_join(rendered, "").alias("transcript"),
-            _loss_spans(F.col("turns"), trained_role, train_on_markers).alias("loss_spans"),
+            (F.size("messages") - continued.isNotNull().cast("long")).alias("n_messages"),
+            F.when(goes_on, left_open).otherwise(closed).alias("transcript"),
+            spans.alias("loss_spans"),
+            continued.alias("continued_role"),
         )
     )
 
 
-def read_turns(transcript: Column) -> Column:
-    """The turns of a transcript, as an array of their original ``role`` and ``text``."""
+def read_turns(transcript: Column, continued_role: Column | None = None) -> Column:
+    """The turns of a transcript or a part, as an array of their original ``role`` and ``text``.
+
+    Turns of a message that began in an earlier part get ``continued_role``.
+    """
 
-    def turns_of(message: Column) -> Column:
-        line_end = F.instr(message, "\n")
+    def turns_of(message: Column, place: Column) -> Column:
+        line_end = F.when(place > 0, F.instr(message, "\n")).otherwise(0)
         body = F.substring(message, line_end + 1, F.length(message) - line_end - len(END) - 1)
-        role = F.url_decode(F.substring_index(message, "\n", 1))
-        return F.transform(_split(body, SEPARATOR), lambda text: _turn(role, unescape(text)))
+        named = F.url_decode(F.substring_index(message, "\n", 1))
+        role = F.when(place > 0, named).otherwise(continued_role)
+        turns = F.transform(_split(body, SEPARATOR), lambda text: _turn(role, unescape(text)))
+        return F.when(message != "", turns).otherwise(F.array())
 
-    messages = F.filter(_split(transcript, START), lambda message: message != "")
-    return F.flatten(F.transform(messages, turns_of))
+    closed = F.regexp_replace(transcript, rf"\Q{SEPARATOR}\E\z", END + "\n")
+    return F.flatten(F.transform(_split(closed, START), turns_of))
 
 
 def loss_texts(transcript: Column, loss_spans: Column) -> Column:
@@ -109,7 +128,8 @@ def conversation_digests(transcripts: DataFrame) -> DataFrame:
     """
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     trained = loss_texts(F.col("transcript"), F.col("loss_spans"))
-    parts = transcripts.withColumn("turns", read_turns(F.col("transcript"))).withColumns(
+    turns = read_turns(F.col("transcript"), F.col("continued_role"))
+    parts = transcripts.withColumn("turns", turns).withColumns(
         {"lines": F.array_join(lines, ""), "trained": F.array_join(trained, "")}
     )
 
@@ -130,8 +150,13 @@ def conversation_digests(transcripts: DataFrame) -> DataFrame:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``is_whole``. Only overlong conversations have their turns numbered."""
+    """Add ``part`` and ``is_whole``. Only overlong conversations have their turns numbered.
+
+    The roles on both sides of a cut cross it in rows without a turn, as ``role_before`` and
+    ``role_after`` of the other part.
+    """
     in_one_part = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    in_one_part |= dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string"))
     overlong = crowded_keys(turns, ["conv_id"], turns_per_part)
     if overlong is None:
         return turns.withColumns(in_one_part)
@@ -142,7 +167,19 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     told_apart = long.withColumn("copy", F.monotonically_increasing_id())
     numbered = in_chunks(told_apart, ["conv_id"], order).scan(number=running_count()).result()
     part = F.floor((F.col("number") - 1) / turns_per_part)
-    parted = numbered.select("conv_id", "turn", part, F.lit(False))
+    place, role = (F.col("number") - 1) % turns_per_part, F.col("turn.role")
+    steps = F.array(
+        F.lit(0), F.when((place == 0) & (part > 0), -1), F.when(place == turns_per_part - 1, 1)
+    )
+    step = F.col("step")
+    parted = numbered.withColumn("step", F.explode(F.array_compact(steps))).select(
+        "conv_id",
+        F.when(step == 0, F.col("turn")),
+        part + step,
+        F.lit(False),
+        F.when(step == 1, role),
+        F.when(step == -1, role),
+    )
     return short.withColumns(in_one_part).union(parted)
 
 
@@ -168,7 +205,9 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, text: string>>"), add)
 
 
-def _loss_spans(turns: Column, trained_role: str, train_on_markers: bool) -> Column:
+def _loss_spans(
+    turns: Column, continued_role: Column, trained_role: str, train_on_markers: bool
+) -> Column:
     """Walk the turns, keeping in ``at`` the offset where the previous text ended."""
 
     def state(at: Column, role: Column, spans: Column) -> Column:
@@ -185,5 +224,6 @@ def _loss_spans(turns: Column, trained_role: str, train_on_markers: bool) -> Col
         return state(end, turn["role"], spans)
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    outset = state(F.lit(-len(f"{END}\n")), F.lit(None).cast("string"), no_spans)
+    at = F.when(continued_role.isNull(), -len(f"{END}\n")).otherwise(-len(SEPARATOR))
+    outset = state(at, F.url_encode(continued_role), no_spans)
     return F.aggregate(turns, outset, add, lambda last: last["spans"])

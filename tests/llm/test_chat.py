@@ -87,5 +87,22 @@ def test_a_flood_of_one_repeated_turn_is_still_cut_into_parts(spark, tiny_partit
     )
 
 
+@pytest.mark.parametrize("turns_per_part, markers", [(1, True), (3, False)])
+def test_parts_join_into_the_uncut_transcript(spark, tiny_partitions, turns_per_part, markers):
+    # These turns are made up for the test.
+    roles = ["user", *["assistant"] * 6, "a b%", "a b%", "a b%", None, None]
+    texts = ["hi", "<", "", "100%\n", "<|im_sep|>", "😀", None, "x", "|", "<|im_start|>", "y", ""]
+    turns = table(spark, TURNS, [(1, turn, *said) for turn, said in enumerate(zip(roles, texts))])
+    uncut = format_conversations(turns, train_on_markers=markers)
+    cut = format_conversations(turns, train_on_markers=markers, turns_per_part=turns_per_part)
+    joined, spans = "", []
+    for row in sorted(cut.collect(), key=lambda row: row.part):
+        spans += [(len(joined) + start, len(joined) + end) for start, end in row.loss_spans]
+        joined += row.transcript
+    [whole] = uncut.collect()
+    assert (joined, spans) == (whole.transcript, whole.loss_spans)
+    assert conversation_digests(cut).collect() == conversation_digests(uncut).collect()
+
+
 def test_no_turns_give_no_transcripts(spark):
     assert conversation_digests(format_conversations(table(spark, TURNS, []))).isEmpty()
