@@ -19,7 +19,7 @@ import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +29,7 @@ from shiftlake.filesystem import Folder, as_os_errors
 from shiftlake.functions.delimited import sniff_delimiter, split_fields, split_records
 from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import union_all
-from shiftlake.runtime import Store, local_table
+from shiftlake.runtime import Store, bounded_scans, local_table
 from shiftlake.schemas import TEXT, columns
 from shiftlake.sources.split_csv import assemble_records
 
@@ -59,32 +59,38 @@ def read_failure(spark: SparkSession, folder: str, name: str, size: int) -> OSEr
 
 def _read_text(spark: SparkSession, paths: list[str], **options) -> DataFrame:
     """The paths are taken literally, whatever brackets or stars they hold."""
-    return spark.read.load([_WILDCARD.sub(r"\\\g<0>", path) for path in paths], "text", **options)
+    literal = [_WILDCARD.sub(r"\\\g<0>", path) for path in paths]
+    with bounded_scans(spark):
+        return spark.read.load(literal, "text", **options)
 
 
 @dataclass(frozen=True)
 class _Files:
-    """A bounded batch of the files that lie directly in a folder."""
+    """A bounded batch of the files that lie directly in a folder.
+
+    ``gone`` gathers the names that the folder no longer had when they were to be read.
+    """
 
     spark: SparkSession
     folder: str
     names: Sequence[str]
+    gone: set[str] = field(default_factory=set)
 
     def _scan(self, **options) -> DataFrame:
         # Hadoop cannot name a file that has a colon and needs escaping, so that stays unread.
         names = {n for n in self.names if not (":" in n and _WILDCARD.search(self.folder + n))}
         while True:
+            names -= self.gone
             try:
                 paths = [f"{self.folder}/{name}" for name in sorted(names)]
                 scan = _read_text(self.spark, paths, **options, **_SKIPPING_FAILURES)
                 return scan.withColumn("file_name", source_file_name())
             except AnalysisException:
                 # Spark refuses a path that has gone, so go on with those that are still there.
-                present = (entry.name for entry in Folder(self.spark, self.folder).entries())
-                remaining = names.intersection(present)
-                if remaining == names:
+                gone = names.difference(Folder(self.spark, self.folder).names())
+                if not gone:
                     raise
-                names = remaining
+                self.gone.update(gone)
 
 
 class SmallFiles(_Files):
