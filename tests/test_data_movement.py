@@ -1,12 +1,41 @@
 """Large loads and merges move no more rows, and open no more files, than they must."""
 
+import re
+from datetime import date
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from shiftlake.models import timesheets
+from shiftlake.operators import joins, ranges, sieve
+from shiftlake.operators.sieve import Sieve
+from shiftlake.plans import silver
 from shiftlake.runtime import scratch_tables
-from shiftlake.sources import drop_folder
+from shiftlake.sources import drop_folder, tables
 from shiftlake.sources.drop_folder import DropFolder, in_batches
+from shiftlake.sources.warehouse import Warehouse
 from tests import building
-from tests.building import as_csv, drop, punch
+from tests.building import FIRST_LOAD, NEXT_LOAD, as_csv, drop, punch, table
+from tests.comparing import assert_same_rows
+
+
+@pytest.fixture
+def shuffles(capsys):
+    def count(rows) -> int:
+        rows.explain()
+        return len(re.findall(r"\bExchange ", capsys.readouterr().out))
+
+    return count
+
+
+@pytest.fixture
+def many_keys(monkeypatch):
+    """Treat a few keys as too many to broadcast, and even as too many for the Bloom filter."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(sieve, "WORDS_PER_BLOCK", 1)
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 30)
 
 
 def test_vanished_files_are_not_opened_and_no_file_gets_its_own_task(spark, tmp_path, monkeypatch):
@@ -27,3 +56,41 @@ def test_vanished_files_are_not_opened_and_no_file_gets_its_own_task(spark, tmp_
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     assert max(stage.numTasks for stage in stages if stage) < 280
+
+
+def test_a_sieve_loses_no_key_and_sets_most_other_rows_aside(spark, monkeypatch, shuffles):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    rows = spark.range(5000).select(F.nullif("id", F.lit(0)).alias("id"))
+    tenths = Sieve(rows.where("id % 10 = 0 OR id IS NULL"))
+    near, far = ({row.id for row in part(rows).collect()} for part in (tenths.near, tenths.far))
+    assert near >= {None, *range(10, 5000, 10)} and len(near) < 700
+    assert len(near) + len(far) == len(near | far) == 5000
+    assert shuffles(tenths.far(rows)) == 0
+
+
+def test_first_punches_are_chosen_and_written_in_one_shuffle(
+    spark, warehouse, monkeypatch, shuffles
+):
+    counts = []
+    monkeypatch.setattr(Warehouse, "_write", lambda *call: counts.append(shuffles(call[4])))
+    versions = timesheets.parse_timesheets(building.bronze_timesheets(spark, punch(), punch()))
+    silver.merge_punches(warehouse, versions, 1)
+    assert counts == [1]
+
+
+def test_rows_that_slip_through_a_full_sieve_are_kept_once(spark, warehouse, many_keys):
+    def sent(ids, hours: str, loaded_at):
+        rows = (punch(str(i), hours_worked=hours, loaded_at=loaded_at) for i in ids)
+        return timesheets.parse_timesheets(building.bronze_timesheets(spark, *rows))
+
+    stored, later = tables.STG_TIMESHEETS, sent(range(40, 70), "7", NEXT_LOAD)
+    silver.merge_punches(warehouse, sent(range(60), "8", FIRST_LOAD), 1)
+    silver.merge_punches(warehouse, later.union(sent(range(30, 40), "1", FIRST_LOAD)), 2)
+    groups = sent(range(30), "", FIRST_LOAD).select("client_employee_id", "punch_apply_date")
+    kept = sent(range(5), "2", FIRST_LOAD).union(sent([5], "8", FIRST_LOAD))
+    warehouse.replace_groups(stored, [date(2025, 3, 3)], groups, kept)
+    expected = {2: range(5), 8: [5, *range(30, 40)], 7: range(40, 70)}
+    assert_same_rows(
+        warehouse.read(stored).select("client_employee_id", "hours_worked"),
+        [(str(i), hours) for hours, ids in expected.items() for i in ids],
+    )
