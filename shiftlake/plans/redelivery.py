@@ -55,7 +55,7 @@ def replace_redelivered_files(
     resent = logged.where(F.col("processed_at") < F.col("delivered_at")).select("file_name")
     due = checkpoint(join_on(files, resent, ["file_name"], "semi"))
     for some in filter(None, in_batches(due)):
-        with scratch_tables(warehouse.spark) as store:
+        with scratch_tables(warehouse.spark, compact=True) as store:
             inspection = drop.inspect(some, store)
             bronze.record_bad_files(inspection, warehouse)
             if not inspection.sound_files().isEmpty():

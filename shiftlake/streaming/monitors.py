@@ -41,7 +41,7 @@ def merge_arrivals(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
         .withColumn("hour_start", start_of_hour(F.col("punch_in_datetime")))
         .withColumn("is_late", is_late_arrival(warehouse.policy.grace))
     )
-    with scratch_tables(warehouse.spark) as store:
+    with scratch_tables(warehouse.spark, compact=True) as store:
         arrivals = store(_distinct_arrivals(sent))
         _, seen_periods, counted_periods = run_together(
             warehouse.spark,
@@ -69,7 +69,7 @@ def stream_open_punches(
 def merge_open_punches(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add the batch's open punches to the list, and take off those that any row has closed."""
     punches = parse_timesheets(batch, warehouse.policy).dropna(subset=list(PUNCH_KEY))
-    with scratch_tables(warehouse.spark) as store:
+    with scratch_tables(warehouse.spark, compact=True) as store:
         sent = store(
             punches.groupBy(*PUNCH_KEY).agg(
                 F.count("*").alias("times_sent"),

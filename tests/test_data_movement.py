@@ -4,9 +4,11 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shiftlake import runtime
 from shiftlake.models import timesheets
 from shiftlake.operators import joins, ranges, sieve
 from shiftlake.operators.sieve import Sieve
@@ -17,7 +19,7 @@ from shiftlake.sources.drop_folder import DropFolder, in_batches
 from shiftlake.sources.warehouse import Warehouse
 from tests import building
 from tests.building import FIRST_LOAD, NEXT_LOAD, as_csv, drop, punch, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, data_files
 
 
 @pytest.fixture
@@ -94,3 +96,17 @@ def test_rows_that_slip_through_a_full_sieve_are_kept_once(spark, warehouse, man
         warehouse.read(stored).select("client_employee_id", "hours_worked"),
         [(str(i), hours) for hours, ids in expected.items() for i in ids],
     )
+
+
+def test_tables_are_written_tightly_from_bounded_splits(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "SPLIT_BYTES", 20_000)
+    path, setting = str(tmp_path / "days"), "spark.sql.files.maxPartitionBytes"
+    days = spark.range(0, 5000, 1, 1).selectExpr("md5(string(id)) client_employee_id", "1 date_key")
+    days.write.option("parquet.block.size", 10_000).parquet(path)
+    own = spark.conf.get(setting)
+    warehouse.overwrite(tables.REFRESHED_DAYS, spark.read.parquet(path))
+    files = [pq.read_metadata(file) for file in data_files(warehouse, tables.REFRESHED_DAYS)]
+    assert sum(file.num_rows for file in files) == 5000
+    assert max(file.num_rows for file in files) < 2000
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    assert spark.conf.get(setting) == own
