@@ -14,6 +14,7 @@ from shiftlake.operators import joins, ranges, sieve
 from shiftlake.operators.sieve import Sieve
 from shiftlake.plans import silver
 from shiftlake.runtime import scratch_tables
+from shiftlake.settings import Policy
 from shiftlake.sources import drop_folder, tables
 from shiftlake.sources.drop_folder import DropFolder, in_batches
 from shiftlake.sources.warehouse import Warehouse
@@ -110,3 +111,20 @@ def test_tables_are_written_tightly_from_bounded_splits(spark, warehouse, tmp_pa
     assert max(file.num_rows for file in files) < 2000
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
     assert spark.conf.get(setting) == own
+
+
+def test_punches_stay_in_place_when_employees_are_too_many_to_broadcast(
+    spark, many_keys, monkeypatch, shuffles
+):
+    staff = building.bronze_employees(spark, *map(building.employee, ["001", "002", None]))
+    punches = building.bronze_timesheets(spark, *map(punch, ["001", "2", "003", None]))
+    policy, unknown = Policy(restore_leading_zeros=True), (None, timesheets.UNKNOWN_EMPLOYEE)
+    with building.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        for most_exceptions in (2, 1):
+            monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", most_exceptions)
+            judged = timesheets.judge_punches(punches, staff, policy)
+            assert (shuffles(judged) == 0) == (most_exceptions == 2)
+            assert_same_rows(
+                judged.select("client_employee_id", "reason"),
+                [("001", None), ("002", None), unknown, unknown],
+            )
