@@ -23,8 +23,9 @@ from shiftlake.models.timesheets import (
     rejected,
     valid_punches,
 )
-from shiftlake.operators.joins import join_on, measured
+from shiftlake.operators.joins import join_on, with_resolved_id
 from shiftlake.operators.merge import absent_rows, replace_groups, union_all
+from shiftlake.operators.sieve import Sieve
 from shiftlake.plans import bronze, daily, gold, silver
 from shiftlake.runtime import Store, checkpoint, run_together, scratch_tables
 from shiftlake.schemas import EMPLOYEE_ID, LINEAGE, PUNCH_KEY
@@ -132,9 +133,10 @@ def _redo_punches(warehouse: Warehouse, exports: _Scope, timesheets: _Scope, sto
     versions = valid_punches(
         _inside(_among(_unpadded(), keys.select(_unpadded())), raw), employees, policy
     )
-    winners = store(latest_punches(join_on(versions, keys, PUNCH_KEY, "semi")))
+    winners = store(latest_punches(join_on(Sieve(keys).near(versions), keys, PUNCH_KEY, "semi")))
     # Someone with only unreadable rows left is still known, but has left the dimension.
-    uncountable = absent_rows(warehouse.read(tables.DIM_EMPLOYEES), stored, [EMPLOYEE_ID])
+    ids = warehouse.read(tables.DIM_EMPLOYEES).selectExpr(EMPLOYEE_ID, f"{EMPLOYEE_ID} AS owner")
+    uncountable = with_resolved_id(stored, ids).where(F.col("owner").isNull()).drop("owner")
     staying = union_all([winners, absent_rows(keys, uncountable, PUNCH_KEY)]).select(*PUNCH_KEY)
     touched = staying.withColumn("is_withdrawn", F.lit(False)).union(
         absent_rows(winners, keys, PUNCH_KEY).withColumn("is_withdrawn", F.lit(True))
@@ -171,11 +173,10 @@ def _swap_rows(
 
 def _among(value: Column, listed: DataFrame) -> _Scope:
     """The scope of the rows whose ``value`` is in the single column of ``listed``."""
-    values = measured(listed.toDF("_listed").distinct())
+    sieve = Sieve(checkpoint(listed.toDF("_listed").distinct()))
 
     def mark(rows: DataFrame) -> DataFrame:
-        joined = rows.join(values, value == F.col("_listed"), "left")
-        return joined.withColumn("is_replaced", F.col("_listed").isNotNull()).drop("_listed")
+        return sieve.flagged(rows.withColumn("_listed", value), "is_replaced").drop("_listed")
 
     return mark
 

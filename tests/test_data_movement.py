@@ -128,3 +128,10 @@ def test_punches_stay_in_place_when_employees_are_too_many_to_broadcast(
                 judged.select("client_employee_id", "reason"),
                 [("001", None), ("002", None), unknown, unknown],
             )
+
+
+def test_flags_are_exact_however_full_the_sieve_is(spark, many_keys):
+    rows = table(spark, "id int", [(i,) for i in [None, 2, *range(90)]])
+    evens = Sieve(table(spark, "id int", [(i,) for i in [None, *range(0, 90, 2)]]))
+    expected = [(None, False), (2, True), *((i, i % 2 == 0) for i in range(90))]
+    assert_same_rows(evens.flagged(rows, "is_even"), expected)
