@@ -135,3 +135,12 @@ def test_flags_are_exact_however_full_the_sieve_is(spark, many_keys):
     evens = Sieve(table(spark, "id int", [(i,) for i in [None, *range(0, 90, 2)]]))
     expected = [(None, False), (2, True), *((i, i % 2 == 0) for i in range(90))]
     assert_same_rows(evens.flagged(rows, "is_even"), expected)
+
+
+def test_saved_rows_are_parquet_and_outlive_a_rewrite_of_their_table(spark, warehouse):
+    days = tables.REFRESHED_DAYS
+    warehouse.overwrite(days, table(spark, days.schema, [("001", 1)]))
+    before = runtime.saved(warehouse.read(days))
+    warehouse.overwrite(days, table(spark, days.schema, [("002", 2)]))
+    assert before.inputFiles()[0].endswith(".zstd.parquet")
+    assert_same_rows(before, [("001", 1)])
