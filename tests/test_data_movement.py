@@ -12,7 +12,7 @@ from shiftlake import runtime
 from shiftlake.models import timesheets
 from shiftlake.operators import joins, ranges, sieve
 from shiftlake.operators.sieve import Sieve
-from shiftlake.plans import silver
+from shiftlake.plans import gold, silver
 from shiftlake.runtime import scratch_tables
 from shiftlake.settings import Policy
 from shiftlake.sources import drop_folder, tables
@@ -144,3 +144,15 @@ def test_saved_rows_are_parquet_and_outlive_a_rewrite_of_their_table(spark, ware
     warehouse.overwrite(days, table(spark, days.schema, [("002", 2)]))
     assert before.inputFiles()[0].endswith(".zstd.parquet")
     assert_same_rows(before, [("001", 1)])
+
+
+def test_marking_refreshed_days_does_not_shuffle_the_fact(
+    spark, warehouse, tiny_partitions, shuffles
+):
+    fact, days = tables.FACT_ATTENDANCE, tables.REFRESHED_DAYS
+    rows = [{"client_employee_id": "001", "date_key": key} for key in (20250303, 20250304)]
+    warehouse.append(fact, table(spark, fact.schema, rows))
+    warehouse.overwrite(days, table(spark, days.schema, rows[:1]))
+    marked = gold.fact_with_refresh_flag(warehouse).select("date_key", "is_refreshed")
+    assert shuffles(marked) == 0
+    assert_same_rows(marked, [(20250303, True), (20250304, False)])
