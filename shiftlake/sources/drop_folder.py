@@ -98,7 +98,8 @@ class Inspection:
             text_array(feed.fields), lambda name: F.array_position("header", name).cast("int") - 1
         )
         own = self.sound_files().where(F.col("table_name") == feed.name)
-        bindings = own.select("file_name", places.alias("places"))
+        # One row for each file of a bounded batch, however many records they hold.
+        bindings = F.broadcast(own.select("file_name", places.alias("places")))
         return join_on(self.records, bindings, ["file_name"]).selectExpr(
             *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(feed.fields)),
             "file_name AS source_file",

@@ -156,3 +156,11 @@ def test_marking_refreshed_days_does_not_shuffle_the_fact(
     marked = gold.fact_with_refresh_flag(warehouse).select("date_key", "is_refreshed")
     assert shuffles(marked) == 0
     assert_same_rows(marked, [(20250303, True), (20250304, False)])
+
+
+def test_records_meet_their_headers_without_a_shuffle(spark, tmp_path, tiny_partitions, shuffles):
+    folder = DropFolder(spark, drop(tmp_path, {"timesheet_1.csv": as_csv(punch(), punch())}))
+    [files] = in_batches(folder.input_files())
+    with scratch_tables(spark) as store:
+        rows = folder.inspect(files, store).rows_of(drop_folder.FEEDS[1])
+        assert shuffles(rows) == 0 and rows.count() == 2
