@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftlake.models import employees, timesheets
 from shiftlake.models.attendance import with_exclusion
 from shiftlake.plans import gold, silver
-from shiftlake.runtime import checkpoint, run_together
+from shiftlake.runtime import run_together, saved
 from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY, PUNCH_LISTS
 from shiftlake.settings import DEFAULT_AS_OF
 from shiftlake.sources import tables
@@ -71,8 +71,8 @@ def fact_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     layers, warehouse = open_trial(spark, data_dir)
     punches, ids = run_together(
         spark,
-        lambda: checkpoint(layers.stg_timesheets().drop(*PUNCH_LISTS)),
-        lambda: checkpoint(layers.dim_employees().select(EMPLOYEE_ID)),
+        lambda: saved(layers.stg_timesheets().drop(*PUNCH_LISTS)),
+        lambda: saved(layers.dim_employees().select(EMPLOYEE_ID)),
     )
     gold.build_fact_attendance(warehouse, punches, ids, layers.dim_date())
     return warehouse.read(tables.FACT_ATTENDANCE)

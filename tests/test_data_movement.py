@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftlake import runtime
-from shiftlake.models import timesheets
+from shiftlake.models import queries, timesheets
 from shiftlake.operators import joins, ranges, sieve
 from shiftlake.operators.sieve import Sieve
 from shiftlake.plans import gold, silver
@@ -164,3 +164,12 @@ def test_records_meet_their_headers_without_a_shuffle(spark, tmp_path, tiny_part
     with scratch_tables(spark) as store:
         rows = folder.inspect(files, store).rows_of(drop_folder.FEEDS[1])
         assert shuffles(rows) == 0 and rows.count() == 2
+
+
+def test_the_fact_is_built_from_columnar_punches(spark, awkward_dir, monkeypatch):
+    files = []
+    monkeypatch.setattr(
+        gold, "build_fact_attendance", lambda _, punches, *rest: files.extend(punches.inputFiles())
+    )
+    queries.fact_attendance(spark, awkward_dir)
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
