@@ -13,13 +13,15 @@ from shiftlake.functions.punches import is_late_arrival
 from shiftlake.models.timesheets import parse_timesheets
 from shiftlake.operators.joins import join_on
 from shiftlake.operators.merge import absent_rows
+from shiftlake.operators.ranges import in_ranges
+from shiftlake.operators.sieve import Sieve
 from shiftlake.runtime import run_together, scratch_tables
 from shiftlake.schemas import EMPLOYEE_ID, PUNCH_KEY
 from shiftlake.sources.tables import CLOSED_PUNCHES, HOURLY_ARRIVALS, OPEN_PUNCHES, SEEN_ARRIVALS
 from shiftlake.sources.warehouse import BATCH, Warehouse
 from shiftlake.streaming.runner import start_stream
 
-_HOUR = ["department_name", "hour_start"]
+_HOUR = ["hour_start", "department_name"]
 _ARRIVAL = [*_HOUR, EMPLOYEE_ID, "punch_in_datetime"]
 
 
@@ -42,21 +44,22 @@ def merge_arrivals(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
         .withColumn("is_late", is_late_arrival(warehouse.policy.grace))
     )
     with scratch_tables(warehouse.spark, compact=True) as store:
-        arrivals = store(_distinct_arrivals(sent))
-        _, seen_periods, counted_periods = run_together(
+        arrivals = store(sent.select(*_ARRIVAL, "is_late"))
+        _, hours, seen_periods, counted_periods = run_together(
             warehouse.spark,
-            lambda: warehouse.append(SEEN_ARRIVALS, arrivals),
+            lambda: warehouse.append(SEEN_ARRIVALS, _distinct_arrivals(arrivals), is_ranged=True),
+            lambda: store(arrivals.select(*_HOUR).distinct()),
             lambda: warehouse.periods_of(SEEN_ARRIVALS, arrivals),
             lambda: warehouse.periods_of(HOURLY_ARRIVALS, arrivals),
         )
-        hours = arrivals.select(*_HOUR).distinct()
-        seen = warehouse.read_periods(SEEN_ARRIVALS, seen_periods)
+        seen = Sieve(hours).near(warehouse.read_periods(SEEN_ARRIVALS, seen_periods))
         counts = (
-            _distinct_arrivals(join_on(seen, hours, _HOUR, "left_semi", nulls_match=True))
+            _distinct_arrivals(seen)
             .groupBy(*_HOUR)
             .agg(F.count("*").alias("arrivals"), F.count_if("is_late").alias("late_arrivals"))
         )
-        warehouse.replace_groups(HOURLY_ARRIVALS, counted_periods, hours, counts)
+        due = join_on(counts, hours, _HOUR, "left_semi", nulls_match=True)
+        warehouse.replace_groups(HOURLY_ARRIVALS, counted_periods, hours, due)
 
 
 def stream_open_punches(
@@ -106,4 +109,4 @@ def merge_open_punches(warehouse: Warehouse, batch: DataFrame, batch_id: int) ->
 
 
 def _distinct_arrivals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_ARRIVAL).agg(F.bool_or("is_late").alias("is_late"))
+    return in_ranges(rows, _ARRIVAL).groupBy(*_ARRIVAL).agg(F.bool_or("is_late").alias("is_late"))

@@ -18,6 +18,7 @@ from shiftlake.settings import Policy
 from shiftlake.sources import drop_folder, tables
 from shiftlake.sources.drop_folder import DropFolder, in_batches
 from shiftlake.sources.warehouse import Warehouse
+from shiftlake.streaming import monitors
 from tests import building
 from tests.building import FIRST_LOAD, NEXT_LOAD, as_csv, drop, punch, table
 from tests.comparing import assert_same_rows, data_files
@@ -173,3 +174,25 @@ def test_the_fact_is_built_from_columnar_punches(spark, awkward_dir, monkeypatch
     )
     queries.fact_attendance(spark, awkward_dir)
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_arrivals_are_remembered_in_ranges_and_counted_exactly(
+    spark, warehouse, many_keys, monkeypatch, capsys
+):
+    write, plans = Warehouse._write, []
+
+    def watched(self, name, path, column, rows, mode):
+        if name == tables.SEEN_ARRIVALS.name:
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        write(self, name, path, column, rows, mode)
+
+    monkeypatch.setattr(Warehouse, "_write", watched)
+    for number, wards in enumerate([range(60), range(40, 80)]):
+        rows = [punch(str(number), department_name=str(ward)) for ward in wards]
+        monitors.merge_arrivals(warehouse, building.bronze_timesheets(spark, *rows, *rows), number)
+    assert [re.findall(r"\bExchange (\w+)", plan) for plan in plans] == [["rangepartitioning"]] * 2
+    assert_same_rows(
+        warehouse.read(tables.HOURLY_ARRIVALS).select("department_name", "arrivals"),
+        [(str(ward), 2 if 40 <= ward < 60 else 1) for ward in range(80)],
+    )
