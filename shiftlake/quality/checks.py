@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_on
+from shiftlake.operators.ranges import task_count
 
 
 class Tables(Protocol):
@@ -21,8 +22,13 @@ class Tables(Protocol):
 
 def check_unique_combination(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """The key combinations with more than one row, their ``row_count`` and any further
-    aggregates. Nulls are equal to each other."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *measures)
+    aggregates. Nulls are equal to each other.
+
+    Nearly all keys are unique, so totalling before the shuffle would hold a whole split in memory
+    and save nothing. The rows are dealt out first, to as many tasks as their number needs.
+    """
+    dealt = rows.repartition(task_count(rows.sparkSession, rows.count()), *keys)
+    counted = dealt.groupBy(*keys).agg(F.count("*").alias("row_count"), *measures)
     return counted.where(F.col("row_count") > 1)
 
 

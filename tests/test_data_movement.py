@@ -13,6 +13,7 @@ from shiftlake.models import queries, timesheets
 from shiftlake.operators import joins, ranges, sieve
 from shiftlake.operators.sieve import Sieve
 from shiftlake.plans import gold, silver
+from shiftlake.quality.checks import check_unique_combination
 from shiftlake.runtime import scratch_tables
 from shiftlake.settings import Policy
 from shiftlake.sources import drop_folder, tables
@@ -196,3 +197,12 @@ def test_arrivals_are_remembered_in_ranges_and_counted_exactly(
         warehouse.read(tables.HOURLY_ARRIVALS).select("department_name", "arrivals"),
         [(str(ward), 2 if 40 <= ward < 60 else 1) for ward in range(80)],
     )
+
+
+def test_repeated_keys_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 200)
+    rows = spark.range(0, 4000, 1, 1).selectExpr("nullif(id % 2000, 0) AS key", "id AS file")
+    repeated = check_unique_combination(rows, ["key"], F.count_distinct("file").alias("files"))
+    per_task = repeated.where("files = 2").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 200
