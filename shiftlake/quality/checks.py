@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_on
-from shiftlake.operators.ranges import task_count
+from shiftlake.operators.ranges import in_ranges
 
 
 class Tables(Protocol):
@@ -26,8 +26,9 @@ def check_unique_combination(rows: DataFrame, keys: Sequence[str], *measures: Co
 
     Nearly all keys are unique, so totalling before the shuffle would hold a whole split in memory
     and save nothing. The rows are dealt out first, to as many tasks as their number needs.
+    Ranges keep similar keys together, so the shuffle compresses however many tasks there are.
     """
-    dealt = rows.repartition(task_count(rows.sparkSession, rows.count()), *keys)
+    dealt = in_ranges(rows, keys)
     counted = dealt.groupBy(*keys).agg(F.count("*").alias("row_count"), *measures)
     return counted.where(F.col("row_count") > 1)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftlake import runtime
+from shiftlake.filesystem import Folder
 from shiftlake.models import queries, timesheets
 from shiftlake.operators import joins, ranges, sieve
 from shiftlake.operators.sieve import Sieve
@@ -18,7 +19,7 @@ from shiftlake.runtime import scratch_tables
 from shiftlake.settings import Policy
 from shiftlake.sources import drop_folder, tables
 from shiftlake.sources.drop_folder import DropFolder, in_batches
-from shiftlake.sources.warehouse import Warehouse
+from shiftlake.sources.warehouse import UnfinishedWrite, Warehouse
 from shiftlake.streaming import monitors
 from tests import building
 from tests.building import FIRST_LOAD, NEXT_LOAD, as_csv, drop, punch, table
@@ -206,3 +207,58 @@ def test_repeated_keys_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
     per_task = repeated.where("files = 2").groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == 2000 and max(sizes) < 200
+
+
+@pytest.fixture
+def monthly(spark, tmp_path, many_keys) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "monthly"), "month")
+
+
+def march_punches(spark, ids, days=range(1, 11), **values):
+    dates = [f"2025-03-{day:02}" for day in days]
+    rows = (punch(f"{i:03}", punch_apply_date=day, **values) for i in ids for day in dates)
+    return timesheets.parse_timesheets(building.bronze_timesheets(spark, *rows))
+
+
+def employees_per_file(warehouse, stored) -> list[int]:
+    files = (pq.ParquetFile(file).read() for file in data_files(warehouse, stored))
+    return [len(file["client_employee_id"].unique()) for file in files]
+
+
+def test_an_employees_punches_stay_together_when_a_month_needs_many_tasks(spark, monthly):
+    silver.merge_punches(monthly, march_punches(spark, range(15)), 1)
+    sizes = employees_per_file(monthly, tables.STG_TIMESHEETS)
+    assert len(sizes) > 1 and sum(sizes) < 15 + len(sizes)
+
+
+def test_a_swap_moves_most_files_and_survives_a_crash_between_moves(spark, warehouse, monkeypatch):
+    days, move, write, written = tables.REFRESHED_DAYS, Folder.move, Warehouse._write, []
+    rows = spark.range(0, 40, 1, 4).selectExpr("string(id) client_employee_id", "2 date_key")
+    warehouse.overwrite(days, table(spark, days.schema, [("001", 1)]))
+
+    def counted(self, name, path, column, rows, mode):
+        written.append(rows.count())
+        write(self, name, path, column, rows, mode)
+
+    def dying(*call):
+        move(*call)
+        raise building.Crash(days.name)
+
+    monkeypatch.setattr(Warehouse, "_write", counted)
+    monkeypatch.setattr(Folder, "move", dying)
+    retry = warehouse.finish_interrupted_writes
+    for job in (lambda: warehouse.overwrite(days, rows), retry, retry):
+        with pytest.raises(building.Crash):
+            job()
+        with pytest.raises(UnfinishedWrite):
+            warehouse.read(days)
+    retry()
+    assert written == [10]
+    assert_same_rows(warehouse.read(days), rows)
+
+
+def test_repeated_keys_are_sought_among_their_neighbours(spark, many_keys):
+    rows = spark.range(300).selectExpr("id % 15 AS employee", "id % 150 AS day")
+    repeated = check_unique_combination(rows, rows.columns)
+    places = repeated.select("employee", F.spark_partition_id()).collect()
+    assert len(places) == 150 and len(set(places)) < 15 + 10
