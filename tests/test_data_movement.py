@@ -262,3 +262,35 @@ def test_repeated_keys_are_sought_among_their_neighbours(spark, many_keys):
     repeated = check_unique_combination(rows, rows.columns)
     places = repeated.select("employee", F.spark_partition_id()).collect()
     assert len(places) == 150 and len(set(places)) < 15 + 10
+
+
+def test_an_update_counts_and_samples_no_stored_partition(spark, monthly, monkeypatch):
+    staff = building.bronze_employees(spark, building.employee("001"))
+    frame, searched = type(staff), []
+    dealt = frame.repartitionByRange
+
+    def watched(rows, *keys):
+        searched.extend(name for name in rows.inputFiles() if "work_month=" in name)
+        return dealt(rows, *keys)
+
+    def refresh(hours: str, loaded_at) -> None:
+        sent = punch("001", hours_worked=hours, loaded_at=loaded_at)
+        silver.refresh_stg_timesheets(monthly, building.bronze_timesheets(spark, sent), staff)
+        gold.refresh_fact_attendance(monthly)
+
+    silver.refresh_stg_employees(monthly, staff)
+    gold.refresh_dim_employees(monthly, NEXT_LOAD.date())
+    gold.refresh_dim_date(monthly)
+    refresh("8", FIRST_LOAD)
+    monkeypatch.setattr(frame, "repartitionByRange", watched)
+    refresh("7", NEXT_LOAD)
+    assert not searched
+    assert_same_rows(monthly.read(tables.FACT_ATTENDANCE).select("total_hours_worked"), [(7,)])
+
+
+def test_writes_run_no_method_too_long_to_compile(spark):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    own = spark.conf.get(setting)
+    with runtime.bounded_scans(spark):
+        assert int(spark.conf.get(setting)) <= 8000
+    assert spark.conf.get(setting) == own
