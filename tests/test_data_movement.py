@@ -1,6 +1,7 @@
 """Large loads and merges move no more rows, and open no more files, than they must."""
 
 import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from shiftlake import runtime
 from shiftlake.filesystem import Folder
 from shiftlake.models import queries, timesheets
 from shiftlake.operators import joins, ranges, sieve
+from shiftlake.operators.merge import with_merge_action
 from shiftlake.operators.sieve import Sieve
 from shiftlake.plans import gold, silver
 from shiftlake.quality.checks import check_unique_combination
@@ -294,3 +296,16 @@ def test_writes_run_no_method_too_long_to_compile(spark):
     with runtime.bounded_scans(spark):
         assert int(spark.conf.get(setting)) <= 8000
     assert spark.conf.get(setting) == own
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_merge_actions_leave_unmerged_rows_in_their_tasks(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
+    before = spark.range(0, 200, 1, 1).selectExpr("nullif(id, 0) AS key", "false AS value")
+    after = spark.range(0, 202, 1, 1).selectExpr("nullif(id, 0) AS key", "id < 2 AS value")
+    merged = table(spark, "key bigint", [(key,) for key in (None, 1, 1, 2, 200, 201)])
+    with building.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        marked = with_merge_action(before, after.repartition(2), ["key"], merged)
+        tasks = marked.select("key", F.spark_partition_id().alias("task")).collect()
+    assert sum(size for _, size in Counter(row.task for row in tasks).most_common(2)) > 190
+    assert_same_rows(marked, with_merge_action(before, after, ["key"]))
