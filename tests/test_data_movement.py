@@ -309,3 +309,13 @@ def test_merge_actions_leave_unmerged_rows_in_their_tasks(spark, monkeypatch, mo
         tasks = marked.select("key", F.spark_partition_id().alias("task")).collect()
     assert sum(size for _, size in Counter(row.task for row in tasks).most_common(2)) > 190
     assert_same_rows(marked, with_merge_action(before, after, ["key"]))
+
+
+def test_an_employees_days_stay_together_when_a_month_needs_many_tasks(spark, monthly):
+    punches = march_punches(spark, range(15))
+    staff = punches.select("client_employee_id").distinct()
+    gold.refresh_dim_date(monthly)
+    gold.build_fact_attendance(monthly, punches, staff, monthly.read(tables.DIM_DATE))
+    sizes = employees_per_file(monthly, tables.FACT_ATTENDANCE)
+    assert len(sizes) > 1 and sum(sizes) < 15 + len(sizes)
+    assert monthly.read(tables.FACT_ATTENDANCE).count() == 150
